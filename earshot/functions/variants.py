@@ -1,0 +1,24 @@
+"""Reading nested API responses as variants, which tell an absent key from a written null."""
+
+from __future__ import annotations
+
+from earshot.functions.casts import convert
+
+
+def field(variant: str, path: str, sql_type: str = "string", default: str | None = None) -> str:
+    """The value at ``path``. ``default`` replaces an absent key only; a written null stays null."""
+    value = convert(f"try_variant_get({variant}, '$.{path}', 'string')", sql_type)
+    if default is None:
+        return value
+    return f"if(try_variant_get({variant}, '$.{path}') IS NULL, {default}, {value})"
+
+
+def elements(variant: str, path: str) -> str:
+    """The list at ``path`` as an array of variants, null if there is no list."""
+    return f"try_variant_get({variant}, '$.{path}', 'array<variant>')"
+
+
+def field_of_each(variant: str, path: str, key: str) -> str:
+    """One text field of every element of the list at ``path``; empty if there is no list."""
+    each = f"transform({elements(variant, path)}, element -> {field('element', key)})"
+    return f"coalesce({each}, array())"
