@@ -11,9 +11,14 @@ EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
+def aliased(**expressions: str) -> list[str]:
+    """Turn ``name="expression"`` pairs into arguments for ``selectExpr``, in the order given."""
+    return [f"{expression} AS `{name}`" for name, expression in expressions.items()]
+
+
 def named(**expressions: str) -> list[Column]:
-    """Turn ``name="expression"`` pairs into aliased columns, in the order given."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+    """As :func:`aliased`, but as columns, for ``groupBy`` and ``agg``."""
+    return [F.expr(expression) for expression in aliased(**expressions)]
 
 
 def over(partition: Sequence[str], order: str = "", frame: str = "") -> str:

@@ -12,6 +12,9 @@ MS_PER_MINUTE = 60_000
 
 _AVERAGED = ("energy", "valence", "danceability", "tempo")
 
+# The columns of an enriched play that its totals are made from.
+TOTALS_INPUT = ("duration_ms", *_AVERAGED, "mood")
+
 # The totals of a single enriched play.
 PLAY_TOTALS = {
     "plays": "1L",

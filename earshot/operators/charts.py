@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from earshot.functions.dates import period_of
-from earshot.functions.sql import ROWS_SO_FAR, named, over
+from earshot.functions.sql import ROWS_SO_FAR, aliased, named, over
+from earshot.operators.graphs import page_rank
 from earshot.operators.ranking import top_k
 from earshot.operators.sessions import DEFAULT_RULE, SessionRule, timed, transitions
 
@@ -26,14 +27,14 @@ def weekly_artist_chart(plays: DataFrame, size: int = 50) -> DataFrame:
     )
     by_week = over(["artist_id"], "week_start")
     charted_last_week = f"lag(week_start) {by_week} = week_start - 7"
-    return top_k(counts, ["week_start"], "plays DESC, artist_id", size).select(
+    return top_k(counts, ["week_start"], "plays DESC, artist_id", size).selectExpr(
         "week_start",
         "rank",
         "artist_id",
         "artist_name",
         "plays",
         "listeners",
-        *named(
+        *aliased(
             previous_rank=f"if({charted_last_week}, lag(rank) {by_week}, NULL)",
             weeks_on_chart=f"count(*) {over(['artist_id'], 'week_start', ROWS_SO_FAR)}",
         ),
@@ -76,4 +77,15 @@ def artist_moves(plays: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFram
 def next_artists(moves: DataFrame, limit: int = 10) -> DataFrame:
     """The artists that most listeners move on to from each artist."""
     ranked = top_k(moves, ["artist_id"], "listeners DESC, moves DESC, next_artist_id", limit)
-    return ranked.select("artist_id", "rank", "next_artist_id", "listeners", "moves")
+    return ranked.selectExpr("artist_id", "rank", "next_artist_id", "listeners", "moves")
+
+
+def artist_flow_rank(plays: DataFrame, iterations: int = 20) -> DataFrame:
+    """Each artist's PageRank over the moves between artists. ``plays`` is read twice."""
+    artists = timed(plays).where("artist_id IS NOT NULL").selectExpr("artist_id AS node")
+    moves = artist_moves(plays).selectExpr(
+        "artist_id AS source", "next_artist_id AS target", "moves AS weight"
+    )
+    return page_rank(artists, moves, iterations).selectExpr(
+        "node AS artist_id", "weight_in AS moves_in", "weight_out AS moves_out", "score"
+    )

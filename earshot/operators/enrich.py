@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from earshot.functions.audio import classify_mood
 from earshot.functions.dates import date_of, hour_of
-from earshot.functions.sql import named
+from earshot.functions.sql import aliased
 from earshot.operators.joins import lookup
 
 AUDIO_COLUMNS = (
@@ -26,16 +26,16 @@ AUDIO_COLUMNS = (
 
 def add_audio(rows: DataFrame, features: DataFrame, on: Sequence[str] = ("track_id",)) -> DataFrame:
     """Add each row's audio features and mood; an unknown track has none and is neutral."""
-    joined = lookup(rows, features.select(*on, *AUDIO_COLUMNS), on, "left")
+    joined = lookup(rows, features.selectExpr(*on, *AUDIO_COLUMNS), on, "left")
     return joined.selectExpr("*", f"{classify_mood()} AS mood")
 
 
 def add_calendar_parts(plays: DataFrame, zone: str = "UTC") -> DataFrame:
     """Add the date, hour and day of the week (Sunday is 0) of each play in ``zone``."""
     date = date_of("played_at", zone)
-    return plays.select(
+    return plays.selectExpr(
         "*",
-        *named(
+        *aliased(
             play_date=date,
             play_hour=hour_of("played_at", zone),
             play_day_of_week=f"dayofweek({date}) - 1",

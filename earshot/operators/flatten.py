@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from earshot.functions.sql import named
+from earshot.functions.sql import aliased
 from earshot.functions.variants import field, field_of_each
 from earshot.operators import pages as paging
 from earshot.operators.pages import FEATURES, PLAYLIST_ITEMS, PLAYLISTS, PLAYS
@@ -89,8 +89,8 @@ def play_records(pages: DataFrame) -> DataFrame:
 
     ``played_at`` stays text, because that text identifies the play in staging.
     """
-    return paging.page_items(pages, PLAYS).select(
-        *PLAYS.page_key, "item_index", *named(**PLAY_RECORD), "extracted_at"
+    return paging.page_items(pages, PLAYS).selectExpr(
+        *PLAYS.page_key, "item_index", *aliased(**PLAY_RECORD), "extracted_at"
     )
 
 
@@ -105,14 +105,14 @@ def flatten_features(pages: DataFrame) -> DataFrame:
     return (
         paging.page_items(pages.dropDuplicates(FEATURES.page_key), FEATURES)
         .where("NOT is_variant_null(item)")
-        .select(*FEATURES.page_key, "item_index", *named(**FEATURE_RECORD), "extracted_at")
+        .selectExpr(*FEATURES.page_key, "item_index", *aliased(**FEATURE_RECORD), "extracted_at")
     )
 
 
 def flatten_playlists(pages: DataFrame) -> DataFrame:
     """A record per listed playlist of each accepted page."""
-    return _accepted_items(pages, PLAYLISTS).select(
-        *PLAYLISTS.page_key, "item_index", *named(**PLAYLIST_RECORD), "extracted_at"
+    return _accepted_items(pages, PLAYLISTS).selectExpr(
+        *PLAYLISTS.page_key, "item_index", *aliased(**PLAYLIST_RECORD), "extracted_at"
     )
 
 
@@ -120,7 +120,7 @@ def flatten_playlist_tracks(pages: DataFrame) -> DataFrame:
     """A record per entry that is a real track; skipped entries leave gaps in ``position``."""
     return (
         _accepted_items(pages, PLAYLIST_ITEMS)
-        .select(*PLAYLIST_ITEMS.page_key, *named(**PLAYLIST_ENTRY_RECORD), "extracted_at")
+        .selectExpr(*PLAYLIST_ITEMS.page_key, *aliased(**PLAYLIST_ENTRY_RECORD), "extracted_at")
         .where("track_id != ''")
     )
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from earshot.functions.dates import date_of, period_of, time_bucket
-from earshot.functions.sql import named, over
+from earshot.functions.sql import aliased, named, over
 from earshot.functions.totals import MS_PER_MINUTE, sum_minutes
 from earshot.operators import sessions
 from earshot.operators.marts import LISTENER
@@ -78,13 +78,13 @@ def artist_discovery(plays: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"lag(month_start) {by_month} AS previous_month")
     )
-    return months.select(
+    return months.selectExpr(
         *LISTENER,
         "month_start",
         "artists",
         "new_artists",
         "kept_artists",
-        *named(
+        *aliased(
             returning_artists="artists - new_artists - kept_artists",
             dropped_artists=f"if({follows_last_month}, lag(artists) {by_month} - kept_artists, 0)",
         ),

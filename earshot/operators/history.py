@@ -9,8 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from earshot.functions.dates import instant
-from earshot.functions.sql import named, over
+from earshot.functions.sql import aliased, named, over
+from earshot.operators import staging
+from earshot.operators.enrich import add_audio, add_calendar_parts
 from earshot.operators.joins import lookup
+from earshot.operators.marts import LISTENER, artist_totals
 
 
 @dataclass(frozen=True)
@@ -49,10 +52,10 @@ def snapshot_scd2(
     than the version it would close. These checks ride on the merge and cost no pass of their own.
     """
     key, stamp = list(snapshot.key), instant(as_of)
-    candidates = _require_keys(current, key).select("*", *named(**snapshot.validity(stamp)))
+    candidates = _require_keys(current, key).selectExpr("*", *aliased(**snapshot.validity(stamp)))
     if history is None:
         return candidates
-    history = history.select(*candidates.columns)
+    history = history.selectExpr(*candidates.columns)
     pairs = (
         history.where("valid_to IS NULL")
         .selectExpr(*key, "struct(*) AS old")
@@ -77,10 +80,31 @@ def _require_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         rows.groupBy(*key)
         .agg(*named(**values, copies="count(*)"))
         .where(f"assert_true({valid}, {message}) IS NULL")
-        .select(*rows.columns)
+        .selectExpr(*rows.columns)
     )
 
 
+def artist_observations(
+    raw_plays: DataFrame, raw_features: DataFrame, stamps: Sequence[datetime]
+) -> DataFrame:
+    """The artist totals that a snapshot sees at each stamp (``as_of``), from the loads before it."""
+
+    def staged(deliveries: DataFrame, key: Sequence[str]) -> DataFrame:
+        return staging.staged_as_of(staging.delivery_versions(deliveries, key, stamps), stamps)
+
+    plays = staged(staging.type_plays(raw_plays), staging.PLAY_KEY)
+    features = staged(staging.type_features(raw_features), staging.FEATURE_KEY)
+    enriched = add_calendar_parts(add_audio(plays, features, on=["track_id", "as_of"]))
+    return artist_totals(enriched, [*LISTENER, "as_of"])
+
+
+def artist_history(play_versions: DataFrame, stamps: Sequence[datetime]) -> DataFrame:
+    """The tracked totals of the history that snapshots at ``stamps`` give, without storing it."""
+    plays = staging.staged_as_of(play_versions, stamps)
+    observations = artist_totals(plays, [*LISTENER, "as_of"], ARTIST_SNAPSHOT.tracked)
+    return history_of(observations, ARTIST_SNAPSHOT)
+
+
 def history_of(observations: DataFrame, snapshot: Snapshot) -> DataFrame:
     """The history that merging each ``as_of`` of ``observations`` in turn gives, in one pass."""
     in_order = over(snapshot.key, "as_of")
@@ -88,7 +112,7 @@ def history_of(observations: DataFrame, snapshot: Snapshot) -> DataFrame:
     return (
         observations.selectExpr("*", f"NOT {tracked} <=> lag({tracked}) {in_order} AS opens")
         .where("opens")
-        .select("*", *named(**snapshot.validity("as_of", f"lead(as_of) {in_order}")))
+        .selectExpr("*", *aliased(**snapshot.validity("as_of", f"lead(as_of) {in_order}")))
         .drop("as_of", "opens")
     )
 
@@ -96,12 +120,12 @@ def history_of(observations: DataFrame, snapshot: Snapshot) -> DataFrame:
 def taste_changes(history: DataFrame) -> DataFrame:
     """How an artist's plays, tracks and minutes changed from each version to the next."""
     in_order = over(ARTIST_SNAPSHOT.key, "valid_from")
-    return history.select(
+    return history.selectExpr(
         *ARTIST_SNAPSHOT.key,
         "valid_from",
         "artist_name",
         "total_plays",
-        *named(
+        *aliased(
             previous_valid_from=f"lag(valid_from) {in_order}",
             plays_change=f"total_plays - lag(total_plays) {in_order}",
             tracks_change=f"unique_tracks - lag(unique_tracks) {in_order}",
@@ -112,16 +136,16 @@ def taste_changes(history: DataFrame) -> DataFrame:
 
 def artist_history_lookup(plays: DataFrame, history: DataFrame) -> DataFrame:
     """Every play with the artist totals that the history held at the moment of the play."""
-    versions = history.select(
+    versions = history.selectExpr(
         *ARTIST_SNAPSHOT.key,
         "valid_from",
         "valid_to",
-        *named(
+        *aliased(
             known_plays="total_plays", known_tracks="unique_tracks", known_minutes="total_minutes"
         ),
     )
     return lookup(
-        plays.select("listener_id", "played_at_text", "track_id", "played_at", "artist_id"),
+        plays.selectExpr("listener_id", "played_at_text", "track_id", "played_at", "artist_id"),
         versions,
         ARTIST_SNAPSHOT.key,
         "left",

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.sql import quoted
+
 
 def lookup(
     facts: DataFrame,
@@ -39,3 +41,8 @@ def lookup(
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a missing column is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def stack_named(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`stack`, with the name of each row's frame in a first ``column``."""
+    return stack(rows.selectExpr(f"{quoted(name)} AS {column}", "*") for name, rows in frames.items())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from earshot.functions.audio import classify_mood
 from earshot.functions.casts import to_instant
 from earshot.functions.dates import date_of
-from earshot.functions.sql import named
+from earshot.functions.sql import aliased, named
 from earshot.functions.totals import MS_PER_MINUTE
 from earshot.operators.joins import lookup
 from earshot.operators.ranking import first_per_key
@@ -38,10 +38,10 @@ def load_counts(deliveries: DataFrame, raw: DataFrame, key: Sequence[str]) -> Da
         .groupBy("batch_id")
         .agg(*named(current_rows="count(*)"))
     )
-    return loaded.join(current, "batch_id", "left").select(
+    return loaded.join(current, "batch_id", "left").selectExpr(
         "batch_id",
         "row_count",
-        *named(current_rows="coalesce(current_rows, 0)"),
+        *aliased(current_rows="coalesce(current_rows, 0)"),
         "first_loaded_at",
         "last_loaded_at",
     )
@@ -108,9 +108,9 @@ def feature_revision_impact(deliveries: DataFrame, plays: DataFrame) -> DataFram
     )
     counts = plays.groupBy("track_id").agg(*named(play_count="count(*)"))
     first_mood, mood = classify_mood("first_valence", "first_energy"), classify_mood()
-    return revised.join(counts, "track_id", "left").select(
+    return revised.join(counts, "track_id", "left").selectExpr(
         *revised.columns,
-        *named(
+        *aliased(
             first_mood=first_mood,
             mood=mood,
             plays="coalesce(play_count, 0)",
@@ -143,3 +143,15 @@ def pull_coverage_gaps(pulled: DataFrame, stored: DataFrame) -> DataFrame:
     return lookup(pulls, newest, ["listener_id"], "left").selectExpr(
         "*", "coalesce(oldest_pulled_at > newest_stored_at, false) AS possible_gap"
     )
+
+
+def compaction_report(compacted: DataFrame) -> DataFrame:
+    """Per play date, the rows of a compacted log and the deliveries that they stand for."""
+    return compacted.groupBy("play_date").agg(
+        *named(
+            rows_before="sum(deliveries)",
+            rows_after="count(*)",
+            listeners="count(DISTINCT listener_id)",
+            oldest_loaded_at="min(loaded_at)",
+        )
+    )

@@ -9,16 +9,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from earshot.functions.sql import named
+from earshot.functions.sql import aliased, named
 from earshot.functions.totals import (
     SOUND_MEASURES,
     SUM_PLAYS,
     SUM_TOTALS,
     TOTAL_MINUTES,
+    TOTALS_INPUT,
     sum_minutes,
 )
+from earshot.operators.joins import stack_named
 
 LISTENER = ("listener_id",)
+DAY = (*LISTENER, "play_date")
 
 ARTIST_MEASURES = {
     "total_plays": "count(*)",
@@ -50,6 +53,9 @@ TRACK_DESCRIPTION = (
     "mood",
 )
 
+# The columns of enriched plays that the daily mart needs.
+DAILY_INPUT = (*DAY, "play_hour", "track_id", "artist_id", "artist_name", *TOTALS_INPUT)
+
 # The name on the latest play; plays without a time are oldest, and ties take the smallest name.
 _LATEST_NAME = """min_by(artist_name, struct(
     played_at IS NULL, -unix_micros(played_at), artist_name IS NULL, artist_name))"""
@@ -128,13 +134,39 @@ def daily_listening(
             last_hour="max(last_hour)",
         )
     )
-    return days.select(
+    return days.selectExpr(
         *day,
         *pooled,
-        *named(tracks_played="plays"),
+        *aliased(tracks_played="plays"),
         "unique_tracks",
         "unique_artists",
-        *named(total_minutes=TOTAL_MINUTES, **SOUND_MEASURES),
+        *aliased(total_minutes=TOTAL_MINUTES, **SOUND_MEASURES),
         "top_artist",
         *(["first_hour", "last_hour"] if with_hours else []),
     )
+
+
+def mart_totals(
+    artists: DataFrame, tracks: DataFrame, days: DataFrame, sessions: DataFrame
+) -> DataFrame:
+    """Each listener's rows, plays and minutes in each of the four marts, to reconcile them by."""
+    figures = {
+        "artist_stats": artists.selectExpr(*LISTENER, "total_plays AS plays", "total_minutes"),
+        "track_stats": tracks.selectExpr(*LISTENER, "play_count AS plays"),
+        "daily_listening": days.selectExpr(*LISTENER, "tracks_played AS plays", "total_minutes"),
+        "listening_sessions": sessions.selectExpr(
+            *LISTENER, "tracks_played AS plays", "total_minutes"
+        ),
+    }
+    return (
+        stack_named("mart", figures)
+        .groupBy(*LISTENER, "mart")
+        .agg(*named(row_count="count(*)", plays="sum(plays)", minutes="sum(total_minutes)"))
+    )
+
+
+def rows_per_listener(**tables: DataFrame) -> DataFrame:
+    """A column per table, with each listener's number of rows in it."""
+    rows = stack_named("source", {name: table.select(*LISTENER) for name, table in tables.items()})
+    counts = {name: f"count_if(source = '{name}')" for name in tables}
+    return rows.groupBy(*LISTENER).agg(*named(**counts))

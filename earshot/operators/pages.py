@@ -10,9 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from earshot.functions.sql import EARLIER_ROWS, named, over
+from earshot.functions.sql import EARLIER_ROWS, aliased, over
 from earshot.functions.variants import elements, field
-from earshot.operators.joins import stack
+from earshot.operators.joins import stack_named
 
 # The most plays that the daily job takes from one pull. It is checked between pages only.
 DAILY_ITEM_CAP = 200
@@ -61,7 +61,7 @@ def unreadable_pages(pages: DataFrame, collection: Collection) -> DataFrame:
     return (
         _parsed(pages, collection)
         .where("items IS NULL")
-        .select(*pages.columns, *named(collection=f"'{collection.name}'", reason=reason))
+        .selectExpr(*pages.columns, *aliased(collection=f"'{collection.name}'", reason=reason))
     )
 
 
@@ -81,7 +81,7 @@ def _replay_walks(
     item_count = "coalesce(array_size(items), 0)"
     return (
         _parsed(pages, collection)
-        .select(*collection.page_key, *named(item_count=item_count, **paging))
+        .selectExpr(*collection.page_key, *aliased(item_count=item_count, **paging))
         .distinct()
         .selectExpr("*", f"{' AND '.join(conditions)} AS accepted")
     )
@@ -106,10 +106,11 @@ def scan_offset_pages(pages: DataFrame, collection: Collection) -> DataFrame:
 
 def scan_library_pages(playlist_pages: DataFrame, item_pages: DataFrame) -> DataFrame:
     """The offset walks through playlists and through their entries, as one table."""
-    return stack(
-        scan_offset_pages(pages, collection).selectExpr(f"'{collection.name}' AS collection", "*")
-        for pages, collection in [(item_pages, PLAYLIST_ITEMS), (playlist_pages, PLAYLISTS)]
-    )
+    walks = {
+        PLAYLIST_ITEMS.name: scan_offset_pages(item_pages, PLAYLIST_ITEMS),
+        PLAYLISTS.name: scan_offset_pages(playlist_pages, PLAYLISTS),
+    }
+    return stack_named("collection", walks)
 
 
 def accepted_pages(pages: DataFrame, walks: DataFrame, collection: Collection) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from earshot.functions.audio import scaled_tempo
 from earshot.functions.sql import named
 from earshot.functions.totals import MS_PER_MINUTE
+from earshot.operators.joins import stack_named
 from earshot.operators.marts import LISTENER
 from earshot.operators.ranking import first_per_key, top_k
 
@@ -24,7 +27,7 @@ _RADAR = {
 
 
 def _ranking(mart: DataFrame, order: str, limit: int, *columns: str) -> DataFrame:
-    return top_k(mart, LISTENER, order, limit).select(*LISTENER, "rank", *columns)
+    return top_k(mart, LISTENER, order, limit).selectExpr(*LISTENER, "rank", *columns)
 
 
 def recent_days(daily: DataFrame, limit: int = 90) -> DataFrame:
@@ -76,7 +79,7 @@ def artist_audio_profile(artists: DataFrame, limit: int = 20) -> DataFrame:
     return (
         first_per_key(selectable.drop("rank"), [*LISTENER, "artist_name"], _ARTIST_ORDER)
         .selectExpr("*", f"stack({len(_RADAR)}, {axes}) AS (category, value)")
-        .select(*LISTENER, "artist_name", "category", "artist_id", "value")
+        .selectExpr(*LISTENER, "artist_name", "category", "artist_id", "value")
     )
 
 
@@ -84,3 +87,32 @@ def recent_sessions(sessions: DataFrame, limit: int = 20) -> DataFrame:
     """The latest sessions: when they began, how long they were, their mood and their artists."""
     figures = ("session_start", "tracks_played", "total_minutes", "dominant_mood", "artists")
     return _ranking(sessions, "session_start DESC", limit, "session_id", *figures)
+
+
+def overview(listeners: DataFrame, panels: Mapping[str, DataFrame]) -> DataFrame:
+    """For everyone in ``listeners``, the size and the headline of their ``panels``."""
+
+    def rows_in(panel: str) -> str:
+        return f"count_if(panel = '{panel}')"
+
+    def at_top(panel: str, column: str) -> str:
+        return f"max({column}) FILTER (WHERE panel = '{panel}' AND rank = 1)"
+
+    return (
+        stack_named("panel", {"listeners": listeners.select(*LISTENER), **panels})
+        .groupBy(*LISTENER)
+        .agg(
+            *named(
+                timeline_rows=rows_in("recent_days"),
+                artist_rows=rows_in("top_artists"),
+                track_rows=rows_in("top_tracks"),
+                mood_map_rows=rows_in("track_mood_map"),
+                profile_rows=rows_in("artist_audio_profile"),
+                session_rows=rows_in("recent_sessions"),
+                avg_daily_minutes="max(avg_daily_minutes)",
+                top_artist_name=at_top("top_artists", "artist_name"),
+                top_track_name=at_top("top_tracks", "track_name"),
+                last_session_start=at_top("recent_sessions", "session_start"),
+            )
+        )
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from earshot.functions.audio import classify_mood
-from earshot.functions.sql import named, over
+from earshot.functions.sql import aliased, named, over
 from earshot.functions.totals import SOUND_MEASURES, SUM_PLAYS, sum_minutes
 from earshot.operators.joins import lookup
 from earshot.operators.marts import LISTENER
@@ -16,16 +16,21 @@ PLAYLIST = ("listener_id", "playlist_id")
 _PULLED_PLAYLIST = (*PLAYLIST, "pull_id")
 
 
-def current_playlists(listed: DataFrame) -> DataFrame:
-    """The playlists of each listener's newest pull, as first listed. ``listed`` is read twice."""
-    newest = first_per_key(listed, LISTENER, "extracted_at DESC, pull_id DESC").select(*PULL)
-    in_newest = lookup(listed.where("playlist_id IS NOT NULL"), newest, PULL)
+def newest_pulls(listed: DataFrame) -> DataFrame:
+    """Each listener's most recently extracted pull."""
+    pulls = listed.selectExpr(*PULL, "extracted_at")
+    return first_per_key(pulls, LISTENER, "extracted_at DESC, pull_id DESC")
+
+
+def current_playlists(listed: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The playlists of the :func:`newest_pulls`; one that is listed twice keeps its first place."""
+    in_newest = lookup(listed.where("playlist_id IS NOT NULL"), pulls.selectExpr(*PULL), PULL)
     return first_per_key(in_newest, PLAYLIST, "page_offset, item_index")
 
 
 def current_entries(entries: DataFrame, playlists: DataFrame) -> DataFrame:
     """The entries that were pulled together with the current ``playlists``."""
-    return lookup(entries, playlists.select(*_PULLED_PLAYLIST), _PULLED_PLAYLIST)
+    return lookup(entries, playlists.selectExpr(*_PULLED_PLAYLIST), _PULLED_PLAYLIST)
 
 
 def library_summary(playlists: DataFrame, entries: DataFrame) -> DataFrame:
@@ -34,7 +39,7 @@ def library_summary(playlists: DataFrame, entries: DataFrame) -> DataFrame:
         *named(stored_entries="count(*)", total_minutes=sum_minutes())
     )
     return (
-        playlists.select(*_PULLED_PLAYLIST, "name", "snapshot_id", "total_tracks")
+        playlists.selectExpr(*_PULLED_PLAYLIST, "name", "snapshot_id", "total_tracks")
         .join(sizes, list(PLAYLIST), "left")
         .fillna({"stored_entries": 0})
     )
@@ -54,12 +59,12 @@ def playlist_audio_profile(entries: DataFrame, features: DataFrame) -> DataFrame
                 **SUM_PLAYS,
             )
         )
-        .select(
+        .selectExpr(
             *PLAYLIST,
-            *named(entries="plays"),
+            *aliased(entries="plays"),
             "entries_with_features",
             "unique_artists",
-            *named(**SOUND_MEASURES),
+            *aliased(**SOUND_MEASURES),
         )
     )
 
@@ -74,9 +79,9 @@ def playlist_changes(entries: DataFrame) -> DataFrame:
     pulls = (
         entries.groupBy(*_PULLED_PLAYLIST)
         .agg(*named(pulled_at="max(extracted_at)"))
-        .select(
+        .selectExpr(
             *_PULLED_PLAYLIST,
-            *named(earlier=f"lag(pull_id) {in_order}", later=f"lead(pull_id) {in_order}"),
+            *aliased(earlier=f"lag(pull_id) {in_order}", later=f"lead(pull_id) {in_order}"),
         )
     )
     bookings = """stack(2, pull_id, earlier, false, later, pull_id, true)
@@ -112,12 +117,12 @@ def playlist_play_share(plays: DataFrame, saved: DataFrame) -> DataFrame:
         )
     )
     kept = saved.groupBy(*LISTENER).agg(*named(kept_tracks="count(*)"))
-    return played.join(kept, list(LISTENER), "left").select(
+    return played.join(kept, list(LISTENER), "left").selectExpr(
         *LISTENER,
         "plays",
         "saved_plays",
         "plays_after_saving",
-        *named(
+        *aliased(
             saved_share="saved_plays / plays",
             saved_tracks="coalesce(kept_tracks, 0)",
             unplayed_saved_tracks="coalesce(kept_tracks, 0) - played_tracks",

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from earshot.functions.sql import named, quoted
-from earshot.operators.joins import stack
+from earshot.operators.joins import stack_named
 
 
 @dataclass(frozen=True)
@@ -61,16 +61,27 @@ def check_range(
     return values.where(_outside("bad_value", bounds))
 
 
-def by_model(results: Mapping[str, DataFrame]) -> DataFrame:
-    """The results of several tables as one, each under its ``model`` name."""
-    return stack(rows.selectExpr(f"{quoted(name)} AS model", "*") for name, rows in results.items())
+def bad_values(quarantined: DataFrame) -> DataFrame:
+    """Per raw table and field, each value that did not convert, and how often and when it came."""
+    return (
+        quarantined.selectExpr("raw_table", "loaded_at", "inline(reasons)")
+        .groupBy("raw_table", "field", "bad_value")
+        .agg(
+            *named(
+                row_count="count(*)",
+                first_loaded_at="min(loaded_at)",
+                last_loaded_at="max(loaded_at)",
+            )
+        )
+    )
 
 
 def quality_report(
     tables: Mapping[str, DataFrame], checks: Mapping[str, Checks] = STAGING_CHECKS
 ) -> DataFrame:
     """One row per check with its number of failures, from a single pass over each table."""
-    return by_model({name: _count_failures(rows, checks[name]) for name, rows in tables.items()})
+    results = {name: _count_failures(rows, checks[name]) for name, rows in tables.items()}
+    return stack_named("model", results)
 
 
 def _count_failures(rows: DataFrame, checks: Checks) -> DataFrame:

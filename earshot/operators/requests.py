@@ -78,7 +78,7 @@ def plays_in_cursor_range(
     if before:
         plays = plays.where(f"played_at < timestamp_millis({before:d})")
     newest_first = "played_at DESC, track_id, played_at_text"
-    return top_k(plays, ["listener_id"], newest_first, min(limit, MAX_PAGE_SIZE)).select(
+    return top_k(plays, ["listener_id"], newest_first, min(limit, MAX_PAGE_SIZE)).selectExpr(
         "listener_id", "rank", "played_at", "track_id", "track_name", "artist_name"
     )
 
@@ -107,4 +107,4 @@ def _top_in_range(plays: DataFrame, kind: str, as_of: datetime, days: int, limit
         .agg(*named(**{name: f"min({name})"}, plays="count(*)"))
     )
     ranked = top_k(counts, ["listener_id"], f"plays DESC, {key}", limit)
-    return ranked.select("listener_id", "rank", key, name, "plays")
+    return ranked.selectExpr("listener_id", "rank", key, name, "plays")

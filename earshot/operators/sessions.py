@@ -17,9 +17,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from earshot.functions.dates import date_of, hour_of, time_bucket
-from earshot.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, named, over
-from earshot.functions.totals import PLAY_TOTALS, SOUND_MEASURES, SUM_TOTALS, TOTAL_MINUTES
+from earshot.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, aliased, named, over
+from earshot.functions.totals import (
+    PLAY_TOTALS,
+    SOUND_MEASURES,
+    SUM_TOTALS,
+    TOTAL_MINUTES,
+    TOTALS_INPUT,
+)
 from earshot.operators.joins import lookup
+from earshot.operators.staging import PLAY_KEY
 
 GAP_MODES = ("boundary", "elapsed")
 PLAY_ORDER = "played_at, track_id, played_at_text"
@@ -27,19 +34,7 @@ SLOT = ("listener_id", "slot")
 SESSION = ("listener_id", "session_id")
 
 # The columns of enriched plays that a session summary needs.
-SUMMARY_INPUT = (
-    "listener_id",
-    "played_at",
-    "played_at_text",
-    "track_id",
-    "artist_name",
-    "duration_ms",
-    "energy",
-    "valence",
-    "danceability",
-    "tempo",
-    "mood",
-)
+SUMMARY_INPUT = (*PLAY_KEY, "artist_name", *TOTALS_INPUT)
 
 _SPAN_MEASURES = {"lowest_hour": "min(lowest_hour)", **SUM_TOTALS}
 _SPAN_EXTENT = {"first_at": "min(first_at)", "last_at": "max(last_at)"}
@@ -108,16 +103,16 @@ def assign_session_ids(plays: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Da
 
     ``plays`` is read twice.
     """
-    slots = session_slots(as_points(plays), rule).select(*SLOT, "previous_at", "session_id")
+    slots = session_slots(as_points(plays), rule).selectExpr(*SLOT, "previous_at", "session_id")
     slotted = timed(plays).selectExpr("*", f"{rule.slot('played_at')} AS slot")
     previous = f"coalesce(lag(played_at) {over(SLOT, PLAY_ORDER)}, previous_at)"
     return (
         slotted.join(slots, list(SLOT))
         .selectExpr("*", f"{previous} AS prev_played_at")
-        .select(
+        .selectExpr(
             *plays.columns,
             "prev_played_at",
-            *named(is_new_session=f"int({rule.starts_session('prev_played_at', 'played_at')})"),
+            *aliased(is_new_session=f"int({rule.starts_session('prev_played_at', 'played_at')})"),
             "session_id",
         )
     )
@@ -144,24 +139,21 @@ def transitions(
     return (
         timed(plays)
         .selectExpr("*", f"posexplode(sequence({home}, {reach})) AS (copy, bucket)")
-        .select("*", *named(**previous))
+        .selectExpr("*", *aliased(**previous))
         .where(f"copy = 0 AND NOT {rule.starts_session('previous_played_at', 'played_at')}")
         .drop("copy", "bucket")
     )
 
 
+def play_totals(plays: DataFrame, **also: str) -> DataFrame:
+    """Each timed, enriched play as a span with its extent and totals."""
+    totals = aliased(lowest_hour=hour_of("played_at"), **PLAY_TOTALS, **also)
+    return as_points(plays).selectExpr("listener_id", "first_at", "last_at", *totals)
+
+
 def play_spans(plays: DataFrame) -> DataFrame:
-    """Each timed, enriched play as a span. ``debuts`` holds the first play of each artist name."""
-    return as_points(plays).select(
-        "listener_id",
-        "first_at",
-        "last_at",
-        *named(
-            lowest_hour=hour_of("played_at"),
-            **PLAY_TOTALS,
-            debuts=f"array(struct({PLAY_ORDER}, artist_name))",
-        ),
-    )
+    """:func:`play_totals` with ``debuts``, which lists the first play of each artist name."""
+    return play_totals(plays, debuts=f"array(struct({PLAY_ORDER}, artist_name))")
 
 
 def session_totals(spans: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
@@ -175,9 +167,9 @@ def session_artists(spans: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataF
 
     Names are made distinct before they are gathered, so a list is never longer than the result.
     """
-    slots = session_slots(spans, rule).select(*SLOT, "session_id")
-    heard = spans.select(
-        "listener_id", *named(slot=rule.slot("first_at"), debut="explode(debuts)")
+    slots = session_slots(spans, rule).selectExpr(*SLOT, "session_id")
+    heard = spans.selectExpr(
+        "listener_id", *aliased(slot=rule.slot("first_at"), debut="explode(debuts)")
     ).where("debut.artist_name IS NOT NULL")
     return (
         lookup(heard, slots, SLOT)
@@ -193,11 +185,11 @@ def merge_spans(spans: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame
     return session_totals(spans, rule).join(session_artists(spans, rule), list(SESSION), "left")
 
 
-def describe_sessions(spans: DataFrame) -> DataFrame:
+def describe_sessions(spans: DataFrame, key: Sequence[str] = SESSION) -> DataFrame:
     """The columns of the session mart, from one span per session."""
-    return spans.select(
-        *SESSION,
-        *named(
+    return spans.selectExpr(
+        *key,
+        *aliased(
             session_start="first_at",
             session_end="last_at",
             tracks_played="plays",

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from earshot.functions.dates import date_of, period_of
-from earshot.functions.sql import named
+from earshot.functions.sql import aliased, named
+from earshot.functions.totals import TOTAL_MINUTES, dominant_mood
 from earshot.operators.sessions import timed
 
 _REACH = {"listeners": "listener_id", "tracks": "track_id", "artists": "artist_id"}
@@ -47,14 +48,20 @@ def period_reach(daily_sketches: DataFrame) -> DataFrame:
 
 
 def session_quantiles(
-    sessions: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 10_000
+    totals: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 10_000
 ) -> DataFrame:
-    """Percentiles of session minutes per dominant mood and for ``'all'``, off by 1 / ``accuracy``."""
+    """Percentiles of minutes per dominant mood and for ``'all'``, from the ``totals`` of sessions.
+
+    A percentile's rank is off by at most 1 / ``accuracy`` of the sessions.
+    """
     fractions = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     picks = {f"p{p}_minutes": f"quantiles[{place}]" for place, p in enumerate(percentiles)}
     return (
-        sessions.where("total_minutes IS NOT NULL")
-        .selectExpr("total_minutes", "explode(array(dominant_mood, 'all')) AS dominant_mood")
+        totals.where(f"{TOTAL_MINUTES} IS NOT NULL")
+        .selectExpr(
+            f"{TOTAL_MINUTES} AS total_minutes",
+            f"explode(array({dominant_mood()}, 'all')) AS dominant_mood",
+        )
         .groupBy("dominant_mood")
         .agg(
             *named(
@@ -64,7 +71,7 @@ def session_quantiles(
                 max_minutes="max(total_minutes)",
             )
         )
-        .select("dominant_mood", "sessions", "min_minutes", *named(**picks), "max_minutes")
+        .selectExpr("dominant_mood", "sessions", "min_minutes", *aliased(**picks), "max_minutes")
     )
 
 

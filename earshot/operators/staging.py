@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from earshot.functions.casts import convert, to_instant
-from earshot.functions.dates import instant
+from earshot.functions.dates import date_of, instant
 from earshot.functions.sql import named, over, quoted
 from earshot.operators.ranking import first_per_key
 
@@ -47,6 +47,7 @@ _RENAMED = {"explicit": "is_explicit", "key": "musical_key"}
 # it is part of the key so that time filters pass below the deduplication, and it sorts cheaply.
 PLAY_KEY = ("played_at", "listener_id", "played_at_text", "track_id")
 FEATURE_KEY = ("track_id",)
+_IDENTIFYING = ("played_at", "track_id")
 
 # Of several deliveries, the greatest in this order is current.
 LOAD_ORDER = ("loaded_at", "batch_id", "raw_data")
@@ -64,12 +65,16 @@ class Payload:
         """The names of the typed columns."""
         return [_RENAMED.get(key, key) for key in self.fields]
 
-    def typed(self, raw: DataFrame, strict: bool = False, also: Sequence[str] = ()) -> DataFrame:
-        """``raw`` with a typed column per field, and ``<key>_text`` for those and the ``also`` keys.
+    def only(self, *keys: str) -> Payload:
+        """The same payload with fewer fields, which is cheaper to parse."""
+        return Payload({key: self.fields[key] for key in keys})
+
+    def typed(self, raw: DataFrame, strict: bool = False) -> DataFrame:
+        """``raw`` with a typed column and a ``<key>_text`` column per field.
 
         A value that does not convert becomes null, or fails the job if ``strict``.
         """
-        texts = payload_text(raw, [*self.fields, *also])
+        texts = payload_text(raw, list(self.fields))
         if strict:
             reasons = self._reasons()
             message = f"'bad raw value: ' || to_json({reasons})"
@@ -118,13 +123,13 @@ def payload_text(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def type_plays(raw_plays: DataFrame, strict: bool = False) -> DataFrame:
     """Every delivery of a play with its typed columns. Works on streams too."""
-    return PLAY_PAYLOAD.typed(raw_plays, strict).select(*STAGED_PLAY_COLUMNS, *LOAD_ORDER[1:])
+    return PLAY_PAYLOAD.typed(raw_plays, strict).selectExpr(*STAGED_PLAY_COLUMNS, *LOAD_ORDER[1:])
 
 
 def type_features(raw_features: DataFrame, strict: bool = False) -> DataFrame:
     """Every delivery of audio features with its typed columns. Works on streams too."""
     typed = FEATURE_PAYLOAD.typed(raw_features, strict)
-    return typed.select(*STAGED_FEATURE_COLUMNS, *LOAD_ORDER[1:])
+    return typed.selectExpr(*STAGED_FEATURE_COLUMNS, *LOAD_ORDER[1:])
 
 
 def dedup_plays(deliveries: DataFrame) -> DataFrame:
@@ -147,24 +152,39 @@ def stage_features(raw_features: DataFrame, strict: bool = False) -> DataFrame:
     return dedup_features(type_features(raw_features, strict)).drop(*LOAD_ORDER[1:])
 
 
-def identify_plays(raw_plays: DataFrame) -> DataFrame:
-    """The play that each delivery is about, with the delivery's load time and batch."""
-    return payload_text(raw_plays, ["played_at", "track_id"]).select(
-        "listener_id",
-        "played_at_text",
-        *named(played_at=to_instant("played_at_text"), track_id="track_id_text"),
-        "loaded_at",
-        "batch_id",
-    )
+def stage_play_fields(raw_plays: DataFrame, *fields: str) -> DataFrame:
+    """The staged plays with only their key and the given payload ``fields``.
+
+    All deliveries of a play agree on its key. So without ``fields`` this is a narrow ``distinct``,
+    which spares sorting and shuffling whole payloads to pick the latest.
+    """
+    deliveries = identify_plays(raw_plays, *fields)
+    if not fields:
+        return deliveries.selectExpr(*PLAY_KEY).distinct()
+    return dedup_plays(deliveries).drop(*LOAD_ORDER)
 
 
-def play_keys(raw_plays: DataFrame) -> DataFrame:
-    """The listener, time and track of every staged play.
+def identify_plays(raw_plays: DataFrame, *fields: str) -> DataFrame:
+    """Every raw row with the key of the play that it delivers, and its typed ``fields``."""
+    typed = PLAY_PAYLOAD.only(*_IDENTIFYING, *fields).typed(raw_plays)
+    return typed.selectExpr(*PLAY_KEY, *PLAY_PAYLOAD.only(*fields).columns, *LOAD_ORDER)
 
-    All deliveries of a play agree on these, so this is a narrow ``distinct``: far cheaper than
-    :func:`stage_plays`, which has to sort and shuffle whole payloads to pick the latest.
-    """
-    return identify_plays(raw_plays).select(*PLAY_KEY).distinct()
+
+def current_raw_plays(raw_plays: DataFrame) -> DataFrame:
+    """The raw rows that staging keeps, with their ``play_date`` and the ``deliveries`` they end."""
+    return (
+        identify_plays(raw_plays)
+        .groupBy(*PLAY_KEY)
+        .agg(*named(kept=f"max(struct({', '.join(LOAD_ORDER)}))", deliveries="count(*)"))
+        .selectExpr(
+            "listener_id",
+            "kept.raw_data",
+            "kept.loaded_at",
+            "kept.batch_id",
+            "deliveries",
+            f"{date_of('played_at')} AS play_date",
+        )
+    )
 
 
 def delivery_versions(
@@ -186,15 +206,21 @@ def delivery_versions(
 
 def staged_as_of(versions: DataFrame, stamps: Sequence[datetime]) -> DataFrame:
     """What staging gave at each stamp (``as_of``) from the loads strictly before it."""
-    every_stamp = f"explode(array({', '.join(instant(stamp) for stamp in stamps)})) AS as_of"
-    return versions.selectExpr("*", every_stamp).where(
+    moments = ", ".join(sorted({instant(stamp) for stamp in stamps}))
+    return versions.selectExpr("*", f"explode(array({moments})) AS as_of").where(
         "loaded_at < as_of AND (replaced_at IS NULL OR replaced_at >= as_of)"
     )
 
 
-def artist_credits(raw_plays: DataFrame) -> DataFrame:
-    """Every delivery with its ``artist_ids`` list, which is null if the payload has no such list."""
-    typed = PLAY_PAYLOAD.typed(raw_plays, also=["artist_ids"])
-    return typed.select(
-        *PLAY_KEY, *LOAD_ORDER, *named(artist_ids="from_json(artist_ids_text, 'array<string>')")
-    )
+def credit_lists(raw_plays: DataFrame) -> DataFrame:
+    """The ``artist_ids`` of every delivery, null where the payload has no such list."""
+    return raw_plays.selectExpr("inline(array(from_json(raw_data, 'artist_ids array<string>')))")
+
+
+def stage_credits(raw_plays: DataFrame) -> DataFrame:
+    """The key of each staged play, with the ``artist_ids`` list of its latest delivery."""
+    payload = "from_json(raw_data, 'played_at string, track_id string, artist_ids array<string>')"
+    deliveries = raw_plays.selectExpr(
+        "*", f"inline(array({payload})) AS (played_at_text, track_id, artist_ids)"
+    ).selectExpr("*", f"{to_instant('played_at_text')} AS played_at")
+    return dedup_plays(deliveries).selectExpr(*PLAY_KEY, "artist_ids")

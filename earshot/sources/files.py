@@ -26,10 +26,16 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in ``parent`` that goes away with the application."""
-    location = f"{parent.rstrip('/')}/earshot-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, location)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return location
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent`` that goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent.rstrip('/')}/earshot-{uuid.uuid4().hex}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

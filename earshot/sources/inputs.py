@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from earshot.sources import files
 
-_LOAD = "raw_data string, loaded_at timestamp, batch_id string"
+RAW_ROW = "raw_data string, loaded_at timestamp, batch_id string"
 _PULL = "listener_id bigint, pull_id string"
 _RESPONSE = "extracted_at timestamp, body string"
 
 SCHEMAS = {
-    "raw_plays": f"listener_id bigint, {_LOAD}",
-    "raw_features": _LOAD,
+    "raw_plays": f"listener_id bigint, {RAW_ROW}",
+    "raw_features": RAW_ROW,
     "play_pages": f"{_PULL}, page_no int, {_RESPONSE}",
     "feature_pages": f"{_PULL}, page_no int, {_RESPONSE}",
     "playlist_pages": f"{_PULL}, page_offset int, {_RESPONSE}",
@@ -26,6 +26,11 @@ SCHEMAS = {
 }
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds the table in either format."""
+    return any(files.exists(spark, f"{data_dir}/{name}.{kind}") for kind in ("parquet", "jsonl"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table, from Parquet if it is there and from JSON lines otherwise."""
     parquet, lines = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.jsonl"
@@ -53,6 +58,6 @@ def read_stream(spark: SparkSession, inbox: str, name: str, file_format="parquet
 
 
 def _on_all_cores(table: DataFrame) -> DataFrame:
-    """Spread a table of fewer splits than cores, since parsing its JSON costs more than moving it."""
+    """Spread a table of fewer splits than cores: parsing its JSON costs more than moving it."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table

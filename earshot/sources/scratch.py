@@ -1,12 +1,19 @@
-"""Intermediate tables in the cluster's shared checkpoint folder."""
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+Unlike a cache, a written table survives the loss of executors, cuts lineage, lets each reader prune
+columns, and gives the optimizer a true size to choose joins by.
+"""
 
 from __future__ import annotations
 
+import itertools
 import tempfile
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from earshot.sources import files
+from earshot.sources.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,18 +28,33 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts as long as the application."""
-    return files.temporary_folder(spark, shared_folder(spark))
+class Scratch(TemporaryFolder):
+    """Room for intermediate tables, kept to the end of a ``with`` block or of the application."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, shared_folder(spark))
+        self._spark = spark
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back."""
+        path = f"{self.location}/{next(self._numbers)}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def store_and_measure(self, rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+        """:meth:`store`, with the value of an ``aggregate`` over the rows, taken while writing."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, F.expr(f"{aggregate} AS value")))
+        return stored, observation.get["value"]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a plan that reads them several times.
-
-    Unlike a cache, the written table survives the loss of executors, lets each reader prune
-    columns, and gives the optimizer a true size to choose joins by.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once, for a lazy result that reads them several times."""
+    return Scratch(rows.sparkSession).store(rows)

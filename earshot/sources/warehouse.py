@@ -1,40 +1,55 @@
 """Stored tables: plain Parquet folders under one root.
 
-Every write goes to a new folder, ``<root>/<table>/part=<label>.<attempt>``, which counts only once
-Spark has marked it as finished. A log is read as all its parts, and a table that is replaced as its
-newest part. So a job that stops halfway leaves the earlier contents readable, a table can be
-rebuilt from itself, and a step repeated under the same label is not done twice. Nothing is ever
-deleted here; superseded parts are left to the store's retention rules.
+Every write goes to a new folder, ``<root>/<table>/<number>.<mode>.<run>.<attempt>``, which counts
+only once Spark has marked it as finished. A table is its last ``replace`` and every ``append``
+since. So a job that stops halfway leaves the earlier contents readable, a table can be rebuilt from
+itself, and a write repeated under the same ``run`` name is not done twice.
+
+A table has one writer at a time. Nothing is deleted here: :meth:`Table.superseded` names the
+folders that the store's retention rules may remove.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from earshot.functions.dates import as_utc
 from earshot.sources import files
-from earshot.sources.scratch import scratch_folder
+from earshot.sources.scratch import Scratch
 
 Schema = StructType | str | None
 
-_PART = "part"
-_TIME_LABEL = "%Y%m%dT%H%M%S%f"
+_RUN_TIME = "%Y%m%dT%H%M%S%f"
+
+
+def run_at(moment: datetime) -> str:
+    """The name of the run that is stamped ``moment``."""
+    return as_utc(moment).strftime(_RUN_TIME)
+
+
+def time_of_run(run: str) -> datetime:
+    """The inverse of :func:`run_at`."""
+    return as_utc(datetime.strptime(run, _RUN_TIME))
 
 
-def time_label(moment: datetime) -> str:
-    """A label that sorts as its time does."""
-    return as_utc(moment).strftime(_TIME_LABEL)
+def new_run() -> str:
+    """A run name that has not been used."""
+    return uuid.uuid4().hex[:16]
 
 
-def label_time(label: str) -> datetime:
-    """The inverse of :func:`time_label`."""
-    return as_utc(datetime.strptime(label, _TIME_LABEL))
+class _Write(NamedTuple):
+    number: int
+    mode: str
+    run: str
+    folder: str
 
 
 @dataclass(frozen=True)
@@ -44,45 +59,70 @@ class Table:
     spark: SparkSession
     path: str
 
-    def labels(self) -> list[str]:
-        """The labels of the finished parts, oldest first."""
-        return sorted(self._folders())
+    def append(self, rows: DataFrame, run: str | None = None) -> DataFrame:
+        """Add ``rows`` to the table, creating it if need be, and return them as stored."""
+        return self._write(rows, "append", run)
 
-    def write(
-        self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
+    def replace(
+        self, rows: DataFrame, run: str | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Store ``rows`` as a new part, unless ``label`` is stored already, and read that part."""
-        label = label or time_label(datetime.now(UTC))
-        folder = self._folders().get(label)
+        """Make ``rows`` the table's contents, and return them as stored."""
+        return self._write(rows, "replace", run, partition_by)
+
+    def read(self, schema: Schema = None) -> DataFrame:
+        """The table's contents."""
+        return self._scan(self.folders(), schema)
+
+    def read_run(self, run: str, schema: Schema = None) -> DataFrame:
+        """The rows that one run wrote."""
+        return self._scan([write.folder for write in self._writes() if write.run == run], schema)
+
+    def runs(self) -> list[str]:
+        """The runs that have written to the table, oldest first; none if it does not exist."""
+        return [write.run for write in self._writes()]
+
+    def folders(self) -> list[str]:
+        """The folders that hold the table's contents, for any reader of Parquet."""
+        current = []
+        for write in self._writes():
+            if write.mode == "replace":
+                current.clear()
+            current.append(write.folder)
+        return current
+
+    def superseded(self) -> list[str]:
+        """The folders whose contents have been replaced."""
+        return sorted({write.folder for write in self._writes()} - set(self.folders()))
+
+    def _writes(self) -> list[_Write]:
+        writes = []
+        for name in files.finished_folders(self.spark, self.path):
+            number, mode, run, _attempt = name.split(".")
+            writes.append(_Write(int(number), mode, run, f"{self.path}/{name}"))
+        return writes
+
+    def _write(
+        self, rows: DataFrame, mode: str, run: str | None, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        run = run or new_run()
+        if not re.fullmatch(r"[\w-]+", run):
+            raise ValueError(f"a run name takes only letters, digits, '_' and '-': {run!r}")
+        writes = self._writes()
+        folder = next((write.folder for write in writes if write.run == run), None)
         if folder is None:
-            folder = f"{self.path}/{_PART}={label}.try{uuid.uuid4().hex[:8]}"
+            number = writes[-1].number + 1 if writes else 1
+            folder = f"{self.path}/{number:09d}.{mode}.{run}.{uuid.uuid4().hex[:8]}"
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.partitionBy(*partition_by).parquet(folder)
-        return self._scan([folder], rows.schema).select(*rows.columns)
-
-    def read(self, label: str | None = None, schema: Schema = None) -> DataFrame:
-        """The part with this label, or else the newest one."""
-        return self.read_all([label] if label else self.labels()[-1:], schema)
-
-    def read_all(self, labels: Sequence[str] | None = None, schema: Schema = None) -> DataFrame:
-        """The parts with these labels, or else all parts, as one table."""
-        folders = self._folders()
-        wanted = folders if labels is None else [label for label in labels if label in folders]
-        return self._scan([folders[label] for label in wanted], schema)
-
-    def _folders(self) -> dict[str, str]:
-        return {
-            name.removeprefix(f"{_PART}=").rpartition(".")[0]: f"{self.path}/{name}"
-            for name in files.finished_folders(self.spark, self.path)
-        }
+            writer.parquet(folder, partitionBy=list(partition_by) or None)
+        return self._scan([folder], rows.schema)
 
     def _scan(self, folders: Sequence[str], schema: Schema) -> DataFrame:
-        if not folders:
-            if schema is None:
-                raise FileNotFoundError(f"nothing to read in {self.path}")
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.option("basePath", self.path)
-        return (reader.schema(schema) if schema else reader).parquet(*folders).drop(_PART)
+        if folders:
+            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
+        if schema is None:
+            raise FileNotFoundError(f"nothing to read in {self.path}")
+        # The limit tells the optimizer that there are no rows, so it drops joins with them.
+        return self.spark.createDataFrame([], schema).limit(0)
 
 
 @dataclass(frozen=True)
@@ -93,9 +133,9 @@ class Warehouse:
     root: str
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared checkpoint folder, kept until the application ends."""
-        return cls(spark, scratch_folder(spark))
+    def at(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
+        """The warehouse at ``root``, or else an empty one that lasts as long as the application."""
+        return cls(spark, root or Scratch(spark).location)
 
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
