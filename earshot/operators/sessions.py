@@ -145,6 +145,14 @@ def transitions(
     )
 
 
+def adjacent(plays: DataFrame, column: str, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
+    """Each change of ``column`` within a session, in both directions: its value and the ``other``."""
+    earlier = f"previous_{column}"
+    both_ways = f"stack(2, {column}, {earlier}, {earlier}, {column}) AS ({column}, other)"
+    changes = transitions(plays, [column], rule).where(f"{column} != {earlier}")
+    return changes.selectExpr("listener_id", both_ways)
+
+
 def play_totals(plays: DataFrame, **also: str) -> DataFrame:
     """Each timed, enriched play as a span with its extent and totals."""
     totals = aliased(lowest_hour=hour_of("played_at"), **PLAY_TOTALS, **also)

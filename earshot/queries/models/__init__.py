@@ -1 +1,78 @@
-"""Models."""
+"""What is learned from the plays and their audio features."""
+
+from __future__ import annotations
+
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from earshot.learning import embeddings, sound
+from earshot.plans import training
+from earshot.queries.readers import read_features, read_genres, read_plays
+from earshot.sources.scratch import Scratch, materialize
+from earshot.sources.warehouse import Warehouse
+
+TRAINING_END = datetime(2024, 4, 1, tzinfo=UTC)
+FORECAST_START = date(2024, 4, 15)
+
+
+def similar_tracks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every track with complete audio features, exactly those that sound most like it."""
+    return sound.similar_tracks(materialize(_sounds(spark, data_dir)), k)
+
+
+def track_sound_clusters(
+    spark: SparkSession, data_dir: str, k: int = 8, root: str | None = None
+) -> DataFrame:
+    """Groups of tracks that sound alike: a finer alternative to the five fixed moods."""
+    return training.cluster_tracks(Warehouse.at(spark, root), _sounds(spark, data_dir), k)
+
+
+def missing_mood_estimates(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """An estimated mood for every played track, so one without features need not be neutral."""
+    plays = read_plays(spark, data_dir, "artist_id", "album_id")
+    return training.estimate_moods(Warehouse.at(spark, root), plays, read_features(spark, data_dir))
+
+
+def artist_genre_prediction(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """A genre for every artist from the sound of their tracks, to fill gaps in the genre list."""
+    return training.predict_genres(
+        Warehouse.at(spark, root),
+        read_plays(spark, data_dir, "artist_id"),
+        _sounds(spark, data_dir),
+        read_genres(spark, data_dir),
+    )
+
+
+def artist_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = TRAINING_END,
+    count: int = 10,
+    root: str | None = None,
+) -> DataFrame:
+    """New artists for each listener, and whether the listener went on to play them."""
+    plays = read_plays(spark, data_dir, "artist_id")
+    return training.recommend_artists(Warehouse.at(spark, root), plays, cutoff, count)
+
+
+def listening_forecast(
+    spark: SparkSession, data_dir: str, start: date = FORECAST_START, root: str | None = None
+) -> DataFrame:
+    """Each listener's predicted plays on each day of a week, beside what they really played."""
+    plays = read_plays(spark, data_dir)
+    return training.forecast_listening(Warehouse.at(spark, root), plays, start)
+
+
+def session_track_embeddings(spark: SparkSession, data_dir: str, dimensions: int = 16) -> DataFrame:
+    """A vector per track from its neighbours in sessions, to compare tracks without features."""
+    with Scratch(spark) as scratch:
+        return embeddings.track_embeddings(scratch.store(read_plays(spark, data_dir)), dimensions)
+
+
+def _sounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sound.sound_vectors(read_features(spark, data_dir))
