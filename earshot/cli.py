@@ -16,7 +16,7 @@ from earshot.queries import catalogue
 from earshot.session import get_spark
 from earshot.sources.inputs import read_stream, read_table
 from earshot.sources.warehouse import Warehouse
-from earshot.streaming import daily, features, live, plays, sessions, sinks
+from earshot.streaming import daily, features, live, plays, sessions
 
 Options = argparse.Namespace
 
@@ -89,18 +89,19 @@ def run_stream(spark: SparkSession, options: Options) -> None:
     table, job, needs_features = _STREAMS[options.name]
     warehouse = Warehouse(spark, options.warehouse)
     known = [warehouse["staged_features"].read()] if needs_features else []
-    writer = job(warehouse, read_stream(spark, options.inbox, table, options.format), *known)
+    stream = job(warehouse, read_stream(spark, options.inbox, table, options.format), *known)
     if options.every:
-        writer.trigger(processingTime=options.every).start().awaitTermination()
+        stream.start(options.every).awaitTermination()
     else:
-        sinks.drain(writer)
+        stream.drain()
 
 
 def run_close(spark: SparkSession, options: Options) -> None:
     """Close days and sessions behind a watermark, and audit the plays that came too late."""
-    warehouse = Warehouse(spark, options.warehouse)
-    live.close_promptly(warehouse, read_stream(spark, options.inbox, "raw_plays", options.format))
-    _deliver(live.audit(warehouse).where("needs_rebuild"), options.output)
+    closing = live.PromptClosing(Warehouse(spark, options.warehouse))
+    closing.gate(read_stream(spark, options.inbox, "raw_plays", options.format)).drain()
+    closing.windows().drain()
+    _deliver(closing.audit().where("needs_rebuild"), options.output)
 
 
 def parse_parameters(query: Callable, assignments: Sequence[str]) -> dict[str, object]:

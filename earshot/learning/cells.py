@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # The most distances that are held at once.
-_BLOCK = 1 << 18
+_BLOCK = 1 << 16
 
 # Rounding must never exclude a true neighbour, so comparisons allow this much, relative to scale.
 _SLACK = 1e-12
@@ -21,86 +21,102 @@ _SLACK = 1e-12
 
 def add_cell(points: pa.RecordBatch, centres: np.ndarray) -> pa.RecordBatch:
     """Add the ``cell`` of each vector."""
-    vectors = _vectors(points)
+    vectors = _vectors(points, centres.shape[1])
     cells = np.empty(len(vectors), np.int32)
-    for rows in _blocks(len(vectors), len(centres)):
-        cells[rows] = _squared_distances(vectors[rows], centres).argmin(axis=1)
+    for rows, squares in _squared_distances(vectors, centres):
+        cells[rows] = squares.argmin(axis=1)
     return points.append_column("cell", pa.array(cells))
 
 
-def plan_visits(cell: pa.Table, centres: np.ndarray, count: int) -> pa.Table:
-    """For each probe of one cell, all cells that may hold one of its ``count`` nearest candidates.
+def plan_visits(cell: pa.Table, centres: np.ndarray, count: int, reach: float) -> pa.Table:
+    """Send one cell's probes to the cells that may hold their ``count`` nearest candidates.
 
-    Its own cell gives a ``radius`` within which that many are sure to lie. Another cell matters only
-    if the plane halfway between the two centres passes within that radius.
+    A probe's own cell gives a radius within which that many are sure to lie. It visits another cell
+    if the plane halfway between the two centres is within ``reach`` times that radius. All probes
+    for the same cell travel in one row.
     """
-    probes = cell.filter(cell["is_probe"]).select(["id", "vector"])
-    vectors, members = _vectors(probes), _vectors(cell.filter(cell["is_candidate"]))
     home = centres[cell["cell"][0].as_py()]
-    vectors, members, others = vectors - home, members - home, centres - home
+    probes = cell.filter(cell["is_probe"])
+    vectors = _vectors(probes, len(home))
+    members = _vectors(cell.filter(cell["is_candidate"]), len(home))
+    limits = np.full(len(vectors), np.inf)
+    if len(members) >= count:
+        for rows, squares in _squared_distances(vectors - home, members - home):
+            limits[rows] = _kth_smallest(squares, count)
+        limits += _rounding(vectors - home, members - home)
+
+    others = centres - home
     apart = np.linalg.norm(others, axis=1)
     halfway = apart**2 / 2 - _SLACK * (1 + home @ home)
-
-    radii, visitors, visited = np.full(len(vectors), np.inf), [], []
-    for rows in _blocks(len(vectors), max(len(members), len(centres))):
-        if len(members) >= count:
-            nearest = _kth_smallest(_squared_distances(vectors[rows], members), count)
-            radii[rows] = np.sqrt(nearest + _rounding(vectors[rows], members))
-        row, other = np.nonzero(vectors[rows] @ others.T + np.outer(radii[rows], apart) >= halfway)
-        visitors.append(rows.start + row)
-        visited.append(other)
-    visitors = np.concatenate(visitors)
-    return (
-        probes.take(visitors)
-        .append_column("radius", pa.array(radii[visitors]))
-        .append_column("cell", pa.array(np.concatenate(visited), pa.int32()))
+    # No plane is further from a probe than this, so an unknown radius need not be infinite.
+    furthest = np.linalg.norm(vectors - home, axis=1) + apart.max()
+    reaching = np.c_[vectors - home, np.minimum(reach * np.sqrt(limits), furthest)]
+    crossed = np.empty((len(centres), len(vectors)), bool)
+    for rows, margins in _products(np.c_[others, apart], reaching):
+        crossed[rows] = margins >= halfway[rows, None]
+
+    targets = np.flatnonzero(crossed.any(axis=1))
+    visitors = [np.flatnonzero(crossed[target]) for target in targets]
+    ids, packed = probes["id"].combine_chunks(), np.c_[vectors, limits]
+    return pa.table(
+        {
+            "cell": pa.array(targets, pa.int32()),
+            "ids": pa.ListArray.from_arrays(
+                np.cumsum([0, *map(len, visitors)]), ids.take(_joined(visitors))
+            ),
+            "probes": pa.array([packed[some].tobytes() for some in visitors], pa.binary()),
+        }
     )
 
 
-def search(visits: pa.Table, cell: pa.Table, count: int) -> pa.Table:
-    """For each visit, the ``count`` nearest of a cell's candidates within its radius, with ties."""
-    visitors, found = [np.empty(0, int)], [np.empty(0, int)]
-    distances = np.empty(0)
-    if len(visits) and len(cell):
-        vectors, members = _vectors(visits), _vectors(cell)
+def search(visits: pa.Table, cell: pa.Table, dimensions: int, count: int) -> pa.Table:
+    """For each visitor, the ``count`` nearest of a cell's candidates in its radius, with ties."""
+    packed = np.frombuffer(b"".join(visits["probes"].to_pylist())).reshape(-1, dimensions + 1)
+    vectors, members = packed[:, :-1], _vectors(cell, dimensions)
+    visitors, found = [], []
+    if len(members):
         near, local = vectors - members[0], members - members[0]
         slack = _rounding(near, local)
-        limits = visits["radius"].to_numpy() ** 2 + slack
-        for rows in _blocks(len(near), len(local)):
-            squares = _squared_distances(near[rows], local)
-            inside = squares <= limits[rows, None]
-            crowded = np.flatnonzero(np.count_nonzero(inside, axis=1) > count)
+        limits = packed[:, -1] + slack
+        for rows, squares in _squared_distances(near, local):
+            visitor, member = np.divmod(np.flatnonzero(squares <= limits[rows, None]), len(local))
+            crowded = np.flatnonzero(np.bincount(visitor) > count)
             if len(crowded):
-                tighter = _kth_smallest(squares[crowded], count) + slack[rows][crowded]
-                inside[crowded] = squares[crowded] <= tighter[:, None]
-            row, member = np.nonzero(inside)
-            visitors.append(rows.start + row)
+                limits[rows][crowded] = _kth_smallest(squares[crowded], count) + slack[rows][crowded]
+                kept = squares[visitor, member] <= limits[rows][visitor]
+                visitor, member = visitor[kept], member[kept]
+            visitors.append(rows.start + visitor)
             found.append(member)
-        offsets = vectors[np.concatenate(visitors)] - members[np.concatenate(found)]
-        distances = np.linalg.norm(offsets, axis=1)
+    visitors, found = _joined(visitors), _joined(found)
     return pa.table(
         {
-            "probe": visits["id"].take(np.concatenate(visitors)),
-            "neighbour": cell["id"].take(np.concatenate(found)),
-            "distance": distances,
+            "probe": pc.list_flatten(visits["ids"]).take(visitors),
+            "neighbour": cell["id"].take(found),
+            "distance": np.linalg.norm(vectors[visitors] - members[found], axis=1),
         }
     )
 
 
-def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1 if len(rows) else 1)
+def _vectors(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
+    return pc.list_flatten(rows["vector"]).to_numpy().reshape(-1, dimensions)
 
 
-def _blocks(rows: int, columns: int) -> Iterator[slice]:
-    step = max(_BLOCK // columns, 1)
-    return (slice(start, start + step) for start in range(0, max(rows, 1), step))
+def _joined(indexes: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.empty(0, int), *indexes])
 
 
-def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    squares = (-2 * a) @ b.T
-    squares += (a * a).sum(axis=1)[:, None]
-    squares += (b * b).sum(axis=1)
-    return squares
+def _products(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The dot products of all of ``a`` with all of ``b``, for a few rows of ``a`` at a time."""
+    step = max(_BLOCK // max(len(b), 1), 8)
+    for start in range(0, len(a), step):
+        yield slice(start, start + step), a[start : start + step] @ b.T
+
+
+def _squared_distances(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    return _products(
+        np.c_[a, (a * a).sum(axis=1), np.ones(len(a))],
+        np.c_[-2 * b, np.ones(len(b)), (b * b).sum(axis=1)],
+    )
 
 
 def _rounding(a: np.ndarray, b: np.ndarray) -> np.ndarray:

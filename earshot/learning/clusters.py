@@ -8,11 +8,13 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from earshot.functions.sql import aliased, named
+from earshot.functions.sql import named
 from earshot.learning.sound import DIMENSIONS
 
 Centres = Sequence[Sequence[float]]
 
+_DISTANCE = "sqrt(aggregate(zip_with(vector, centre, (a, b) -> (a - b) * (a - b)), 0D, (a, b) -> a + b))"
+
 
 def learn_centres(sounds: DataFrame, k: int = 8, seed: int = 1) -> Centres:
     """The centres of ``k`` groups, none of them empty, or of one group per distinct vector."""
@@ -37,15 +39,10 @@ def learn_centres(sounds: DataFrame, k: int = 8, seed: int = 1) -> Centres:
 
 def assign(sounds: DataFrame, centres: Centres) -> DataFrame:
     """Add the ``cluster_id`` of the nearest centre, counting from 0, and the ``distance`` to it."""
-    literals = (f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
-    distances = f"cast(array({', '.join(map(_distance_to, literals))}) AS array<double>)"
-    return sounds.selectExpr("*", f"{distances} AS distances").selectExpr(
-        *sounds.columns,
-        *aliased(
-            cluster_id="int(array_position(distances, array_min(distances))) - 1",
-            distance="array_min(distances)",
-        ),
-    )
+    literals = ", ".join(f"array({', '.join(f'{x!r}D' for x in centre)})" for centre in centres)
+    nearest = f"""array_min(transform(cast(array({literals}) AS array<array<double>>),
+        (centre, place) -> struct({_DISTANCE} AS distance, place AS cluster_id)))"""
+    return sounds.selectExpr("*", f"inline(array({nearest}))")
 
 
 def group_means(assigned: DataFrame) -> DataFrame:
@@ -62,10 +59,5 @@ def centres_of(means: DataFrame) -> Centres:
 def distances_to_means(assigned: DataFrame, means: DataFrame) -> DataFrame:
     """Each track with its group, its distance to that group's mean, and its mood."""
     return assigned.join(means, "cluster_id").selectExpr(
-        "track_id", "cluster_id", f"{_distance_to('centre')} AS distance", "mood"
+        "track_id", "cluster_id", f"{_DISTANCE} AS distance", "mood"
     )
-
-
-def _distance_to(centre: str) -> str:
-    squares = (f"pow(vector[{axis}] - {centre}[{axis}], 2)" for axis in range(DIMENSIONS))
-    return f"sqrt({' + '.join(squares)})"

@@ -1,8 +1,8 @@
-"""Exact nearest neighbours in a space of few dimensions, without comparing all pairs.
+"""Nearest neighbours in a space of few dimensions, without comparing all pairs.
 
 Space is cut into cells around a sample of the vectors, so dense regions get many small cells. Each
-vector is then sent only to the cells that provably can hold one of its neighbours, and is compared
-with their vectors there. With n vectors, a task holds about the square root of n at a time.
+vector is then sent only to the cells that are near enough to hold one of its neighbours, and is
+compared with their vectors there. With n vectors, a cell holds about the square root of n.
 """
 
 from __future__ import annotations
@@ -27,51 +27,58 @@ _MAX_CELLS = 1 << 17
 _FOUND = "probe string, neighbour string, distance double"
 
 
-def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 256) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, k: int, reach: float = 1.0, cell_size: int = 1024
+) -> DataFrame:
     """For every point, the ``k`` nearest other candidates by Euclidean distance.
 
-    ``points`` has a unique text ``id``, a ``vector`` of doubles and ``is_candidate``. The result has
-    ``id``, ``rank``, ``neighbour`` and ``distance``; ties go to the smaller neighbour. On average a
-    cell holds at least ``cell_size`` candidates, which affects only speed.
+    ``points`` has a unique text ``id``, a ``vector`` of doubles and ``is_candidate``, and is read
+    twice. The result has ``id``, ``rank``, ``neighbour`` and ``distance``; ties go to the smaller id.
+
+    With a ``reach`` of 1 the result is exact. A smaller one visits fewer cells, and may overlook a
+    neighbour only if it is further than ``reach`` times the last one found. ``cell_size``, the
+    smallest mean number of candidates in a cell, trades arithmetic against shuffling.
     """
+    if not 0 < reach <= 1:
+        raise ValueError(f"the reach must be above 0 and at most 1: {reach}")
     # Points with the same vector share one search, which finds one more in case that is the point
     # itself. Only that many of them can be anyone's neighbour, however many there are.
     count = k + 1
     distinct = materialize(
-        top_k(points, ["vector"], "is_candidate DESC, id", count).selectExpr(
+        top_k(points, ["xxhash64(vector)", "vector"], "is_candidate DESC, id", count).selectExpr(
             "id", "vector", "is_candidate", "rank = 1 AS is_probe"
         )
     )
-    found = top_k(_search(distinct, count, cell_size), ["probe"], "distance, neighbour", count)
+    found = top_k(_search(distinct, count, reach, cell_size), ["probe"], "distance, neighbour", count)
     probes = distinct.where("is_probe").selectExpr("vector", "id AS probe")
-    asking = lookup(points.select("id", "vector"), probes, ["vector"]).drop("vector")
-    others = lookup(asking, found.drop("rank"), ["probe"]).where("neighbour != id")
-    return top_k(others, ["id"], "distance, neighbour", k).selectExpr(
-        "id", "rank", "neighbour", "distance"
+    behind_itself = "int(is_candidate AND (distance > 0 OR neighbour > id))"
+    return (
+        lookup(lookup(points, probes, ["vector"]), found, ["probe"])
+        .selectExpr("id", f"rank - {behind_itself} AS rank", "neighbour", "distance")
+        .where(f"neighbour != id AND rank <= {k}")
     )
 
 
-def _search(points: DataFrame, count: int, cell_size: int) -> DataFrame:
-    """At least the ``count`` nearest candidates of every probe."""
+def _search(points: DataFrame, count: int, reach: float, cell_size: int) -> DataFrame:
+    """At least ``count`` near candidates of every probe, or all that there are."""
     candidates = points.where("is_probe AND is_candidate").select("vector")
     size = candidates.count()
     if size == 0:
         return points.sparkSession.createDataFrame([], _FOUND)
-    number = min(math.ceil(size / cell_size), 2 * math.isqrt(size), _MAX_CELLS)
+    number = min(math.ceil(size / cell_size), math.isqrt(size), _MAX_CELLS)
     sample = candidates.selectExpr("vector", "xxhash64(vector) AS draw").orderBy("draw").take(number)
     centres = np.array([row.vector for row in sample])
 
     def place(batches):
         return (cells.add_cell(batch, centres) for batch in batches)
 
+    def plan(cell):
+        return cells.plan_visits(cell, centres, count, reach)
+
+    def search(visits, cell):
+        return cells.search(visits, cell, centres.shape[1], count)
+
     placed = materialize(points.mapInArrow(place, f"{points.schema.toDDL()}, cell int"))
-    visits = placed.groupBy("cell").applyInArrow(
-        lambda cell: cells.plan_visits(cell, centres, count),
-        "id string, vector array<double>, radius double, cell int",
-    )
+    visits = placed.groupBy("cell").applyInArrow(plan, "cell int, ids array<string>, probes binary")
     members = placed.where("is_candidate").select("id", "vector", "cell")
-    return (
-        visits.groupBy("cell")
-        .cogroup(members.groupBy("cell"))
-        .applyInArrow(lambda visitors, cell: cells.search(visitors, cell, count), _FOUND)
-    )
+    return visits.groupBy("cell").cogroup(members.groupBy("cell")).applyInArrow(search, _FOUND)

@@ -26,29 +26,34 @@ def page_rank(
         ends = edges.selectExpr(
             "stack(2, source, 0L, weight, target, weight, 0L) AS (node, weight_in, weight_out)"
         )
-        degrees = scratch.store(
+        # Numbers stand in for the nodes while iterating. They are stored before they are used.
+        degrees, size = scratch.store_and_measure(
             stack([nodes.select("node"), ends])
             .groupBy("node")
             .agg(*named(weight_in="nvl(sum(weight_in), 0)", weight_out="nvl(sum(weight_out), 0)"))
+            .selectExpr("*", "monotonically_increasing_id() AS id"),
+            "greatest(count(*), 1)",
         )
-        size = max(degrees.count(), 1)
+        sources = degrees.selectExpr("node AS source", "id", "weight_out")
+        targets = degrees.selectExpr("node AS target", "id AS target_id")
         links = scratch.store(
-            lookup(edges.withColumnRenamed("source", "node"), degrees, ["node"]).selectExpr(
-                "node", "target", f"{damping}D * weight / weight_out AS share"
-            )
+            lookup(lookup(edges, sources, ["source"]), targets, ["target"])
+            .selectExpr("id", "target_id", f"{damping}D * weight / weight_out AS share")
+            # With a target's edges stored together, most sums are complete before the shuffle.
+            .hint("rebalance", "target_id")
         )
         # A score is what a node received over its edges, plus an equal part of all the rest.
-        received, rest = degrees.selectExpr("node", "0D AS received").limit(0), 1.0
+        received, rest = degrees.selectExpr("id", "0D AS received").limit(0), 1.0
         for _ in range(iterations):
             received, passed_on = scratch.store_and_measure(
-                lookup(links, received, ["node"], "left")
-                .groupBy(*named(node="target"))
+                links.join(received, "id", "left")
+                .groupBy(*named(id="target_id"))
                 .agg(*named(received=f"sum(share * (nvl(received, 0) + {rest / size}D))")),
                 "nvl(sum(received), 0D)",
             )
             rest = 1 - passed_on
-        scores = degrees.join(received, "node", "left").selectExpr(
-            *degrees.columns, f"nvl(received, 0) + {rest / size}D AS score"
+        scores = degrees.join(received, "id", "left").selectExpr(
+            "node", "weight_in", "weight_out", f"nvl(received, 0) + {rest / size}D AS score"
         )
         return materialize(scores)
 

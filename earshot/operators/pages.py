@@ -10,8 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from earshot.functions.casts import to_bigint
 from earshot.functions.sql import EARLIER_ROWS, aliased, over
-from earshot.functions.variants import elements, field
+from earshot.functions.variants import elements
 from earshot.operators.joins import stack_named
 
 # The most plays that the daily job takes from one pull. It is checked between pages only.
@@ -41,28 +42,35 @@ PLAYLISTS = Collection("playlists", PULL, "page_offset", step=50)
 PLAYLIST_ITEMS = Collection("playlist_items", (*PULL, "playlist_id"), "page_offset", step=100)
 
 
-def _parsed(pages: DataFrame, collection: Collection) -> DataFrame:
-    """Add the parsed ``response`` and its ``items``; the generator keeps it to one parse."""
-    responses = pages.selectExpr("*", "explode(array(try_parse_json(body))) AS response")
-    return responses.selectExpr("*", f"{elements('response', collection.list_key)} AS items")
+def _outline(collection: Collection) -> str:
+    """A response's list and paging fields. Leaving the items as text halves the cost of parsing."""
+    fields = f"{collection.list_key} array<string>, total string, cursors struct<before: string>"
+    strictly = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    return f"from_json(body, '{fields}', {strictly})"
+
+
+def _with_outline(pages: DataFrame, collection: Collection) -> DataFrame:
+    """Add ``items``, ``total`` and ``cursors``; the generator keeps it to one parse."""
+    outline = f"inline(array({_outline(collection)})) AS (items, total, cursors)"
+    return pages.selectExpr("*", outline)
 
 
 def page_items(pages: DataFrame, collection: Collection) -> DataFrame:
     """One row per list element of each page: the page's columns, ``item_index`` and ``item``."""
     envelope = [column for column in pages.columns if column != "body"]
-    items = elements("try_parse_json(body)", collection.list_key)
-    return pages.selectExpr(*envelope, f"posexplode({items}) AS (item_index, item)")
+    at_once = elements("try_parse_json(body)", collection.list_key)
+    # A variant cannot hold an object with a repeated key, which must not cost a page its items.
+    one_by_one = f"transform({_outline(collection)}.{collection.list_key}, x -> try_parse_json(x))"
+    items = f"posexplode(coalesce({at_once}, {one_by_one})) AS (item_index, item)"
+    return pages.selectExpr(*envelope, items)
 
 
 def unreadable_pages(pages: DataFrame, collection: Collection) -> DataFrame:
-    """The pages without a usable list, unchanged, with their ``collection`` and a ``reason``."""
-    reason = """CASE WHEN body IS NULL THEN 'no body' WHEN response IS NULL THEN 'not JSON'
-        ELSE 'no list' END"""
-    return (
-        _parsed(pages, collection)
-        .where("items IS NULL")
-        .selectExpr(*pages.columns, *aliased(collection=f"'{collection.name}'", reason=reason))
-    )
+    """The pages without a usable list, unchanged, each with a ``reason``."""
+    reason = """CASE WHEN body IS NULL THEN 'no body'
+        WHEN try_parse_json(body) IS NULL THEN 'not JSON' ELSE 'no list' END"""
+    unusable = _with_outline(pages, collection).where("items IS NULL")
+    return unusable.selectExpr(*pages.columns, f"{reason} AS reason")
 
 
 def _replay_walks(
@@ -80,7 +88,7 @@ def _replay_walks(
         conditions.append(f"coalesce(sum(if({usable}, item_count, 0)) {earlier}, 0) < {cap}")
     item_count = "coalesce(array_size(items), 0)"
     return (
-        _parsed(pages, collection)
+        _with_outline(pages, collection)
         .selectExpr(*collection.page_key, *aliased(item_count=item_count, **paging))
         .distinct()
         .selectExpr("*", f"{' AND '.join(conditions)} AS accepted")
@@ -93,13 +101,13 @@ def scan_play_pages(pages: DataFrame, max_items: int | None = DAILY_ITEM_CAP) ->
     A walk ends at a missing or empty page, after a page without a cursor, or once it holds
     ``max_items``. Pages stay whole, so a pull may exceed that number.
     """
-    paging = {"before_cursor": field("response", "cursors.before")}
+    paging = {"before_cursor": "cursors.before"}
     return _replay_walks(pages, PLAYS, paging, "before_cursor != ''", max_items)
 
 
 def scan_offset_pages(pages: DataFrame, collection: Collection) -> DataFrame:
     """Replay each offset walk: it ends at a missing or empty page, or at the page's ``total``."""
-    paging = {"total": f"coalesce({field('response', 'total', 'bigint')}, 0)"}
+    paging = {"total": f"coalesce({to_bigint('total')}, 0)"}
     goes_on = f"bigint(page_offset) + {collection.step} < total"
     return _replay_walks(pages, collection, paging, goes_on, cap=None)
 

@@ -63,7 +63,7 @@ def features_of_pulled_tracks(features: DataFrame, plays: DataFrame) -> DataFram
 
 def pull_counts(pages: DataFrame, plays: DataFrame, features: DataFrame) -> DataFrame:
     """For every pull in ``pages``, its landed raw ``plays`` and ``features`` and their batches."""
-    pulls = pages.selectExpr(*PULL).distinct()
+    pulls = pages.selectExpr(*PULL).dropna().distinct()
     for kind, landed in {"plays": plays, "features": features}.items():
         figures = {f"{kind}_count": "count(*)", f"{kind}_batch_id": "min(batch_id)"}
         pulls = pulls.join(origins(landed).groupBy(*PULL).agg(*named(**figures)), [*PULL], "left")

@@ -44,9 +44,10 @@ def build_marts(
     return built
 
 
-def stored_staging(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The staged plays and features of the latest build."""
-    return _staging_views(warehouse["enriched_plays"].read(), warehouse["staged_features"].read())
+def stored_staging(warehouse: Warehouse, run: str) -> dict[str, DataFrame]:
+    """The staged plays and features that one build stored."""
+    stored = (warehouse[name].read_run(run) for name in ("enriched_plays", "staged_features"))
+    return _staging_views(*stored)
 
 
 def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:

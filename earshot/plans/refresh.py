@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from earshot.operators.marts import artist_totals
+from earshot.parallel import together
 from earshot.plans import loading, marts, snapshots, upkeep
 from earshot.sources.inputs import SCHEMAS, has_table, read_table
 from earshot.sources.warehouse import Warehouse, run_at
@@ -61,12 +62,14 @@ class _Run:
         features = scan_raw(self.warehouse, self.data_dir, "raw_features")
         marts.build_marts(self.warehouse, plays, features, self.name)
 
-    def check_quality(self) -> None:
-        upkeep.check_quality(self.warehouse, marts.stored_staging(self.warehouse), self.name)
-
-    def snapshot_artists(self) -> None:
+    def check_and_snapshot(self) -> None:
+        staged = marts.stored_staging(self.warehouse, self.name)
         totals = artist_totals(self.warehouse["enriched_plays"].read_run(self.name))
-        snapshots.snapshot_artists(self.warehouse, totals, self.as_of, self.name)
+        together(
+            self.warehouse.spark,
+            lambda: upkeep.check_quality(self.warehouse, staged, self.name),
+            lambda: snapshots.snapshot_artists(self.warehouse, totals, self.as_of, self.name),
+        )
 
     def landed(self, table: str) -> DataFrame:
         return self.warehouse[table].read_run(self.name, SCHEMAS[table])
@@ -83,8 +86,7 @@ STEPS = {
     "land_plays": (_Run.land_plays, ("raw_plays", "unreadable_plays")),
     "land_features": (_Run.land_features, ("raw_features", "unreadable_features")),
     "build_marts": (_Run.build_marts, tuple(marts.MARTS)),
-    "check_quality": (_Run.check_quality, ("quality_report",)),
-    "snapshot_artists": (_Run.snapshot_artists, ("artist_history",)),
+    "check_and_snapshot": (_Run.check_and_snapshot, ("quality_report", "artist_history")),
 }
 
 

@@ -16,9 +16,11 @@ TRAINING_END = datetime(2024, 4, 1, tzinfo=UTC)
 FORECAST_START = date(2024, 4, 15)
 
 
-def similar_tracks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """For every track with complete audio features, exactly those that sound most like it."""
-    return sound.similar_tracks(materialize(_sounds(spark, data_dir)), k)
+def similar_tracks(
+    spark: SparkSession, data_dir: str, k: int = 10, reach: float = sound.DEFAULT_REACH
+) -> DataFrame:
+    """For every track with complete audio features, the tracks that sound most like it."""
+    return sound.similar_tracks(materialize(_sounds(spark, data_dir)), k, reach)
 
 
 def track_sound_clusters(

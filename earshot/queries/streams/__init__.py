@@ -7,6 +7,7 @@ checkpoint, takes what is new and stops.
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,60 +15,57 @@ from earshot.operators import raw
 from earshot.queries.readers import read_features
 from earshot.sources.inputs import SCHEMAS
 from earshot.sources.warehouse import Warehouse
-from earshot.streaming import daily, features, live, plays, replay, sessions, sinks
+from earshot.streaming import daily, features, live, plays, sessions
+from earshot.streaming.replay import replay
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, arrivals: int = 3) -> DataFrame:
     """Land play pages as they arrive, and list the stored records with their number of copies."""
     warehouse = Warehouse.at(spark)
-    for pages in replay.arrivals(spark, data_dir, "play_pages", arrivals):
-        sinks.drain(plays.ingest_pages(warehouse, pages))
+    replay(spark, data_dir, "play_pages", arrivals, partial(plays.ingest_pages, warehouse))
     return raw.landed_play_items(warehouse["raw_plays"].read(SCHEMAS["raw_plays"]))
 
 
 def stream_dedup(spark: SparkSession, data_dir: str, arrivals: int = 3) -> DataFrame:
     """Pass on each play once as its deliveries stream in, however late a repeat comes."""
     warehouse = Warehouse.at(spark)
-    for raw_plays in replay.arrivals(spark, data_dir, "raw_plays", arrivals):
-        sinks.drain(plays.deduplicate_plays(warehouse, raw_plays))
-    stored = sinks.read_files(warehouse, plays.DEDUPLICATED, plays.first_deliveries(raw_plays).schema)
+    replay(spark, data_dir, "raw_plays", arrivals, partial(plays.deduplicate_plays, warehouse))
     play = ("listener_id", "played_at_text", "track_id", "played_at")
     delivered = ("track_name", "artist_id", "duration_ms", "popularity", "loaded_at")
-    return stored.where("NOT set_aside").selectExpr(*play, *delivered)
+    return plays.deduplicated_plays(warehouse).selectExpr(*play, *delivered)
 
 
 def stream_enrich(spark: SparkSession, data_dir: str, arrivals: int = 3) -> DataFrame:
     """Add audio features, mood and calendar fields to every delivery as it arrives."""
     warehouse, known = _with_features(spark, data_dir)
-    for raw_plays in replay.arrivals(spark, data_dir, "raw_plays", arrivals):
-        sinks.drain(plays.enrich_deliveries(warehouse, raw_plays, known))
+    job = partial(plays.enrich_deliveries, warehouse, features=known)
+    replay(spark, data_dir, "raw_plays", arrivals, job)
     delivery = ("listener_id", "loaded_at", "played_at", "track_id", "artist_name")
     sound = ("danceability", "energy", "valence", "tempo", "mood")
     calendar = ("play_date", "play_hour", "play_day_of_week")
-    return sinks.read_files(warehouse, plays.ENRICHED).selectExpr(*delivery, *sound, *calendar)
+    return plays.enriched_deliveries(warehouse).selectExpr(*delivery, *sound, *calendar)
 
 
 def stream_feature_upsert(spark: SparkSession, data_dir: str, arrivals: int = 3) -> DataFrame:
     """Keep a table of each track's current audio features as their loads arrive."""
     warehouse = Warehouse.at(spark)
-    for raw_features in replay.arrivals(spark, data_dir, "raw_features", arrivals):
-        sinks.drain(features.upsert_features(warehouse, raw_features))
+    replay(spark, data_dir, "raw_features", arrivals, partial(features.upsert_features, warehouse))
     return features.current_features(warehouse).read()
 
 
 def stream_daily(spark: SparkSession, data_dir: str, arrivals: int = 3) -> DataFrame:
     """Keep each listener's daily totals from a stream of plays; a late play revises its day."""
     warehouse, known = _with_features(spark, data_dir)
-    for raw_plays in replay.arrivals(spark, data_dir, "raw_plays", arrivals):
-        sinks.drain(daily.keep_daily_totals(warehouse, raw_plays, known))
+    job = partial(daily.keep_daily_totals, warehouse, features=known)
+    replay(spark, data_dir, "raw_plays", arrivals, job)
     return daily.streamed_days(warehouse).read()
 
 
 def stream_sessions(spark: SparkSession, data_dir: str, arrivals: int = 3) -> DataFrame:
     """Build sessions from a stream of plays, and close the remaining ones when it ends."""
     warehouse, known = _with_features(spark, data_dir)
-    for raw_plays in replay.arrivals(spark, data_dir, "raw_plays", arrivals):
-        sinks.drain(sessions.keep_sessions(warehouse, raw_plays, known))
+    job = partial(sessions.keep_sessions, warehouse, features=known)
+    replay(spark, data_dir, "raw_plays", arrivals, job)
     sessions.close_sessions(warehouse)
     return sessions.stored_sessions(warehouse).drop(
         "session_date", "session_start_hour", "first_play_hour"
@@ -78,10 +76,9 @@ def stream_late_play_audit(
     spark: SparkSession, data_dir: str, arrivals: int = 3, patience_hours: float = 48
 ) -> DataFrame:
     """Close days and sessions behind a watermark, and show per day what came too late for them."""
-    warehouse = Warehouse.at(spark)
-    for raw_plays in replay.arrivals(spark, data_dir, "raw_plays", arrivals):
-        live.close_promptly(warehouse, raw_plays, timedelta(hours=patience_hours))
-    return live.audit(warehouse)
+    closing = live.PromptClosing(Warehouse.at(spark), timedelta(hours=patience_hours))
+    replay(spark, data_dir, "raw_plays", arrivals, closing.gate, lambda _: closing.windows())
+    return closing.audit()
 
 
 def _with_features(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:

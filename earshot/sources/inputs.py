@@ -6,8 +6,9 @@ may be one file or a folder of files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from earshot.sources import files
 
@@ -32,32 +33,54 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table, from Parquet if it is there and from JSON lines otherwise."""
-    parquet, lines = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.jsonl"
-    if files.exists(spark, parquet) or not files.exists(spark, lines):
-        return _on_all_cores(spark.read.schema(SCHEMAS[name]).parquet(parquet))
-    return _on_all_cores(read_json_lines(spark, lines, name))
+    """Read one input table, from Parquet if it is there and from JSON lines otherwise.
 
+    A Parquet table too small to give half the cores a split is spread over all of them, because
+    parsing its JSON costs more than moving it.
+    """
+    table = _scan(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    if _is_parquet(spark, data_dir, name) and 2 * table.rdd.getNumPartitions() < cores:
+        return table.repartition(cores, "_metadata.row_index")
+    return table
+
+
+def task_count(spark: SparkSession, data_dir: str, name: str) -> int:
+    """How many tasks a table is worth: one per split, and at least one per core."""
+    splits = _scan(spark, data_dir, name).rdd.getNumPartitions()
+    return max(splits, spark.sparkContext.defaultParallelism)
+
+
+def read_stream(
+    spark: SparkSession, inbox: str, name: str, file_format: str = "parquet"
+) -> DataFrame:
+    """Read the ``'parquet'`` or ``'json'`` files arriving in ``inbox`` as a stream of one table."""
+    return _load(spark.readStream, inbox, name, file_format)
+
+
+def _is_parquet(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return files.exists(spark, f"{data_dir}/{name}.parquet") or not has_table(spark, data_dir, name)
 
-def read_json_lines(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a table from JSON lines, where a payload may be nested JSON or a string holding it.
+
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if _is_parquet(spark, data_dir, name):
+        return _load(spark.read, f"{data_dir}/{name}.parquet", name, "parquet")
+    return _load(spark.read, f"{data_dir}/{name}.jsonl", name, "json")
+
+
+def _load(
+    reader: DataFrameReader | DataStreamReader, path: str, name: str, file_format: str
+) -> DataFrame:
+    """Read with the declared schema. In JSON lines, a payload may be nested or be a string.
 
     A broken line in a page table becomes a page whose body is that line, so that it is set aside
     with the other unreadable pages. In any other table it is an error.
     """
     schema = SCHEMAS[name]
+    if file_format != "json":
+        return reader.load(path, file_format, schema)
+    reader = reader.option("timeZone", "UTC")
     if not schema.endswith(_RESPONSE):
-        return spark.read.json(path, schema, mode="FAILFAST")
-    pages = spark.read.json(path, f"{schema}, line string", columnNameOfCorruptRecord="line")
+        return reader.json(path, schema, mode="FAILFAST")
+    pages = reader.json(path, f"{schema}, line string", columnNameOfCorruptRecord="line")
     return pages.withColumn("body", F.coalesce("line", "body")).drop("line")
-
-
-def read_stream(spark: SparkSession, inbox: str, name: str, file_format="parquet") -> DataFrame:
-    """Read the files that arrive in ``inbox`` as a stream with the schema of table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).format(file_format).load(inbox)
-
-
-def _on_all_cores(table: DataFrame) -> DataFrame:
-    """Spread a table of fewer splits than cores: parsing its JSON costs more than moving it."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from earshot.sources.files import TemporaryFolder
 
+# These tables are read once or twice, so dictionaries and statistics would not repay their cost.
+_QUICK_WRITE = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -45,7 +48,7 @@ class Scratch(TemporaryFolder):
     def store(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back."""
         path = f"{self.location}/{next(self._numbers)}"
-        rows.write.parquet(path)
+        rows.write.options(**_QUICK_WRITE).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def store_and_measure(self, rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over files that arrive in an inbox.
 
-A job takes a streaming DataFrame and returns its writer, so the caller chooses the trigger:
-``start()`` it to run for good, or pass it to :func:`earshot.streaming.sinks.drain` to take what has
-arrived and stop. Progress and state are checkpointed beside the tables that they feed.
+A job takes a streaming DataFrame and returns a :class:`~earshot.streaming.sinks.Stream`, which can
+be started to run for good, or drained to take what has arrived and stop. Progress and state are
+checkpointed beside the tables that they feed.
 """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from earshot.operators.enrich import enrich_plays
 from earshot.operators.marts import DAILY_INPUT, DAY, daily_listening
@@ -21,7 +20,7 @@ def streamed_days(warehouse: Warehouse) -> KeyedTable:
 
 def keep_daily_totals(
     warehouse: Warehouse, raw_plays: DataFrame, features: DataFrame
-) -> DataStreamWriter:
+) -> sinks.Stream:
     """Store each new play, and upsert the days that new plays fall on.
 
     Those days are computed again from their stored plays. Exact distinct counts in streaming state

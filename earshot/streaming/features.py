@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from earshot.functions.sql import named
 from earshot.operators import staging
@@ -18,7 +17,7 @@ def current_features(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse["current_features"], FEATURE_KEY)
 
 
-def upsert_features(warehouse: Warehouse, raw_features: DataFrame) -> DataStreamWriter:
+def upsert_features(warehouse: Warehouse, raw_features: DataFrame) -> sinks.Stream:
     """Upsert the tracks of each arrival, so that the table always equals batch staging.
 
     The state holds each track's winning delivery, so an older load that comes late changes nothing.
@@ -32,5 +31,4 @@ def upsert_features(warehouse: Warehouse, raw_features: DataFrame) -> DataStream
     )
     staged = staging.type_features(winners).drop(*LOAD_ORDER[1:])
     upsert = current_features(warehouse).upsert
-    writer = sinks.to_stored_handler(warehouse, "upsert_features", staged, upsert)
-    return writer.outputMode("update")
+    return sinks.to_stored_handler(warehouse, "upsert_features", staged, upsert, mode="update")

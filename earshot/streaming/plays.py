@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from earshot.functions.sql import aliased
 from earshot.operators import staging
@@ -13,14 +12,14 @@ from earshot.operators.pages import PLAYS
 from earshot.operators.sessions import timed
 from earshot.operators.staging import PLAY_KEY, STAGED_PLAY_COLUMNS
 from earshot.plans.loading import land
+from earshot.sources.inputs import SCHEMAS
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming import sinks
 
-DEDUPLICATED = "deduplicated_plays"
-ENRICHED = "enriched_deliveries"
+_DEDUPLICATED, _ENRICHED = "deduplicated_plays", "enriched_deliveries"
 
 
-def ingest_pages(warehouse: Warehouse, pages: DataFrame) -> DataStreamWriter:
+def ingest_pages(warehouse: Warehouse, pages: DataFrame) -> sinks.Stream:
     """Land every item of each arriving page in ``raw_plays``, and set unreadable pages aside.
 
     Pages stand alone here: a stream cannot know that a pull is complete, so no walk is replayed.
@@ -33,53 +32,69 @@ def ingest_pages(warehouse: Warehouse, pages: DataFrame) -> DataStreamWriter:
 
 
 def new_plays(raw_plays: DataFrame, *fields: str) -> DataFrame:
-    """The key and ``fields`` of each timed play, from the first of its deliveries to arrive.
+    """The key, load time and ``fields`` of each timed play, from its first delivery to arrive.
 
     A repeat may come months after the play, so no key is forgotten. The state is spread by play and
     not by listener, and holds nothing but the key.
     """
-    deliveries = timed(staging.identify_plays(raw_plays, *fields)).drop(*staging.LOAD_ORDER)
+    deliveries = timed(staging.identify_plays(raw_plays, *fields)).drop("batch_id", "raw_data")
     return deliveries.dropDuplicates(list(PLAY_KEY))
 
 
-def first_deliveries(raw_plays: DataFrame, forget_after: str | None = None) -> DataFrame:
-    """Each timed play once, and each distinct delivery without a usable time as ``set_aside``.
+def deduplicate_plays(
+    warehouse: Warehouse, raw_plays: DataFrame, forget_after: str | None = None
+) -> sinks.Stream:
+    """Store each timed play once, and set aside each distinct delivery without a usable time.
 
-    Rows that are set aside keep their payload. By default a repeat is recognized however late it
-    comes. An interval such as ``'90 days'`` for ``forget_after`` bounds the state instead: a later
-    repeat passes again, and a load that is stamped that far behind the newest one is ignored.
+    By default a repeat is recognized however late it comes. An interval such as ``'90 days'`` for
+    ``forget_after`` bounds the state instead: a later repeat passes again, and a load that is
+    stamped that far behind the newest one is ignored.
     """
-    deliveries = staging.type_plays(raw_plays).selectExpr(
-        *STAGED_PLAY_COLUMNS,
-        "batch_id",
-        *aliased(
-            raw_data="if(played_at IS NULL, raw_data, NULL)",
-            delivery="if(played_at IS NULL, xxhash64(loaded_at, batch_id, raw_data), NULL)",
-            set_aside="played_at IS NULL",
-        ),
-    )
-    key = [*PLAY_KEY, "delivery"]
+    deliveries, key = _judged(raw_plays), [*PLAY_KEY, "untimed_delivery"]
     if forget_after is None:
-        return deliveries.dropDuplicates(key).drop("delivery")
-    recent = deliveries.withWatermark("loaded_at", forget_after)
-    return recent.dropDuplicatesWithinWatermark(key).drop("delivery")
+        first = deliveries.dropDuplicates(key)
+    else:
+        first = deliveries.withWatermark("loaded_at", forget_after).dropDuplicatesWithinWatermark(key)
+    return sinks.to_files(warehouse, _DEDUPLICATED, first, partition_by=["set_aside"])
 
 
-def deduplicate_plays(
-    warehouse: Warehouse, raw_plays: DataFrame, forget_after: str | None = None
-) -> DataStreamWriter:
-    """Append the :func:`first_deliveries` to a table, with those set aside in their own folder."""
-    rows = first_deliveries(raw_plays, forget_after)
-    return sinks.to_files(warehouse, DEDUPLICATED, rows).partitionBy("set_aside")
+def deduplicated_plays(warehouse: Warehouse) -> DataFrame:
+    """The plays that :func:`deduplicate_plays` has stored."""
+    return _first_deliveries(warehouse).where("NOT set_aside").selectExpr(*STAGED_PLAY_COLUMNS)
 
 
-def enriched_deliveries(raw_plays: DataFrame, features: DataFrame) -> DataFrame:
-    """Every delivery, repeats included, with the staged ``features``, mood and calendar fields."""
-    return enrich_plays(staging.type_plays(raw_plays).drop("raw_data"), features)
+def untimed_deliveries(warehouse: Warehouse) -> DataFrame:
+    """The raw rows that :func:`deduplicate_plays` has set aside."""
+    aside = _first_deliveries(warehouse).where("set_aside")
+    return aside.selectExpr("listener_id", "raw_data", "loaded_at", "batch_id")
 
 
 def enrich_deliveries(
     warehouse: Warehouse, raw_plays: DataFrame, features: DataFrame
-) -> DataStreamWriter:
-    """Append the :func:`enriched_deliveries` to a table. Each micro-batch reads ``features``."""
-    return sinks.to_files(warehouse, ENRICHED, enriched_deliveries(raw_plays, features))
+) -> sinks.Stream:
+    """Store every delivery, repeats included, with its ``features``, mood and calendar fields."""
+    deliveries = staging.type_plays(raw_plays).drop("raw_data")
+    return sinks.to_files(warehouse, _ENRICHED, enrich_plays(deliveries, features))
+
+
+def enriched_deliveries(warehouse: Warehouse) -> DataFrame:
+    """The rows that :func:`enrich_deliveries` has stored."""
+    return sinks.read_files(warehouse, _ENRICHED)
+
+
+def _judged(raw_plays: DataFrame) -> DataFrame:
+    """Typed deliveries. Only those to be set aside keep their payload, and an identity."""
+    return staging.type_plays(raw_plays).selectExpr(
+        *STAGED_PLAY_COLUMNS,
+        "batch_id",
+        *aliased(
+            raw_data="if(played_at IS NULL, raw_data, NULL)",
+            untimed_delivery="if(played_at IS NULL, xxhash64(loaded_at, batch_id, raw_data), NULL)",
+            set_aside="played_at IS NULL",
+        ),
+    )
+
+
+def _first_deliveries(warehouse: Warehouse) -> DataFrame:
+    schema = _judged(warehouse.spark.createDataFrame([], SCHEMAS["raw_plays"])).schema
+    return sinks.read_files(warehouse, _DEDUPLICATED, schema)

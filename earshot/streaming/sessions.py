@@ -10,7 +10,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from earshot.functions.sql import named
 from earshot.operators import sessions
@@ -34,17 +33,20 @@ def keep_sessions(
     features: DataFrame,
     rule: SessionRule = DEFAULT_RULE,
     patience: timedelta = timedelta(hours=48),
-) -> DataStreamWriter:
+) -> sinks.Stream:
     """Merge each new play into the stored sessions.
 
-    A session is closed once the stream has moved on by ``patience`` since its gap ran out.
+    A session is closed once a load comes ``patience`` after its gap ran out.
     """
     table = _table(warehouse)
 
     def merge(batch: DataFrame, run: str) -> None:
-        extremes = (f"nvl({pick}(unix_seconds(played_at)), 0)" for pick in ("min", "max"))
-        earliest, newest = batch.selectExpr(*extremes).first()
-        watermark = f"timestamp_seconds({newest - int(patience.total_seconds())})"
+        earliest, now = batch.selectExpr(
+            "unix_seconds(min(played_at))", "unix_seconds(max(loaded_at))"
+        ).first()
+        if now is None and table.table.runs():
+            return
+        watermark = f"timestamp_seconds({(now or 0) - int(patience.total_seconds())})"
         due = rule.starts_session("last_at", watermark)
         spans = sessions.play_spans(add_audio(batch, features))
         spans = spans.selectExpr("*", "boolean(NULL) AS closed")

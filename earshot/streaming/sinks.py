@@ -1,11 +1,13 @@
-"""Where streams write, and running them until their inbox is empty."""
+"""Where streams write, and how they are run."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from earshot.sources.scratch import Scratch
 from earshot.sources.warehouse import Schema, Warehouse
@@ -13,10 +15,63 @@ from earshot.sources.warehouse import Schema, Warehouse
 # Takes a micro-batch and a run name that stays the same when the batch is replayed.
 BatchHandler = Callable[[DataFrame, str], object]
 
+# Unless the session says otherwise, state lives on disk and not on the heap, only its changes are
+# checkpointed, and a hot listener's session windows are merged before they are shuffled.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+_STARTING = threading.Lock()
 
-def to_files(warehouse: Warehouse, name: str, rows: DataFrame) -> DataStreamWriter:
+
+@dataclass(frozen=True)
+class Stream:
+    """A streaming job that is ready to run from its checkpoint.
+
+    ``state_partitions`` defaults to the session's shuffle partitions. The first run fixes it for the
+    life of the checkpoint.
+    """
+
+    spark: SparkSession
+    writer: DataStreamWriter
+
+    def start(self, every: str, state_partitions: int | None = None) -> StreamingQuery:
+        """Keep running, with a micro-batch ``every`` interval, such as ``'1 minute'``."""
+        return self._start(self.writer.trigger(processingTime=every), state_partitions)
+
+    def drain(self, state_partitions: int | None = None) -> None:
+        """Process everything that has arrived since the last run, then stop."""
+        self._start(self.writer.trigger(availableNow=True), state_partitions).awaitTermination()
+
+    def _start(self, writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so they are put back right after."""
+        conf = self.spark.conf
+        with _STARTING:
+            before = conf.getAll
+            changes = {key: value for key, value in _STATE_SETTINGS.items() if key not in before}
+            if state_partitions:
+                changes["spark.sql.shuffle.partitions"] = str(state_partitions)
+            try:
+                for key, value in changes.items():
+                    conf.set(key, value)
+                return writer.start()
+            finally:
+                for key in changes:
+                    if key in before:
+                        conf.set(key, before[key])
+                    else:
+                        conf.unset(key)
+
+
+def to_files(
+    warehouse: Warehouse, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+) -> Stream:
     """Append a stream to the Parquet folder ``name``, each row exactly once."""
-    return _writer(warehouse, name, rows).format("parquet").option("path", warehouse[name].path)
+    writer = _writer(warehouse, name, rows).format("parquet").option("path", warehouse[name].path)
+    return Stream(rows.sparkSession, writer.partitionBy(*partition_by))
 
 
 def read_files(warehouse: Warehouse, name: str, schema: Schema = None) -> DataFrame:
@@ -24,17 +79,16 @@ def read_files(warehouse: Warehouse, name: str, schema: Schema = None) -> DataFr
     return warehouse.spark.read.load(warehouse[name].path, "parquet", schema)
 
 
-def to_handler(
-    warehouse: Warehouse, name: str, rows: DataFrame, handle: BatchHandler
-) -> DataStreamWriter:
+def to_handler(warehouse: Warehouse, name: str, rows: DataFrame, handle: BatchHandler) -> Stream:
     """Pass each micro-batch of a stream without state to ``handle``."""
     writer = _writer(warehouse, name, rows)
-    return writer.foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
+    writer = writer.foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
+    return Stream(rows.sparkSession, writer)
 
 
 def to_stored_handler(
-    warehouse: Warehouse, name: str, rows: DataFrame, handle: BatchHandler
-) -> DataStreamWriter:
+    warehouse: Warehouse, name: str, rows: DataFrame, handle: BatchHandler, mode: str = "append"
+) -> Stream:
     """Store each micro-batch of a stateful stream, and pass the stored rows to ``handle``.
 
     The state then advances exactly once, however often the handler reads the batch. The handler's
@@ -45,12 +99,8 @@ def to_stored_handler(
         with Scratch(warehouse.spark) as scratch:
             handle(scratch.store(batch), run)
 
-    return to_handler(warehouse, name, rows, store_and_handle)
-
-
-def drain(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived since the last run, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    stream = to_handler(warehouse, name, rows, store_and_handle)
+    return Stream(stream.spark, stream.writer.outputMode(mode))
 
 
 def _writer(warehouse: Warehouse, name: str, rows: DataFrame) -> DataStreamWriter:
