@@ -62,7 +62,8 @@ def run_refresh(spark: SparkSession, options: Options) -> None:
 def run_merge(spark: SparkSession, options: Options) -> None:
     """Merge new loads into the incremental daily and session marts."""
     warehouse = Warehouse(spark, options.warehouse)
-    raw = [refresh.scan_raw(warehouse, options.data, name) for name in ("raw_plays", "raw_features")]
+    tables = ("raw_plays", "raw_features")
+    raw = [refresh.scan_raw(warehouse, options.data, name) for name in tables]
     incremental.stage_new_loads(warehouse, *raw, options.until or incremental.end_of_loads(*raw))
     incremental.upsert_daily_listening(warehouse)
     incremental.upsert_sessions(warehouse)
@@ -70,7 +71,8 @@ def run_merge(spark: SparkSession, options: Options) -> None:
 
 def run_sync(spark: SparkSession, options: Options) -> None:
     """Land playlist pages and update each listener's library."""
-    pages = (read_table(spark, options.data, f"{kind}_pages") for kind in ("playlist", "playlist_item"))
+    tables = ("playlist_pages", "playlist_item_pages")
+    pages = [read_table(spark, options.data, name) for name in tables]
     library.sync_playlists(Warehouse(spark, options.warehouse), *pages)
 
 
@@ -148,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=catalogue(), metavar="name", help="see the command 'list'")
     query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     job = command("refresh", run_refresh, "--data", "--warehouse")
-    job.add_argument("--as-of", required=True, help="the run's stamp; give it again to resume", **time)
+    job.add_argument("--as-of", required=True, help="the run's stamp; repeat it to resume", **time)
     job.add_argument("--stop-after", choices=refresh.STEPS)
     merge = command("merge", run_merge, "--data", "--warehouse")
     merge.add_argument("--until", help="take only the loads before this time", **time)

@@ -1,5 +1,6 @@
 """Scalar and aggregate expressions shared by the operators.
 
-They take and return Spark SQL text. A wide projection then reaches the JVM in one call per column,
-and everything stays inside generated code.
+They take and return Spark SQL text, for ``selectExpr``, ``where`` and ``expr``. An operation on a
+``Column`` object is several calls into the JVM, which for the wide projections here would take
+longer than many of the queries; text gets there in one call, and gives the same plan.
 """

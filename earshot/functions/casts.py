@@ -28,7 +28,8 @@ def to_bigint(text: str) -> str:
 def to_double(text: str) -> str:
     """A finite number. NaN must not get through: Spark orders it above every threshold."""
     number = f"try_cast({text} AS double)"
-    return f"CASE WHEN abs({number}) < double('Infinity') THEN {number} END"
+    # Zero times an infinity is NaN too.
+    return f"nanvl({number} + 0 * {number}, NULL)"
 
 
 def to_boolean(text: str) -> str:

@@ -25,11 +25,15 @@ def wall_clock(time: str, zone: str = "UTC") -> str:
 
 def date_of(time: str, zone: str = "UTC") -> str:
     """The calendar date of an instant."""
+    if zone == "UTC":
+        return f"date_from_unix_date(int({time_bucket(time, 24 * 60)}))"
     return f"date({wall_clock(time, zone)})"
 
 
 def hour_of(time: str, zone: str = "UTC") -> str:
     """The hour of an instant, from 0 to 23."""
+    if zone == "UTC":
+        return f"int(pmod({time_bucket(time, 60)}, 24))"
     return f"hour({wall_clock(time, zone)})"
 
 

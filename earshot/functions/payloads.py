@@ -1,10 +1,32 @@
-"""Reading nested API responses as variants, which tell an absent key from a written null."""
+"""Reading JSON: flat payloads by a schema, and nested responses as variants.
+
+A variant tells an absent key from a written null, and a value of the wrong shape spoils nothing
+around it. Parsing by a schema is much cheaper, so it is used wherever those two do not matter.
+"""
 
 from __future__ import annotations
 
 from earshot.functions.casts import convert
 
 
+def parse(text: str, schema: str) -> str:
+    """The JSON object in ``text`` as a struct, whose fields are null if there is no such object."""
+    return f"from_json({text}, '{schema}', map('allowSingleQuotes', 'false'))"
+
+
+def unpack(text: str, schema: str) -> str:
+    """The fields of :func:`parse` as columns.
+
+    This is a generator, so Spark cannot copy it into later filters and parses each text only once.
+    """
+    return f"inline(array({parse(text, schema)}))"
+
+
+def is_object(text: str) -> str:
+    """Whether ``text`` is a JSON object."""
+    return f"{parse(text, 'map<string, string>')} IS NOT NULL"
+
+
 def field(variant: str, path: str, sql_type: str = "string", default: str | None = None) -> str:
     """The value at ``path``. ``default`` replaces an absent key only; a written null stays null."""
     value = convert(f"try_variant_get({variant}, '$.{path}', 'string')", sql_type)

@@ -10,17 +10,17 @@ from earshot.functions.audio import MOODS
 
 MS_PER_MINUTE = 60_000
 
-_AVERAGED = ("energy", "valence", "danceability", "tempo")
+AVERAGED = ("energy", "valence", "danceability", "tempo")
 
 # The columns of an enriched play that its totals are made from.
-TOTALS_INPUT = ("duration_ms", *_AVERAGED, "mood")
+TOTALS_INPUT = ("duration_ms", *AVERAGED, "mood")
 
 # The totals of a single enriched play.
 PLAY_TOTALS = {
     "plays": "1L",
     "duration_sum": "double(duration_ms)",
-    **{f"{feature}_sum": feature for feature in _AVERAGED},
-    **{f"{feature}_count": f"bigint({feature} IS NOT NULL)" for feature in _AVERAGED},
+    **{f"{feature}_sum": feature for feature in AVERAGED},
+    **{f"{feature}_count": f"bigint({feature} IS NOT NULL)" for feature in AVERAGED},
     **{f"{mood}_plays": f"bigint(mood = '{mood}')" for mood in MOODS},
 }
 
@@ -38,7 +38,7 @@ def dominant_mood() -> str:
 
 # The published measures, read off the totals.
 SOUND_MEASURES = {
-    **{f"avg_{feature}": f"try_divide({feature}_sum, {feature}_count)" for feature in _AVERAGED},
+    **{f"avg_{feature}": f"try_divide({feature}_sum, {feature}_count)" for feature in AVERAGED},
     "dominant_mood": dominant_mood(),
 }
 TOTAL_MINUTES = f"duration_sum / {MS_PER_MINUTE}"

@@ -82,7 +82,8 @@ def search(visits: pa.Table, cell: pa.Table, dimensions: int, count: int) -> pa.
             visitor, member = np.divmod(np.flatnonzero(squares <= limits[rows, None]), len(local))
             crowded = np.flatnonzero(np.bincount(visitor) > count)
             if len(crowded):
-                limits[rows][crowded] = _kth_smallest(squares[crowded], count) + slack[rows][crowded]
+                tighter = _kth_smallest(squares[crowded], count)
+                limits[rows.start + crowded] = tighter + slack[rows.start + crowded]
                 kept = squares[visitor, member] <= limits[rows][visitor]
                 visitor, member = visitor[kept], member[kept]
             visitors.append(rows.start + visitor)

@@ -13,7 +13,8 @@ from earshot.learning.sound import DIMENSIONS
 
 Centres = Sequence[Sequence[float]]
 
-_DISTANCE = "sqrt(aggregate(zip_with(vector, centre, (a, b) -> (a - b) * (a - b)), 0D, (a, b) -> a + b))"
+_SQUARES = "zip_with(vector, centre, (a, b) -> (a - b) * (a - b))"
+_DISTANCE = f"sqrt(aggregate({_SQUARES}, 0D, (total, square) -> total + square))"
 
 
 def learn_centres(sounds: DataFrame, k: int = 8, seed: int = 1) -> Centres:

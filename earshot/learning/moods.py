@@ -47,12 +47,14 @@ def estimate_moods(plays: DataFrame, features: DataFrame) -> DataFrame:
     known = tracks.join(sessions.withColumnRenamed("beside", "track_id"), "track_id", "left")
     for source in ("artist", "album"):
         known = lookup(known, _sums(tracks, source, f"{source}_id"), [f"{source}_id"], "left")
-    overall = {name: f"{total or 0}L" for name, total in _sums(tracks, "all").first().asDict().items()}
+    totals = _sums(tracks, "all").first().asDict()
+    overall = {name: f"{total or 0}L" for name, total in totals.items()}
+    mood = classify_mood("estimated_valence", "estimated_energy")
     estimates = {f"estimated_{target}": _estimate(target) for target in _TARGETS}
     return (
         known.selectExpr("*", *aliased(**overall))
         .selectExpr("track_id", "labelled", *_TARGETS, *aliased(**estimates))
-        .selectExpr("*", f"{classify_mood('estimated_valence', 'estimated_energy')} AS estimated_mood")
+        .selectExpr("*", f"{mood} AS estimated_mood")
     )
 
 

@@ -33,7 +33,7 @@ def nearest_neighbours(
     """For every point, the ``k`` nearest other candidates by Euclidean distance.
 
     ``points`` has a unique text ``id``, a ``vector`` of doubles and ``is_candidate``, and is read
-    twice. The result has ``id``, ``rank``, ``neighbour`` and ``distance``; ties go to the smaller id.
+    twice. The result has ``id``, ``rank``, ``neighbour`` and ``distance``; ties go by id.
 
     With a ``reach`` of 1 the result is exact. A smaller one visits fewer cells, and may overlook a
     neighbour only if it is further than ``reach`` times the last one found. ``cell_size``, the
@@ -49,7 +49,8 @@ def nearest_neighbours(
             "id", "vector", "is_candidate", "rank = 1 AS is_probe"
         )
     )
-    found = top_k(_search(distinct, count, reach, cell_size), ["probe"], "distance, neighbour", count)
+    near = _search(distinct, count, reach, cell_size)
+    found = top_k(near, ["probe"], "distance, neighbour", count)
     probes = distinct.where("is_probe").selectExpr("vector", "id AS probe")
     behind_itself = "int(is_candidate AND (distance > 0 OR neighbour > id))"
     return (
@@ -66,7 +67,8 @@ def _search(points: DataFrame, count: int, reach: float, cell_size: int) -> Data
     if size == 0:
         return points.sparkSession.createDataFrame([], _FOUND)
     number = min(math.ceil(size / cell_size), math.isqrt(size), _MAX_CELLS)
-    sample = candidates.selectExpr("vector", "xxhash64(vector) AS draw").orderBy("draw").take(number)
+    drawn = candidates.selectExpr("vector", "xxhash64(vector) AS draw")
+    sample = drawn.orderBy("draw").take(number)
     centres = np.array([row.vector for row in sample])
 
     def place(batches):

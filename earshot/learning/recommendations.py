@@ -28,7 +28,7 @@ _TASTE_SHARE = 0.5
 
 
 class Model(NamedTuple):
-    """The results of :func:`learn_tastes`, :func:`learn_popularity` and :func:`learn_affinities`."""
+    """The three tables that the ``learn_*`` functions give."""
 
     tastes: DataFrame
     popularity: DataFrame
@@ -68,7 +68,7 @@ def learn_affinities(plays: DataFrame, size: int = 10) -> DataFrame:
 
 
 def popular_unplayed(model: Model, count: int = 10) -> DataFrame:
-    """Each listener's ``count`` most popular unplayed artists, with the listener's summed ``taste``.
+    """Each listener's ``count`` most popular unplayed artists, with their summed ``taste``.
 
     For someone who has played n artists, these are among the first n + ``count`` places.
     """
@@ -80,7 +80,8 @@ def popular_unplayed(model: Model, count: int = 10) -> DataFrame:
         .selectExpr("*", "explode(sequence(start, least(start + 1023, depth))) AS place")
     )
     unplayed = lookup(places, model.popularity, ["place"]).join(model.tastes, list(_PAIR), "anti")
-    return top_k(unplayed, LISTENER, "place", count).selectExpr(*_PAIR, "rank", "popularity", "taste")
+    best = top_k(unplayed, LISTENER, "place", count)
+    return best.selectExpr(*_PAIR, "rank", "popularity", "taste")
 
 
 def recommend(model: Model, popular: DataFrame, count: int = 10) -> DataFrame:
@@ -98,7 +99,8 @@ def recommend(model: Model, popular: DataFrame, count: int = 10) -> DataFrame:
     )
     trust = f"{_TASTE_SHARE}D * taste / (taste + {_TASTE_FOR_HALF})"
     scored = lookup(candidates, popular.where("rank = 1").select(*LISTENER, "taste"), LISTENER)
-    scored = scored.selectExpr(*_PAIR, f"{trust} * (pull / taste - popularity) + popularity AS score")
+    score = f"{trust} * pull / taste + (1 - {trust}) * popularity"
+    scored = scored.selectExpr(*_PAIR, f"{score} AS score")
     return top_k(scored, LISTENER, "score DESC, artist_id", count).selectExpr(
         *LISTENER, "rank", "artist_id", "score"
     )

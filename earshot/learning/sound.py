@@ -17,7 +17,8 @@ _FRACTIONS = (
     "speechiness",
     "liveness",
 )
-DIMENSIONS = len(_FRACTIONS) + 1
+FEATURES = (*_FRACTIONS, "tempo")
+DIMENSIONS = len(FEATURES)
 
 # In eight dimensions, this finds over 99% of the true neighbours for a fraction of the work.
 DEFAULT_REACH = 0.6

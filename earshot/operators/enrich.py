@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earshot.functions.audio import classify_mood
 from earshot.functions.dates import date_of, hour_of
-from earshot.functions.sql import aliased
 from earshot.operators.joins import lookup
 
 AUDIO_COLUMNS = (
@@ -25,22 +25,21 @@ AUDIO_COLUMNS = (
 
 
 def add_audio(rows: DataFrame, features: DataFrame, on: Sequence[str] = ("track_id",)) -> DataFrame:
-    """Add each row's audio features and mood; an unknown track has none and is neutral."""
-    joined = lookup(rows, features.selectExpr(*on, *AUDIO_COLUMNS), on, "left")
+    """Add the audio columns that ``features`` has, and the mood; an unknown track is neutral."""
+    audio = [column for column in AUDIO_COLUMNS if column in features.columns]
+    joined = lookup(rows, features.selectExpr(*on, *audio), on, "left")
     return joined.selectExpr("*", f"{classify_mood()} AS mood")
 
 
 def add_calendar_parts(plays: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Add the date, hour and day of the week (Sunday is 0) of each play in ``zone``."""
+    """Set the date, hour and day of the week (Sunday is 0) of each play in ``zone``."""
     date = date_of("played_at", zone)
-    return plays.selectExpr(
-        "*",
-        *aliased(
-            play_date=date,
-            play_hour=hour_of("played_at", zone),
-            play_day_of_week=f"dayofweek({date}) - 1",
-        ),
-    )
+    parts = {
+        "play_date": date,
+        "play_hour": hour_of("played_at", zone),
+        "play_day_of_week": f"dayofweek({date}) - 1",
+    }
+    return plays.withColumns({name: F.expr(part) for name, part in parts.items()})
 
 
 def enrich_plays(plays: DataFrame, features: DataFrame, zone: str = "UTC") -> DataFrame:

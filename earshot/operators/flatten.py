@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from earshot.functions.payloads import field, field_of_each
 from earshot.functions.sql import aliased
-from earshot.functions.variants import field, field_of_each
 from earshot.operators import pages as paging
 from earshot.operators.pages import FEATURES, PLAYLIST_ITEMS, PLAYLISTS, PLAYS
 

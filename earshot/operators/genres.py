@@ -14,6 +14,8 @@ from earshot.operators.sessions import timed
 # A change of share below this is float noise.
 _NOISE = 1e-12
 
+_GRAINS = ("week", "month")
+
 
 def genres_by_artist(genre_lists: DataFrame) -> DataFrame:
     """The distinct (artist_id, genre) pairs of all supplied lists, without null or empty genres."""
@@ -27,7 +29,7 @@ def genre_evolution(plays: DataFrame, genres: DataFrame) -> DataFrame:
     A genre that was dropped has a row with share 0, as long as the period is not silent.
     """
     period = [*LISTENER, "grain", "period_start"]
-    periods = ", ".join(f"'{grain}', {period_of('played_at', grain)}" for grain in ("week", "month"))
+    periods = ", ".join(f"'{grain}', {period_of('played_at', grain)}" for grain in _GRAINS)
     artist_plays = (
         timed(plays)
         .selectExpr(*LISTENER, "artist_id", f"stack(2, {periods}) AS (grain, period_start)")

@@ -59,7 +59,7 @@ def page_rank(
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every ``node`` of the ``edges`` (a, b) that is not its component's smallest, with that ``root``.
+    """Each ``node`` of the ``edges`` (a, b) with its component's smallest, ``root``, if another.
 
     Large-star and small-star steps alternate until only stars are left (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014). A chain of n nodes takes about log n iterations, and
@@ -105,7 +105,7 @@ def _only_stars(edges: DataFrame) -> bool:
 def linked_by_lists(lists: DataFrame) -> DataFrame:
     """The graph in which the ``nodes`` of each list are all neighbours of each other.
 
-    Gives each ``node`` its number of ``neighbours``, and its component's smallest node (``group_id``)
+    Gives each ``node`` its number of ``neighbours``, its component's smallest node (``group_id``)
     and ``group_size``. A list is joined up as a star, so its pairs are never written out.
     """
     members = materialize(

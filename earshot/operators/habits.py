@@ -60,7 +60,8 @@ def listening_streaks(plays: DataFrame) -> DataFrame:
 def artist_discovery(plays: DataFrame) -> DataFrame:
     """Per listener and month, the artists that were new, kept, back after a pause or dropped."""
     follows_last_month = "(previous_month <=> add_months(month_start, -1))"
-    by_artist, by_month = over([*LISTENER, "artist_id"], "month_start"), over(LISTENER, "month_start")
+    by_artist = over([*LISTENER, "artist_id"], "month_start")
+    by_month = over(LISTENER, "month_start")
     months = (
         timed(plays)
         .where("artist_id IS NOT NULL")
@@ -116,7 +117,8 @@ def listened_time(plays: DataFrame) -> DataFrame:
                 last_length="max(if(gap IS NULL, length, NULL))",
             )
         )
-        .selectExpr("*", f"unix_micros(lead(first_at) {by_hour}) - unix_micros(last_at) AS last_gap")
+        .selectExpr("*", f"lead(first_at) {by_hour} AS next_at")
+        .selectExpr("*", "unix_micros(next_at) - unix_micros(last_at) AS last_gap")
     )
     unheard_ms = "(unheard + greatest(last_length - last_gap, 0)) / 1e3"
     return hours.groupBy(*LISTENER, *named(play_date=date_of("first_at"))).agg(

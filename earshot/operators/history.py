@@ -87,7 +87,7 @@ def _require_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def artist_observations(
     raw_plays: DataFrame, raw_features: DataFrame, stamps: Sequence[datetime]
 ) -> DataFrame:
-    """The artist totals that a snapshot sees at each stamp (``as_of``), from the loads before it."""
+    """The artist totals that a snapshot sees at each stamp (``as_of``), from earlier loads."""
 
     def staged(deliveries: DataFrame, key: Sequence[str]) -> DataFrame:
         return staging.staged_as_of(staging.delivery_versions(deliveries, key, stamps), stamps)

@@ -45,4 +45,6 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def stack_named(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """:func:`stack`, with the name of each row's frame in a first ``column``."""
-    return stack(rows.selectExpr(f"{quoted(name)} AS {column}", "*") for name, rows in frames.items())
+    return stack(
+        rows.selectExpr(f"{quoted(name)} AS {column}", "*") for name, rows in frames.items()
+    )

@@ -66,7 +66,7 @@ def double_counted_plays(plays: DataFrame) -> DataFrame:
 
 
 def late_arrival_report(deliveries: DataFrame, late_after: float = LATE_AFTER_HOURS) -> DataFrame:
-    """Per load day, the deliveries that were new plays, repeats, or more than ``late_after`` hours late.
+    """Per load day, the deliveries that were new, repeats, or over ``late_after`` hours late.
 
     One aggregation gives both a row per play and a row per load day, so payloads are read once.
     """
@@ -91,7 +91,7 @@ def late_arrival_report(deliveries: DataFrame, late_after: float = LATE_AFTER_HO
 
 
 def feature_revision_impact(deliveries: DataFrame, plays: DataFrame) -> DataFrame:
-    """Tracks whose energy or valence changed since their first load, and the plays this re-labels."""
+    """Tracks whose energy or valence changed since their first load, and the plays re-labelled."""
     order = f"struct({', '.join(LOAD_ORDER)})"
     first_sound = "struct(energy AS first_energy, valence AS first_valence)"
     revised = (

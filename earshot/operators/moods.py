@@ -8,7 +8,7 @@ from earshot.functions.sql import named, over
 from earshot.operators.marts import LISTENER
 from earshot.operators.sessions import DEFAULT_RULE, SessionRule, timed, transitions
 
-_PROFILE = ("energy", "danceability", "valence", "acousticness", "speechiness", "instrumentalness")
+PROFILE = ("energy", "danceability", "valence", "acousticness", "speechiness", "instrumentalness")
 
 
 def mood_share(plays: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def mood_heatmap(plays: DataFrame, bins: int = 10) -> DataFrame:
 
 def overall_audio_profile(plays: DataFrame) -> DataFrame:
     """Each listener's play-weighted mean of six audio features."""
-    means = {f"avg_{feature}": f"avg({feature})" for feature in _PROFILE}
+    means = {f"avg_{feature}": f"avg({feature})" for feature in PROFILE}
     return plays.groupBy(*LISTENER).agg(*named(plays="count(*)", **means))
 
 

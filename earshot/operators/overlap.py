@@ -16,11 +16,13 @@ from earshot.functions.sql import named, over
 from earshot.operators.joins import lookup
 from earshot.sources.scratch import materialize
 
+_COPIES_PER_BLOCK = 500
+
 
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """Every pair of sets with a Jaccard similarity of at least ``threshold``.
 
-    ``members`` has a row per set ``id`` and ``member``; repeats do not count. The result has ``id``,
+    ``members`` has a row per set ``id`` and ``member``, repeats aside. The result has ``id``,
     a greater ``other_id``, the sizes ``shared`` and ``combined``, and their ``similarity``.
     """
     if not 0 < threshold <= 1:
@@ -28,10 +30,12 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     members = materialize(members.select("id", "member").distinct())
     digest = "struct(count(*), bit_xor(xxhash64(member)), bit_xor(xxhash64(1, member)))"
     sets = members.groupBy("id").agg(*named(size="count(*)", digest=digest))
-    originals = sets.groupBy("digest").agg(*named(original="min(id)"))
+    originals = sets.groupBy("digest").agg(
+        *named(original="min(id)", blocks=f"ceil(count(*) / {_COPIES_PER_BLOCK})")
+    )
     copies = materialize(lookup(sets, originals, ["digest"]).drop("digest"))
 
-    distinct = copies.where("id = original").drop("original")
+    distinct = copies.where("id = original").select("id", "size")
     near = _near_pairs(lookup(members, distinct, ["id"]), Fraction(str(threshold)))
     equal = distinct.selectExpr("id", "id AS other_id", "size AS shared", "size AS combined")
     return _for_all_copies(near.unionByName(equal), copies)
@@ -74,11 +78,20 @@ def _near_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _for_all_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
-    """Repeat each pair of originals for their copies. Only the result itself is multiplied out."""
+    """Repeat each pair of originals for their copies.
+
+    Only the result itself is multiplied out, and many copies are split into blocks to spread that.
+    """
     firsts = copies.selectExpr("original AS id", "id AS a")
-    seconds = copies.selectExpr("original AS other_id", "id AS b")
+    seconds = copies.selectExpr(
+        "original AS other_id", "id AS b", "pmod(xxhash64(id), blocks) AS block"
+    )
+    blocks = copies.where("id = original").selectExpr(
+        "id AS other_id", "explode(sequence(0L, blocks - 1)) AS block"
+    )
+    by_block = lookup(firsts, lookup(pairs, blocks, ["other_id"]), ["id"])
     return (
-        lookup(lookup(firsts, pairs, ["id"]), seconds, ["other_id"])
+        lookup(by_block, seconds, ["other_id", "block"])
         .where("id != other_id OR a < b")
         .selectExpr(
             "least(a, b) AS id",

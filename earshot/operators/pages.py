@@ -6,13 +6,15 @@ walk is replayed on a slim summary of each page; the bodies are only ever shuffl
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from earshot.functions.casts import to_bigint
-from earshot.functions.sql import EARLIER_ROWS, aliased, over
-from earshot.functions.variants import elements
+from earshot.functions.dates import date_of
+from earshot.functions.payloads import elements, parse, unpack
+from earshot.functions.sql import EARLIER_ROWS, aliased, named, over
 from earshot.operators.joins import stack_named
 
 # The most plays that the daily job takes from one pull. It is checked between pages only.
@@ -34,6 +36,11 @@ class Collection:
         """The columns on which copies of a page agree."""
         return [*self.walk, self.position]
 
+    @property
+    def outline(self) -> str:
+        """The schema of a response's list and paging fields, which leaves the items as text."""
+        return f"{self.list_key} array<string>, total string, cursors struct<before: string>"
+
 
 PULL = ("listener_id", "pull_id")
 PLAYS = Collection("plays", PULL, "page_no")
@@ -42,17 +49,8 @@ PLAYLISTS = Collection("playlists", PULL, "page_offset", step=50)
 PLAYLIST_ITEMS = Collection("playlist_items", (*PULL, "playlist_id"), "page_offset", step=100)
 
 
-def _outline(collection: Collection) -> str:
-    """A response's list and paging fields. Leaving the items as text halves the cost of parsing."""
-    fields = f"{collection.list_key} array<string>, total string, cursors struct<before: string>"
-    strictly = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    return f"from_json(body, '{fields}', {strictly})"
-
-
 def _with_outline(pages: DataFrame, collection: Collection) -> DataFrame:
-    """Add ``items``, ``total`` and ``cursors``; the generator keeps it to one parse."""
-    outline = f"inline(array({_outline(collection)})) AS (items, total, cursors)"
-    return pages.selectExpr("*", outline)
+    return pages.selectExpr("*", f"{unpack('body', collection.outline)} AS (items, total, cursors)")
 
 
 def page_items(pages: DataFrame, collection: Collection) -> DataFrame:
@@ -60,7 +58,8 @@ def page_items(pages: DataFrame, collection: Collection) -> DataFrame:
     envelope = [column for column in pages.columns if column != "body"]
     at_once = elements("try_parse_json(body)", collection.list_key)
     # A variant cannot hold an object with a repeated key, which must not cost a page its items.
-    one_by_one = f"transform({_outline(collection)}.{collection.list_key}, x -> try_parse_json(x))"
+    texts = f"{parse('body', collection.outline)}.{collection.list_key}"
+    one_by_one = f"transform({texts}, text -> try_parse_json(text))"
     items = f"posexplode(coalesce({at_once}, {one_by_one})) AS (item_index, item)"
     return pages.selectExpr(*envelope, items)
 
@@ -73,6 +72,19 @@ def unreadable_pages(pages: DataFrame, collection: Collection) -> DataFrame:
     return unusable.selectExpr(*pages.columns, f"{reason} AS reason")
 
 
+def unreadable_page_report(pages: Mapping[Collection, DataFrame]) -> DataFrame:
+    """Per collection, day and reason, the distinct unreadable pages and the pulls they are in."""
+    unreadable = {
+        collection.name: unreadable_pages(saved, collection).drop("body").distinct()
+        for collection, saved in pages.items()
+    }
+    return (
+        stack_named("collection", unreadable)
+        .groupBy("collection", *named(extracted_on=date_of("extracted_at")), "reason")
+        .agg(*named(pages="count(*)", pulls=f"count(DISTINCT {', '.join(PULL)})"))
+    )
+
+
 def _replay_walks(
     pages: DataFrame, collection: Collection, paging: dict[str, str], goes_on: str, cap: int | None
 ) -> DataFrame:

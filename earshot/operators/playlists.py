@@ -104,8 +104,9 @@ def saved_tracks(entries: DataFrame) -> DataFrame:
 
 def playlist_play_share(plays: DataFrame, saved: DataFrame) -> DataFrame:
     """How much of each listener's playing is of their ``saved`` tracks, which are read twice."""
+    marked = saved.selectExpr("*", "track_id AS saved_id")
     played = (
-        lookup(plays, saved.selectExpr("*", "track_id AS saved_id"), [*LISTENER, "track_id"], "left")
+        lookup(plays, marked, [*LISTENER, "track_id"], "left")
         .groupBy(*LISTENER)
         .agg(
             *named(

@@ -87,7 +87,7 @@ def quality_report(
 def _count_failures(rows: DataFrame, checks: Checks) -> DataFrame:
     violations = {
         **{(column, "not_null"): f"{column} IS NULL" for column in checks.not_null},
-        **{(column, "accepted_range"): _outside(column, checks.bounds) for column in checks.in_range},
+        **{(name, "accepted_range"): _outside(name, checks.bounds) for name in checks.in_range},
     }
     counters = {f"{name}_{column}": f"count_if({v})" for (column, name), v in violations.items()}
     totals = {check: f"sum({counter})" for check, counter in zip(violations, counters)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from earshot.functions.dates import wall_clock
+from earshot.functions.payloads import parse, unpack
 from earshot.functions.sql import aliased, named, quoted
 from earshot.operators.joins import lookup
 from earshot.operators.pages import PULL
@@ -73,7 +74,7 @@ def pull_counts(pages: DataFrame, plays: DataFrame, features: DataFrame) -> Data
 
 def describe_batches(raw: DataFrame) -> DataFrame:
     """Each batch's load time, its rows, and how many of their payloads' keys hold null."""
-    values = "map_values(from_json(raw_data, 'map<string, string>'))"
+    values = f"map_values({parse('raw_data', 'map<string, string>')})"
     return raw.groupBy("raw_table", "batch_id").agg(
         *named(
             loaded_at="min(loaded_at)",
@@ -87,7 +88,5 @@ def landed_play_items(landed: DataFrame) -> DataFrame:
     """Each page item among ``landed`` raw plays, with its batch and its number of ``copies``."""
     record = """pull_id string, page_no int, item_index int, played_at string, track_id string,
         artist_id string, explicit boolean, popularity bigint"""
-    items = landed.selectExpr(
-        "listener_id", f"inline(array(from_json(raw_data, '{record}')))", "batch_id"
-    )
+    items = landed.selectExpr("listener_id", unpack("raw_data", record), "batch_id")
     return items.groupBy(*items.columns).agg(*named(copies="count(*)"))

@@ -12,7 +12,7 @@ from earshot.functions.sql import aliased, named
 from earshot.operators.enrich import AUDIO_COLUMNS
 from earshot.operators.joins import lookup
 from earshot.operators.marts import DAY, LISTENER
-from earshot.operators.sessions import DEFAULT_RULE, SESSION, SessionRule, timed
+from earshot.operators.sessions import DEFAULT_RULE, SessionRule, timed
 
 
 def changed_features(loaded: DataFrame, stored: DataFrame) -> DataFrame:
@@ -55,9 +55,8 @@ def settled_sessions(
     """
     earliest = timed(touched).groupBy(*LISTENER).agg(*named(touched_at="min(played_at)"))
     out_of_reach = rule.starts_session("session_end", "touched_at")
-    known = lookup(stored.selectExpr(*SESSION, "session_end"), earliest, LISTENER)
     return (
-        known.unionByName(earliest, allowMissingColumns=True)
+        earliest.join(stored, list(LISTENER), "left")
         .groupBy(*LISTENER)
         .agg(
             *named(

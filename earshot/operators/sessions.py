@@ -146,7 +146,7 @@ def transitions(
 
 
 def adjacent(plays: DataFrame, column: str, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
-    """Each change of ``column`` within a session, in both directions: its value and the ``other``."""
+    """Each change of ``column`` within a session, in both orders: its value and the ``other``."""
     earlier = f"previous_{column}"
     both_ways = f"stack(2, {column}, {earlier}, {earlier}, {column}) AS ({column}, other)"
     changes = transitions(plays, [column], rule).where(f"{column} != {earlier}")
@@ -221,7 +221,7 @@ def listening_sessions(plays: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Da
 
 
 def compare_rules(plays: DataFrame, rules: Sequence[SessionRule]) -> DataFrame:
-    """Each listener's number and size of sessions under every rule, from one pass over the plays."""
+    """Each listener's number and size of sessions under every rule, from one pass."""
     finest = min(rules, key=lambda rule: rule.gap_minutes)
     verdicts = ", ".join(
         f"""struct('{rule.mode}' AS gap_mode, {rule.gap_minutes} AS gap_minutes,

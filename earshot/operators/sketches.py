@@ -36,7 +36,7 @@ def daily_reach_sketches(plays: DataFrame, lg_buckets: int = 14) -> DataFrame:
 
 
 def period_reach(daily_sketches: DataFrame) -> DataFrame:
-    """Distinct listeners, tracks and artists per day, week, month and overall, without the plays."""
+    """Distinct listeners, tracks and artists per day, week, month and overall, from sketches."""
     periods = """stack(4, 'day', play_date, 'week', trunc(play_date, 'week'),
         'month', trunc(play_date, 'month'), 'all', NULL) AS (grain, period_start)"""
     estimates = {f"approx_{name}": f"hll_sketch_estimate(hll_union_agg({name}))" for name in _REACH}

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from earshot.functions.casts import convert, to_instant
 from earshot.functions.dates import date_of, instant
-from earshot.functions.sql import named, over, quoted
+from earshot.functions.payloads import is_object, unpack
+from earshot.functions.sql import aliased, named, over
 from earshot.operators.ranking import first_per_key
 
 # The payload keys that staging reads, with their types.
@@ -91,7 +92,7 @@ class Payload:
         return judged.where("size(reasons) > 0")
 
     def _reasons(self) -> str:
-        """An array with a (field, bad_value) pair per value that is present but does not convert."""
+        """A list of (field, bad_value) for the values that are present but do not convert."""
         pairs = [
             f"""CASE WHEN {key}_text IS NOT NULL AND {convert(f"{key}_text", sql_type)} IS NULL
                 THEN struct('{key}' AS field, {key}_text AS bad_value) END"""
@@ -99,7 +100,7 @@ class Payload:
             if sql_type != "string"
         ]
         nothing_read = f"coalesce({', '.join(f'{key}_text' for key in self.fields)}) IS NULL"
-        no_object = f"""CASE WHEN {nothing_read} AND json_object_keys(raw_data) IS NULL
+        no_object = f"""CASE WHEN {nothing_read} AND NOT {is_object("raw_data")}
             THEN struct('raw_data' AS field, string(NULL) AS bad_value) END"""
         return f"array_compact(array({', '.join([no_object, *pairs])}))"
 
@@ -112,13 +113,10 @@ STAGED_FEATURE_COLUMNS = (*FEATURE_PAYLOAD.columns, "loaded_at")
 
 
 def payload_text(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``<key>_text`` for each top-level key; all are null if the payload is not an object.
-
-    ``json_tuple`` is a generator, so later filters stay above it and the JSON is parsed only once.
-    """
-    arguments = ", ".join(quoted(key) for key in keys)
+    """Add ``<key>_text`` for each top-level key; all are null if the payload is not an object."""
+    schema = ", ".join(f"{key} string" for key in keys)
     names = ", ".join(f"{key}_text" for key in keys)
-    return raw.selectExpr("*", f"json_tuple(raw_data, {arguments}) AS ({names})")
+    return raw.selectExpr("*", f"{unpack('raw_data', schema)} AS ({names})")
 
 
 def type_plays(raw_plays: DataFrame, strict: bool = False) -> DataFrame:
@@ -164,6 +162,17 @@ def stage_play_fields(raw_plays: DataFrame, *fields: str) -> DataFrame:
     return dedup_plays(deliveries).drop(*LOAD_ORDER)
 
 
+def stage_feature_fields(raw_features: DataFrame, *fields: str) -> DataFrame:
+    """The staged features with only their track and the given payload ``fields``."""
+    return dedup_features(identify_features(raw_features, *fields)).drop(*LOAD_ORDER[1:])
+
+
+def identify_features(raw_features: DataFrame, *fields: str) -> DataFrame:
+    """Every raw row with the track that it describes, and its typed ``fields``."""
+    payload = FEATURE_PAYLOAD.only(*FEATURE_KEY, *fields)
+    return payload.typed(raw_features).selectExpr(*payload.columns, *LOAD_ORDER)
+
+
 def identify_plays(raw_plays: DataFrame, *fields: str) -> DataFrame:
     """Every raw row with the key of the play that it delivers, and its typed ``fields``."""
     typed = PLAY_PAYLOAD.only(*_IDENTIFYING, *fields).typed(raw_plays)
@@ -214,13 +223,28 @@ def staged_as_of(versions: DataFrame, stamps: Sequence[datetime]) -> DataFrame:
 
 def credit_lists(raw_plays: DataFrame) -> DataFrame:
     """The ``artist_ids`` of every delivery, null where the payload has no such list."""
-    return raw_plays.selectExpr("inline(array(from_json(raw_data, 'artist_ids array<string>')))")
+    return raw_plays.selectExpr(unpack("raw_data", "artist_ids array<string>"))
 
 
 def stage_credits(raw_plays: DataFrame) -> DataFrame:
     """The key of each staged play, with the ``artist_ids`` list of its latest delivery."""
-    payload = "from_json(raw_data, 'played_at string, track_id string, artist_ids array<string>')"
-    deliveries = raw_plays.selectExpr(
-        "*", f"inline(array({payload})) AS (played_at_text, track_id, artist_ids)"
-    ).selectExpr("*", f"{to_instant('played_at_text')} AS played_at")
+    fields = unpack("raw_data", "played_at string, track_id string, artist_ids array<string>")
+    deliveries = raw_plays.selectExpr("*", f"{fields} AS (played_at_text, track_id, artist_ids)")
+    deliveries = deliveries.selectExpr("*", f"{to_instant('played_at_text')} AS played_at")
     return dedup_plays(deliveries).selectExpr(*PLAY_KEY, "artist_ids")
+
+
+def artist_credits(raw_plays: DataFrame) -> DataFrame:
+    """Each track's credited artists in order, as listed in the track's latest delivery."""
+    lists = "track_id string, artist_ids array<string>, artist_names array<string>"
+    deliveries = raw_plays.selectExpr("*", unpack("raw_data", lists)).where("track_id != ''")
+    return (
+        first_per_key(deliveries, ["track_id"], _LATEST_FIRST)
+        .selectExpr("*", "posexplode(artist_ids) AS (position, artist_id)")
+        .selectExpr(
+            "track_id",
+            "position",
+            "artist_id",
+            *aliased(artist_name="get(artist_names, position)", is_primary="position = 0"),
+        )
+    )

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 
 def cluster_tracks(warehouse: Warehouse, sounds: DataFrame, k: int = 8) -> DataFrame:
-    """Store each track's group in ``sound_clusters``, and the groups in ``sound_cluster_centres``."""
+    """Store the tracks' groups in ``sound_clusters``, and their ``sound_cluster_centres``."""
     with Scratch(warehouse.spark) as scratch:
         sounds = scratch.store(sounds)
         assigned = clusters.assign(sounds, clusters.learn_centres(sounds, k))
@@ -51,7 +51,7 @@ def predict_genres(
 def recommend_artists(
     warehouse: Warehouse, plays: DataFrame, cutoff: datetime, count: int = 10
 ) -> DataFrame:
-    """Learn the ``recommender_*`` tables from the plays before ``cutoff``; store ``recommendations``.
+    """Store ``recommendations``, and the ``recommender_*`` tables learned up to ``cutoff``.
 
     The plays from ``cutoff`` on are used only to see which recommendations came true.
     """
@@ -62,7 +62,8 @@ def recommend_artists(
         return tastes, warehouse["recommender_popularity"].replace(popularity)
 
     def learn_affinities() -> DataFrame:
-        return warehouse["recommender_affinities"].replace(recommendations.learn_affinities(earlier))
+        affinities = recommendations.learn_affinities(earlier)
+        return warehouse["recommender_affinities"].replace(affinities)
 
     with Scratch(warehouse.spark) as scratch:
         plays = scratch.store(plays.where("artist_id IS NOT NULL"))
@@ -73,7 +74,8 @@ def recommend_artists(
 
         popular = scratch.store(recommendations.popular_unplayed(model, count))
         picks = recommendations.recommend(model, popular, count)
-        stored = warehouse["recommendations"].replace(recommendations.mark_played_later(picks, later))
+        picks = recommendations.mark_played_later(picks, later)
+        stored = warehouse["recommendations"].replace(picks)
         baseline = recommendations.mark_played_later(popular, later)
         _report(warehouse, "recommendations", recommendations.evaluate(stored, baseline))
     return stored

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.functions.totals import AVERAGED
 from earshot.operators import charts, graphs, sessions, sketches, staging
 from earshot.queries.readers import read_enriched, read_plays
 from earshot.sources.inputs import read_table
@@ -49,7 +50,7 @@ def approx_period_reach(spark: SparkSession, data_dir: str, root: str | None = N
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median and upper percentiles of session minutes, per mood and overall."""
-    spans = sessions.play_totals(read_enriched(spark, data_dir, "duration_ms"))
+    spans = sessions.play_totals(read_enriched(spark, data_dir, "duration_ms", *AVERAGED))
     return sketches.session_quantiles(sessions.session_totals(spans))
 
 

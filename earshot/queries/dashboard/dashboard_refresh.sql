@@ -1,4 +1,5 @@
--- uses: timeline_kpis, top_artists, top_tracks, track_mood_map, artist_audio_profile, recent_sessions
+-- uses: recent_days, timeline_kpis, top_artists, top_tracks, track_mood_map
+-- uses: artist_audio_profile, recent_sessions
 SELECT who AS listener_id,
     (SELECT count(*) FROM recent_days WHERE listener_id = who) AS timeline_rows,
     (SELECT count(*) FROM top_artists WHERE listener_id = who) AS artist_rows,

@@ -1,6 +1,6 @@
 """The plain SQL definitions of the queries, in DuckDB's dialect, which the tests compare them with.
 
-They favour clarity over speed and share no code with the library. A file may begin with a line
+They favour clarity over speed and share no code with the library. A file may begin with lines
 ``-- uses: a, b`` to read the results of other files as tables.
 """
 
@@ -26,7 +26,8 @@ def definition(name: str) -> str:
 def _with_inputs(name: str) -> dict[str, str]:
     text = _FILES[name].read_text(encoding="utf-8")
     steps = {}
-    if text.startswith(_USES):
-        for used in text.splitlines()[0].removeprefix(_USES).split(", "):
-            steps |= _with_inputs(used)
+    for line in text.splitlines():
+        if line.startswith(_USES):
+            for used in line.removeprefix(_USES).split(", "):
+                steps |= _with_inputs(used)
     return steps | {name: text}

@@ -30,6 +30,19 @@ def scan_offset_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unreadable_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many saved responses of each kind and day were empty, cut off or an error."""
+    tables = {
+        pages.PLAYS: "play_pages",
+        pages.FEATURES: "feature_pages",
+        pages.PLAYLISTS: "playlist_pages",
+        pages.PLAYLIST_ITEMS: "playlist_item_pages",
+    }
+    return pages.unreadable_page_report(
+        {collection: read_table(spark, data_dir, name) for collection, name in tables.items()}
+    )
+
+
 def flatten_plays(
     spark: SparkSession, data_dir: str, max_items: int | None = pages.DAILY_ITEM_CAP
 ) -> DataFrame:
@@ -86,7 +99,7 @@ def lookup_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracks_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Played tracks without audio features, and how many plays and listeners each affects."""
-    plays, features = read_plays(spark, data_dir), read_features(spark, data_dir)
+    plays, features = read_plays(spark, data_dir), read_features(spark, data_dir, "track_id")
     return requests.tracks_missing_features(plays, features)
 
 

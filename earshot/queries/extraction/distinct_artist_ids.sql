@@ -1,3 +1,3 @@
--- uses: typed_plays
+-- uses: play_deliveries
 SELECT DISTINCT unnest(json_extract_string(payload, '$.artist_ids[*]')) AS artist_id
-FROM typed_plays
+FROM play_deliveries

@@ -62,4 +62,4 @@ def mood_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overall_audio_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listener's play-weighted mean of six audio features."""
-    return moods.overall_audio_profile(read_enriched(spark, data_dir))
+    return moods.overall_audio_profile(read_enriched(spark, data_dir, *moods.PROFILE))

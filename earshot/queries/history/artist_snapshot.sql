@@ -1,20 +1,21 @@
--- uses: typed_plays, typed_features
+-- uses: play_deliveries, feature_deliveries
 WITH stamps AS (
     SELECT unnest(['2024-02-01', '2024-03-01', '2024-04-01', '2024-05-01'])::TIMESTAMP AS stamp
 ), plays AS (
-    SELECT * FROM typed_plays JOIN stamps ON loaded_at < stamp
+    SELECT * FROM play_deliveries JOIN stamps ON loaded_at < stamp
     QUALIFY row_number() OVER (
         PARTITION BY stamp, listener_id, played_at_text, track_id
         ORDER BY loaded_at DESC, batch_id DESC, raw_data DESC
     ) = 1
 ), sounds AS (
-    SELECT * FROM typed_features JOIN stamps ON loaded_at < stamp
+    SELECT * FROM feature_deliveries JOIN stamps ON loaded_at < stamp
     QUALIFY row_number() OVER (
         PARTITION BY stamp, track_id ORDER BY loaded_at DESC, batch_id DESC, raw_data DESC
     ) = 1
 ), observed AS (
     SELECT stamp, listener_id, artist_id,
-        first(artist_name ORDER BY played_at DESC NULLS LAST, artist_name NULLS LAST) AS artist_name,
+        first(artist_name ORDER BY played_at DESC NULLS LAST, artist_name NULLS LAST)
+            AS artist_name,
         count(*) AS total_plays, count(DISTINCT track_id) AS unique_tracks,
         count(DISTINCT played_at::DATE) AS days_listened, sum(duration_ms) / 60000 AS total_minutes,
         avg(COLUMNS('^(danceability|energy|valence|tempo)$')) AS "avg_\1",

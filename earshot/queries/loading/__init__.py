@@ -65,7 +65,7 @@ def route_raw_records(
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each past load delivered, and how many of them are still current."""
     plays, features = read_raw(spark, data_dir)
-    tracks = staging.FEATURE_PAYLOAD.only(*staging.FEATURE_KEY).typed(features)
+    tracks = staging.identify_features(features)
     counts = {
         "raw_plays": load_audit.load_counts(staging.identify_plays(plays), plays, staging.PLAY_KEY),
         "raw_features": load_audit.load_counts(tracks, features, staging.FEATURE_KEY),

@@ -32,7 +32,19 @@ SESSIONS_PER_DAY = """
     WHERE day.play_date IS NOT NULL
 """
 
-_DAILY_FIELDS = ("artist_id", "artist_name", "duration_ms")
+_SUMMED = ("duration_ms", "danceability", "tempo")
+_DAILY_FIELDS = ("artist_id", "artist_name", *_SUMMED)
+
+
+def type_plays(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every delivery of every play as typed columns, to see what each load said."""
+    return staging.type_plays(read_table(spark, data_dir, "raw_plays"), strict).drop("raw_data")
+
+
+def type_features(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every delivery of audio features as typed columns, to see what each load said."""
+    raw_features = read_table(spark, data_dir, "raw_features")
+    return staging.type_features(raw_features, strict).drop("raw_data")
 
 
 def staged_plays(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -58,8 +70,14 @@ def artist_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track mart: how often and when each listener played a track, with its description."""
-    description = ("track_name", "artist_name", "album_name", "duration_ms", "explicit")
-    return marts.track_stats(read_enriched(spark, data_dir, *description))
+    names = ("track_name", "artist_name", "album_name")
+    traits = (*_SUMMED, "explicit", "acousticness", "instrumentalness")
+    return marts.track_stats(read_enriched(spark, data_dir, *names, *traits))
+
+
+def artist_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bridge between tracks and artists: every credit of every track, guests included."""
+    return staging.artist_credits(read_table(spark, data_dir, "raw_plays"))
 
 
 def daily_listening(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +111,7 @@ def listening_sessions(
     spark: SparkSession, data_dir: str, gap_minutes: int = 30, gap_mode: str = "boundary"
 ) -> DataFrame:
     """The session mart: the span, size, mean sound, mood and artists of every session."""
-    enriched = read_enriched(spark, data_dir, "artist_name", "duration_ms")
+    enriched = read_enriched(spark, data_dir, "artist_name", *_SUMMED)
     plays = materialize(enriched.selectExpr(*sessions.SUMMARY_INPUT))
     return sessions.listening_sessions(plays, SessionRule(gap_minutes, gap_mode))
 

@@ -1,7 +1,7 @@
--- uses: typed_plays, daily_listening
+-- uses: play_deliveries, daily_listening
 WITH first_loads AS (
     SELECT listener_id, played_at::DATE AS play_date, min(loaded_at) AS first_load
-    FROM typed_plays
+    FROM play_deliveries
     GROUP BY ALL
 )
 SELECT d.*,

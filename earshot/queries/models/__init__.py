@@ -35,7 +35,8 @@ def missing_mood_estimates(
 ) -> DataFrame:
     """An estimated mood for every played track, so one without features need not be neutral."""
     plays = read_plays(spark, data_dir, "artist_id", "album_id")
-    return training.estimate_moods(Warehouse.at(spark, root), plays, read_features(spark, data_dir))
+    features = read_features(spark, data_dir, "energy", "valence")
+    return training.estimate_moods(Warehouse.at(spark, root), plays, features)
 
 
 def artist_genre_prediction(
@@ -77,4 +78,4 @@ def session_track_embeddings(spark: SparkSession, data_dir: str, dimensions: int
 
 
 def _sounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sound.sound_vectors(read_features(spark, data_dir))
+    return sound.sound_vectors(read_features(spark, data_dir, *sound.FEATURES))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.functions.totals import AVERAGED
 from earshot.operators import overlap, playlists
 from earshot.plans.library import sync_playlists
 from earshot.queries import extraction
@@ -26,7 +27,7 @@ def playlist_sync(spark: SparkSession, data_dir: str, root: str | None = None) -
 def playlist_audio_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean audio features and dominant mood of every current playlist."""
     entries = _current_entries(spark, data_dir)
-    return playlists.playlist_audio_profile(entries, read_features(spark, data_dir))
+    return playlists.playlist_audio_profile(entries, read_features(spark, data_dir, *AVERAGED))
 
 
 def playlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,14 @@ from earshot.sources.inputs import read_table
 from earshot.sources.scratch import materialize
 from earshot.sources.warehouse import Warehouse
 
+_IN_RANGE = STAGING_CHECKS["staged_features"].in_range
+
 
 def quality_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the seven checks on the staged tables, and store how many rows fail each."""
     staged = {
         "staged_plays": read_plays(spark, data_dir),
-        "staged_features": read_features(spark, data_dir),
+        "staged_features": read_features(spark, data_dir, *_IN_RANGE),
     }
     return upkeep.check_quality(Warehouse.at(spark, root), staged)
 
@@ -29,7 +31,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_plays, raw_features = read_raw(spark, data_dir)
     staged = {
         "staged_plays": staging.dedup_plays(staging.identify_plays(raw_plays)),
-        "staged_features": staging.stage_features(raw_features),
+        "staged_features": staging.stage_feature_fields(raw_features),
     }
     lacking = {
         model: quality.check_not_null(rows, STAGING_CHECKS[model].not_null)
@@ -41,12 +43,12 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that several rows hold: in the staged features, and in marts where a rename split them."""
-    features = read_features(spark, data_dir)
+    """Ids that several rows hold: in the staged features, and in marts after a rename."""
+    features = read_features(spark, data_dir, "track_id")
     described = ("track_name", "artist_id", "artist_name", "album_name", "duration_ms", "explicit")
     plays = materialize(read_plays(spark, data_dir, *described, "popularity"))
     # Audio features follow from the track id, so they split no row and need not be joined.
-    enriched = enrich_plays(plays, features.limit(0))
+    enriched = enrich_plays(plays, read_features(spark, data_dir).limit(0))
     artists, tracks = marts.artist_stats(enriched), marts.track_stats(enriched)
     repeated = {
         "artist_stats": quality.check_unique(artists, "artist_id", within=marts.LISTENER),
@@ -58,8 +60,7 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged danceability, energy and valence values that lie outside 0 to 1."""
-    checked = STAGING_CHECKS["staged_features"].in_range
-    outside = quality.check_range(read_features(spark, data_dir), checked)
+    outside = quality.check_range(read_features(spark, data_dir, *_IN_RANGE), _IN_RANGE)
     return outside.selectExpr("track_id", "column_name", "bad_value", "loaded_at")
 
 
@@ -79,5 +80,6 @@ def double_counted_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks whose energy or valence was revised, and how many past plays changed mood with it."""
-    deliveries = staging.type_features(read_table(spark, data_dir, "raw_features"))
+    raw_features = read_table(spark, data_dir, "raw_features")
+    deliveries = staging.identify_features(raw_features, "energy", "valence")
     return load_audit.feature_revision_impact(deliveries, read_plays(spark, data_dir))

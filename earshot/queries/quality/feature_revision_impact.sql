@@ -1,4 +1,4 @@
--- uses: typed_features, track_moods, staged_plays
+-- uses: feature_deliveries, track_moods, staged_plays
 WITH first_loads AS (
     SELECT track_id, energy AS first_energy, valence AS first_valence,
         CASE
@@ -7,7 +7,7 @@ WITH first_loads AS (
             WHEN valence < 0.4 THEN if(energy >= 0.6, 'angry', if(energy < 0.4, 'sad', 'neutral'))
             ELSE 'neutral'
         END AS first_mood
-    FROM typed_features
+    FROM feature_deliveries
     QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY loaded_at, batch_id, raw_data) = 1
 )
 SELECT track_id, first_energy, first_valence, energy, valence, first_mood, mood,

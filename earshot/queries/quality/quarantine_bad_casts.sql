@@ -1,13 +1,13 @@
--- uses: typed_plays, typed_features
+-- uses: play_deliveries, feature_deliveries
 WITH deliveries AS (
     SELECT 'raw_plays' AS raw_table, payload, loaded_at,
         to_json(struct_pack(played_at, duration_ms, explicit := is_explicit, popularity)) AS typed
-    FROM typed_plays
+    FROM play_deliveries
     UNION ALL
     SELECT 'raw_features', payload, loaded_at,
         to_json(struct_pack(danceability, energy, key := musical_key, loudness, mode, speechiness,
             acousticness, instrumentalness, liveness, valence, tempo, time_signature))
-    FROM typed_features
+    FROM feature_deliveries
 ), offences AS (
     SELECT raw_table, field, payload ->> field AS bad_value, loaded_at
     FROM (SELECT *, unnest(json_keys(typed)) AS field FROM deliveries)

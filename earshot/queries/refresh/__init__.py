@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earshot.functions.totals import AVERAGED
 from earshot.operators.marts import artist_totals, rows_per_listener
 from earshot.plans.refresh import refresh
 from earshot.plans.snapshots import snapshot_artists
@@ -69,7 +70,7 @@ def daily_refresh_restart(
 def _with_history(warehouse: Warehouse, data_dir: str, start: datetime) -> Warehouse:
     """Open the artist history with a snapshot of the data folder's raw tables, if there is none."""
     if not warehouse["artist_history"].runs():
-        fields = ("artist_id", "artist_name", "duration_ms", "popularity")
+        fields = ("artist_id", "artist_name", "duration_ms", "popularity", *AVERAGED)
         plays = read_enriched(warehouse.spark, data_dir, *fields)
         snapshot_artists(warehouse, artist_totals(plays), start)
     return warehouse

@@ -1,7 +1,8 @@
 -- uses: refreshed_plays
 WITH observed AS (
     SELECT listener_id, artist_id, stamp AS valid_from,
-        first(artist_name ORDER BY played_at DESC NULLS LAST, artist_name NULLS LAST) AS artist_name,
+        first(artist_name ORDER BY played_at DESC NULLS LAST, artist_name NULLS LAST)
+            AS artist_name,
         count(*) AS total_plays, count(DISTINCT track_id) AS unique_tracks,
         sum(duration_ms) / 60000 AS total_minutes, avg(energy) AS avg_energy
     FROM refreshed_plays

@@ -1,10 +1,10 @@
--- uses: typed_plays, typed_features, flatten_plays, landed_features
+-- uses: play_deliveries, feature_deliveries, flatten_plays, landed_features
 -- The staged plays with their energy at both snapshots: before and after the new pages are landed.
 WITH stamps AS (
     FROM (VALUES (TIMESTAMP '2024-04-29', false), (TIMESTAMP '2024-05-02', true))
         AS stamps (stamp, with_landed)
 ), deliveries AS (
-    SELECT *, false AS landed FROM typed_plays
+    SELECT *, false AS landed FROM play_deliveries
     UNION ALL BY NAME
     SELECT listener_id, played_at AS played_at_text, track_id, artist_id, artist_name, track_name,
         album_name, duration_ms, explicit AS is_explicit, extracted_at AS loaded_at, true AS landed,
@@ -21,7 +21,7 @@ WITH stamps AS (
 ), sounds AS (
     SELECT stamp, track_id, energy
     FROM (
-        SELECT *, false AS landed FROM typed_features
+        SELECT *, false AS landed FROM feature_deliveries
         UNION ALL BY NAME
         SELECT track_id, energy, extracted_at AS loaded_at, true AS landed FROM landed_features
     )

@@ -32,7 +32,8 @@ def keep_daily_totals(
         new = stored_plays.append(enrich_plays(batch, features).selectExpr(*DAILY_INPUT), run)
         # File statistics let this bound skip everything that was stored before the earliest day.
         (earliest,) = new.selectExpr("nvl(min(unix_date(play_date)), 0)").first()
-        recent = stored_plays.read(new.schema).where(f"play_date >= date_from_unix_date({earliest})")
+        since = f"date_from_unix_date({earliest})"
+        recent = stored_plays.read(new.schema).where(f"play_date >= {since}")
         streamed_days(warehouse).upsert(daily_listening(on_days_of(recent, batch)), run)
 
     plays = new_plays(raw_plays, "artist_id", "artist_name", "duration_ms")

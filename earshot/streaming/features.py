@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from earshot.functions.sql import named
 from earshot.operators import staging
-from earshot.operators.staging import FEATURE_KEY, FEATURE_PAYLOAD, LOAD_ORDER
+from earshot.operators.staging import FEATURE_KEY, LOAD_ORDER
 from earshot.sources.upserts import KeyedTable
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming import sinks
@@ -23,8 +23,7 @@ def upsert_features(warehouse: Warehouse, raw_features: DataFrame) -> sinks.Stre
     The state holds each track's winning delivery, so an older load that comes late changes nothing.
     """
     winners = (
-        FEATURE_PAYLOAD.only(*FEATURE_KEY)
-        .typed(raw_features)
+        staging.identify_features(raw_features)
         .groupBy(*FEATURE_KEY)
         .agg(*named(delivery=f"max(struct({', '.join(LOAD_ORDER)}))"))
         .select("delivery.*")

@@ -15,6 +15,7 @@ from earshot.plans.loading import land
 from earshot.sources.inputs import SCHEMAS
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming import sinks
+from earshot.streaming.repeats import thin_repeats
 
 _DEDUPLICATED, _ENRICHED = "deduplicated_plays", "enriched_deliveries"
 
@@ -38,7 +39,7 @@ def new_plays(raw_plays: DataFrame, *fields: str) -> DataFrame:
     not by listener, and holds nothing but the key.
     """
     deliveries = timed(staging.identify_plays(raw_plays, *fields)).drop("batch_id", "raw_data")
-    return deliveries.dropDuplicates(list(PLAY_KEY))
+    return thin_repeats(deliveries, PLAY_KEY).dropDuplicates(list(PLAY_KEY))
 
 
 def deduplicate_plays(
@@ -50,11 +51,12 @@ def deduplicate_plays(
     ``forget_after`` bounds the state instead: a later repeat passes again, and a load that is
     stamped that far behind the newest one is ignored.
     """
-    deliveries, key = _judged(raw_plays), [*PLAY_KEY, "untimed_delivery"]
+    key = [*PLAY_KEY, "untimed_delivery"]
+    rows = thin_repeats(_judged(raw_plays), key)
     if forget_after is None:
-        first = deliveries.dropDuplicates(key)
+        first = rows.dropDuplicates(key)
     else:
-        first = deliveries.withWatermark("loaded_at", forget_after).dropDuplicatesWithinWatermark(key)
+        first = rows.withWatermark("loaded_at", forget_after).dropDuplicatesWithinWatermark(key)
     return sinks.to_files(warehouse, _DEDUPLICATED, first, partition_by=["set_aside"])
 
 

@@ -76,7 +76,8 @@ def close_sessions(warehouse: Warehouse) -> None:
 
 def stored_sessions(warehouse: Warehouse, closed: bool = True) -> DataFrame:
     """The closed or the open sessions. They have no running id; their start identifies them."""
-    return sessions.describe_sessions(_table(warehouse).read().where(f"closed = {closed}"), LISTENER)
+    spans = _table(warehouse).read().where(f"closed = {closed}")
+    return sessions.describe_sessions(spans, LISTENER)
 
 
 def _table(warehouse: Warehouse) -> KeyedTable:

@@ -31,7 +31,7 @@ _STARTING = threading.Lock()
 class Stream:
     """A streaming job that is ready to run from its checkpoint.
 
-    ``state_partitions`` defaults to the session's shuffle partitions. The first run fixes it for the
+    ``state_partitions`` defaults to the session's shuffle partitions. The first run sets it for the
     life of the checkpoint.
     """
 

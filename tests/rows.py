@@ -37,8 +37,9 @@ def utc(text: str) -> datetime:
 
 
 def _load(payload: dict | str, loaded: str, batch: str | None) -> dict:
+    text = payload if isinstance(payload, str) else json.dumps(payload, ensure_ascii=False)
     return {
-        "raw_data": payload if isinstance(payload, str) else json.dumps(payload, ensure_ascii=False),
+        "raw_data": text,
         "loaded_at": utc(loaded).replace(tzinfo=UTC),
         "batch_id": batch or f"batch {loaded}",
     }

@@ -17,7 +17,8 @@ from tests.rows import play, raw_play
 
 
 def test_flow_rank_equals_plain_page_rank(spark, odd_dir):
-    plays = values(defined("plays_in_sessions", odd_dir), "listener_id", "place", "session_id", "artist_id")
+    columns = ("listener_id", "place", "session_id", "artist_id")
+    plays = values(defined("plays_in_sessions", odd_dir), *columns)
     artists = sorted({artist for *_, artist in plays} - {None})
     moves = Counter(
         (a[3], b[3])
@@ -42,7 +43,8 @@ def test_flow_rank_equals_plain_page_rank(spark, odd_dir):
 
 
 def test_artists_without_outgoing_moves_spread_their_score(spark, data):
-    plays = [play("10:00:00", artist="a"), play("10:05:00", artist="b"), play("20:00:00", artist="c")]
+    times = {"a": "10:00:00", "b": "10:05:00", "c": "20:00:00"}
+    plays = [play(time, artist=artist) for artist, time in times.items()]
     ranked = charts.artist_flow_rank(spark, data(raw_plays=plays), iterations=1)
     floor = 0.15 / 3 + 0.85 * 2 / 9
     expected = {"a": floor, "b": floor + 0.85 / 3, "c": floor}
@@ -74,7 +76,8 @@ def test_collaboration_groups_follow_long_chains_hubs_and_long_lists(spark, data
 
     folder = data(raw_plays=[raw_play({"artist_ids": credits}) for credits in lists * 2])
     assert values(charts.collaboration_groups(spark, folder)) == sorted(
-        (artist, len(neighbours[artist]), min(group), len(group)) for artist, group in groups.items()
+        (artist, len(neighbours[artist]), min(group), len(group))
+        for artist, group in groups.items()
     )
 
 
@@ -96,3 +99,9 @@ def test_similar_sets_are_exactly_those_of_a_full_comparison(spark, threshold):
     rows = [{"id": name, "member": member} for name, members in sets.items() for member in members]
     found = similar_sets(spark.createDataFrame(pa.Table.from_pylist(rows + rows[:40])), threshold)
     assert values(found, "id", "other_id", "shared", "combined") == expected
+
+
+def test_many_copies_of_a_set_give_every_pair_once(spark):
+    copies = spark.range(1200).selectExpr("string(id) AS id", "explode(array('x', 'y')) AS member")
+    pairs = similar_sets(copies, 0.8).selectExpr("count(*)", "count(DISTINCT id, other_id)")
+    assert values(pairs) == [(1200 * 1199 // 2,) * 2]

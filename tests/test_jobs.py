@@ -11,7 +11,7 @@ from earshot.operators import staging
 from earshot.plans import incremental, loading, upkeep
 from earshot.plans.marts import query_marts
 from earshot.plans.refresh import STEPS, Loaded, refresh
-from earshot.queries import dashboard, marts, playlists
+from earshot.queries import catalogue, dashboard, marts, playlists
 from earshot.queries.readers import read_raw
 from earshot.sources.inputs import read_table
 from tests.compare import assert_same, defined, records, values
@@ -69,10 +69,17 @@ def test_a_rebuild_replaces_marts_and_panels_and_half_a_build_is_not_served(spar
     assert values(query_marts(warehouse, question, name="a")) == [(2,)]
 
 
+def test_reports_can_read_a_built_warehouse_instead_of_raw_tables(spark, odd_dir, warehouse):
+    marts.build_marts(spark, odd_dir, root=warehouse.root)
+    for name in ("local_daily_listening", "check_unique", "mood_transitions", "listened_time"):
+        assert_same(catalogue()[name](spark, warehouse.root), defined(name, odd_dir))
+
+
 def test_the_loader_appends_whole_records_and_skips_empty_input(spark, warehouse):
     record = spark.sql("SELECT 5L AS listener_id, string(NULL) AS name, array('é', NULL) AS tags")
     moment = utc("2024-05-02T07:00")
-    assert loading.route_raw(warehouse, {"raw_tracks": record.limit(0)}, moment) == {"raw_tracks": 0}
+    counts = loading.route_raw(warehouse, {"raw_tracks": record.limit(0)}, moment)
+    assert counts == {"raw_tracks": 0}
     assert not Path(warehouse["raw_tracks"].path).exists()
 
     assert [loading.append_raw(warehouse, "raw_playlists", record, moment) for _ in "12"] == [1, 1]
@@ -133,7 +140,11 @@ def test_merged_marts_equal_a_rebuild_after_every_run(spark, data, warehouse):
             ],
             [],
         ),
-        "2024-01-06": ([], [sound("late", "2024-01-05", energy=1), sound("t", "2024-01-05", tempo=9)]),
+        # New and revised features change plays that were stored long before.
+        "2024-01-06": (
+            [],
+            [sound("late", "2024-01-05", energy=1), sound("t", "2024-01-05", tempo=9)],
+        ),
     }
     raw = read_raw(
         spark,

@@ -50,7 +50,8 @@ def test_exact_neighbours_equal_brute_force_despite_copies_clumps_and_outliers(s
     expected = []
     for number, vector in enumerate(vectors):
         distances = np.linalg.norm(vectors - vector, axis=1)
-        others = [n for n in np.argsort(distances, kind="stable") if is_candidate[n] and n != number]
+        nearest_first = np.argsort(distances, kind="stable")
+        others = [other for other in nearest_first if is_candidate[other] and other != number]
         for rank, other in enumerate(others[:5], start=1):
             expected.append((f"{number:05d}", rank, f"{other:05d}", distances[other]))
     assert found == expected
@@ -98,7 +99,8 @@ def test_few_distinct_sounds_fill_as_many_groups_as_they_can(spark, data, distin
     energies = [0.1] * 200 + [0.1 + 0.8 * 0.1**power for power in range(distinct - 1)]
     features = [sound(f"{energy}/{n}", energy=energy) for n, energy in enumerate(energies)]
     result = models.track_sound_clusters(spark, data(raw_features=features))
-    groups = {(track.split("/")[0], group) for track, group in values(result, "track_id", "cluster_id")}
+    assigned = values(result, "track_id", "cluster_id")
+    groups = {(track.split("/")[0], group) for track, group in assigned}
     assert len(groups) == distinct
     assert {group for _, group in groups} == set(range(min(distinct, 8)))
 
@@ -113,7 +115,8 @@ def test_mood_estimates_halve_the_error_of_the_mean(spark, sample_dir, warehouse
         pairs = [(row[target], row[f"estimated_{target}"]) for row in estimates if row["labelled"]]
         labels, guesses = np.array(pairs).T
         errors = np.abs(labels - guesses).mean(), np.abs(labels - labels.mean()).mean()
-        assert (report[f"{target}_error"], report[f"baseline_{target}_error"]) == pytest.approx(errors)
+        reported = report[f"{target}_error"], report[f"baseline_{target}_error"]
+        assert reported == pytest.approx(errors)
         assert errors[0] < errors[1] / 2
 
 
@@ -124,7 +127,8 @@ def test_a_tracks_own_features_do_not_reach_its_estimate(spark, data):
 
     def estimates(*own: dict) -> dict:
         folder = data(raw_plays=plays, raw_features=[sound("other", energy=0.3), *own])
-        return dict(values(models.missing_mood_estimates(spark, folder), "track_id", "estimated_energy"))
+        result = models.missing_mood_estimates(spark, folder)
+        return dict(values(result, "track_id", "estimated_energy"))
 
     labelled, unlabelled = estimates(sound("own", energy=0.987654321)), estimates()
     assert labelled.keys() == {"own", "other", "unknown", "stray"}
@@ -143,7 +147,8 @@ def test_genre_predictions_are_right_far_more_often_than_the_commonest_genre(
     labelled = {artist for artist, _ in labels} & tracks.keys()
 
     predictions = values(models.artist_genre_prediction(spark, sample_dir, root=warehouse.root))
-    assert [row[:3] for row in predictions] == sorted((a, n, a in labelled) for a, n in tracks.items())
+    expected = sorted((artist, count, artist in labelled) for artist, count in tracks.items())
+    assert [row[:3] for row in predictions] == expected
     right = sum((artist, genre) in labels for artist, *_, genre in predictions)
     commonest = max(Counter(genre for artist, genre in labels if artist in labelled).values())
     assert right >= 3 * commonest
@@ -188,7 +193,8 @@ def test_recommendations_are_the_best_of_all_artists_under_the_stored_model(
     for listener, played in earlier.items():
         taste = sum(weights[listener, artist] for artist in played)
         trust = 0.5 * taste / (taste + 2)
-        scores = {a: (1 - trust) * n / audience.total() for a, n in audience.items() if a not in played}
+        unplayed = audience.keys() - played
+        scores = {artist: (1 - trust) * audience[artist] / audience.total() for artist in unplayed}
         popular = sorted(scores, key=lambda artist: (-audience[artist], artist))[:10]
         baseline_hits += sum((listener, artist) in later for artist in popular)
         for artist, other, affinity in affinities:
@@ -204,7 +210,8 @@ def test_recommendations_are_the_best_of_all_artists_under_the_stored_model(
 
 
 def test_the_forecast_beats_last_week_and_silence(spark, sample_dir, warehouse):
-    days = values(defined("daily_listening", sample_dir), "listener_id", "play_date", "tracks_played")
+    mart = defined("daily_listening", sample_dir)
+    days = values(mart, "listener_id", "play_date", "tracks_played")
     plays = Counter({(listener, day): count for listener, day, count in days if day})
     forecasts = values(models.listening_forecast(spark, sample_dir, root=warehouse.root))
     known = {listener for listener, day in plays if day < models.FORECAST_START}
@@ -219,7 +226,7 @@ def test_the_forecast_beats_last_week_and_silence(spark, sample_dir, warehouse):
 
 def test_the_forecast_follows_the_weekday_and_ignores_later_plays(spark, data):
     saturdays = [date(2024, 4, 13) - timedelta(weeks=weeks) for weeks in range(12)]
-    plays = [play(f"{day}T10:00:00Z", listener=listener) for day in saturdays for listener in (1, 2)]
+    plays = [play(f"{day}T10:00:00Z", listener=who) for day in saturdays for who in (1, 2)]
     plays += [play("2024-04-15T00:00:00Z", listener=listener) for listener in (2, 3)]
     forecasts = values(models.listening_forecast(spark, data(raw_plays=[*plays, play(None)])))
     first, second = np.array([row[2] for row in forecasts]).reshape(2, 7)

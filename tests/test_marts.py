@@ -15,7 +15,8 @@ from tests.rows import play, sound
 def test_a_long_silence_splits_sessions(spark, data):
     times = ["10:00:00", "10:04:00", "10:08:00", "11:00:00", "11:04:00"]
     folder = data(raw_plays=[*map(play, times), play("10:00:00", listener=2), play(None)])
-    sizes = values(marts.listening_sessions(spark, folder), "listener_id", "session_id", "tracks_played")
+    sessions = marts.listening_sessions(spark, folder)
+    sizes = values(sessions, "listener_id", "session_id", "tracks_played")
     assert sizes == [(1, 1, 3), (1, 2, 2), (2, 1, 1)]
 
 

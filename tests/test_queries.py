@@ -17,7 +17,8 @@ QUERIES = catalogue()
 @pytest.fixture(scope="module")
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """The results that the selected tests need. Small queries leave cores idle, so several run."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
 
     def run(name: str, data_dir: str):
         return QUERIES[name](spark, data_dir).toArrow()

@@ -12,7 +12,7 @@ from earshot.functions.sql import quoted
 from earshot.plans import upkeep
 from earshot.queries import marts, quality
 from tests.compare import records, values
-from tests.rows import play, raw_play, sound, utc
+from tests.rows import play, raw_features, raw_play, sound, utc
 
 CONVERSIONS = {
     "timestamp": {
@@ -28,7 +28,7 @@ CONVERSIONS = {
         "": None,
     },
     "bigint": {"7": 7, "-7": -7, "7.0": 7, "1.2E3": 1200, "1e30": None, "n/a": None, "": None},
-    "double": {"0.5": 0.5, "1e-05": 1e-05, "NaN": None, "-Infinity": None, "1e999": None, "x": None},
+    "double": {"1e-05": 1e-05, "NaN": None, "-Infinity": None, "1e999": None, "loud": None},
     "boolean": {"true": True, "false": False, "yes": None, "1": None},
 }
 
@@ -53,10 +53,17 @@ def test_the_latest_delivery_wins_whole(spark, data):
     assert values(staged, "track_id", "popularity") == [("batch", 1), ("text", 9), ("time", None)]
 
 
+def test_a_bare_nan_spoils_one_value_but_single_quotes_are_not_json(spark, data):
+    payloads = ['{"track_id": "t", "energy": NaN, "tempo": 90}', "{'track_id': 'u', 'tempo': 90}"]
+    staged = marts.staged_features(spark, data(raw_features=map(raw_features, payloads)))
+    assert values(staged, "track_id", "energy", "tempo") == [(None, None, None), ("t", None, 90)]
+
+
 def test_two_spellings_of_an_instant_stay_two_plays_and_are_reported(spark, data):
     folder = data(raw_plays=[play("10:00:00"), play("10:00:00.000")])
     assert marts.staged_plays(spark, folder).count() == 2
-    assert values(quality.double_counted_plays(spark, folder), "spellings", "extra_minutes") == [(2, 3)]
+    doubled = quality.double_counted_plays(spark, folder)
+    assert values(doubled, "spellings", "extra_minutes") == [(2, 3)]
 
 
 def test_moods_change_exactly_at_their_thresholds(spark, data):

@@ -19,7 +19,7 @@ from tests.odd_tables import odd_tables
 from tests.rows import page, play, utc, write_table
 
 PLAY = ("listener_id", "played_at_text", "track_id", "played_at")
-SOUND = ("tracks_played", "avg_energy", "avg_valence", "avg_danceability", "avg_tempo", "dominant_mood")
+SOUND = ("avg_energy", "avg_valence", "avg_danceability", "avg_tempo", "dominant_mood")
 
 
 @pytest.fixture
@@ -79,7 +79,8 @@ def test_ingest_sets_pages_aside_and_does_not_land_a_replayed_batch_again(wareho
 def test_dedup_passes_each_play_once_as_one_whole_delivery(spark, odd_dir):
     passed = streams.stream_dedup(spark, odd_dir).toArrow()
     assert_same(passed, with_time(defined("staged_plays", odd_dir)), PLAY)
-    assert set(values(passed)) <= set(values(defined("typed_plays", odd_dir), *passed.column_names))
+    deliveries = values(defined("play_deliveries", odd_dir), *passed.column_names)
+    assert set(values(passed)) <= set(deliveries)
 
 
 @pytest.mark.parametrize(("forget_after", "passed"), [(None, [1, 2]), ("10 days", [1, 2, 3])])
@@ -92,7 +93,8 @@ def test_dedup_remembers_across_restarts(spark, warehouse, deliver, forget_after
         [play("10:00:00", popularity=3, loaded="2024-06-02")],
     ):
         plays.deduplicate_plays(warehouse, deliver("raw_plays", rows), forget_after).drain(2)
-    assert [value for (value,) in values(plays.deduplicated_plays(warehouse), "popularity")] == passed
+    stored = values(plays.deduplicated_plays(warehouse), "popularity")
+    assert [popularity for (popularity,) in stored] == passed
     assert values(plays.untimed_deliveries(warehouse), "raw_data") == [(untimed["raw_data"],)]
     assert spark.conf.getAll == settings
 
@@ -100,9 +102,10 @@ def test_dedup_remembers_across_restarts(spark, warehouse, deliver, forget_after
 def test_enrich_keeps_every_delivery(spark, odd_dir):
     enriched = streams.stream_enrich(spark, odd_dir).toArrow()
     delivery = ("listener_id", "loaded_at", "played_at", "track_id", "artist_name")
-    assert_same(enriched, defined("typed_plays", odd_dir), delivery)
+    assert_same(enriched, defined("play_deliveries", odd_dir), delivery)
     derived = [name for name in enriched.column_names if name not in ("loaded_at", "artist_name")]
-    assert set(values(enriched, *derived)) == set(values(defined("enriched_plays", odd_dir), *derived))
+    expected = defined("enriched_plays", odd_dir)
+    assert set(values(enriched, *derived)) == set(values(expected, *derived))
 
 
 def test_features_equal_staging_whatever_the_order_of_loads(odd_dir, warehouse, deliver):
@@ -159,7 +162,7 @@ def test_sessions_close_as_time_moves_on_and_a_late_play_joins_closed_ones(
 )
 def test_backfills_agree_with_the_marts(spark, sample_dir, query, mart, key):
     expected = with_time(defined(mart, sample_dir), key[0])
-    assert_same(query(spark, sample_dir), expected, ["listener_id", *key, *SOUND])
+    assert_same(query(spark, sample_dir), expected, ["listener_id", *key, "tracks_played", *SOUND])
 
 
 def test_prompt_closing_diverts_exactly_what_the_watermark_would_drop(warehouse, deliver):
@@ -179,7 +182,7 @@ def test_prompt_closing_diverts_exactly_what_the_watermark_would_drop(warehouse,
         ("session", utc("2024-01-01T22:40"), 2),
     ]
     diverted = values(closing.diverted_plays(), "diverted_as", "raw_data")
-    assert [reason for reason, _ in diverted] == ["in the future", "no time", "too late", "too late"]
+    assert [reason for reason, _ in diverted] == ["in the future", "no time", *["too late"] * 2]
     assert ("too late", late["raw_data"]) in diverted
     closed_day = closing.audit().where("day_closed")
     assert values(closed_day, "closed_plays", "missed_plays", "diverted_rows") == [(4, 1, 2)]
