@@ -1,17 +1,18 @@
-"""Reading JSON: flat payloads by a schema, and nested responses as variants.
-
-A variant tells an absent key from a written null, and a value of the wrong shape spoils nothing
-around it. Parsing by a schema is much cheaper, so it is used wherever those two do not matter.
-"""
+"""Reading JSON text by a schema."""
 
 from __future__ import annotations
 
 from earshot.functions.casts import convert
 
+# A field of this name receives the whole text if that is not JSON or does not fit the schema.
+MISFIT = "misfit"
+
+_OPTIONS = f"map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '{MISFIT}')"
+
 
 def parse(text: str, schema: str) -> str:
     """The JSON object in ``text`` as a struct, whose fields are null if there is no such object."""
-    return f"from_json({text}, '{schema}', map('allowSingleQuotes', 'false'))"
+    return f"from_json({text}, '{schema}', {_OPTIONS})"
 
 
 def unpack(text: str, schema: str) -> str:
@@ -22,25 +23,17 @@ def unpack(text: str, schema: str) -> str:
     return f"inline(array({parse(text, schema)}))"
 
 
+def salvage(text: str, schema: str) -> str:
+    """As :func:`parse`, but a nested value of the wrong shape spoils nothing else. Much slower."""
+    return f"try_variant_get(try_parse_json({text}), '$', 'struct<{schema}>')"
+
+
 def is_object(text: str) -> str:
     """Whether ``text`` is a JSON object."""
     return f"{parse(text, 'map<string, string>')} IS NOT NULL"
 
 
-def field(variant: str, path: str, sql_type: str = "string", default: str | None = None) -> str:
-    """The value at ``path``. ``default`` replaces an absent key only; a written null stays null."""
-    value = convert(f"try_variant_get({variant}, '$.{path}', 'string')", sql_type)
-    if default is None:
-        return value
-    return f"if(try_variant_get({variant}, '$.{path}') IS NULL, {default}, {value})"
-
-
-def elements(variant: str, path: str) -> str:
-    """The list at ``path`` as an array of variants, null if there is no list."""
-    return f"try_variant_get({variant}, '$.{path}', 'array<variant>')"
-
-
-def field_of_each(variant: str, path: str, key: str) -> str:
-    """One text field of every element of the list at ``path``; empty if there is no list."""
-    each = f"transform({elements(variant, path)}, element -> {field('element', key)})"
-    return f"coalesce({each}, array())"
+def or_default(variant: str, sql_type: str, default: str) -> str:
+    """A field that was read as a variant: ``default`` if it is absent, but null if written so."""
+    value = convert(f"try_variant_get({variant}, '$', 'string')", sql_type)
+    return f"if({variant} IS NULL, {default}, {value})"

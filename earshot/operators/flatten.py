@@ -1,42 +1,46 @@
 """From nested API pages to flat records.
 
 Defaults stand in for absent keys only: a written null stays null, and a null parent counts as
-absent. Every record keeps the place it came from, so it can be traced to its page.
+absent. So fields with a default are read as variants, which tell the two apart, and all others as
+text, which is then converted. Every record keeps the place it came from, to trace it to its page.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from earshot.functions.payloads import field, field_of_each
+from earshot.functions.casts import convert, to_bigint, to_instant
+from earshot.functions.payloads import or_default
 from earshot.functions.sql import aliased
 from earshot.operators import pages as paging
 from earshot.operators.pages import FEATURES, PLAYLIST_ITEMS, PLAYLISTS, PLAYS
 
+_TRACK = "id string, name string, duration_ms string, artists array<struct<id string, name string>>"
+
 # The first credit is the track's primary artist.
 _PRIMARY_ARTIST = {
-    "artist_id": field("item", "track.artists[0].id"),
-    "artist_name": field("item", "track.artists[0].name"),
-}
-ARTIST_CREDITS = {
-    **_PRIMARY_ARTIST,
-    "artist_ids": field_of_each("item", "track.artists", "id"),
-    "artist_names": field_of_each("item", "track.artists", "name"),
+    "artist_id": "get(item.track.artists, 0).id",
+    "artist_name": "get(item.track.artists, 0).name",
 }
 
-PLAY_RECORD = {
-    "played_at": field("item", "played_at"),
-    "track_id": field("item", "track.id"),
-    "track_name": field("item", "track.name"),
-    "track_uri": field("item", "track.uri"),
-    "duration_ms": field("item", "track.duration_ms", "bigint"),
-    "explicit": field("item", "track.explicit", "boolean", default="false"),
-    "popularity": field("item", "track.popularity", "bigint", default="0"),
-    "album_id": field("item", "track.album.id"),
-    "album_name": field("item", "track.album.name"),
-    "album_release_date": field("item", "track.album.release_date"),
-    **ARTIST_CREDITS,
-    "preview_url": field("item", "track.preview_url"),
+_PLAY_ITEM = f"""played_at string, track struct<
+    {_TRACK}, uri string, explicit variant, popularity variant, preview_url string,
+    album struct<id string, name string, release_date string>>"""
+_PLAY_RECORD = {
+    "played_at": "item.played_at",
+    "track_id": "item.track.id",
+    "track_name": "item.track.name",
+    "track_uri": "item.track.uri",
+    "duration_ms": to_bigint("item.track.duration_ms"),
+    "explicit": or_default("item.track.explicit", "boolean", "false"),
+    "popularity": or_default("item.track.popularity", "bigint", "0"),
+    "album_id": "item.track.album.id",
+    "album_name": "item.track.album.name",
+    "album_release_date": "item.track.album.release_date",
+    **_PRIMARY_ARTIST,
+    "artist_ids": "coalesce(item.track.artists.id, array())",
+    "artist_names": "coalesce(item.track.artists.name, array())",
+    "preview_url": "item.track.preview_url",
 }
 
 # The attributes of an audio-feature response, with their types.
@@ -55,32 +59,38 @@ _FEATURE_ATTRIBUTES = {
     "duration_ms": "bigint",
     "time_signature": "bigint",
 }
-FEATURE_RECORD = {
-    "track_id": field("item", "id"),
-    **{key: field("item", key, sql_type) for key, sql_type in _FEATURE_ATTRIBUTES.items()},
+_FEATURE_ITEM = ", ".join(f"{key} string" for key in ["id", *_FEATURE_ATTRIBUTES])
+_FEATURE_RECORD = {
+    "track_id": "item.id",
+    **{key: convert(f"item.{key}", sql_type) for key, sql_type in _FEATURE_ATTRIBUTES.items()},
 }
 
-PLAYLIST_RECORD = {
-    "playlist_id": field("item", "id"),
-    "name": field("item", "name"),
-    "description": field("item", "description", default="''"),
-    "owner_id": field("item", "owner.id"),
-    "owner_name": field("item", "owner.display_name", default="''"),
-    "public": field("item", "public", "boolean", default="false"),
-    "collaborative": field("item", "collaborative", "boolean", default="false"),
-    "total_tracks": field("item", "tracks.total", "bigint"),
-    "snapshot_id": field("item", "snapshot_id"),
+_PLAYLIST_ITEM = """id string, name string, description variant,
+    owner struct<id string, display_name variant>, public variant, collaborative variant,
+    tracks struct<total string>, snapshot_id string"""
+_PLAYLIST_RECORD = {
+    "playlist_id": "item.id",
+    "name": "item.name",
+    "description": or_default("item.description", "string", "''"),
+    "owner_id": "item.owner.id",
+    "owner_name": or_default("item.owner.display_name", "string", "''"),
+    "public": or_default("item.public", "boolean", "false"),
+    "collaborative": or_default("item.collaborative", "boolean", "false"),
+    "total_tracks": to_bigint("item.tracks.total"),
+    "snapshot_id": "item.snapshot_id",
 }
 
-PLAYLIST_ENTRY_RECORD = {
+_ENTRY_ITEM = f"""added_at string, added_by struct<id string>,
+    track struct<{_TRACK}, album struct<name string>>"""
+_ENTRY_RECORD = {
     "position": "bigint(page_offset) + item_index",
-    "track_id": field("item", "track.id"),
-    "track_name": field("item", "track.name"),
+    "track_id": "item.track.id",
+    "track_name": "item.track.name",
     **_PRIMARY_ARTIST,
-    "album_name": field("item", "track.album.name"),
-    "duration_ms": field("item", "track.duration_ms", "bigint"),
-    "added_at": field("item", "added_at", "timestamp"),
-    "added_by": field("item", "added_by.id"),
+    "album_name": "item.track.album.name",
+    "duration_ms": to_bigint("item.track.duration_ms"),
+    "added_at": to_instant("item.added_at"),
+    "added_by": "item.added_by.id",
 }
 
 
@@ -89,8 +99,8 @@ def play_records(pages: DataFrame) -> DataFrame:
 
     ``played_at`` stays text, because that text identifies the play in staging.
     """
-    return paging.page_items(pages, PLAYS).selectExpr(
-        *PLAYS.page_key, "item_index", *aliased(**PLAY_RECORD), "extracted_at"
+    return paging.page_items(pages, PLAYS, _PLAY_ITEM).selectExpr(
+        *PLAYS.page_key, "item_index", *aliased(**_PLAY_RECORD), "extracted_at"
     )
 
 
@@ -103,24 +113,24 @@ def flatten_plays(pages: DataFrame, max_items: int | None = paging.DAILY_ITEM_CA
 def flatten_features(pages: DataFrame) -> DataFrame:
     """A record per known track of each response; an unknown track is answered with a null."""
     return (
-        paging.page_items(pages.dropDuplicates(FEATURES.page_key), FEATURES)
-        .where("NOT is_variant_null(item)")
-        .selectExpr(*FEATURES.page_key, "item_index", *aliased(**FEATURE_RECORD), "extracted_at")
+        paging.page_items(pages.dropDuplicates(FEATURES.page_key), FEATURES, _FEATURE_ITEM)
+        .where("item IS NOT NULL")
+        .selectExpr(*FEATURES.page_key, "item_index", *aliased(**_FEATURE_RECORD), "extracted_at")
     )
 
 
 def flatten_playlists(pages: DataFrame) -> DataFrame:
     """A record per listed playlist of each accepted page."""
-    return _accepted_items(pages, PLAYLISTS).selectExpr(
-        *PLAYLISTS.page_key, "item_index", *aliased(**PLAYLIST_RECORD), "extracted_at"
+    return _accepted_items(pages, PLAYLISTS, _PLAYLIST_ITEM).selectExpr(
+        *PLAYLISTS.page_key, "item_index", *aliased(**_PLAYLIST_RECORD), "extracted_at"
     )
 
 
 def flatten_playlist_tracks(pages: DataFrame) -> DataFrame:
     """A record per entry that is a real track; skipped entries leave gaps in ``position``."""
     return (
-        _accepted_items(pages, PLAYLIST_ITEMS)
-        .selectExpr(*PLAYLIST_ITEMS.page_key, *aliased(**PLAYLIST_ENTRY_RECORD), "extracted_at")
+        _accepted_items(pages, PLAYLIST_ITEMS, _ENTRY_ITEM)
+        .selectExpr(*PLAYLIST_ITEMS.page_key, *aliased(**_ENTRY_RECORD), "extracted_at")
         .where("track_id != ''")
     )
 
@@ -133,6 +143,6 @@ def join_credits(records: DataFrame) -> DataFrame:
     )
 
 
-def _accepted_items(pages: DataFrame, collection: paging.Collection) -> DataFrame:
+def _accepted_items(pages: DataFrame, collection: paging.Collection, schema: str) -> DataFrame:
     walks = paging.scan_offset_pages(pages, collection)
-    return paging.page_items(paging.accepted_pages(pages, walks, collection), collection)
+    return paging.page_items(paging.accepted_pages(pages, walks, collection), collection, schema)

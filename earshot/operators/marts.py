@@ -81,10 +81,13 @@ def artist_totals(
     measures: Sequence[str] = tuple(ARTIST_MEASURES),
 ) -> DataFrame:
     """As :func:`artist_stats`, but a renamed artist is one row, under the latest name."""
+    key = [*keys, "artist_id"]
     return (
         drop_null_keys(plays, "artist_id")
-        .groupBy(*keys, "artist_id")
+        # Picking a text makes Spark sort the rows, and a leading hash settles most comparisons.
+        .groupBy(*named(key_hash=f"xxhash64({', '.join(key)})"), *key)
         .agg(*named(artist_name=_LATEST_NAME, **{name: ARTIST_MEASURES[name] for name in measures}))
+        .drop("key_hash")
     )
 
 

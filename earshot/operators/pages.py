@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from earshot.functions.casts import to_bigint
 from earshot.functions.dates import date_of
-from earshot.functions.payloads import elements, parse, unpack
+from earshot.functions.payloads import MISFIT, parse, salvage
 from earshot.functions.sql import EARLIER_ROWS, aliased, named, over
 from earshot.operators.joins import stack_named
 
@@ -36,11 +36,6 @@ class Collection:
         """The columns on which copies of a page agree."""
         return [*self.walk, self.position]
 
-    @property
-    def outline(self) -> str:
-        """The schema of a response's list and paging fields, which leaves the items as text."""
-        return f"{self.list_key} array<string>, total string, cursors struct<before: string>"
-
 
 PULL = ("listener_id", "pull_id")
 PLAYS = Collection("plays", PULL, "page_no")
@@ -49,26 +44,34 @@ PLAYLISTS = Collection("playlists", PULL, "page_offset", step=50)
 PLAYLIST_ITEMS = Collection("playlist_items", (*PULL, "playlist_id"), "page_offset", step=100)
 
 
+def _with_response(pages: DataFrame, fields: str) -> DataFrame:
+    """Add the ``fields`` of each body as ``response``. Only a misfit is parsed a second time."""
+    schema = f"{fields}, {MISFIT} string"
+    response = f"if(parsed.{MISFIT} IS NULL, parsed, {salvage('body', schema)}) AS response"
+    parsed = pages.selectExpr("*", f"explode(array({parse('body', schema)})) AS parsed")
+    return parsed.selectExpr(*pages.columns, response)
+
+
 def _with_outline(pages: DataFrame, collection: Collection) -> DataFrame:
-    return pages.selectExpr("*", f"{unpack('body', collection.outline)} AS (items, total, cursors)")
+    """Add the length of each page's list, ``listed``, and a ``response`` with its paging fields."""
+    fields = f"{collection.list_key} array<struct<>>, total string, cursors struct<before string>"
+    listed = f"array_size(response.{collection.list_key}) AS listed"
+    return _with_response(pages, fields).selectExpr("*", listed)
 
 
-def page_items(pages: DataFrame, collection: Collection) -> DataFrame:
+def page_items(pages: DataFrame, collection: Collection, schema: str) -> DataFrame:
     """One row per list element of each page: the page's columns, ``item_index`` and ``item``."""
     envelope = [column for column in pages.columns if column != "body"]
-    at_once = elements("try_parse_json(body)", collection.list_key)
-    # A variant cannot hold an object with a repeated key, which must not cost a page its items.
-    texts = f"{parse('body', collection.outline)}.{collection.list_key}"
-    one_by_one = f"transform({texts}, text -> try_parse_json(text))"
-    items = f"posexplode(coalesce({at_once}, {one_by_one})) AS (item_index, item)"
-    return pages.selectExpr(*envelope, items)
+    return _with_response(pages, f"{collection.list_key} array<struct<{schema}>>").selectExpr(
+        *envelope, f"posexplode(response.{collection.list_key}) AS (item_index, item)"
+    )
 
 
 def unreadable_pages(pages: DataFrame, collection: Collection) -> DataFrame:
     """The pages without a usable list, unchanged, each with a ``reason``."""
     reason = """CASE WHEN body IS NULL THEN 'no body'
         WHEN try_parse_json(body) IS NULL THEN 'not JSON' ELSE 'no list' END"""
-    unusable = _with_outline(pages, collection).where("items IS NULL")
+    unusable = _with_outline(pages, collection).where("listed IS NULL")
     return unusable.selectExpr(*pages.columns, f"{reason} AS reason")
 
 
@@ -98,10 +101,9 @@ def _replay_walks(
     conditions = [usable, f"count_if({usable} AND {goes_on}) {earlier} * {step} = {place}"]
     if cap is not None:
         conditions.append(f"coalesce(sum(if({usable}, item_count, 0)) {earlier}, 0) < {cap}")
-    item_count = "coalesce(array_size(items), 0)"
     return (
         _with_outline(pages, collection)
-        .selectExpr(*collection.page_key, *aliased(item_count=item_count, **paging))
+        .selectExpr(*collection.page_key, *aliased(item_count="coalesce(listed, 0)", **paging))
         .distinct()
         .selectExpr("*", f"{' AND '.join(conditions)} AS accepted")
     )
@@ -113,13 +115,13 @@ def scan_play_pages(pages: DataFrame, max_items: int | None = DAILY_ITEM_CAP) ->
     A walk ends at a missing or empty page, after a page without a cursor, or once it holds
     ``max_items``. Pages stay whole, so a pull may exceed that number.
     """
-    paging = {"before_cursor": "cursors.before"}
+    paging = {"before_cursor": "response.cursors.before"}
     return _replay_walks(pages, PLAYS, paging, "before_cursor != ''", max_items)
 
 
 def scan_offset_pages(pages: DataFrame, collection: Collection) -> DataFrame:
     """Replay each offset walk: it ends at a missing or empty page, or at the page's ``total``."""
-    paging = {"total": f"coalesce({to_bigint('total')}, 0)"}
+    paging = {"total": f"coalesce({to_bigint('response.total')}, 0)"}
     goes_on = f"bigint(page_offset) + {collection.step} < total"
     return _replay_walks(pages, collection, paging, goes_on, cap=None)
 

@@ -7,12 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.dates import date_of, instant
-from earshot.functions.sql import aliased, named
+from earshot.functions.dates import date_of, instant, time_bucket
+from earshot.functions.sql import aliased, named, over
 from earshot.operators.enrich import AUDIO_COLUMNS
-from earshot.operators.joins import lookup
+from earshot.operators.joins import lookup, stack
 from earshot.operators.marts import DAY, LISTENER
-from earshot.operators.sessions import DEFAULT_RULE, SessionRule, timed
+from earshot.operators.sessions import (
+    DEFAULT_RULE,
+    SESSION,
+    SessionRule,
+    as_points,
+    session_slots,
+    timed,
+)
 
 
 def changed_features(loaded: DataFrame, stored: DataFrame) -> DataFrame:
@@ -46,45 +53,66 @@ def with_first_run(days: DataFrame, stored: DataFrame | None, run_number: int) -
     return known.fillna({"first_run": run_number})
 
 
-def settled_sessions(
+def changed_sessions(
     stored: DataFrame, touched: DataFrame, rule: SessionRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Per listener with a ``touched`` play, the leading stored sessions that none can reach.
+    """The id and extent of each session that differs from the ``stored`` one with that id.
 
-    There are ``settled`` of them, ending at ``settled_until``, out of ``stored`` in all.
+    Plays never vanish, so the sessions follow from the stored extents and the ``touched`` times
+    alone. A session is ``touched`` if it holds such a time, and is otherwise only renumbered.
+    ``last_id`` and ``last_stored_id`` are the listener's numbers of sessions, now and before.
     """
-    earliest = timed(touched).groupBy(*LISTENER).agg(*named(touched_at="min(played_at)"))
-    out_of_reach = rule.starts_session("session_end", "touched_at")
+    extents = stored.selectExpr(
+        *LISTENER, *aliased(first_at="session_start", last_at="session_end", stored_id="session_id")
+    )
+    spans = stack([extents, as_points(touched)])
     return (
-        earliest.join(stored, list(LISTENER), "left")
-        .groupBy(*LISTENER)
+        session_slots(spans, rule, stored_id="max(stored_id)", touched="any(stored_id IS NULL)")
+        .groupBy(*SESSION)
         .agg(
             *named(
-                stored="count(session_id)",
-                settled=f"count(session_id) FILTER (WHERE {out_of_reach})",
-                settled_until=f"max(session_end) FILTER (WHERE {out_of_reach})",
+                session_start="min(first_at)",
+                session_end="max(last_at)",
+                stored_id="max(stored_id)",
+                touched="any(touched)",
             )
         )
+        .selectExpr(
+            "*",
+            f"max(session_id) {over(LISTENER)} AS last_id",
+            f"max(stored_id) {over(LISTENER)} AS last_stored_id",
+        )
+        .where("touched OR session_id != stored_id")
     )
 
 
-def unsettled_plays(plays: DataFrame, settled: DataFrame) -> DataFrame:
-    """The plays of touched listeners that come after their settled sessions."""
-    later = "settled_until IS NULL OR played_at > settled_until"
-    return lookup(timed(plays), settled, LISTENER, "semi", condition=later)
+def in_touched_sessions(plays: DataFrame, changes: DataFrame) -> DataFrame:
+    """The plays within the touched ones of the :func:`changed_sessions`, matched day by day."""
+    days = f"explode(sequence({_day('session_start')}, {_day('session_end')})) AS day"
+    extents = changes.where("touched").selectExpr(*LISTENER, "session_start", "session_end", days)
+    dated = timed(plays).selectExpr("*", f"{_day('played_at')} AS day")
+    within = "session_start <= played_at AND played_at <= session_end"
+    return lookup(dated, extents, [*LISTENER, "day"], "semi", condition=within).drop("day")
 
 
-def unsettled_session_ids(settled: DataFrame) -> DataFrame:
-    """The keys of the stored sessions that come after the settled ones."""
-    return settled.where("stored > settled").selectExpr(
-        *LISTENER, "explode(sequence(settled + 1, stored)) AS session_id"
-    )
+def renumbered(redone: DataFrame, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The :func:`changed_sessions` in full: as ``redone`` if touched, and else as ``stored``."""
+    start = [*LISTENER, "session_start"]
 
+    def under_new_ids(sessions: DataFrame, which: str) -> DataFrame:
+        ids = changes.where(which).select(*start, "session_id")
+        return sessions.drop("session_id").join(ids, start).selectExpr(*sessions.columns)
 
-def numbered_after(sessions: DataFrame, settled: DataFrame) -> DataFrame:
-    """Sessions that were numbered from 1, renumbered to follow their listener's settled ones."""
-    return (
-        lookup(sessions, settled, LISTENER)
-        .withColumn("session_id", F.expr("settled + session_id"))
-        .selectExpr(*sessions.columns)
+    return under_new_ids(redone, "touched").unionByName(under_new_ids(stored, "NOT touched"))
+
+
+def surplus_session_ids(changes: DataFrame) -> DataFrame:
+    """The stored ids beyond a listener's last one, which are left over where sessions joined."""
+    shrunk = changes.where("last_stored_id > last_id AND session_id = last_id")
+    return shrunk.selectExpr(
+        *LISTENER, "explode(sequence(last_id + 1, last_stored_id)) AS session_id"
     )
+
+
+def _day(time: str) -> str:
+    return time_bucket(time, 24 * 60)

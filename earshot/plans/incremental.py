@@ -73,8 +73,8 @@ def upsert_daily_listening(warehouse: Warehouse) -> DataFrame:
 def upsert_sessions(warehouse: Warehouse) -> DataFrame:
     """Bring ``merged_listening_sessions`` up to the staged loads, and return it.
 
-    A late play can shift the ids of all later sessions, so a listener's sessions are redone from
-    the first one that a change can reach. Those that no longer exist are deleted.
+    Only sessions with a new, repeated or revised play are computed again. Where a late play adds a
+    session or joins two, the listener's later ones are renumbered and ids left over are deleted.
     """
     mart = KeyedTable(warehouse["merged_listening_sessions"], SESSION)
     if backlog := _backlog(warehouse, mart):
@@ -116,12 +116,13 @@ def _redo_sessions(mart: KeyedTable, backlog: _Backlog, scratch: Scratch) -> Non
     if backlog.since is None:
         mart.upsert(sessions_of(backlog.plays), backlog.run)
         return
-    settled = scratch.store(revisions.settled_sessions(mart.read(), backlog.touched()))
-    redone = sessions_of(revisions.unsettled_plays(backlog.plays, settled))
+    stored = mart.read()
+    changes = scratch.store(revisions.changed_sessions(stored, backlog.touched()))
+    redone = sessions_of(revisions.in_touched_sessions(backlog.plays, changes))
     mart.upsert(
-        revisions.numbered_after(redone, settled),
+        revisions.renumbered(redone, stored, changes),
         backlog.run,
-        deleted=revisions.unsettled_session_ids(settled),
+        deleted=revisions.surplus_session_ids(changes),
     )
 
 

@@ -6,9 +6,11 @@ import json
 
 import pytest
 
+from earshot.operators.flatten import play_records
 from earshot.queries import extraction, loading
+from earshot.sources.inputs import read_table
 from tests.compare import records, values
-from tests.rows import page, play, utc
+from tests.rows import page, play, raw_play, utc
 
 
 def plays_page(size: int, place: int, pull: str = "p", before: str | None = "17") -> dict:
@@ -46,12 +48,28 @@ def test_defaults_replace_absent_keys_but_not_written_nulls(spark, data):
     ]
 
 
-def test_a_repeated_key_in_one_item_does_not_lose_the_others(spark, data):
-    body = '{"items": [{"extra": 1, "extra": 2}, {"track": {"id": "t"}}]}'
+@pytest.mark.parametrize("odd", ['{"x": 1, "x": 2}', "7", '{"track": {"artists": ["Ash"]}}'])
+def test_an_odd_item_does_not_spoil_the_others(spark, data, odd):
+    body = '{"items": [' + odd + ', {"track": {"id": "t"}}]}'
     flat = extraction.flatten_plays(spark, data(play_pages=[page(body)]))
     assert values(flat, "item_index", "track_id") == [(0, None), (1, "t")]
 
 
+def test_json_that_is_cut_off_anywhere_is_unreadable(spark, data):
+    def cut_versions(content: dict) -> list[str]:
+        text = json.dumps(content)
+        return [text[:length] for length in range(len(text))]
+
+    body = {"items": [{"track": {"id": "t", "popularity": 1}}], "cursors": {"before": "17"}}
+    pages = [page(text, pull=text) for text in cut_versions(body)]
+    plays = map(raw_play, cut_versions({"track_id": "t", "artist_ids": ["a"], "other": "x"}))
+    folder = data(play_pages=pages, raw_plays=plays)
+    assert values(extraction.unreadable_page_report(spark, folder), "pages") == [(len(pages),)]
+    assert play_records(read_table(spark, folder, "play_pages")).isEmpty()
+    assert extraction.distinct_track_ids(spark, folder).isEmpty()
+    assert extraction.distinct_artist_ids(spark, folder).isEmpty()
+
+
 def test_skipped_entries_leave_gaps_in_playlist_positions(spark, data):
     tracks = [{"id": "x"}, None, {"id": ""}, {"id": "x"}]
     pages = [
