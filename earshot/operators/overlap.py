@@ -48,7 +48,7 @@ def _near_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
         return f"({shared}) * {threshold.denominator} >= ({combined}) * {threshold.numerator}"
 
     # A set so small that one more member is too many can only be similar to its copies.
-    members = members.where(enough("size", "size + 1"))
+    members = materialize(members.where(enough("size", "size + 1")))
     spread = members.groupBy("member").agg(*named(sets="count(*)"))
     rarest = materialize(
         lookup(members, spread, ["member"])

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from earshot.operators import panels
 from earshot.parallel import for_each
-from earshot.plans.marts import stored_marts
+from earshot.plans.marts import latest_build, stored_marts
 from earshot.sources.warehouse import Warehouse
 
 
 def refresh_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace every ``panel_<name>`` table from one build of the marts, and return the panels."""
-    marts = stored_marts(warehouse)
+    marts = stored_marts(warehouse, latest_build(warehouse))
     timeline = panels.recent_days(marts["fct_daily_listening"])
     contents = {
         "recent_days": timeline,

@@ -50,18 +50,24 @@ def stored_staging(warehouse: Warehouse, run: str) -> dict[str, DataFrame]:
     return _staging_views(*stored)
 
 
-def stored_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The marts of the latest build that finished all four, so they always agree."""
+def latest_build(warehouse: Warehouse) -> str:
+    """The latest run that finished all four marts, which therefore agree with each other."""
     runs, *others = (warehouse[name].runs() for name in MARTS)
     finished = [run for run in runs if all(run in other for other in others)]
     if not finished:
         raise FileNotFoundError(f"no marts have been built in {warehouse.root}")
-    return for_each(warehouse.spark, MARTS, lambda name: warehouse[name].read_run(finished[-1]))
+    return finished[-1]
+
+
+def stored_marts(warehouse: Warehouse, run: str) -> dict[str, DataFrame]:
+    """The marts that one build stored."""
+    return for_each(warehouse.spark, MARTS, lambda name: warehouse[name].read_run(run))
 
 
 def query_marts(warehouse: Warehouse, sql: str, **parameters) -> DataFrame:
-    """Answer Spark SQL over the stored marts; ``parameters`` fill its ``:name`` markers."""
-    _publish(stored_marts(warehouse))
+    """Answer Spark SQL over the latest marts and staging views; ``parameters`` fill ``:name``."""
+    run = latest_build(warehouse)
+    _publish({**stored_staging(warehouse, run), **stored_marts(warehouse, run)})
     return warehouse.spark.sql(sql, parameters or None)
 
 

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in the file or folder at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` that Spark has finished writing, sorted."""
     file_system, pattern = _resolve(spark, f"{parent}/*/_SUCCESS")

@@ -26,29 +26,37 @@ SCHEMAS = {
     "artist_genres": "artist_id string, genres array<string>",
 }
 
+# The endings of a table's path, in order of preference, with their formats.
+_FORMATS = {"parquet": "parquet", "jsonl": "json"}
+
+# This many stored bytes hold enough JSON to be worth a task. Spark's own splits are far larger.
+_BYTES_PER_TASK = 256 << 10
+_SMALLEST_SPLIT = 4 << 20
+
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the table in either format."""
-    return any(files.exists(spark, f"{data_dir}/{name}.{kind}") for kind in ("parquet", "jsonl"))
+    return any(files.exists(spark, f"{data_dir}/{name}.{ending}") for ending in _FORMATS)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table, from Parquet if it is there and from JSON lines otherwise.
 
-    A Parquet table too small to give half the cores a split is spread over all of them, because
-    parsing its JSON costs more than moving it.
+    A Parquet table too small to give half the cores a split is spread over more of them, because
+    parsing its JSON costs more than moving it. Larger tables are never shuffled here.
     """
-    table = _scan(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if _is_parquet(spark, data_dir, name) and 2 * table.rdd.getNumPartitions() < cores:
-        return table.repartition(cores, "_metadata.row_index")
+    path, file_format = _locate(spark, data_dir, name)
+    table = _load(spark.read, path, name, file_format)
+    size, cores = files.size(spark, path), spark.sparkContext.defaultParallelism
+    if file_format == "parquet" and 2 * _BYTES_PER_TASK <= size < _SMALLEST_SPLIT * cores / 2:
+        return table.repartition(min(size // _BYTES_PER_TASK, cores), "_metadata.row_index")
     return table
 
 
 def task_count(spark: SparkSession, data_dir: str, name: str) -> int:
-    """How many tasks a table is worth: one per split, and at least one per core."""
-    splits = _scan(spark, data_dir, name).rdd.getNumPartitions()
-    return max(splits, spark.sparkContext.defaultParallelism)
+    """The most tasks that a table is worth."""
+    path, _ = _locate(spark, data_dir, name)
+    return max(files.size(spark, path) // _BYTES_PER_TASK, 1)
 
 
 def read_stream(
@@ -58,14 +66,11 @@ def read_stream(
     return _load(spark.readStream, inbox, name, file_format)
 
 
-def _is_parquet(spark: SparkSession, data_dir: str, name: str) -> bool:
-    return files.exists(spark, f"{data_dir}/{name}.parquet") or not has_table(spark, data_dir, name)
-
-
-def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    if _is_parquet(spark, data_dir, name):
-        return _load(spark.read, f"{data_dir}/{name}.parquet", name, "parquet")
-    return _load(spark.read, f"{data_dir}/{name}.jsonl", name, "json")
+def _locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    for ending, file_format in _FORMATS.items():
+        if files.exists(spark, path := f"{data_dir}/{name}.{ending}"):
+            return path, file_format
+    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.jsonl")
 
 
 def _load(

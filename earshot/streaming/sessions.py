@@ -38,32 +38,11 @@ def keep_sessions(
 
     A session is closed once a load comes ``patience`` after its gap ran out.
     """
-    table = _table(warehouse)
+    plays = new_plays(raw_plays, "artist_name", "duration_ms")
 
     def merge(batch: DataFrame, run: str) -> None:
-        earliest, now = batch.selectExpr(
-            "unix_seconds(min(played_at))", "unix_seconds(max(loaded_at))"
-        ).first()
-        if now is None and table.table.runs():
-            return
-        watermark = f"timestamp_seconds({(now or 0) - int(patience.total_seconds())})"
-        due = rule.starts_session("last_at", watermark)
-        spans = sessions.play_spans(add_audio(batch, features))
-        spans = spans.selectExpr("*", "boolean(NULL) AS closed")
-        if table.table.runs():
-            out_of_reach = rule.starts_session("last_at", f"timestamp_seconds({earliest})")
-            recent = table.read().where(f"NOT (closed AND {out_of_reach})")
-            spans = stack([spans, _reached_or_due(recent, batch, rule, due)])
-        with Scratch(warehouse.spark) as scratch:
-            spans = scratch.store(spans)
-            merged = sessions.merge_spans(spans, rule).drop("session_id")
-            table.upsert(
-                merged.selectExpr("*", f"{due} AS closed"),
-                run,
-                deleted=spans.where("closed IS NOT NULL"),
-            )
+        _merge(_table(warehouse), batch, features, rule, patience, run)
 
-    plays = new_plays(raw_plays, "artist_name", "duration_ms")
     return sinks.to_stored_handler(warehouse, "keep_sessions", plays, merge)
 
 
@@ -84,12 +63,32 @@ def _table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse["streamed_sessions"], _KEY)
 
 
-def _reached_or_due(stored: DataFrame, plays: DataFrame, rule: SessionRule, due: str) -> DataFrame:
-    """The stored sessions that their listener's new ``plays`` may reach, or that are ``due``."""
-    earliest = plays.groupBy(*LISTENER).agg(*named(new_at="min(played_at)"))
-    reached = f"NOT {rule.starts_session('last_at', 'new_at')}"
-    return (
-        lookup(stored, earliest, LISTENER, "left")
-        .where(f"{reached} OR (NOT closed AND {due})")
-        .drop("new_at")
-    )
+def _merge(
+    stored: KeyedTable,
+    plays: DataFrame,
+    features: DataFrame,
+    rule: SessionRule,
+    patience: timedelta,
+    run: str,
+) -> None:
+    """Replace the sessions that ``plays`` may reach, or that are due to close, with the merged."""
+    earliest, now = plays.selectExpr(
+        "nvl(unix_seconds(min(played_at)), 0)", "nvl(unix_seconds(max(loaded_at)), 0)"
+    ).first()
+    due = rule.starts_session("last_at", f"timestamp_seconds({now - patience.total_seconds()})")
+    new = sessions.play_spans(add_audio(plays, features))
+    spans = [new.selectExpr("*", "boolean(NULL) AS closed")]
+    if stored.table.runs():
+        long_past = rule.starts_session("last_at", f"timestamp_seconds({earliest})")
+        recent = stored.read().where(f"NOT (closed AND {long_past})")
+        first_new = plays.groupBy(*LISTENER).agg(*named(new_at="min(played_at)"))
+        spans.append(
+            lookup(recent, first_new, LISTENER, "left")
+            .where(f"NOT {rule.starts_session('last_at', 'new_at')} OR (NOT closed AND {due})")
+            .drop("new_at")
+        )
+    with Scratch(plays.sparkSession) as scratch:
+        affected = scratch.store(stack(spans))
+        merged = sessions.merge_spans(affected, rule).drop("session_id")
+        replaced = affected.where("closed IS NOT NULL")
+        stored.upsert(merged.selectExpr("*", f"{due} AS closed"), run, deleted=replaced)
