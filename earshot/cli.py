@@ -65,8 +65,11 @@ def run_merge(spark: SparkSession, options: Options) -> None:
     tables = ("raw_plays", "raw_features")
     raw = [refresh.scan_raw(warehouse, options.data, name) for name in tables]
     incremental.stage_new_loads(warehouse, *raw, options.until or incremental.end_of_loads(*raw))
-    incremental.upsert_daily_listening(warehouse)
-    incremental.upsert_sessions(warehouse)
+    if options.rebuild:
+        incremental.rebuild_marts(warehouse)
+    else:
+        incremental.upsert_daily_listening(warehouse)
+        incremental.upsert_sessions(warehouse)
 
 
 def run_sync(spark: SparkSession, options: Options) -> None:
@@ -154,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--stop-after", choices=refresh.STEPS)
     merge = command("merge", run_merge, "--data", "--warehouse")
     merge.add_argument("--until", help="take only the loads before this time", **time)
+    merge.add_argument("--rebuild", action="store_true", help="replace the four marts instead")
     command("sync-playlists", run_sync, "--data", "--warehouse")
     command("dashboard", run_dashboard, "--warehouse")
     command("sql", run_sql, "--warehouse", "--output").add_argument("text")

@@ -1,5 +1,5 @@
 """What can be learned from listening: similar tracks, sound groups, gaps in the data, and tastes.
 
-Models that are judged by accuracy come with an ``evaluate`` function, which scores their held-out
+Models that predict something come with an ``evaluate`` function, which scores their held-out
 predictions beside a simple baseline.
 """

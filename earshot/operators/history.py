@@ -9,11 +9,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from earshot.functions.dates import instant
-from earshot.functions.sql import aliased, named, over
+from earshot.functions.sql import aliased, over
 from earshot.operators import staging
 from earshot.operators.enrich import add_audio, add_calendar_parts
 from earshot.operators.joins import lookup
 from earshot.operators.marts import LISTENER, artist_totals
+from earshot.operators.ranking import top_k
 
 
 @dataclass(frozen=True)
@@ -72,16 +73,11 @@ def snapshot_scd2(
 
 
 def _require_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pass on ``rows``, failing at a null or repeated key. Copies of a key are counted map-side."""
-    valid = " AND ".join(["copies = 1", *(f"{column} IS NOT NULL" for column in key)])
+    """Pass on ``rows``, failing at a null or repeated key. Two rows per key are enough to tell."""
+    valid = " AND ".join(["rank = 1", *(f"{column} IS NOT NULL" for column in key)])
     message = f"'null or repeated snapshot key: ' || string(struct({', '.join(key)}))"
-    values = {column: f"first({column})" for column in rows.columns if column not in key}
-    return (
-        rows.groupBy(*key)
-        .agg(*named(**values, copies="count(*)"))
-        .where(f"assert_true({valid}, {message}) IS NULL")
-        .selectExpr(*rows.columns)
-    )
+    ranked = top_k(rows, key, key[0], 2)
+    return ranked.where(f"assert_true({valid}, {message}) IS NULL").drop("rank")
 
 
 def artist_observations(

@@ -86,10 +86,10 @@ class Payload:
     def bad_rows(self, raw: DataFrame) -> DataFrame:
         """The raw rows that strict typing refuses, unchanged, each with its list of ``reasons``."""
         # A filter on a plain alias would be pushed down and evaluate every conversion twice.
-        judged = payload_text(raw, list(self.fields)).selectExpr(
+        checked = payload_text(raw, list(self.fields)).selectExpr(
             *raw.columns, f"explode(array({self._reasons()})) AS reasons"
         )
-        return judged.where("size(reasons) > 0")
+        return checked.where("size(reasons) > 0")
 
     def _reasons(self) -> str:
         """A list of (field, bad_value) for the values that are present but do not convert."""

@@ -21,6 +21,7 @@ from earshot.operators.enrich import add_audio, add_calendar_parts
 from earshot.operators.marts import DAY, daily_listening
 from earshot.operators.sessions import SESSION, SUMMARY_INPUT, listening_sessions
 from earshot.parallel import together
+from earshot.plans.marts import store_marts
 from earshot.sources.scratch import Scratch
 from earshot.sources.upserts import KeyedTable
 from earshot.sources.warehouse import Warehouse, run_at, time_of_run
@@ -83,6 +84,15 @@ def upsert_sessions(warehouse: Warehouse) -> DataFrame:
     return mart.read()
 
 
+def rebuild_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace all four marts from the staged loads, without parsing the raw history again.
+
+    Features that came again with the same sound keep the time of the load that last changed them.
+    """
+    plays, features = _staged_tables(warehouse)
+    return store_marts(warehouse, plays.read(), features.read())
+
+
 @dataclass(frozen=True)
 class _Backlog:
     """The staged tables, for a mart that lacks their loads from ``since`` on, or all of them."""

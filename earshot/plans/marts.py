@@ -25,18 +25,22 @@ def build_marts(
     run: str | None = None,
     strict: bool = False,
 ) -> dict[str, DataFrame]:
-    """Replace the marts with ones built from every raw row, and return them as stored.
+    """Stage every raw row and :func:`store_marts`. ``strict`` fails on a value that is bad."""
+    plays = staging.stage_plays(raw_plays, strict)
+    return store_marts(warehouse, plays, staging.stage_features(raw_features, strict), run)
 
-    Payloads are parsed, deduplicated and joined once; all marts read the stored result. The marts,
+
+def store_marts(
+    warehouse: Warehouse, plays: DataFrame, features: DataFrame, run: str | None = None
+) -> dict[str, DataFrame]:
+    """Replace the marts with those of the staged ``plays`` and ``features``, and return them.
+
+    The inputs are computed and joined once; all marts read the stored result. The marts,
     ``staged_plays`` and ``staged_features`` are published as views of the session.
     """
     run = run or new_run()
-    features = warehouse["staged_features"].replace(
-        staging.stage_features(raw_features, strict), run
-    )
-    plays = warehouse["enriched_plays"].replace(
-        enrich_plays(staging.stage_plays(raw_plays, strict), features), run
-    )
+    features = warehouse["staged_features"].replace(features, run)
+    plays = warehouse["enriched_plays"].replace(enrich_plays(plays, features), run)
     built = for_each(
         warehouse.spark, MARTS, lambda name: warehouse[name].replace(MARTS[name](plays), run)
     )

@@ -2,5 +2,5 @@
 
 A job takes a streaming DataFrame and returns a :class:`~earshot.streaming.sinks.Stream`, which can
 be started to run for good, or drained to take what has arrived and stop. Progress and state are
-checkpointed beside the tables that they feed.
+checkpointed beside the tables that they feed; keep or discard the two together.
 """

@@ -52,7 +52,7 @@ def deduplicate_plays(
     stamped that far behind the newest one is ignored.
     """
     key = [*PLAY_KEY, "untimed_delivery"]
-    rows = thin_repeats(_judged(raw_plays), key)
+    rows = thin_repeats(_marked(raw_plays), key)
     if forget_after is None:
         first = rows.dropDuplicates(key)
     else:
@@ -84,7 +84,7 @@ def enriched_deliveries(warehouse: Warehouse) -> DataFrame:
     return sinks.read_files(warehouse, _ENRICHED)
 
 
-def _judged(raw_plays: DataFrame) -> DataFrame:
+def _marked(raw_plays: DataFrame) -> DataFrame:
     """Typed deliveries. Only those to be set aside keep their payload, and an identity."""
     return staging.type_plays(raw_plays).selectExpr(
         *STAGED_PLAY_COLUMNS,
@@ -98,5 +98,5 @@ def _judged(raw_plays: DataFrame) -> DataFrame:
 
 
 def _first_deliveries(warehouse: Warehouse) -> DataFrame:
-    schema = _judged(warehouse.spark.createDataFrame([], SCHEMAS["raw_plays"])).schema
+    schema = _marked(warehouse.spark.createDataFrame([], SCHEMAS["raw_plays"])).schema
     return sinks.read_files(warehouse, _DEDUPLICATED, schema)

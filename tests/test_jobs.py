@@ -169,3 +169,5 @@ def test_merged_marts_equal_a_rebuild_after_every_run(spark, data, warehouse):
     for name in ("merged_daily_listening", "merged_listening_sessions"):
         assert len(warehouse[name].runs()) == len(loads)
         assert warehouse[name].read().where("listener_id = 2").count() == 1
+    for table, mart in incremental.rebuild_marts(warehouse).items():
+        assert_same(mart, defined(DEFINITIONS[table], so_far))
