@@ -7,19 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.dates import date_of, instant, time_bucket
+from earshot.functions.dates import instant, time_bucket
 from earshot.functions.sql import aliased, named, over
 from earshot.operators.enrich import AUDIO_COLUMNS
 from earshot.operators.joins import lookup, stack
 from earshot.operators.marts import DAY, LISTENER
-from earshot.operators.sessions import (
-    DEFAULT_RULE,
-    SESSION,
-    SessionRule,
-    as_points,
-    session_slots,
-    timed,
-)
+from earshot.operators.sessions import DEFAULT_RULE, SESSION, SessionRule, as_points, session_slots
+
+_LISTENER_DAY = (*LISTENER, "day")
 
 
 def changed_features(loaded: DataFrame, stored: DataFrame) -> DataFrame:
@@ -40,9 +35,9 @@ def touched_plays(deliveries: DataFrame, features: DataFrame, since: datetime) -
 
 
 def on_days_of(plays: DataFrame, touched: DataFrame) -> DataFrame:
-    """The ``plays`` that share their listener and ``play_date`` with a ``touched`` play."""
-    days = touched.selectExpr(*LISTENER, *aliased(play_date=date_of("played_at"))).distinct()
-    return lookup(plays, days, DAY, "semi", null_safe=True)
+    """The ``plays`` that share their listener and UTC day with a ``touched`` play."""
+    days = _with_day(touched).select(*_LISTENER_DAY).distinct()
+    return lookup(_with_day(plays), days, _LISTENER_DAY, "semi", null_safe=True).drop("day")
 
 
 def with_first_run(days: DataFrame, stored: DataFrame | None, run_number: int) -> DataFrame:
@@ -86,13 +81,12 @@ def changed_sessions(
     )
 
 
-def in_touched_sessions(plays: DataFrame, changes: DataFrame) -> DataFrame:
+def in_sessions_of(plays: DataFrame, changes: DataFrame) -> DataFrame:
     """The plays within the touched ones of the :func:`changed_sessions`, matched day by day."""
     days = f"explode(sequence({_day('session_start')}, {_day('session_end')})) AS day"
     extents = changes.where("touched").selectExpr(*LISTENER, "session_start", "session_end", days)
-    dated = timed(plays).selectExpr("*", f"{_day('played_at')} AS day")
     within = "session_start <= played_at AND played_at <= session_end"
-    return lookup(dated, extents, [*LISTENER, "day"], "semi", condition=within).drop("day")
+    return lookup(_with_day(plays), extents, _LISTENER_DAY, "semi", condition=within).drop("day")
 
 
 def renumbered(redone: DataFrame, stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -116,3 +110,7 @@ def surplus_session_ids(changes: DataFrame) -> DataFrame:
 
 def _day(time: str) -> str:
     return time_bucket(time, 24 * 60)
+
+
+def _with_day(plays: DataFrame) -> DataFrame:
+    return plays.selectExpr("*", f"{_day('played_at')} AS day")

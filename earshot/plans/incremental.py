@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 
 from earshot.functions.dates import as_utc, instant
 from earshot.operators import revisions, staging
-from earshot.operators.enrich import add_audio, add_calendar_parts
+from earshot.operators.enrich import add_audio, enrich_plays
 from earshot.operators.marts import DAY, daily_listening
 from earshot.operators.sessions import SESSION, SUMMARY_INPUT, listening_sessions
 from earshot.parallel import together
 from earshot.plans.marts import store_marts
+from earshot.sources.inputs import spread_slice
 from earshot.sources.scratch import Scratch
 from earshot.sources.upserts import KeyedTable
 from earshot.sources.warehouse import Warehouse, run_at, time_of_run
@@ -61,13 +62,7 @@ def upsert_daily_listening(warehouse: Warehouse) -> DataFrame:
     """
     mart = KeyedTable(warehouse["merged_daily_listening"], DAY)
     if backlog := _backlog(warehouse, mart):
-        plays = add_calendar_parts(backlog.plays)
-        if backlog.since:
-            plays = revisions.on_days_of(plays, backlog.touched())
-        days = daily_listening(add_audio(plays, backlog.features))
-        stored = mart.read() if backlog.since else None
-        run_number = len(mart.table.runs()) + 1
-        mart.upsert(revisions.with_first_run(days, stored, run_number), backlog.run)
+        _redo_days(mart, backlog)
     return mart.read()
 
 
@@ -97,14 +92,13 @@ def rebuild_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
 class _Backlog:
     """The staged tables, for a mart that lacks their loads from ``since`` on, or all of them."""
 
-    plays: DataFrame
-    deliveries: DataFrame
+    plays: KeyedTable
     features: DataFrame
     since: datetime | None
     run: str
 
     def touched(self) -> DataFrame:
-        return revisions.touched_plays(self.deliveries, self.features, self.since)
+        return revisions.touched_plays(self.plays.table.read(), self.features, self.since)
 
 
 def _backlog(warehouse: Warehouse, mart: KeyedTable) -> _Backlog | None:
@@ -115,7 +109,18 @@ def _backlog(warehouse: Warehouse, mart: KeyedTable) -> _Backlog | None:
     since, until = _mark(mart), min(marks)
     if since == until:
         return None
-    return _Backlog(plays.read(), plays.table.read(), features.read(), since, run_at(until))
+    return _Backlog(plays, features.read(), since, run_at(until))
+
+
+def _redo_days(mart: KeyedTable, backlog: _Backlog) -> None:
+    if backlog.since is None:
+        plays, stored = backlog.plays.read(), None
+    else:
+        plays = backlog.plays.read(lambda rows: revisions.on_days_of(rows, backlog.touched()))
+        stored = mart.read()
+    days = daily_listening(enrich_plays(plays, backlog.features))
+    run_number = len(mart.table.runs()) + 1
+    mart.upsert(revisions.with_first_run(days, stored, run_number), backlog.run)
 
 
 def _redo_sessions(mart: KeyedTable, backlog: _Backlog, scratch: Scratch) -> None:
@@ -124,11 +129,11 @@ def _redo_sessions(mart: KeyedTable, backlog: _Backlog, scratch: Scratch) -> Non
         return listening_sessions(scratch.store(enriched))
 
     if backlog.since is None:
-        mart.upsert(sessions_of(backlog.plays), backlog.run)
+        mart.upsert(sessions_of(backlog.plays.read()), backlog.run)
         return
     stored = mart.read()
     changes = scratch.store(revisions.changed_sessions(stored, backlog.touched()))
-    redone = sessions_of(revisions.in_touched_sessions(backlog.plays, changes))
+    redone = sessions_of(backlog.plays.read(lambda rows: revisions.in_sessions_of(rows, changes)))
     mart.upsert(
         revisions.renumbered(redone, stored, changes),
         backlog.run,
@@ -156,5 +161,5 @@ def _advance(
     if since := _mark(merged):
         if as_utc(until) <= since:
             return
-        loads = loads.where(f"loaded_at >= {instant(since)}")
+        loads = spread_slice(loads.where(f"loaded_at >= {instant(since)}"))
     merged.upsert(stage(loads), run_at(until))

@@ -33,6 +33,9 @@ _FORMATS = {"parquet": "parquet", "jsonl": "json"}
 _BYTES_PER_TASK = 256 << 10
 _SMALLEST_SPLIT = 4 << 20
 
+# The raw rows that are worth a task, and about the most that one split holds.
+_ROWS_PER_TASK, _ROWS_PER_SPLIT = 10_000, 1_000_000
+
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds the table in either format."""
@@ -53,6 +56,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
+def spread_slice(raw: DataFrame) -> DataFrame:
+    """Spread a modest slice of a raw table, such as the latest loads, which lies in few splits."""
+    rows, cores = raw.count(), raw.sparkSession.sparkContext.defaultParallelism
+    if _ROWS_PER_TASK * cores <= rows < _ROWS_PER_SPLIT * cores / 2:
+        return raw.repartition(cores)
+    return raw
+
+
 def task_count(spark: SparkSession, data_dir: str, name: str) -> int:
     """The most tasks that a table is worth."""
     path, _ = _locate(spark, data_dir, name)

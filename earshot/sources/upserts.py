@@ -1,12 +1,12 @@
 """Upserts on Parquet, at a cost that follows the number of changed rows and not the table's size.
 
 Changed rows are appended with a version number, and reading keeps the newest row of each key.
-Filters and semi joins on the key still reach the scan.
+Filters on the key still reach the scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,9 +39,9 @@ class KeyedTable:
             merged = self._newest(stack([self.table.read(), *changes]))
             self.table.replace(_versioned(merged, 0), run)
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
-        changes = self.table.read()
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table's rows. ``only`` may pick rows by their key, before versions are compared."""
+        changes = only(self.table.read()) if only else self.table.read()
         if len(self.table.folders()) == 1:
             return changes.drop("_version", "_deleted")
         return self._newest(changes)

@@ -29,7 +29,8 @@ def keep_daily_totals(
     stored_plays = warehouse["streamed_day_plays"]
 
     def update_days(batch: DataFrame, run: str) -> None:
-        new = stored_plays.append(enrich_plays(batch, features).selectExpr(*DAILY_INPUT), run)
+        enriched = enrich_plays(batch, features).selectExpr("played_at", *DAILY_INPUT)
+        new = stored_plays.append(enriched, run)
         # File statistics let this bound skip everything that was stored before the earliest day.
         (earliest,) = new.selectExpr("nvl(min(unix_date(play_date)), 0)").first()
         since = f"date_from_unix_date({earliest})"
