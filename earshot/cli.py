@@ -121,7 +121,10 @@ def parse_parameters(query: Callable, assignments: Sequence[str]) -> dict[str, o
         name, _, text = assignment.partition("=")
         if name not in defaults:
             raise SystemExit(f"{query.__name__} takes {', '.join(defaults) or 'no parameters'}")
-        parameters[name] = _like(defaults[name], text)
+        try:
+            parameters[name] = _like(defaults[name], text)
+        except ValueError:
+            raise SystemExit(f"{name} takes a value like {defaults[name]}, not {text!r}") from None
     return parameters
 
 
@@ -133,7 +136,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("earshot").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or get_spark(), options)
+    try:
+        options.run(SparkSession.getActiveSession() or get_spark(), options)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from None
 
 
 def _parser() -> argparse.ArgumentParser:

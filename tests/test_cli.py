@@ -27,6 +27,15 @@ def test_parameters_take_the_type_of_their_default():
     assert parameters == {"start": date(2024, 2, 5), "root": "/x"}
     with pytest.raises(SystemExit, match="takes strict"):
         parse_parameters(marts.staged_plays, ["lenient=true"])
+    with pytest.raises(SystemExit, match="not 'very'"):
+        parse_parameters(marts.staged_plays, ["strict=very"])
+
+
+def test_a_missing_table_is_named(warehouse):
+    with pytest.raises(SystemExit, match="raw_plays.parquet"):
+        main(["query", "staged_plays", "--data", warehouse.root])
+    with pytest.raises(SystemExit, match="no marts"):
+        main(["dashboard", "--warehouse", warehouse.root])
 
 
 def test_a_query_is_written_to_a_folder(spark, data, tmp_path):

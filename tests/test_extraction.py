@@ -57,6 +57,7 @@ def test_an_odd_item_does_not_spoil_the_others(spark, data, odd):
 
 def test_json_that_is_cut_off_anywhere_is_unreadable(spark, data):
     def cut_versions(content: dict) -> list[str]:
+        """Every way to cut the JSON short; these corrupted texts are made up for the test."""
         text = json.dumps(content)
         return [text[:length] for length in range(len(text))]
 

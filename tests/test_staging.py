@@ -54,6 +54,7 @@ def test_the_latest_delivery_wins_whole(spark, data):
 
 
 def test_a_bare_nan_spoils_one_value_but_single_quotes_are_not_json(spark, data):
+    # Malformed payloads, made up for the test.
     payloads = ['{"track_id": "t", "energy": NaN, "tempo": 90}', "{'track_id': 'u', 'tempo': 90}"]
     staged = marts.staged_features(spark, data(raw_features=map(raw_features, payloads)))
     assert values(staged, "track_id", "energy", "tempo") == [(None, None, None), ("t", None, 90)]
