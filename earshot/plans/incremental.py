@@ -119,7 +119,7 @@ def _redo_days(mart: KeyedTable, backlog: _Backlog) -> None:
         plays = backlog.plays.read(lambda rows: revisions.on_days_of(rows, backlog.touched()))
         stored = mart.read()
     days = daily_listening(enrich_plays(plays, backlog.features))
-    run_number = len(mart.table.runs()) + 1
+    run_number = mart.table.write_count() + 1
     mart.upsert(revisions.with_first_run(days, stored, run_number), backlog.run)
 
 

@@ -81,6 +81,10 @@ class Table:
         """The runs that have written to the table, oldest first; none if it does not exist."""
         return [write.run for write in self._writes()]
 
+    def write_count(self) -> int:
+        """How often the table has been written, even if superseded folders have been removed."""
+        return max((write.number for write in self._writes()), default=0)
+
     def folders(self) -> list[str]:
         """The folders that hold the table's contents, for any reader of Parquet."""
         current = []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -24,6 +25,10 @@ def test_a_table_is_its_last_replacement_and_the_appends_since(spark, warehouse)
     assert ids(table.read()) == [2, 3]
     assert ids(spark.read.parquet(*table.superseded())) == [0, 1]
 
+    for folder in table.superseded():
+        shutil.rmtree(folder)
+    assert (ids(table.read()), table.write_count()) == ([2, 3], 3)
+
 
 def test_a_missing_table_is_empty_only_if_its_schema_is_known(warehouse):
     assert warehouse["missing"].read("id bigint").isEmpty()

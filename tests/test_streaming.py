@@ -167,9 +167,9 @@ def test_backfills_agree_with_the_marts(spark, sample_dir, query, mart, key):
 
 def test_prompt_closing_diverts_exactly_what_the_watermark_would_drop(warehouse, deliver):
     closing = live.PromptClosing(warehouse, patience=timedelta(hours=1))
-    late = play("23:00:59", "late")
+    late, unset_clock = play("23:00:59", "late"), play("1970-01-01T00:00:00Z")
     for rows in (
-        [play("10:00:00"), play("10:30:59"), play("22:40:00"), play("2024-01-02T00:00:00Z")],
+        [*map(play, ["10:00:00", "10:30:59", "22:40:00", "2024-01-02T00:00:00Z"]), unset_clock],
         [late, play("23:01:00"), play("2024-01-02T00:00:00Z"), play("2030-01-01T00:00:00Z")],
         [play("2024-01-02T01:00:00Z"), play("10:00:00"), play("today")],
     ):
@@ -182,7 +182,7 @@ def test_prompt_closing_diverts_exactly_what_the_watermark_would_drop(warehouse,
         ("session", utc("2024-01-01T22:40"), 2),
     ]
     diverted = values(closing.diverted_plays(), "diverted_as", "raw_data")
-    assert [reason for reason, _ in diverted] == ["in the future", "no time", *["too late"] * 2]
+    assert [reason for reason, _ in diverted] == ["in the future", "no time", *["too late"] * 3]
     assert ("too late", late["raw_data"]) in diverted
     closed_day = closing.audit().where("day_closed")
     assert values(closed_day, "closed_plays", "missed_plays", "diverted_rows") == [(4, 1, 2)]
