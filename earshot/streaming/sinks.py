@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from earshot.session import configured
 from earshot.sources.scratch import Scratch
 from earshot.sources.warehouse import Schema, Warehouse
 
@@ -48,22 +49,13 @@ class Stream:
 
     def _start(self, writer: DataStreamWriter, state_partitions: int | None) -> StreamingQuery:
         """A query copies the session's settings as it starts, so they are put back right after."""
-        conf = self.spark.conf
         with _STARTING:
-            before = conf.getAll
-            changes = {key: value for key, value in _STATE_SETTINGS.items() if key not in before}
+            chosen = self.spark.conf.getAll
+            changes = {key: value for key, value in _STATE_SETTINGS.items() if key not in chosen}
             if state_partitions:
                 changes["spark.sql.shuffle.partitions"] = str(state_partitions)
-            try:
-                for key, value in changes.items():
-                    conf.set(key, value)
+            with configured(self.spark, changes):
                 return writer.start()
-            finally:
-                for key in changes:
-                    if key in before:
-                        conf.set(key, before[key])
-                    else:
-                        conf.unset(key)
 
 
 def to_files(
