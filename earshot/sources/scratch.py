@@ -34,9 +34,10 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch(TemporaryFolder):
     """Room for intermediate tables, kept to the end of a ``with`` block or of the application."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, compression: str = "snappy"):
         super().__init__(spark, shared_folder(spark))
         self._spark = spark
+        self._compression = compression
         self._numbers = itertools.count()
 
     def __enter__(self) -> Scratch:
@@ -48,7 +49,7 @@ class Scratch(TemporaryFolder):
     def store(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back."""
         path = f"{self.location}/{next(self._numbers)}"
-        rows.write.options(**_QUICK_WRITE).parquet(path)
+        rows.write.options(**_QUICK_WRITE).parquet(path, compression=self._compression)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def store_and_measure(self, rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
