@@ -103,7 +103,7 @@ class Normalizer:
 
     def normalize(self, data: np.ndarray, bounds: np.ndarray) -> AlignedTexts:
         """Normalise flat UTF-8 texts."""
-        texts = AlignedTexts(data, bounds, np.arange(len(data), dtype=np.int32), bounds[1:])
+        texts = AlignedTexts(data, bounds, _character_starts(data), bounds[1:])
         if self.character_map:
             texts = self.character_map.apply(texts)
         if self.squeeze_spaces:
@@ -115,6 +115,12 @@ class Normalizer:
         return _add_first_space(texts, filled) if self.add_first_space else texts
 
 
+def _character_starts(data: np.ndarray) -> np.ndarray:
+    starts = np.arange(len(data), dtype=np.int32)
+    starts[data & 0xC0 == 0x80] = 0
+    return np.maximum.accumulate(starts)
+
+
 def _squeeze(texts: AlignedTexts) -> AlignedTexts:
     spaces = texts.data == SPACE
     return texts.without(np.flatnonzero(spaces & (np.roll(spaces, 1) | firsts(texts.bounds))))

@@ -138,7 +138,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, *, round_trip: bool = False) -
 
     Token ``i`` stands for the UTF-8 bytes from ``offsets[i]`` up to ``offsets[i + 1]``, counted
     from 0. Where several tokens share one source character, the last covers it and the others are
-    empty. With ``round_trip``, the same pass also adds ``decoded``, the text that the ids give.
+    empty. What normalisation removes from either end of a text belongs to no token. With
+    ``round_trip``, the same pass also adds ``decoded``, the text that the ids give.
 
     A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD. Every row is
     encoded on its own, repeated or not, and nothing is shuffled. No rows give no rows.
