@@ -23,12 +23,9 @@ import numpy as np
 
 from earshot.llm.batches import bounds_of, owners, ranges
 
-# The number of all words that are in no item.
-OTHER_WORD = 0
-
 _BAND_STEPS = 12
 _TRIALS = 1000
-_MULTIPLIER = 0x9E3779B97F4A7C15
+_MULTIPLIER = 0x9E3779B1
 
 
 @dataclass(frozen=True)
@@ -48,13 +45,13 @@ class _Band:
 
     def collisions(self, words: np.ndarray, coins: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The collisions of the walks that stand at ``places`` at the first sample."""
-        origins, keys = places, np.zeros(len(places), np.uint64)
+        origins, keys = places, np.uint32(0)
         for number, known in enumerate(self.filters):
             for step in range(self.sampled[max(number - 1, 0)], self.sampled[number]):
-                places = places + (coins[places] >> step & 1)
-            keys = _extend(keys, words[places])
-            alive = np.flatnonzero(known[_slots(keys, len(known))])
-            origins, places, keys = origins[alive], places[alive], keys[alive]
+                places = places + _moves(coins.take(places), step)
+            keys = _extend(keys, words.take(places))
+            alive = np.flatnonzero(known.take(_slots(keys, len(known))))
+            origins, places, keys = origins.take(alive), places.take(alive), keys.take(alive)
         first, after = (np.searchsorted(self.keys, keys, side) for side in ("left", "right"))
         entries = ranges(first, after - first)
         places = np.repeat(origins, after - first)
@@ -62,7 +59,7 @@ class _Band:
 
 
 class WindowIndex:
-    """The keys of ``items``, which are arrays of word numbers above ``OTHER_WORD``.
+    """The keys of ``items``, which are arrays of 32-bit hashes of words.
 
     Repetitions are added until every item has a key, so that an exact copy is certain to be found,
     and until trial copies with the full number of random ``edits`` are found at the ``recall`` with
@@ -85,7 +82,7 @@ class WindowIndex:
         if not (0 < recall < 1 and 2 <= samples <= min(lengths.min(), _BAND_STEPS // 2)):
             raise ValueError("recall must be below 1, and samples from 2 to 6 and within each item")
         if (edits * samples >= lengths).any():
-            raise ValueError("so many edits can spoil every key: allow fewer, or take fewer samples")
+            raise ValueError("so many edits can spoil every key: lower them or the samples")
         random = np.random.default_rng(seed)
         words, bounds = _padded(np.concatenate(items)), bounds_of(lengths)
         sizes = np.unique_inverse(np.floor(2 * np.log2(lengths))).inverse_indices
@@ -97,6 +94,8 @@ class WindowIndex:
         keyless = wanting = np.ones(len(items), bool)
         while wanting.any():
             bands = list(_embed(words, bounds, np.flatnonzero(wanting), samples, random))
+            while bands and not len(bands[-1].keys):
+                bands.pop()
             self._repetitions.append(bands)
             for band in bands:
                 keyless[band.items] = False
@@ -112,19 +111,19 @@ class WindowIndex:
 
 def _search(words: np.ndarray, bands: list[_Band]) -> Iterator[np.ndarray]:
     """Embed the windows at all ``words`` together, and look their keys up."""
-    occupied = np.ones(len(words), np.uint8)
+    occupied, moving = np.full((2, len(words)), 0x80, np.uint8)
     for band in bands:
         coins = _coins(words, band.seed)
-        low, high = coins.astype(np.uint8), (coins >> 8).astype(np.uint8)
         for step in range(_BAND_STEPS):
             if step == band.sampled[0] and len(band.keys):
-                places = np.flatnonzero(occupied[:-_BAND_STEPS].view(bool))
-                yield band.collisions(words, coins, places)
-                if band is bands[-1]:
-                    return
-            moving = occupied & ((low if step < 8 else high) & 1 << step % 8 != 0)
+                yield band.collisions(words, coins, np.flatnonzero(occupied[:-_BAND_STEPS] > 0))
+            if step % 8 == 0:
+                # The top bit is this step's coin, and each doubling brings up the next.
+                tossed = (coins >> 8 - step).astype(np.uint8)
+            np.bitwise_and(occupied, tossed, out=moving)
             occupied ^= moving
             occupied[1:] |= moving[:-1]
+            tossed += tossed
 
 
 def _embed(
@@ -143,11 +142,11 @@ def _embed(
         for step in range(_BAND_STEPS):
             if step in sampled:
                 seen.append(places)
-            places = places + (_coins(words[places], seed) >> step & 1)
+            places = places + _moves(_coins(words[places], seed), step)
         moves = np.count_nonzero(np.diff(seen, axis=0), axis=0)
         telling = np.flatnonzero((seen[-1] < bounds[items + 1]) & (moves >= samples - 2))
         beginnings = list(
-            itertools.accumulate((words[at[telling]] for at in seen), _extend, initial=np.uint64(0))
+            itertools.accumulate((words[at[telling]] for at in seen), _extend, initial=np.uint32(0))
         )[1:]
         order = np.argsort(beginnings[-1])
         offsets = (seen[0] - bounds[items])[telling[order]]
@@ -158,22 +157,25 @@ def _embed(
 
 
 def _coins(words: np.ndarray, seed: int) -> np.ndarray:
-    """For each word, one random bit per step of a band."""
-    return (words * np.uint32(seed) >> 32 - _BAND_STEPS).astype(np.uint16)
+    """For each word, one random bit per step of a band, from the highest down."""
+    return (words * np.uint32(seed) >> 16).astype(np.uint16)
+
+
+def _moves(coins: np.ndarray, step: int) -> np.ndarray:
+    return coins & 0x8000 >> step > 0
 
 
 def _padded(words: np.ndarray) -> np.ndarray:
-    """The words as well-spread codes, with room for a band's steps after the last."""
-    codes = (np.pad(words, (0, _BAND_STEPS)).astype(np.uint32) + 1) * np.uint32(0x9E3779B1)
-    return codes ^ codes >> 15
+    """The words with room for a band's steps after the last."""
+    return np.pad(words, (0, _BAND_STEPS))
 
 
 def _extend(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return (keys + words) * _MULTIPLIER
+    return keys * _MULTIPLIER + words
 
 
 def _slots(keys: np.ndarray, size: int) -> np.ndarray:
-    return (keys >> 65 - size.bit_length()).view(np.int64)
+    return keys >> 33 - size.bit_length()
 
 
 def _filter(keys: np.ndarray) -> np.ndarray:
@@ -183,13 +185,14 @@ def _filter(keys: np.ndarray) -> np.ndarray:
 
 
 def _edited(item: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    """The item after random insertions, deletions and substitutions, amid other words."""
+    """The item after random insertions, deletions and substitutions, and some other words."""
     copies = np.ones(len(item), np.int64)
     places, kinds = random.choice(len(item), edits, replace=False), random.integers(3, size=edits)
     copies[places] = kinds
     edited = np.repeat(item, copies)
-    edited[bounds_of(copies)[places[kinds > 0]]] = OTHER_WORD
-    return np.pad(edited, _BAND_STEPS // 2)
+    others = random.integers(2**32, size=edits + _BAND_STEPS, dtype=np.uint32)
+    edited[bounds_of(copies)[places[kinds > 0]]] = others[:edits][kinds > 0]
+    return np.concatenate([edited, others[edits:]])
 
 
 def _missed(trials: list[tuple[int, np.ndarray]], bands: list[_Band]) -> list:

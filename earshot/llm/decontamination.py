@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.batches import map_texts, owners
-from earshot.llm.cgk import OTHER_WORD, WindowIndex
+from earshot.llm.cgk import WindowIndex
 from earshot.llm.documents import unpack, valid_text
-from earshot.llm.words import split_words
+from earshot.llm.words import folded_spans, word_spans
 from earshot.sources.scratch import materialize
 
 _MATCHES = "array<struct<edits int, item_id long, start int, stop int>>"
@@ -47,37 +48,44 @@ class Matcher:
     """The search for one block of items."""
 
     def __init__(self, item_ids: Sequence[int | None], texts: pa.Array, search: Search):
-        words = split_words(texts)
-        distinct = dict.fromkeys(words.vocabulary)
-        self._numbers = {word: number for number, word in enumerate(distinct, OTHER_WORD + 1)}
-        items = np.split(self._numbered(words.vocabulary)[words.kinds], words.bounds[1:-1])
-        telling = np.flatnonzero(np.diff(words.bounds) >= search.min_words)
+        self._words = folded_spans(texts)
+        telling = np.flatnonzero(np.diff(self._words.bounds) >= search.min_words)
         self._ids = [item_ids[item] for item in telling]
-        self._items = [items[item] for item in telling]
-        self._lengths = np.diff(words.bounds)[telling]
+        self._firsts = self._words.bounds[telling]
+        self._lengths = np.diff(self._words.bounds)[telling]
         self._edits = (self._lengths * search.max_edit_rate + 1e-9).astype(np.int64)
-        self._index = WindowIndex(self._items, self._edits, search.recall, search.samples)
+        hashes = self._words.hashes()
+        items = [hashes[first:][:length] for first, length in zip(self._firsts, self._lengths)]
+        self._index = WindowIndex(items, self._edits, search.recall, search.samples)
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, its closest passage to each item that it holds."""
-        words = split_words(texts)
-        numbers = self._numbered(words.vocabulary)[words.kinds]
-        found = [{} for _ in range(len(texts))]
-        for text, item, start, stop in self._regions(numbers, words.bounds):
-            wanted, region = self._items[item].tolist(), numbers[start:stop].tolist()
+        words = folded_spans(texts)
+        closest = defaultdict(dict)
+        for text, item, start, stop in self._regions(words.hashes(), words.bounds):
+            first = self._firsts[item]
+            wanted = self._words.spelled(first, first + self._lengths[item])
+            region = words.spelled(start, stop)
             edits, end = closest_ending(wanted, region)
-            if edits < found[text].get(item, [self._edits[item] + 1])[0]:
+            if edits <= self._edits[item]:
                 _, length = closest_ending(wanted[::-1], region[end - 1 :: -1])
-                span = words.starts[start + end - length], words.stops[start + end - 1]
-                found[text][item] = (edits, self._ids[item], *span)
-        return pa.array([list(own.values()) for own in found], pa.list_(_MATCH))
-
-    def _numbered(self, vocabulary: list[str]) -> np.ndarray:
-        return np.array([self._numbers.get(word, OTHER_WORD) for word in vocabulary], np.int32)
-
-    def _regions(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
+                end += start - words.bounds[text]
+                passage = edits, end - length, end - 1
+                closest[text][item] = min(passage, closest[text].get(item, passage))
+
+        found = [[] for _ in range(len(texts))]
+        originals = word_spans(texts.take(np.fromiter(closest, np.int64)))
+        origin = 0
+        for (text, passages), skipped in zip(closest.items(), originals.bounds):
+            for item, (edits, first, last) in passages.items():
+                start, stop = originals.starts[skipped + first], originals.stops[skipped + last]
+                found[text].append((edits, self._ids[item], start - origin, stop - origin))
+            origin += texts[text].as_buffer().size
+        return pa.array(found, pa.list_(_MATCH))
+
+    def _regions(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
         """The text, item, start and stop of each stretch in which colliding windows overlap."""
-        items, places, offsets = self._index.candidates(numbers)
+        items, places, offsets = self._index.candidates(hashes)
         texts, slack = owners(bounds, places), self._edits[items]
         starts = np.maximum(places - offsets - slack, bounds[texts])
         stops = np.minimum(places - offsets + self._lengths[items] + slack, bounds[texts + 1])
@@ -135,11 +143,13 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
 def _searched(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     items = benchmark.groupBy(valid_text().alias("text")).agg(F.min("item_id").alias("item_id"))
-    blocks = items.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0] // search.block_bytes + 1
+    (size,) = items.selectExpr("nvl(sum(octet_length(text)), 0)").first()
+    blocks = size // search.block_bytes + 1
     rows = docs.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
     for number in range(blocks):
         block = items.where(f"pmod(xxhash64(text), {blocks}) = {number}").toArrow().sort_by("text")
         matcher = Matcher(block["item_id"].to_pylist(), block["text"].combine_chunks(), search)
         more = map_texts(matcher.matches, _MATCHES, valid_text("row.text"))
-        rows = (materialize(rows) if number else rows).withColumn("matches", F.concat("matches", more))
+        earlier = materialize(rows) if number else rows
+        rows = earlier.withColumn("matches", F.concat("matches", more))
     return rows

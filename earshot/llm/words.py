@@ -11,10 +11,35 @@ import pyarrow as pa
 from earshot.llm.batches import flat_bytes, ranges, runs, string_array
 
 _ASCII_IN_WORDS = bytes(byte < 0x80 and chr(byte).isalnum() for byte in range(256))
+_MULTIPLIER = 0x9E3779B97F4A7C15
+
+
+class Spans(NamedTuple):
+    """Where the words of flat texts lie in their ``data``; ``bounds`` counts words per text."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    bounds: np.ndarray
+
+    def spelled(self, first: int, after: int) -> list[bytes]:
+        """A stretch of the words."""
+        spans = zip(self.starts[first:after].tolist(), self.stops[first:after].tolist())
+        return [self.data[start:stop].tobytes() for start, stop in spans]
+
+    def hashes(self) -> np.ndarray:
+        """32 bits for each word, from its length and its first and last eight bytes."""
+        padded = np.pad(self.data, 8)
+        eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+        lengths = (self.stops - self.starts).view(np.uint64)
+        unused = 64 - 8 * np.minimum(lengths, 8)
+        mixed = ((eights[self.starts + 8] << unused >> unused) + lengths) * _MULTIPLIER
+        mixed = ((mixed ^ mixed >> 32) + (eights[self.stops] >> unused)) * _MULTIPLIER
+        return (mixed >> 32).astype(np.uint32)
 
 
 class Words(NamedTuple):
-    """The words of flat texts: each one's place in the ``vocabulary`` and its span of bytes."""
+    """The words of flat texts: each one's place in the ``vocabulary`` and its span in its text."""
 
     vocabulary: list[str]
     kinds: np.ndarray
@@ -23,11 +48,10 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The runs of letters, marks and digits in valid UTF-8; spans count from each text's start.
+def word_spans(texts: pa.Array) -> Spans:
+    """The runs of letters, marks and digits in valid UTF-8.
 
-    A wide character, as in Chinese, which is written without spaces, is a word by itself. The
-    vocabulary is case-folded, and lists a word once for each of its spellings.
+    A wide character, as in Chinese, which is written without spaces, is a word by itself.
     """
     data, bounds = flat_bytes(texts)
     in_word = np.frombuffer(bytearray(data).translate(_ASCII_IN_WORDS), bool)
@@ -37,13 +61,23 @@ def split_words(texts: pa.Array) -> Words:
     inside = np.array([unicodedata.category(c)[0] in "LMN" for c in characters], bool)[kinds]
     alone = np.array([unicodedata.east_asian_width(c) == "W" for c in characters], bool)[kinds]
     in_word[ranges(leads[inside], sizes[inside])] = True
-
     starts, stops = runs(in_word, np.concatenate([bounds, leads[alone], (leads + sizes)[alone]]))
+    return Spans(data, starts, stops, np.searchsorted(starts, bounds))
+
+
+def folded_spans(texts: pa.Array) -> Spans:
+    """The :func:`word_spans` of the case-folded texts, which hold as many words as the others."""
+    folded = map(str.casefold, texts.to_numpy(zero_copy_only=False))
+    return word_spans(pa.array(list(folded), pa.large_string()))
+
+
+def split_words(texts: pa.Array) -> Words:
+    """The :func:`word_spans`, with a case-folded vocabulary that has an entry per spelling."""
+    data, starts, stops, bounds = word_spans(texts)
     spellings, kinds = _distinct(data, starts, stops)
-    word_bounds = np.searchsorted(starts, bounds)
-    origins = np.repeat(bounds[:-1], np.diff(word_bounds))
+    origins = np.repeat(flat_bytes(texts)[1][:-1], np.diff(bounds))
     vocabulary = list(map(str.casefold, spellings))
-    return Words(vocabulary, kinds, starts - origins, stops - origins, word_bounds)
+    return Words(vocabulary, kinds, starts - origins, stops - origins, bounds)
 
 
 def _distinct(
