@@ -29,10 +29,11 @@ def log_loss(
     """The negative log-likelihood of the ``tags``, and its gradient in both kinds of score."""
     potentials = _potentials(emissions, transitions, bounds)
     forward, backward = _messages(potentials)
-    steps = np.roll(forward, 1, axis=1)[:, None] * potentials
+    opens = firsts(bounds)
+    steps = np.where(opens, [[1], [0]], np.roll(forward, 1, axis=1))[:, None] * potentials
     pairs = _normalized(steps * backward)
 
-    before = np.roll(tags, 1) & ~firsts(bounds)
+    before = np.roll(tags, 1) & ~opens
     observed = np.bincount(2 * before + tags, minlength=4).reshape(2, 2)
     score = emissions[tags].clip(max=_LARGEST_SCORE).sum() + (observed * transitions).sum()
     loss = np.log(steps.sum(axis=(0, 1))).sum() - score

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm import crf
-from earshot.llm.batches import list_array, map_texts, runs, slices, struct_array
+from earshot.llm.batches import firsts, list_array, map_texts, owners, runs, slices, struct_array
 from earshot.llm.documents import valid_text, with_fields
 from earshot.llm.samples import texts_per_label
 from earshot.llm.words import Words, split_words
@@ -22,7 +22,9 @@ THRESHOLD = 0.5
 _PREFIXES = (3, 4, 5, 6, 7, 8, 24)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _TOKENS_AT_ONCE = 1 << 15
-_NO_TOXIC_WORDS = 0.01
+_LEAST_WEIGHT = 0.005
+# Fainter suspicions would only add up with a text's length.
+_LEAST_MARGINAL = 0.03
 
 
 @dataclass(frozen=True)
@@ -100,17 +102,24 @@ def label_tokens(
     A feature is a *cue* if toxic texts use it ``min_lift`` times as often as clean ones, with a log
     likelihood ratio of ``min_evidence``. A word of a toxic text is tagged if it has a cue. A use
     counts once per pair of neighbours, so that copies of a text do not make cues of its rare words.
+    A beginning must be a cue even without its most used word, or one insult would taint its
+    harmless relatives.
     """
     features, ids = np.unique_inverse(_features(words.vocabulary))
     tokens = ids[:, -1][words.kinds].astype(np.uint64)
     in_toxic = np.repeat(labels, np.diff(words.bounds))
-    contexts = (np.roll(tokens, 1) * _MULTIPLIER + tokens) * _MULTIPLIER + np.roll(tokens, -1)
+    inner = ~firsts(words.bounds)
+    before, after = np.roll(tokens, 1) * inner, np.roll(tokens * inner, -1)
+    contexts = (before * _MULTIPLIER + tokens) * _MULTIPLIER + after
 
     def uses(among: np.ndarray) -> tuple[np.ndarray, int]:
         kinds = words.kinds[among][np.unique(contexts[among], return_index=True)[1]]
         return _per_feature(ids, np.bincount(kinds, minlength=len(ids)), len(features)), len(kinds)
 
     (toxic, all_toxic), (clean, all_clean) = uses(in_toxic), uses(~in_toxic)
+    most_used = np.zeros(len(features))
+    np.maximum.at(most_used, ids[:, :-1], toxic[ids[:, -1:]])
+    toxic = toxic - most_used
     share = (all_toxic + 1) / (all_toxic + all_clean + 2)
     own = (toxic + 1e-9) / (toxic + clean + 2e-9)
     evidence = toxic * np.log(own / share) + clean * np.log((1 - own + 1e-12) / (1 - share))
@@ -121,7 +130,7 @@ def label_tokens(
 def fit_tagger(
     words: Words, tags: np.ndarray, penalty: float = 1.0, iterations: int = 40
 ) -> ToxicityModel:
-    """The field that makes the ``tags`` likeliest, with an L2 ``penalty``; it has no summary yet."""
+    """The field that makes the ``tags`` likeliest, with an L2 ``penalty`` and no summary yet."""
     features, ids = np.unique_inverse(_features([*words.vocabulary, ""]))
     size = len(features)
 
@@ -148,7 +157,9 @@ def fit_tagger(
 
     curvature = penalty + np.append(per_feature(tags + rate), np.full(4, tags.sum()))
     point = crf.minimize(objective, usual, curvature, iterations)
-    return ToxicityModel(features, point[:size], point[size:].reshape(2, 2), np.zeros(0))
+    weights, transitions = point[:size], point[size:].reshape(2, 2)
+    matter = np.abs(weights) >= min(_LEAST_WEIGHT, np.abs(weights).max())
+    return ToxicityModel(features[matter], weights[matter], transitions, np.zeros(0))
 
 
 def _fit_summary(aggregates: np.ndarray, labels: np.ndarray, toxic_share: float) -> np.ndarray:
@@ -157,7 +168,7 @@ def _fit_summary(aggregates: np.ndarray, labels: np.ndarray, toxic_share: float)
     counts = np.bincount(labels, minlength=2)
     weights = (shares * len(labels) / counts.clip(min=1))[labels.astype(int)]
     usual = np.zeros(aggregates.shape[1])
-    usual[1] = 1
+    usual[-1] = 1
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         scores = aggregates @ point
@@ -171,9 +182,10 @@ def _fit_summary(aggregates: np.ndarray, labels: np.ndarray, toxic_share: float)
 def _aggregates(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per text: 1, and the logs of its expected toxic words, in all and per hundred words."""
     lengths = np.diff(bounds)
-    expected = np.bincount(np.repeat(np.arange(len(lengths)), lengths), marginals, len(lengths))
+    suspects = np.flatnonzero(marginals >= _LEAST_MARGINAL)
+    expected = np.bincount(owners(bounds, suspects), marginals[suspects], len(lengths))
     per_hundred = 100 * expected / (lengths + 50)
-    logs = (np.log(value + _NO_TOXIC_WORDS) for value in (expected, per_hundred))
+    logs = (np.log(value + _LEAST_MARGINAL) for value in (expected, per_hundred))
     return np.column_stack([np.ones(len(lengths)), *logs])
 
 
