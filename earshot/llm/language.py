@@ -2,108 +2,124 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import map_texts, struct_array
+from earshot.llm.batches import map_texts
 from earshot.llm.documents import valid_text, with_fields
 from earshot.llm.samples import texts_per_label
 
 UNDETERMINED = "und"
 
 _HAS_LETTER = r"\p{L}"
+_LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
+_VERDICT = pa.struct({"closest": pa.string(), "margin": pa.float64(), "language": pa.string()})
+_DRAWS = 1 << 40
+
 # Texts are compressed in chunks, or a long one would soon be its own best dictionary.
 _CHUNK_BYTES = 4096
-_DRAWS = 1 << 40
+# Zstandard stores a very short input as it is, unless something in it is sure to shrink.
+_PADDING = bytes(40)
+# A dictionary is dealt from its texts in pieces of this size, so that it draws on many.
+_PIECE_BYTES = 1024
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Some text of each language, used as a raw-content Zstandard dictionary at this ``level``."""
+    """Some text of each language, the commonest first, as raw-content Zstandard dictionaries."""
 
     dictionaries: Mapping[str, bytes]
-    level: int = 3
-
-    def sizes(self, text: bytes) -> list[int]:
-        """The compressed size of the whole text under each dictionary."""
-        chunks = [text[at : at + _CHUNK_BYTES] for at in range(0, len(text), _CHUNK_BYTES)]
-        return [sum(map(len, map(packer.compress, chunks))) for packer in self._compressors]
+    level: int = 6
+
+    def closest(self, text: str) -> tuple[str, float]:
+        """The language under which ``text`` is smallest, and its margin."""
+        plain = _plain(text) + _PADDING
+        chunks = [plain[at : at + _CHUNK_BYTES] for at in range(0, len(plain), _CHUNK_BYTES)]
+        sizes = {
+            name: sum(map(len, map(compressor.compress, chunks)))
+            for name, compressor in self._compressors.items()
+        }
+        name = min(sizes, key=sizes.get)
+        smallest = sizes.pop(name)
+        return name, max(1 - smallest / min([len(plain), *sizes.values()]), 0)
 
     @cached_property
-    def _compressors(self) -> list[zstandard.ZstdCompressor]:
-        compressors = []
-        for content in self.dictionaries.values():
-            parameters = zstandard.ZstdCompressionParameters.from_level(
-                self.level, dict_size=len(content), min_match=4, write_content_size=False
-            )
-            dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(compression_params=parameters)
-            compressors.append(
-                zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
-            )
-        return compressors
+    def _compressors(self) -> dict[str, zstandard.ZstdCompressor]:
+        return {name: _compressor(text, self.level) for name, text in self.dictionaries.items()}
+
+
+def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
+    parameters = zstandard.ZstdCompressionParameters.from_level(
+        level, dict_size=len(content), min_match=4, write_content_size=False
+    )
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 def train(
     docs: DataFrame,
     dictionary_bytes: int = 64 << 10,
-    sample_rows: int = 2000,
+    sample_rows: int = 1000,
     max_languages: int = 500,
 ) -> LanguageModel:
-    """A dictionary for each non-null ``lang``, from about ``sample_rows`` of its distinct texts.
+    """A dictionary for each non-null ``lang``; texts without a letter are passed over.
 
-    Texts without a letter teach nothing and are passed over.
+    A language's texts are thinned to about ``sample_rows`` distinct ones, and of these at most
+    eight times ``dictionary_bytes`` are collected.
     """
     labelled = docs.select(F.col("lang").alias("label"), valid_text().alias("text")).where(
         F.col("label").isNotNull() & F.col("text").rlike(_HAS_LETTER)
     )
     counted = labelled.groupBy("label").agg(F.approx_count_distinct("text"))
-    counts = counted.limit(max_languages + 1).collect()
+    counts = dict(counted.limit(max_languages + 1).collect())
     if len(counts) > max_languages:
         raise ValueError(f"there are more than {max_languages} languages")
     if not counts:
         return LanguageModel({})
-    texts = F.create_map(*(F.lit(value) for row in counts for value in row))[F.col("label")]
-    thinned = labelled.where(F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS * texts < sample_rows)
-    sample = texts_per_label(thinned, dictionary_bytes)
-    return LanguageModel({lang: _plain(" ".join(texts)) for lang, texts in sample.items()})
+    texts = F.create_map(*map(F.lit, itertools.chain(*counts.items())))[F.col("label")]
+    draw = F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS
+    sample = texts_per_label(labelled.where(draw * texts < sample_rows), 8 * dictionary_bytes)
+    names = sorted(sample, key=lambda name: -counts[name])
+    return LanguageModel({name: _dictionary(sample[name], dictionary_bytes) for name in names})
+
 
+def _dictionary(texts: list[str], size: int) -> bytes:
+    plain = list(map(_plain, texts))
+    starts = range(0, max(map(len, plain)), _PIECE_BYTES)
+    return b"".join(text[at : at + _PIECE_BYTES] for at in starts for text in plain)[:size]
 
-def identify(docs: DataFrame, model: LanguageModel, min_margin: float = 0.02) -> DataFrame:
-    """Add the ``closest`` language of each whole text, its ``margin``, and the accepted ``language``.
+
+def identify(docs: DataFrame, model: LanguageModel, min_margin: float = 0.03) -> DataFrame:
+    """Add each whole text's ``closest`` language, its ``margin``, and the accepted ``language``.
 
     The margin, from 0 to 1, is the share of bytes saved against the runner-up, or against the plain
     text if that is smaller. Below ``min_margin``, as for mixed and unknown languages, ``language``
-    is ``und``. Of equally close languages the first by name is taken.
+    is ``und``. Of equally close languages the commoner is taken, then the first by name.
 
     A text that is null or has no letter, and any text if no language was learned, is ``und`` in
     both columns with a margin of 0. Every row is judged on its own by its text alone, repeated or
     not, and nothing is shuffled. No rows give no rows.
     """
-    names = np.array([*model.dictionaries, UNDETERMINED], object)
+
+    def judge(text: str, lettered: bool) -> tuple[str, float, str]:
+        name, margin = model.closest(text) if lettered and model.dictionaries else (UNDETERMINED, 0)
+        return name, margin, name if margin >= min_margin else UNDETERMINED
 
     def compute(texts: pa.Array, lettered: pa.Array) -> pa.Array:
-        closest, margins = np.full(len(texts), -1), np.zeros(len(texts))
-        for row in np.flatnonzero(lettered) if model.dictionaries else ():
-            text = _plain(texts[row].as_py())
-            sizes = model.sizes(text)
-            best, *others = sorted(sizes)
-            closest[row] = sizes.index(best)
-            margins[row] = max(1 - best / min([len(text), *others]), 0)
-        accepted = np.where(margins >= min_margin, closest, -1)
-        return struct_array(closest=names[closest], margin=margins, language=names[accepted])
+        return pa.array(list(map(judge, texts.to_pylist(), lettered.to_pylist())), _VERDICT)
 
-    returns = "closest string, margin double, language string"
-    return with_fields(docs, map_texts(compute, returns, valid_text(), valid_text().rlike(_HAS_LETTER)))
+    returns, text = "closest string, margin double, language string", valid_text()
+    return with_fields(docs, map_texts(compute, returns, text, text.rlike(_HAS_LETTER)))
 
 
 def _plain(text: str) -> bytes:
-    """Case says nothing about the language, but would hide every match."""
-    return text.lower().encode()
+    """The words in lower case. Case, digits and punctuation say little, but would break matches."""
+    return b" " + b" ".join(text.lower().encode().translate(_LETTERS_ONLY).split()) + b" "
