@@ -31,7 +31,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides, and its ``verdict``.
+    """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule``, and the ``verdict``.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z in lower
     case, and the path from there to the next ``?`` or ``#``. A null url, or one without ``://``,
@@ -89,7 +89,7 @@ def index_rules(rules: DataFrame, token_counts: DataFrame) -> DataFrame:
         pattern.alias("pattern"),
         F.explode(_tokens(F.concat("path", F.lit("*")), _RULE_TOKEN)).alias("token"),
     )
-    rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
+    rarity = F.expr("struct(token = '', nvl(count, 0), -length(token), token)")
     return (
         lookup(choices, token_counts, ["token"], "left")
         .groupBy("rule", "action", "pattern")
