@@ -12,15 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from earshot.llm.batches import (
-    bounds_of,
-    flat_bytes,
-    list_array,
-    map_texts,
-    ranges,
-    struct_array,
-)
+from earshot.llm.batches import bounds_of, flat_bytes, list_array, map_texts, ranges, struct_array
 from earshot.llm.documents import valid_text, with_fields
 from earshot.llm.tokenizer import Tokenizer, Tokens
 
@@ -113,16 +107,12 @@ def format_conversations(
     A conversation is one row, unless its turn numbers pass a multiple of ``turns_per_part``: then
     it goes on in further parts, so that no task has to hold a conversation of any length.
 
-    Turns without a number come last, in the null part if there is one; equal numbers are ordered
+    Turns without a number come last, in a part without a number. Equal numbers are ordered
     by role and text, and repeated rows all count. A null role or text is empty, and the rows
     without a ``conv_id`` form one conversation. No rows give no rows.
     """
     role = F.coalesce("role", F.lit(""))
-    turn = F.struct(
-        "turn",
-        role.alias("role"),
-        template.escape(valid_text()).alias("body"),
-    )
+    turn = F.struct("turn", role.alias("role"), template.escape(valid_text()).alias("body"))
     parts = turns.groupBy("conv_id", F.expr(f"turn div {turns_per_part}").alias("part")).agg(
         F.sort_array(F.collect_list(turn)).alias("turns")
     )
@@ -223,9 +213,8 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
         F.size("ids").alias("n_tokens"),
         F.size(F.array_remove("loss_mask", False)).alias("loss_tokens"),
     )
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    returns = ", ".join(f"{f.name} {'string' if f.type == 'string' else 'long'}" for f in _DIGESTS)
-    return in_order.drop("part").mapInArrow(_digest, returns)
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return ordered.drop("part").mapInArrow(_digest, from_arrow_schema(_DIGESTS))
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

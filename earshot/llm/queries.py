@@ -40,7 +40,7 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether a document is in this one of ``folds`` fixed parts of all ids; a null id is in none."""
+    """Whether a document is in this one of ``folds`` fixed parts of the ids; null is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
@@ -114,7 +114,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 100)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's closest language, learned from two thirds of them, and whether it is sure."""
+    """Every document's closest language, learned from two thirds of them, and its margin."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold(1, 3)
     return language.identify(docs, language.train(docs.where(~held_out))).select(
         "doc_id",

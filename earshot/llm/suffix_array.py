@@ -74,7 +74,7 @@ def _smaller_than_successor(text: np.ndarray) -> np.ndarray:
 
 
 def _sort_directly(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
-    """Sort by eight bytes read as a number, which leaves the sort of whole prefixes little to do."""
+    """Sort by eight bytes read as a number first, which leaves the full sort little to do."""
     leading = _prefixes(text, 8)[suffixes].view(">u8").ravel().astype(np.uint64)
     suffixes = suffixes[np.argsort(leading)]
     keys = _prefixes(text, depth)[suffixes].view(f"V{depth}").ravel()

@@ -119,7 +119,7 @@ def _scan_tile(queries: pa.Table, candidates: pa.Table, lists: int, phase: _Phas
 
 def _matrix(*columns: pa.ChunkedArray) -> np.ndarray:
     """All the vectors as rows: of doubles, which multiply faster, if those are exact for them."""
-    vectors = pa.concat_arrays([column.combine_chunks().cast(pa.list_(pa.int64())) for column in columns])
+    vectors = pa.concat_arrays([column.combine_chunks() for column in columns])
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), lengths.max()), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten()
