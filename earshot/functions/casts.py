@@ -8,6 +8,9 @@ _CLOCK = r"[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
+# Spark's own cast also takes the literals of Java, such as "1d" and "0x1p-1".
+_DECIMAL = r"^\s*[+-]?[\d.]+(?:[eE][+-]?\d+)?\s*\z"
+
 
 def to_instant(text: str) -> str:
     """An ISO 8601 time as an instant; without an offset it is UTC, whatever the session zone."""
@@ -29,7 +32,7 @@ def to_double(text: str) -> str:
     """A finite number. NaN must not get through: Spark orders it above every threshold."""
     number = f"try_cast({text} AS double)"
     # Zero times an infinity is NaN too.
-    return f"nanvl({number} + 0 * {number}, NULL)"
+    return f"if({text} RLIKE r'{_DECIMAL}', nanvl({number} + 0 * {number}, NULL), NULL)"
 
 
 def to_boolean(text: str) -> str:

@@ -1,31 +1,37 @@
-"""Reading JSON text by a schema."""
+"""Reading JSON text by a schema.
+
+Spark's parsers stop after the first value and ignore whatever follows it. So each text is parsed
+inside an envelope, whose end is reached intact only if the text was one value and nothing more.
+"""
 
 from __future__ import annotations
 
 from earshot.functions.casts import convert
 
-# A field of this name receives the whole text if that is not JSON or does not fit the schema.
-MISFIT = "misfit"
+_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
-_OPTIONS = f"map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '{MISFIT}')"
 
+def parse(text: str, sql_type: str, salvage: bool = False) -> str:
+    """The JSON value in ``text`` as ``sql_type``, or null if it is not one such value.
 
-def parse(text: str, schema: str) -> str:
-    """The JSON object in ``text`` as a struct, whose fields are null if there is no such object."""
-    return f"from_json({text}, '{schema}', {_OPTIONS})"
+    With ``salvage``, a nested value of the wrong shape spoils nothing else. Only a text that holds
+    one is parsed a second time, by a much slower parser.
+    """
+    schema = f"values array<{sql_type}>, ended boolean, misfit string"
+    parsed = f"array(from_json({_enveloped(text)}, '{schema}', {_OPTIONS}))"
+    if salvage:
+        again = f"try_variant_get(try_parse_json({_enveloped(text)}), '$', 'struct<{schema}>')"
+        parsed = f"transform({parsed}, first -> if(first.misfit IS NULL, first, {again}))"
+    intact = "it.ended AND size(it.values) = 2 AND it.values[1] IS NULL"
+    return f"transform({parsed}, it -> if({intact}, it.values[0], NULL))[0]"
 
 
 def unpack(text: str, schema: str) -> str:
-    """The fields of :func:`parse` as columns.
+    """The fields of the JSON object in ``text`` as columns, all null if there is no such object.
 
     This is a generator, so Spark cannot copy it into later filters and parses each text only once.
     """
-    return f"inline(array({parse(text, schema)}))"
-
-
-def salvage(text: str, schema: str) -> str:
-    """As :func:`parse`, but a nested value of the wrong shape spoils nothing else. Much slower."""
-    return f"try_variant_get(try_parse_json({text}), '$', 'struct<{schema}>')"
+    return f"inline(array({parse(text, f'struct<{schema}>')}))"
 
 
 def is_object(text: str) -> str:
@@ -33,7 +39,16 @@ def is_object(text: str) -> str:
     return f"{parse(text, 'map<string, string>')} IS NOT NULL"
 
 
+def is_json(text: str) -> str:
+    """Whether ``text`` is a JSON value of any kind."""
+    return f"({parse(text, 'string')} IS NOT NULL OR trim({text}) = 'null')"
+
+
 def or_default(variant: str, sql_type: str, default: str) -> str:
     """A field that was read as a variant: ``default`` if it is absent, but null if written so."""
     value = convert(f"try_variant_get({variant}, '$', 'string')", sql_type)
     return f"if({variant} IS NULL, {default}, {value})"
+
+
+def _enveloped(text: str) -> str:
+    return f"""concat('{{"values":[', {text}, ',null],"ended":true}}')"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from earshot.functions.casts import to_bigint
 from earshot.functions.dates import date_of
-from earshot.functions.payloads import MISFIT, parse, salvage
+from earshot.functions.payloads import is_json, parse
 from earshot.functions.sql import EARLIER_ROWS, aliased, named, over
 from earshot.operators.joins import stack_named
 
@@ -45,11 +45,9 @@ PLAYLIST_ITEMS = Collection("playlist_items", (*PULL, "playlist_id"), "page_offs
 
 
 def _with_response(pages: DataFrame, fields: str) -> DataFrame:
-    """Add the ``fields`` of each body as ``response``. Only a misfit is parsed a second time."""
-    schema = f"{fields}, {MISFIT} string"
-    response = f"if(parsed.{MISFIT} IS NULL, parsed, {salvage('body', schema)}) AS response"
-    parsed = pages.selectExpr("*", f"explode(array({parse('body', schema)})) AS parsed")
-    return parsed.selectExpr(*pages.columns, response)
+    """Add the ``fields`` of each body as ``response``."""
+    response = parse("body", f"struct<{fields}>", salvage=True)
+    return pages.selectExpr("*", f"explode(array({response})) AS response")
 
 
 def _with_outline(pages: DataFrame, collection: Collection) -> DataFrame:
@@ -69,8 +67,8 @@ def page_items(pages: DataFrame, collection: Collection, schema: str) -> DataFra
 
 def unreadable_pages(pages: DataFrame, collection: Collection) -> DataFrame:
     """The pages without a usable list, unchanged, each with a ``reason``."""
-    reason = """CASE WHEN body IS NULL THEN 'no body'
-        WHEN try_parse_json(body) IS NULL THEN 'not JSON' ELSE 'no list' END"""
+    reason = f"""CASE WHEN body IS NULL THEN 'no body'
+        WHEN NOT {is_json("body")} THEN 'not JSON' ELSE 'no list' END"""
     unusable = _with_outline(pages, collection).where("listed IS NULL")
     return unusable.selectExpr(*pages.columns, f"{reason} AS reason")
 

@@ -55,6 +55,17 @@ def test_an_odd_item_does_not_spoil_the_others(spark, data, odd):
     assert values(flat, "item_index", "track_id") == [(0, None), (1, "t")]
 
 
+def test_a_page_with_text_after_its_json_is_unreadable(spark, data):
+    # Corrupted responses, made up for the test; the odd item takes the second to the slower parser.
+    bodies = ['{"items": [{}]}<html>', '{"items": [7, {}]} {}']
+    folder = data(play_pages=[page(body, pull=body) for body in bodies])
+    scanned = extraction.scan_play_pages(spark, folder)
+    assert values(scanned, "item_count", "accepted") == [(0, False)] * 2
+    report = extraction.unreadable_page_report(spark, folder)
+    assert values(report, "reason", "pages") == [("not JSON", 2)]
+    assert play_records(read_table(spark, folder, "play_pages")).isEmpty()
+
+
 def test_json_that_is_cut_off_anywhere_is_unreadable(spark, data):
     def cut_versions(content: dict) -> list[str]:
         """Every way to cut the JSON short; these corrupted texts are made up for the test."""

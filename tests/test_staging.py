@@ -28,7 +28,10 @@ CONVERSIONS = {
         "": None,
     },
     "bigint": {"7": 7, "-7": -7, "7.0": 7, "1.2E3": 1200, "1e30": None, "n/a": None, "": None},
-    "double": {"1e-05": 1e-05, "NaN": None, "-Infinity": None, "1e999": None, "loud": None},
+    "double": {
+        **{"1e-05": 1e-05, "-.5": -0.5},
+        **dict.fromkeys(["NaN", "-Infinity", "1e999", "loud", "1d", "0.5f", "0x1p-1", "1.2.3"]),
+    },
     "boolean": {"true": True, "false": False, "yes": None, "1": None},
 }
 
@@ -60,6 +63,18 @@ def test_a_bare_nan_spoils_one_value_but_single_quotes_are_not_json(spark, data)
     assert values(staged, "track_id", "energy", "tempo") == [(None, None, None), ("t", None, 90)]
 
 
+def test_a_payload_with_anything_after_its_object_is_not_json(spark, data):
+    # Malformed payloads, made up for the test.
+    good = '{"track_id": "t"}'
+    endings = [" junk", good, f",{good}", "}", "]", ",", '],"ended":true}']
+    payloads = [f" {good}\n", *(good + ending for ending in endings)]
+    folder = data(raw_plays=[raw_play(text, listener) for listener, text in enumerate(payloads)])
+    staged = values(marts.staged_plays(spark, folder), "listener_id", "track_id")
+    assert [track for _, track in staged] == ["t", *[None] * 7]
+    report = quality.quarantine_bad_casts(spark, folder)
+    assert [row[1] for row in values(report)] == ["raw_data"] and 7 in values(report)[0]
+
+
 def test_two_spellings_of_an_instant_stay_two_plays_and_are_reported(spark, data):
     folder = data(raw_plays=[play("10:00:00"), play("10:00:00.000")])
     assert marts.staged_plays(spark, folder).count() == 2
