@@ -1,70 +1,101 @@
-"""The arithmetic of the nearest-neighbour search, on one cell of vectors at a time.
+"""The arithmetic of the nearest-neighbour search, on one bounded group of vectors at a time.
 
-A cell holds the vectors that are nearer to its centre than to any other. This module runs inside
-tasks and imports nothing else from the library, so that it can be sent along with them.
+Cells are the leaves of a k-d tree. This module runs inside tasks and imports nothing else from the
+library, so that it can be sent along with them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The most distances that are held at once.
-_BLOCK = 1 << 16
+# The most distances that are held at once, and the most probes that descend the tree together.
+_BLOCK, _DESCENDING = 1 << 16, 256
 
 # Rounding must never exclude a true neighbour, so comparisons allow this much, relative to scale.
 _SLACK = 1e-12
 
 
-def add_cell(points: pa.RecordBatch, centres: np.ndarray) -> pa.RecordBatch:
+class Tree:
+    """Halves a ``sample`` of vectors ``depth`` times, each part along its widest axis.
+
+    The root is node 1, and the children of node n are 2n and 2n + 1.
+    """
+
+    def __init__(self, sample: np.ndarray, depth: int):
+        self.dimensions, self._depth = sample.shape[1], depth
+        self._axes, self._cuts = np.zeros(1 << depth, int), np.full(1 << depth, np.inf)
+        parts = [sample]
+        for level in range(depth):
+            halves = []
+            for node, part in enumerate(parts, 1 << level):
+                if len(part) > 1:
+                    self._axes[node] = part.var(axis=0).argmax()
+                    values = np.sort(part[:, self._axes[node]])
+                    below_top = np.searchsorted(values, values[-1])
+                    self._cuts[node] = values[min(len(part) // 2, below_top) - 1]
+                above = part[:, self._axes[node]] > self._cuts[node]
+                halves += part[~above], part[above]
+            parts = halves
+
+    def cells(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell that holds each vector."""
+        nodes, rows = np.ones(len(vectors), np.int32), np.arange(len(vectors))
+        for _ in range(self._depth):
+            nodes = 2 * nodes + (vectors[rows, self._axes[nodes]] > self._cuts[nodes])
+        return nodes
+
+    def cells_within(self, vectors: np.ndarray, limits: np.ndarray) -> Iterator[np.ndarray]:
+        """In batches, each vector's row over each cell within its limit of squared distance."""
+        for start in range(0, len(vectors), _DESCENDING):
+            rows = np.arange(start, min(start + _DESCENDING, len(vectors)))
+            nodes, gaps = np.ones(len(rows), int), np.zeros((len(rows), self.dimensions))
+            for _ in range(self._depth):
+                beyond = vectors[rows, self._axes[nodes]] - self._cuts[nodes]
+                far_gaps = gaps.copy()
+                far_gaps[np.arange(len(rows)), self._axes[nodes]] = beyond**2
+                far = far_gaps.sum(axis=1) <= limits[rows]
+                near = 2 * nodes + (beyond > 0)
+                rows, nodes = np.append(rows, rows[far]), np.append(near, near[far] ^ 1)
+                gaps = np.vstack([gaps, far_gaps[far]])
+            yield np.stack([rows, nodes])
+
+
+def add_cell(points: pa.RecordBatch, tree: Tree) -> pa.RecordBatch:
     """Add the ``cell`` of each vector."""
-    vectors = _vectors(points, centres.shape[1])
-    cells = np.empty(len(vectors), np.int32)
-    for rows, squares in _squared_distances(vectors, centres):
-        cells[rows] = squares.argmin(axis=1)
-    return points.append_column("cell", pa.array(cells))
+    return points.append_column("cell", pa.array(tree.cells(vectors_of(points, tree.dimensions))))
 
 
-def plan_visits(cell: pa.Table, centres: np.ndarray, count: int, reach: float) -> pa.Table:
-    """Send one cell's probes to the cells that may hold their ``count`` nearest candidates.
+def plan_visits(group: pa.Table, tree: Tree, count: int, reach: float) -> pa.Table:
+    """Send some probes of one cell to the cells that may hold their ``count`` nearest candidates.
 
-    A probe's own cell gives a radius within which that many are sure to lie. It visits another cell
-    if the plane halfway between the two centres is within ``reach`` times that radius. All probes
-    for the same cell travel in one row.
+    The group's candidates give a radius within which that many are sure to lie. A probe visits the
+    cells within ``reach`` times that radius. All probes for the same cell travel in one row.
     """
-    home = centres[cell["cell"][0].as_py()]
-    probes = cell.filter(cell["is_probe"])
-    vectors = _vectors(probes, len(home))
-    members = _vectors(cell.filter(cell["is_candidate"]), len(home))
+    probes = group.filter(group["is_probe"])
+    vectors = vectors_of(probes, tree.dimensions)
+    members = vectors_of(group.filter(group["is_candidate"]), tree.dimensions)
     limits = np.full(len(vectors), np.inf)
     if len(members) >= count:
-        for rows, squares in _squared_distances(vectors - home, members - home):
+        near, local = vectors - members[0], members - members[0]
+        for rows, squares in _squared_distances(near, local):
             limits[rows] = _kth_smallest(squares, count)
-        limits += _rounding(vectors - home, members - home)
-
-    others = centres - home
-    apart = np.linalg.norm(others, axis=1)
-    halfway = apart**2 / 2 - _SLACK * (1 + home @ home)
-    # No plane is further from a probe than this, so an unknown radius need not be infinite.
-    furthest = np.linalg.norm(vectors - home, axis=1) + apart.max()
-    reaching = np.c_[vectors - home, np.minimum(reach * np.sqrt(limits), furthest)]
-    crossed = np.empty((len(centres), len(vectors)), bool)
-    for rows, margins in _products(np.c_[others, apart], reaching):
-        crossed[rows] = margins >= halfway[rows, None]
-
-    targets = np.flatnonzero(crossed.any(axis=1))
-    visitors = [np.flatnonzero(crossed[target]) for target in targets]
-    ids, packed = probes["id"].combine_chunks(), np.c_[vectors, limits]
+        limits += _rounding(near, local)
+
+    visits = np.hstack([np.empty((2, 0), int), *tree.cells_within(vectors, reach**2 * limits)])
+    visitors, cells = visits[:, np.argsort(visits[1])]
+    targets, starts = np.unique(cells, return_index=True)
+    bounds = np.append(starts, len(cells))
+    packed = np.c_[vectors, limits][visitors]
     return pa.table(
         {
             "cell": pa.array(targets, pa.int32()),
-            "ids": pa.ListArray.from_arrays(
-                np.cumsum([0, *map(len, visitors)]), ids.take(_joined(visitors))
-            ),
-            "probes": pa.array([packed[some].tobytes() for some in visitors], pa.binary()),
+            "ids": pa.ListArray.from_arrays(bounds, probes["id"].combine_chunks().take(visitors)),
+            "probes": pa.array([packed[a:b].tobytes() for a, b in pairwise(bounds)], pa.binary()),
         }
     )
 
@@ -72,7 +103,7 @@ def plan_visits(cell: pa.Table, centres: np.ndarray, count: int, reach: float) -
 def search(visits: pa.Table, cell: pa.Table, dimensions: int, count: int) -> pa.Table:
     """For each visitor, the ``count`` nearest of a cell's candidates in its radius, with ties."""
     packed = np.frombuffer(b"".join(visits["probes"].to_pylist())).reshape(-1, dimensions + 1)
-    vectors, members = packed[:, :-1], _vectors(cell, dimensions)
+    vectors, members = packed[:, :-1], vectors_of(cell, dimensions)
     visitors, found = [], []
     if len(members):
         near, local = vectors - members[0], members - members[0]
@@ -98,7 +129,8 @@ def search(visits: pa.Table, cell: pa.Table, dimensions: int, count: int) -> pa.
     )
 
 
-def _vectors(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
+def vectors_of(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
+    """The column ``vector`` as a matrix."""
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(-1, dimensions)
 
 

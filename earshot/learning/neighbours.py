@@ -1,34 +1,34 @@
 """Nearest neighbours in a space of few dimensions, without comparing all pairs.
 
-Space is cut into cells around a sample of the vectors, so dense regions get many small cells. Each
-vector is then sent only to the cells that are near enough to hold one of its neighbours, and is
-compared with their vectors there. With n vectors, a cell holds about the square root of n.
+Space is cut into cells by a tree that is built on a sample of the vectors, so dense regions get
+small cells. Each vector is then sent only to the cells that are near enough to hold one of its
+neighbours, and is compared with their vectors there. With n vectors that takes about n log n steps.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from earshot.functions.sql import named
 from earshot.learning import cells
-from earshot.operators.joins import lookup
+from earshot.operators.joins import lookup, no_rows
 from earshot.operators.ranking import top_k
 from earshot.sources.scratch import materialize
 
 # Executors then need NumPy and Arrow, but not this library.
 cloudpickle.register_pickle_by_value(cells)
 
-# Every task gets all centres, so their number is bounded: 8 MB of them in eight dimensions.
-_MAX_CELLS = 1 << 17
+# This bounds the sample at a million vectors, and the tree that every task gets at 2 MB. Beyond it
+# cells grow, and are split into groups like any other that is crowded.
+_MAX_DEPTH, _SAMPLED_PER_CELL = 17, 8
 
+_VISITS = "cell int, ids array<string>, probes binary"
 _FOUND = "probe string, neighbour string, distance double"
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, reach: float = 1.0, cell_size: int = 1024
+    points: DataFrame, k: int, reach: float = 1.0, cell_size: int = 512, group_size: int = 8192
 ) -> DataFrame:
     """For every point, the ``k`` nearest other candidates by Euclidean distance.
 
@@ -37,7 +37,8 @@ def nearest_neighbours(
 
     With a ``reach`` of 1 the result is exact. A smaller one visits fewer cells, and may overlook a
     neighbour only if it is further than ``reach`` times the last one found. ``cell_size``, the
-    smallest mean number of candidates in a cell, trades arithmetic against shuffling.
+    most candidates in an average cell, trades arithmetic against shuffling. No task holds much more
+    than ``group_size`` points and as many candidates, however they are distributed.
     """
     if not 0 < reach <= 1:
         raise ValueError(f"the reach must be above 0 and at most 1: {reach}")
@@ -49,7 +50,7 @@ def nearest_neighbours(
             "id", "vector", "is_candidate", "rank = 1 AS is_probe"
         )
     )
-    near = _search(distinct, count, reach, cell_size)
+    near = _search(distinct, count, reach, cell_size, group_size)
     found = top_k(near, ["probe"], "distance, neighbour", count)
     probes = distinct.where("is_probe").selectExpr("vector", "id AS probe")
     behind_itself = "int(is_candidate AND (distance > 0 OR neighbour > id))"
@@ -60,27 +61,68 @@ def nearest_neighbours(
     )
 
 
-def _search(points: DataFrame, count: int, reach: float, cell_size: int) -> DataFrame:
+def _search(
+    points: DataFrame, count: int, reach: float, cell_size: int, group_size: int
+) -> DataFrame:
     """At least ``count`` near candidates of every probe, or all that there are."""
     candidates = points.where("is_probe AND is_candidate").select("vector")
     size = candidates.count()
     if size == 0:
-        return points.sparkSession.createDataFrame([], _FOUND)
-    number = min(math.ceil(size / cell_size), math.isqrt(size), _MAX_CELLS)
+        return no_rows(points.sparkSession, _FOUND)
+    depth = min(((size - 1) // cell_size).bit_length(), _MAX_DEPTH)
     drawn = candidates.selectExpr("vector", "xxhash64(vector) AS draw")
-    sample = drawn.orderBy("draw").take(number)
-    centres = np.array([row.vector for row in sample])
+    sample = drawn.orderBy("draw").limit(_SAMPLED_PER_CELL << depth).toArrow()
+    tree = cells.Tree(cells.vectors_of(sample, len(sample["vector"][0])), depth)
 
     def place(batches):
-        return (cells.add_cell(batch, centres) for batch in batches)
+        return (cells.add_cell(batch, tree) for batch in batches)
 
-    def plan(cell):
-        return cells.plan_visits(cell, centres, count, reach)
+    def plan(group):
+        return cells.plan_visits(group, tree, count, reach)
 
-    def search(visits, cell):
-        return cells.search(visits, cell, centres.shape[1], count)
+    def search(visits, members):
+        return cells.search(visits, members, tree.dimensions, count)
 
     placed = materialize(points.mapInArrow(place, f"{points.schema.toDDL()}, cell int"))
-    visits = placed.groupBy("cell").applyInArrow(plan, "cell int, ids array<string>, probes binary")
-    members = placed.where("is_candidate").select("id", "vector", "cell")
-    return visits.groupBy("cell").cogroup(members.groupBy("cell")).applyInArrow(search, _FOUND)
+    sizes = materialize(cell_sizes(placed, group_size))
+    visits = home_groups(placed, sizes).groupBy("cell", "block").applyInArrow(plan, _VISITS)
+    visitors, members = visiting_groups(materialize(visits), placed, sizes, group_size)
+    group = ("cell", "block", "chunk")
+    return visitors.groupBy(*group).cogroup(members.groupBy(*group)).applyInArrow(search, _FOUND)
+
+
+def cell_sizes(placed: DataFrame, group_size: int) -> DataFrame:
+    """Into how many ``blocks`` each cell's probes are cut, and its candidates into ``chunks``."""
+    parts = {"blocks": "is_probe", "chunks": "is_candidate"}
+    counts = {name: f"count_if({kind}) div {group_size} + 1" for name, kind in parts.items()}
+    return placed.groupBy("cell").agg(*named(**counts))
+
+
+def home_groups(placed: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each ``block`` of a cell's probes, with a copy of the first chunk of its candidates."""
+    own, shown = "pmod(xxhash64(id, 1), blocks)", "is_candidate AND pmod(xxhash64(id), chunks) = 0"
+    blocks = f"CASE WHEN {shown} THEN sequence(0L, blocks - 1) WHEN is_probe THEN array({own}) END"
+    copies = lookup(placed, sizes, ["cell"]).selectExpr("*", f"explode({blocks}) AS block")
+    roles = f"is_probe AND block = {own} AS is_probe", f"{shown} AS is_candidate"
+    return copies.selectExpr("cell", "block", "id", "vector", *roles)
+
+
+def visiting_groups(
+    visits: DataFrame, placed: DataFrame, sizes: DataFrame, group_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """A cell's visitors and its candidates, so that each ``block`` of them meets each ``chunk``."""
+    crowds = visits.groupBy("cell").agg(*named(blocks=f"sum(size(ids)) div {group_size} + 1"))
+    parts = crowds.join(sizes.drop("blocks"), "cell")
+    visitors = lookup(visits, parts, ["cell"]).selectExpr(
+        *visits.columns,
+        "pmod(xxhash64(ids[0]), blocks) AS block",
+        "explode(sequence(0L, chunks - 1)) AS chunk",
+    )
+    members = lookup(placed.where("is_candidate"), parts, ["cell"]).selectExpr(
+        "cell",
+        "id",
+        "vector",
+        "pmod(xxhash64(id), chunks) AS chunk",
+        "explode(sequence(0L, blocks - 1)) AS block",
+    )
+    return visitors, members

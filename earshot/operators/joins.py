@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from earshot.functions.sql import quoted
 
@@ -38,6 +39,12 @@ def lookup(
     return joined.drop(*theirs.values())
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that it drops joins with it."""
+    fields = schema if isinstance(schema, StructType) else f"struct<{schema}>"
+    return spark.range(1).select(F.inline(F.array(F.lit(None).cast(fields)))).limit(0)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a missing column is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
