@@ -1,11 +1,13 @@
-"""A vector per track, learned only from the tracks that are played next to it in sessions.
+"""A vector per track or artist, learned only from those that are played next to it in sessions.
 
 The table of adjacent plays is factorized by alternating least squares, which keeps both the table
-and the vectors spread over the cluster. Vectors have length 1, so a dot product is their cosine.
+and the vectors spread over the cluster.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 
@@ -13,50 +15,86 @@ from earshot.functions.sql import named
 from earshot.operators.joins import lookup
 from earshot.operators.ranking import number_ids
 from earshot.operators.sessions import adjacent
-from earshot.sources.scratch import Scratch, materialize
+from earshot.sources.scratch import Scratch
+
+
+@dataclass(frozen=True)
+class Factorization:
+    """How vectors are learned. They follow from these values and the data, not from the cluster.
 
-# The pairs of tracks that one block of the factorization should hold at most, and at least.
-_LARGEST_BLOCK, _SMALLEST_BLOCK = 5_000_000, 50_000
+    The work is split into ``blocks``, each of which should hold no more than a few million pairs.
+    """
+
+    dimensions: int = 16
+    blocks: int = 4
+    iterations: int = 6
+    seed: int = 1
 
 
-def track_embeddings(
-    plays: DataFrame, dimensions: int = 16, iterations: int = 6, seed: int = 1
+def factorize(
+    pairs: DataFrame, how: Factorization, scratch: Scratch, nonnegative: bool = False
 ) -> DataFrame:
-    """Each played track with its ``plays`` and its ``embedding``. ``plays`` is read several times.
+    """The ``features`` of each ``id``, from all the ``pairs`` (id, other, closeness), both ways."""
+    pairs, size = scratch.store_and_measure(pairs, "count(*)")
+    if size == 0:
+        return pairs.selectExpr("id", "cast(NULL AS array<float>) AS features")
+    numbers = scratch.store(number_ids(pairs.select("id").distinct(), "id"))
+    others = numbers.selectExpr("id AS other", "row_no AS other_no")
+    model = ALS(
+        userCol="row_no",
+        itemCol="other_no",
+        ratingCol="closeness",
+        implicitPrefs=True,
+        nonnegative=nonnegative,
+        alpha=20,
+        regParam=1,
+        rank=how.dimensions,
+        maxIter=how.iterations,
+        numUserBlocks=how.blocks,
+        numItemBlocks=how.blocks,
+        seed=how.seed,
+    ).fit(lookup(lookup(pairs, numbers, ["id"]), others, ["other"]))
+    factors = model.userFactors.withColumnRenamed("id", "row_no")
+    return scratch.store(numbers.join(factors, "row_no").drop("row_no"))
+
+
+def track_embeddings(plays: DataFrame, how: Factorization, scratch: Scratch) -> DataFrame:
+    """Each played track with its ``plays`` and an ``embedding`` of length 1. Reads ``plays`` twice.
 
     A track that was never played beside another has nothing to learn from, and a null embedding.
     """
-    spark = plays.sparkSession
-    with Scratch(spark) as scratch:
-        counts = plays.where("track_id != ''").groupBy("track_id").agg(*named(plays="count(*)"))
-        tracks = scratch.store(number_ids(counts, "track_id").withColumnRenamed("row_no", "id"))
-        ids = tracks.select("track_id", "id")
-        pairs, size = scratch.store_and_measure(
-            adjacent(lookup(plays, ids, ["track_id"], "left"), "id")
-            .groupBy("id", "other")
-            .agg(*named(closeness="log1p(count(*))")),
-            "count(*)",
-        )
-        if size == 0:
-            unknown = "cast(NULL AS array<float>) AS embedding"
-            return materialize(tracks.selectExpr("track_id", "plays", unknown))
-        cores = spark.sparkContext.defaultParallelism
-        blocks = max(min(size // _SMALLEST_BLOCK, cores), size // _LARGEST_BLOCK, 1)
-        model = ALS(
-            userCol="id",
-            itemCol="other",
-            ratingCol="closeness",
-            implicitPrefs=True,
-            alpha=20,
-            regParam=1,
-            rank=dimensions,
-            maxIter=iterations,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            seed=seed,
-        ).fit(pairs)
-        length = "sqrt(aggregate(features, 0D, (total, x) -> total + x * x))"
-        vectors = model.userFactors.selectExpr("*", f"{length} AS length").selectExpr(
-            "id", "transform(features, x -> float(if(length > 0, x / length, 0))) AS embedding"
+    pairs = (
+        adjacent(plays, "track_id")
+        .where("track_id != '' AND other != ''")
+        .groupBy(*named(id="track_id"), "other")
+        .agg(*named(closeness="log1p(count(*))"))
+    )
+    length = "sqrt(aggregate(features, 0D, (total, x) -> total + x * x))"
+    unit = "transform(features, x -> float(if(length > 0, x / length, 0)))"
+    vectors = factorize(pairs, how, scratch).selectExpr("*", f"{length} AS length")
+    counts = plays.where("track_id != ''").groupBy("track_id").agg(*named(plays="count(*)"))
+    return counts.join(vectors.selectExpr("id track_id", f"{unit} embedding"), "track_id", "left")
+
+
+def evaluate(embedded: DataFrame, plays: DataFrame) -> DataFrame:
+    """The mean cosine of two tracks by one artist, which training never sees, and of any two.
+
+    The sum over all pairs of unit vectors follows from the square of their sum, so none is formed.
+    """
+    artists = plays.groupBy("track_id").agg(*named(artist_id="min(artist_id)")).dropna()
+    cosine = "try_divide(sum(if({0}, square - n, 0)), sum(if({0}, n * (n - 1D), 0)))"
+    return (
+        embedded.join(artists, "track_id")
+        .selectExpr("artist_id", "posexplode(embedding) AS (axis, value)")
+        .rollup("axis", "artist_id")
+        .agg(*named(total="sum(value)", n="count(*)"))
+        .where("axis IS NOT NULL")
+        .groupBy("artist_id")
+        .agg(*named(square="sum(total * total)", n="max(n)"))
+        .agg(
+            *named(
+                same_artist_cosine=cosine.format("artist_id IS NOT NULL"),
+                baseline_cosine=cosine.format("artist_id IS NULL"),
+            )
         )
-        return materialize(tracks.join(vectors, "id", "left").drop("id"))
+    )

@@ -1,56 +1,101 @@
 """Each listener's plays on the days of the coming week.
 
 A listener's rhythm is their mean plays per weekday, with recent weeks weighing more. A weekday that
-has been seen only a few times is drawn toward the listener's mean over all days.
+has been seen only a few times is drawn toward the listener's mean over all days. How strongly both
+apply is fitted on the weeks before the forecast.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from earshot.functions.dates import date_of
 from earshot.functions.sql import named
 from earshot.operators.marts import LISTENER
+from earshot.operators.sessions import timed
 
-# How much a week weighs against the one after it.
-_DECAY = 0.75
 
-# The weeks of evidence that a listener's overall mean counts as, for any one weekday.
-_MEAN_WEEKS = 6
+class Weights(NamedTuple):
+    """What a forecast depends on besides the plays.
 
-# Someone who has only just started is taken to have been silent for the rest of these weeks.
-_MIN_WEEKS = 4
+    A week weighs ``decay`` times the one after it. For any one weekday, the overall mean counts as
+    ``mean_weeks`` of evidence. Someone who has only just started is taken to have been silent for
+    the rest of ``min_weeks``.
+    """
+
+    decay: float
+    mean_weeks: float
+    min_weeks: float
+
+
+# The values that are tried for each of the weights.
+_CHOICES = ((0.5, 0.75, 0.9), (0, 2, 8, 32), (1, 4))
 
 
-def forecast_week(plays: DataFrame, start: date) -> DataFrame:
-    """The predicted plays on the seven UTC days from ``start``, learned from the plays before it.
+def daily_counts(plays: DataFrame, start: date) -> DataFrame:
+    """Each listener's ``plays`` per UTC ``day``, which is counted from ``start``."""
+    day = f"datediff({date_of('played_at')}, DATE '{start.isoformat()}')"
+    return timed(plays).groupBy(*LISTENER, *named(day=day)).agg(*named(plays="count(*)"))
+
+
+def fit_weights(days: DataFrame, trial_weeks: int = 3) -> Weights:
+    """The weights that would have forecast the last ``trial_weeks`` before day 0 best."""
+    earlier = days.where("day < 0").selectExpr("*", f"explode(sequence(1, {trial_weeks})) AS trial")
+    shifted = earlier.selectExpr(*LISTENER, "trial", "day + 7 * trial AS day", "plays")
+    best = (
+        _forecasts(shifted, [*LISTENER, "trial"], _CHOICES)
+        .groupBy(*Weights._fields)
+        .agg(*named(error="round(sum(pow(actual_plays - predicted_plays, 2)), 3)"))
+        .orderBy("error", *Weights._fields)
+        .drop("error")
+        .first()
+    )
+    return Weights(*(best or map(min, _CHOICES)))
+
+
+def forecast_week(days: DataFrame, start: date, weights: Weights) -> DataFrame:
+    """The predicted plays on the seven days from ``start``, from the :func:`daily_counts` before.
 
     Beside each stand the day's actual plays, as far as they are known, and those a week earlier.
     """
-    first_day = f"DATE '{start.isoformat()}'"
-    weight = f"pow({_DECAY}D, (-1 - day) DIV 7)"
-    weeks = f"greatest((6 - min(day)) DIV 7, {_MIN_WEEKS})"
-    figures = {
-        "first_day": "min(day)",
-        "seen": f"(1 - pow({_DECAY}D, {weeks})) / (1 - {_DECAY}D)",
-        "past": f"sum(if(day < 0, {weight}, 0))",
-    }
-    days = []
+    return _forecasts(days, LISTENER, [[weight] for weight in weights]).selectExpr(
+        *LISTENER,
+        f"DATE '{start.isoformat()}' + day AS play_date",
+        "predicted_plays",
+        "actual_plays",
+        "last_week_plays",
+    )
+
+
+def _forecasts(days: DataFrame, keys: Sequence[str], choices: Sequence[Sequence]) -> DataFrame:
+    """A row per key with a play before day 0, combination of weights, and day from 0 to 6."""
+    decays, *later_weights = (
+        f"explode(array({', '.join(f'{value}D' for value in values)})) AS {name}"
+        for name, values in zip(Weights._fields, choices)
+    )
+    weighted = "plays * pow(decay, (-1 - day) DIV 7)"
+    figures = {"first_day": "min(day)", "past": f"sum(if(day < 0, {weighted}, 0))"}
+    seen = "((1 - pow(decay, greatest((6 - first_day) DIV 7, min_weeks))) / (1 - decay))"
+    rows = []
     for day in range(7):
-        figures[f"past_{day}"] = f"sum(if(day < 0 AND pmod(day, 7) = {day}, {weight}, 0))"
-        figures[f"actual_{day}"] = f"count_if(day = {day})"
-        figures[f"last_{day}"] = f"count_if(day = {day - 7})"
-        predicted = f"(past_{day} + {_MEAN_WEEKS} * past / seen / 7) / (seen + {_MEAN_WEEKS})"
-        days.append(f"{first_day} + {day}, {predicted}, actual_{day}, last_{day}")
-    columns = "play_date, predicted_plays, actual_plays, last_week_plays"
+        figures[f"past_{day}"] = f"sum(if(day < 0 AND pmod(day, 7) = {day}, {weighted}, 0))"
+        figures[f"actual_{day}"] = f"sum(if(day = {day}, plays, 0))"
+        figures[f"last_{day}"] = f"sum(if(day = {day - 7}, plays, 0))"
+        predicted = f"(past_{day} + mean_weeks * past / seen / 7) / (seen + mean_weeks)"
+        rows.append(f"{day}, {predicted}, actual_{day}, last_{day}")
+    columns = "day, predicted_plays, actual_plays, last_week_plays"
     return (
-        plays.selectExpr(*LISTENER, f"datediff({date_of('played_at')}, {first_day}) AS day")
-        .groupBy(*LISTENER)
+        days.selectExpr("*", decays)
+        .groupBy(*keys, "decay")
         .agg(*named(**figures))
         .where("first_day < 0")
-        .selectExpr(*LISTENER, f"stack(7, {', '.join(days)}) AS ({columns})")
+        .selectExpr("*", *later_weights)
+        .selectExpr("*", f"{seen} AS seen")
+        .selectExpr(*keys, *Weights._fields, f"stack(7, {', '.join(rows)}) AS ({columns})")
     )
 
 

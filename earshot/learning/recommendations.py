@@ -1,38 +1,39 @@
 """Artists that a listener has not played yet and is likely to.
 
-The model has three tables: each listener's taste, the artists that each artist is heard next to,
-and each artist's popularity. A score blends what the listener's artists lead to with popularity.
-Listeners are never scored against all artists: one that none of theirs leads to can only win on
-popularity, so the most popular unplayed ones stand in exactly for the rest.
+Artists are grouped into *scenes* by factorizing all the links between those that are heard next to
+each other. A listener is taken to pick either any artist by popularity, or one of their own scenes
+by their taste for it and then an artist by popularity within it.
+
+Listeners are never scored against all artists. Within a scene the more popular artist always scores
+higher, so the first unplayed ones of each of their scenes, and overall, stand in exactly for all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from earshot.functions.sql import named
+from earshot.functions.sql import aliased, named, over
+from earshot.learning.embeddings import Factorization, factorize
 from earshot.operators.joins import lookup, stack, stack_named
 from earshot.operators.marts import LISTENER
 from earshot.operators.ranking import number_rows, top_k
 from earshot.operators.sessions import adjacent
+from earshot.sources.scratch import Scratch
 
 _PAIR = (*LISTENER, "artist_id")
 
-# Amounts of evidence at which it is half believed: listeners linking artists, and summed taste.
-_LINKS_FOR_HALF, _TASTE_FOR_HALF = 10, 2
-
-# The part of a score that a fully believed taste decides; popularity decides the rest.
-_TASTE_SHARE = 0.5
+# The scene of artists that are never heard next to another.
+_NO_SCENE = -1
 
 
 class Model(NamedTuple):
-    """The three tables that the ``learn_*`` functions give."""
+    """The tables that :func:`learn_tastes` and :func:`learn_artists` give."""
 
     tastes: DataFrame
-    popularity: DataFrame
-    affinities: DataFrame
+    artists: DataFrame
 
 
 def learn_tastes(plays: DataFrame) -> DataFrame:
@@ -41,71 +42,84 @@ def learn_tastes(plays: DataFrame) -> DataFrame:
     return credited.groupBy(*_PAIR).agg(*named(weight="log1p(count(*))"))
 
 
-def learn_popularity(tastes: DataFrame) -> DataFrame:
-    """Each artist's share of all listener-artist pairs, and their ``place`` by it, ties by id."""
-    shares = tastes.groupBy("artist_id").agg(
-        *named(popularity=f"count(*) / {max(tastes.count(), 1)}", tier="-count(*)")
-    )
-    # The long tail shares one tier, which the initial of the id splits in sort order.
-    blocks = shares.selectExpr("*", "left(artist_id, 1) AS initial")
-    return number_rows(blocks, ["tier", "initial"], "artist_id").selectExpr(
-        "artist_id", "popularity", "row_no AS place"
-    )
-
-
-def learn_affinities(plays: DataFrame, size: int = 10) -> DataFrame:
-    """For each artist, the ``size`` artists that most listeners play directly before or after."""
+def learn_scenes(plays: DataFrame, how: Factorization, scratch: Scratch) -> DataFrame:
+    """Each linked artist's ``scene``: the strongest of their factors, which are never negative."""
     links = (
         adjacent(plays, "artist_id")
-        .groupBy("artist_id", "other")
-        .agg(*named(links="count(DISTINCT listener_id)"))
+        .groupBy(*named(id="artist_id"), "other")
+        .agg(*named(closeness="log1p(count(DISTINCT listener_id))"))
     )
-    totals = links.groupBy("artist_id").agg(*named(all_links="sum(links)"))
-    strongest = top_k(links, ["artist_id"], "links DESC, other", size)
-    return strongest.join(totals, "artist_id").selectExpr(
-        "artist_id", "other", f"links / (all_links + {_LINKS_FOR_HALF}) AS affinity"
+    return factorize(links, how, scratch, nonnegative=True).selectExpr(
+        *aliased(artist_id="id", scene="array_position(features, array_max(features))")
     )
 
 
-def popular_unplayed(model: Model, count: int = 10) -> DataFrame:
-    """Each listener's ``count`` most popular unplayed artists, with their summed ``taste``.
+def learn_artists(tastes: DataFrame, scenes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each artist's ``scene``, and their shares of all listener-artist pairs and of the scene's.
 
-    For someone who has played n artists, these are among the first n + ``count`` places.
+    They also get a ``place`` by ``popularity`` and a ``scene_place`` by ``scene_share``, ties by id.
     """
-    places = (
-        model.tastes.groupBy(*LISTENER)
-        .agg(*named(taste="sum(weight)", depth=f"count(*) + {count}"))
-        .selectExpr("*", "explode(sequence(1L, depth, 1024L)) AS start")
-        .repartition("listener_id", "start")
-        .selectExpr("*", "explode(sequence(start, least(start + 1023, depth))) AS place")
+    # The long tail shares one tier, which the initial of the id splits in sort order.
+    artists, pairs = scratch.store_and_measure(
+        tastes.groupBy("artist_id")
+        .agg(*named(audience="count(*)", tier="-count(*)", initial="left(artist_id, 1)"))
+        .join(scenes, "artist_id", "left")
+        .fillna({"scene": _NO_SCENE}),
+        "nvl(sum(audience), 1)",
     )
-    unplayed = lookup(places, model.popularity, ["place"]).join(model.tastes, list(_PAIR), "anti")
-    best = top_k(unplayed, LISTENER, "place", count)
-    return best.selectExpr(*_PAIR, "rank", "popularity", "taste")
+    overall, in_scene = (
+        number_rows(artists, ["tier", "initial"], "artist_id", keys) for keys in ([], ["scene"])
+    )
+    sizes = artists.groupBy("scene").agg(*named(scene_audience="sum(audience)"))
+    shares = aliased(popularity=f"audience / {pairs}", scene_share="audience / scene_audience")
+    return (
+        lookup(in_scene, sizes, ["scene"])
+        .selectExpr("artist_id", "scene", "row_no AS scene_place", *shares)
+        .join(overall.selectExpr("artist_id", "row_no AS place"), "artist_id")
+    )
+
+
+def popular_unplayed(model: Model, count: int = 10) -> DataFrame:
+    """Each listener's ``count`` most popular unplayed artists."""
+    played = model.tastes.groupBy(*LISTENER).agg(*named(played="count(*)"))
+    return _first_unplayed(model, played, [], "place", count)
 
 
 def recommend(model: Model, popular: DataFrame, count: int = 10) -> DataFrame:
     """The best-scoring unplayed artists of each listener, given their :func:`popular_unplayed`."""
-    others = model.popularity.selectExpr("artist_id AS other", "popularity")
-    leads = lookup(model.affinities, others, ["other"])
-    led_to = lookup(model.tastes, leads, ["artist_id"]).selectExpr(
-        *LISTENER, "other AS artist_id", "popularity", "weight * affinity AS pull"
+    in_scenes = (
+        lookup(model.tastes, model.artists, ["artist_id"])
+        .groupBy(*LISTENER, "scene")
+        .agg(*named(played="count(*)", taste="sum(weight)"))
+        .selectExpr("*", f"taste / sum(taste) {over(LISTENER)} AS liking")
     )
-    candidates = (
-        stack([led_to, popular, model.tastes])
+    familiar = _first_unplayed(model, in_scenes, ["scene"], "scene_place", count)
+    # A popular artist from one of the listener's scenes is among the familiar ones as well.
+    scored = (
+        stack([familiar, popular])
         .groupBy(*_PAIR)
-        .agg(*named(pull="nvl(sum(pull), 0)", popularity="max(popularity)", played="count(weight)"))
-        .where("played = 0")
+        .agg(*named(score="max(popularity + nvl(liking, 0) * scene_share) / 2"))
     )
-    trust = f"{_TASTE_SHARE}D * taste / (taste + {_TASTE_FOR_HALF})"
-    scored = lookup(candidates, popular.where("rank = 1").select(*LISTENER, "taste"), LISTENER)
-    score = f"{trust} * pull / taste + (1 - {trust}) * popularity"
-    scored = scored.selectExpr(*_PAIR, f"{score} AS score")
     return top_k(scored, LISTENER, "score DESC, artist_id", count).selectExpr(
         *LISTENER, "rank", "artist_id", "score"
     )
 
 
+def _first_unplayed(
+    model: Model, played: DataFrame, within: Sequence[str], place: str, count: int
+) -> DataFrame:
+    """The first ``count`` unplayed artists of a list, which are among ``played + count`` places."""
+    last = f"played + {count}"
+    places = (
+        played.selectExpr("*", f"explode(sequence(1L, {last}, 1024L)) AS start")
+        .repartition(*LISTENER, *within, "start")
+        .selectExpr("*", f"explode(sequence(start, least(start + 1023, {last}))) AS {place}")
+    )
+    listed = lookup(places, model.artists, [*within, place])
+    unplayed = listed.join(model.tastes, list(_PAIR), "anti")
+    return top_k(unplayed, [*LISTENER, *within], place, count).drop("rank")
+
+
 def mark_played_later(picks: DataFrame, later_plays: DataFrame) -> DataFrame:
     """Add ``played_later``: whether the listener played the artist in ``later_plays``."""
     heard = later_plays.select(*_PAIR).distinct().selectExpr("*", "true AS heard")

@@ -8,7 +8,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from earshot.functions.dates import instant
-from earshot.learning import clusters, forecast, genres, moods, recommendations
+from earshot.learning import clusters, embeddings, forecast, genres, moods, recommendations
+from earshot.learning.embeddings import Factorization
 from earshot.parallel import together
 from earshot.sources.scratch import Scratch
 from earshot.sources.warehouse import Warehouse
@@ -49,28 +50,27 @@ def predict_genres(
 
 
 def recommend_artists(
-    warehouse: Warehouse, plays: DataFrame, cutoff: datetime, count: int = 10
+    warehouse: Warehouse,
+    plays: DataFrame,
+    cutoff: datetime,
+    count: int = 10,
+    scenes: Factorization = Factorization(),
 ) -> DataFrame:
     """Store ``recommendations``, and the ``recommender_*`` tables learned up to ``cutoff``.
 
     The plays from ``cutoff`` on are used only to see which recommendations came true.
     """
-
-    def learn_tastes() -> tuple[DataFrame, DataFrame]:
-        tastes = warehouse["recommender_tastes"].replace(recommendations.learn_tastes(earlier))
-        popularity = recommendations.learn_popularity(tastes)
-        return tastes, warehouse["recommender_popularity"].replace(popularity)
-
-    def learn_affinities() -> DataFrame:
-        affinities = recommendations.learn_affinities(earlier)
-        return warehouse["recommender_affinities"].replace(affinities)
-
     with Scratch(warehouse.spark) as scratch:
         plays = scratch.store(plays.where("artist_id IS NOT NULL"))
         earlier = plays.where(f"played_at < {instant(cutoff)}")
         later = plays.where(f"played_at >= {instant(cutoff)}")
-        learned, affinities = together(warehouse.spark, learn_tastes, learn_affinities)
-        model = recommendations.Model(*learned, affinities)
+        tastes, grouped = together(
+            warehouse.spark,
+            lambda: warehouse["recommender_tastes"].replace(recommendations.learn_tastes(earlier)),
+            lambda: recommendations.learn_scenes(earlier, scenes, scratch),
+        )
+        artists = recommendations.learn_artists(tastes, grouped, scratch)
+        model = recommendations.Model(tastes, warehouse["recommender_artists"].replace(artists))
 
         popular = scratch.store(recommendations.popular_unplayed(model, count))
         picks = recommendations.recommend(model, popular, count)
@@ -83,11 +83,27 @@ def recommend_artists(
 
 def forecast_listening(warehouse: Warehouse, plays: DataFrame, start: date) -> DataFrame:
     """Store the ``forecast`` of each listener's plays for the week from ``start``."""
-    stored = warehouse["forecast"].replace(forecast.forecast_week(plays, start))
+    with Scratch(warehouse.spark) as scratch:
+        days = scratch.store(forecast.daily_counts(plays, start))
+        weights = forecast.fit_weights(days)
+        log.info("forecast: %s", weights)
+        stored = warehouse["forecast"].replace(forecast.forecast_week(days, start, weights))
     _report(warehouse, "forecast", forecast.evaluate(stored))
     return stored
 
 
+def embed_tracks(
+    warehouse: Warehouse, plays: DataFrame, how: Factorization = Factorization()
+) -> DataFrame:
+    """Store ``track_embeddings`` for all played tracks."""
+    with Scratch(warehouse.spark) as scratch:
+        plays = scratch.store(plays)
+        learned = embeddings.track_embeddings(plays, how, scratch)
+        stored = warehouse["track_embeddings"].replace(learned)
+        _report(warehouse, "track_embeddings", embeddings.evaluate(stored, plays))
+    return stored
+
+
 def _report(warehouse: Warehouse, name: str, evaluation: DataFrame) -> None:
     """Store the single row of an ``evaluation`` in ``<name>_evaluation``, and log it."""
     stored = warehouse[f"{name}_evaluation"].replace(evaluation)

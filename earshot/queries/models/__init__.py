@@ -6,10 +6,11 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.learning import embeddings, sound
+from earshot.learning import sound
+from earshot.learning.embeddings import Factorization
 from earshot.plans import training
 from earshot.queries.readers import read_features, read_genres, read_plays
-from earshot.sources.scratch import Scratch, materialize
+from earshot.sources.scratch import materialize
 from earshot.sources.warehouse import Warehouse
 
 TRAINING_END = datetime(2024, 4, 1, tzinfo=UTC)
@@ -56,11 +57,13 @@ def artist_recommendations(
     data_dir: str,
     cutoff: datetime = TRAINING_END,
     count: int = 10,
+    scenes: int = Factorization.dimensions,
+    blocks: int = Factorization.blocks,
     root: str | None = None,
 ) -> DataFrame:
     """New artists for each listener, and whether the listener went on to play them."""
-    plays = read_plays(spark, data_dir, "artist_id")
-    return training.recommend_artists(Warehouse.at(spark, root), plays, cutoff, count)
+    plays, how = read_plays(spark, data_dir, "artist_id"), Factorization(scenes, blocks)
+    return training.recommend_artists(Warehouse.at(spark, root), plays, cutoff, count, how)
 
 
 def listening_forecast(
@@ -71,10 +74,16 @@ def listening_forecast(
     return training.forecast_listening(Warehouse.at(spark, root), plays, start)
 
 
-def session_track_embeddings(spark: SparkSession, data_dir: str, dimensions: int = 16) -> DataFrame:
+def session_track_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    dimensions: int = Factorization.dimensions,
+    blocks: int = Factorization.blocks,
+    root: str | None = None,
+) -> DataFrame:
     """A vector per track from its neighbours in sessions, to compare tracks without features."""
-    with Scratch(spark) as scratch:
-        return embeddings.track_embeddings(scratch.store(read_plays(spark, data_dir)), dimensions)
+    plays, how = read_plays(spark, data_dir, "artist_id"), Factorization(dimensions, blocks)
+    return training.embed_tracks(Warehouse.at(spark, root), plays, how)
 
 
 def _sounds(spark: SparkSession, data_dir: str) -> DataFrame:
