@@ -1,29 +1,34 @@
-"""An exact similarity join on sets, without comparing all pairs.
+"""A similarity join on sets, without comparing all pairs.
 
 Equal sets are folded into one first, so a set with a million copies is compared once. The others
-meet only through their rarest members: two sets that overlap enough must share one of those (Xiao
-et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). A member that is in a
-third of all sets ranks last in each of them and brings no sets together.
+meet only if they agree in a whole band of MinHash values. That takes a large overlap, however common
+the single members are. Every pair that meets is then measured exactly.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from earshot.functions.sql import named, over
+from earshot.functions.sql import named
 from earshot.operators.joins import lookup
 from earshot.sources.scratch import materialize
 
-_COPIES_PER_BLOCK = 500
+_SETS_PER_BLOCK = 500
 
+# Bands are as long as they can be while sets at the threshold agree in this share of them.
+_AGREEING_BANDS, _LONGEST_BAND = 0.25, 16
 
-def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
-    """Every pair of sets with a Jaccard similarity of at least ``threshold``.
+
+def similar_sets(members: DataFrame, threshold: float, miss_rate: float = 1e-4) -> DataFrame:
+    """The pairs of sets with a Jaccard similarity of at least ``threshold``.
 
     ``members`` has a row per set ``id`` and ``member``, repeats aside. The result has ``id``,
-    a greater ``other_id``, the sizes ``shared`` and ``combined``, and their ``similarity``.
+    a greater ``other_id``, the sizes ``shared`` and ``combined``, and their ``similarity``. A pair
+    right at the threshold is overlooked at the ``miss_rate``, a closer one less often, and one of
+    equal sets never.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1: {threshold}")
@@ -31,48 +36,56 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     digest = "struct(count(*), bit_xor(xxhash64(member)), bit_xor(xxhash64(1, member)))"
     sets = members.groupBy("id").agg(*named(size="count(*)", digest=digest))
     originals = sets.groupBy("digest").agg(
-        *named(original="min(id)", blocks=f"ceil(count(*) / {_COPIES_PER_BLOCK})")
+        *named(original="min(id)", blocks=f"ceil(count(*) / {_SETS_PER_BLOCK})")
     )
     copies = materialize(lookup(sets, originals, ["digest"]).drop("digest"))
 
     distinct = copies.where("id = original").select("id", "size")
-    near = _near_pairs(lookup(members, distinct, ["id"]), Fraction(str(threshold)))
+    near = _near_pairs(lookup(members, distinct, ["id"]), threshold, miss_rate)
     equal = distinct.selectExpr("id", "id AS other_id", "size AS shared", "size AS combined")
     return _for_all_copies(near.unionByName(equal), copies)
 
 
-def _near_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+def candidate_pairs(members: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """Each ``id`` and greater ``other_id`` whose ``members`` agree in a band.
+
+    The sets of a crowded band are cut into blocks, so that no task has to pair them all.
+    """
+    lengths = range(2, _LONGEST_BAND + 1)
+    length = max((n for n in lengths if threshold**n >= _AGREEING_BANDS), default=1)
+    bands = math.ceil(math.log(miss_rate, max(1 - threshold**length, miss_rate)))
+    lowest = ", ".join(f"min(xxhash64(hash, band, {place}))" for place in range(length))
+    signed = materialize(
+        members.selectExpr("id", "xxhash64(member) hash", f"explode(sequence(1, {bands})) band")
+        .groupBy("id", "band")
+        .agg(*named(bucket=f"xxhash64({lowest})"))
+        .drop("band")
+    )
+    crowds = signed.groupBy("bucket").count().where("count > 1")
+    blocks = f"ceil(count / {_SETS_PER_BLOCK})"
+    met = lookup(signed, crowds, ["bucket"])
+    ours = met.selectExpr("id", "bucket", f"explode(sequence(0L, {blocks} - 1)) AS block")
+    theirs = met.selectExpr("id AS other_id", "bucket", f"pmod(xxhash64(id), {blocks}) AS block")
+    pairs = ours.join(theirs, ["bucket", "block"]).where("id < other_id")
+    return pairs.select("id", "other_id").distinct()
+
+
+def _near_pairs(members: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
     """The similar pairs among different sets, whose ``members`` carry their set's ``size``."""
+    least = Fraction(str(threshold))
 
     def enough(shared: str, combined: str) -> str:
-        return f"({shared}) * {threshold.denominator} >= ({combined}) * {threshold.numerator}"
+        return f"({shared}) * {least.denominator} >= ({combined}) * {least.numerator}"
 
     # A set so small that one more member is too many can only be similar to its copies.
     members = materialize(members.where(enough("size", "size + 1")))
-    spread = members.groupBy("member").agg(*named(sets="count(*)"))
-    rarest = materialize(
-        lookup(members, spread, ["member"])
-        .selectExpr("*", f"size + 1 - row_number() {over(['id'], 'sets, member')} AS remaining")
-        .where(f"sets > 1 AND {enough('remaining', 'size')}")
-        .drop("sets")
-    )
-    others = rarest.selectExpr(
-        "member", "id AS other_id", "size AS other_size", "remaining AS other_remaining"
-    )
-    at_best = "least(remaining, other_remaining)"
-    pair = ["id", "other_id", "size", "other_size"]
-    candidates = (
-        rarest.join(others, "member")
-        .where(f"id < other_id AND {enough(at_best, f'size + other_size - {at_best}')}")
-        .selectExpr(*pair)
-        .distinct()
-    )
-    wanted = lookup(candidates, members.drop("size"), ["id"])
+    pairs = materialize(candidate_pairs(members, threshold, miss_rate))
+    involved = pairs.selectExpr("explode(array(id, other_id)) AS id").distinct()
+    sets = lookup(members, involved, ["id"]).groupBy("id").agg(*named(ours="collect_list(member)"))
     return (
-        lookup(wanted, members.selectExpr("id AS other_id", "member"), ["other_id", "member"])
-        .groupBy(*pair)
-        .agg(*named(shared="count(*)"))
-        .selectExpr("id", "other_id", "shared", "size + other_size - shared AS combined")
+        lookup(lookup(pairs, sets, ["id"]), sets.toDF("other_id", "theirs"), ["other_id"])
+        .selectExpr("*", "explode(array(bigint(size(array_intersect(ours, theirs))))) AS shared")
+        .selectExpr("id", "other_id", "shared", "size(ours) + size(theirs) - shared AS combined")
         .where(enough("shared", "combined"))
     )
 

@@ -45,7 +45,7 @@ def playlist_play_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_playlists(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Every pair of playlists whose shared tracks make up a given part of all their tracks."""
+    """The pairs of playlists whose shared tracks make up a given part of all their tracks."""
     entries = extraction.flatten_playlist_tracks(spark, data_dir)
     members = entries.selectExpr("playlist_id AS id", "track_id AS member")
     return overlap.similar_sets(members, threshold).toDF(
@@ -54,6 +54,6 @@ def similar_playlists(spark: SparkSession, data_dir: str, threshold: float = 0.8
 
 
 def _current_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    listed = extraction.flatten_playlists(spark, data_dir)
+    listed = materialize(extraction.flatten_playlists(spark, data_dir))
     current = playlists.current_playlists(listed, playlists.newest_pulls(listed))
     return playlists.current_entries(extraction.flatten_playlist_tracks(spark, data_dir), current)

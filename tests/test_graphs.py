@@ -10,7 +10,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from earshot.operators.overlap import similar_sets
+from earshot.operators.overlap import candidate_pairs, similar_sets
 from earshot.queries import charts
 from tests.compare import assert_same, defined, values
 from tests.rows import play, raw_play
@@ -105,3 +105,14 @@ def test_many_copies_of_a_set_give_every_pair_once(spark):
     copies = spark.range(1200).selectExpr("string(id) AS id", "explode(array('x', 'y')) AS member")
     pairs = similar_sets(copies, 0.8).selectExpr("count(*)", "count(DISTINCT id, other_id)")
     assert values(pairs) == [(1200 * 1199 // 2,) * 2]
+
+
+def test_sets_of_nothing_but_hits_are_rarely_compared_and_near_copies_still_found(spark):
+    random = Random(5)
+    sets = [random.sample(range(100), 20) for _ in range(2000)]
+    sets += [members[:16] for members in sets[:200]]
+    rows = [{"id": id, "member": member} for id, members in enumerate(sets) for member in members]
+    members = spark.createDataFrame(pa.Table.from_pylist(rows))
+    pairs = set(values(candidate_pairs(members, 0.8, miss_rate=1e-4)))
+    assert pairs >= {(original, original + 2000) for original in range(200)}
+    assert len(pairs) < len(sets)
