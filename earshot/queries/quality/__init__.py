@@ -44,11 +44,10 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that several rows hold: in the staged features, and in marts after a rename."""
-    features = read_features(spark, data_dir, "track_id")
+    features = materialize(read_features(spark, data_dir))
     described = ("track_name", "artist_id", "artist_name", "album_name", "duration_ms", "explicit")
-    plays = materialize(read_plays(spark, data_dir, *described, "popularity"))
-    # Audio features follow from the track id, so they split no row and need not be joined.
-    enriched = enrich_plays(plays, read_features(spark, data_dir).limit(0))
+    plays = read_plays(spark, data_dir, *described, "popularity")
+    enriched = materialize(enrich_plays(plays, features))
     artists, tracks = marts.artist_stats(enriched), marts.track_stats(enriched)
     repeated = {
         "artist_stats": quality.check_unique(artists, "artist_id", within=marts.LISTENER),
