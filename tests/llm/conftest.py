@@ -15,6 +15,8 @@ settings.load_profile("repeatable")
 
 @pytest.fixture(scope="session")
 def model_path() -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder that holds the tokenizer")
     return os.path.join(os.environ["TOKENIZER_DIR"], tokenizer.DEFAULT_MODEL)
 
 
