@@ -11,7 +11,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.plans import dashboard, incremental, library, marts, refresh
+from earshot.operators.pages import DAILY_ITEM_CAP
+from earshot.plans import dashboard, incremental, library, merging, refresh, serving
+from earshot.plans.catalogue import sync_catalogue
 from earshot.queries import catalogue
 from earshot.session import get_spark
 from earshot.sources.inputs import read_stream, read_table
@@ -37,6 +39,8 @@ _OPTIONS = {
     "--inbox": {"required": True, "help": "the folder in which files arrive"},
     "--format": {"default": "parquet", "choices": ("parquet", "json"), "help": "of those files"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "--max-items": {"type": json.loads, "help": "how far to walk each pull; null for to its end"},
+    "--upsert": {"action": "store_true", "help": "upsert the marts instead of replacing them"},
 }
 
 
@@ -55,21 +59,31 @@ def run_query(spark: SparkSession, options: Options) -> None:
 def run_refresh(spark: SparkSession, options: Options) -> None:
     """Run or resume the daily job."""
     warehouse = Warehouse(spark, options.warehouse)
-    loaded = refresh.refresh(warehouse, options.data, options.as_of, options.stop_after)
-    print(f"loaded {loaded.plays} plays and {loaded.features} audio features")
+    how = options.max_items, not options.upsert
+    _report(refresh.refresh(warehouse, options.data, options.as_of, options.stop_after, *how))
+
+
+def run_backfill(spark: SparkSession, options: Options) -> None:
+    """Land what a lower item cap left of the saved pulls, and update the marts."""
+    warehouse = Warehouse(spark, options.warehouse)
+    _report(refresh.backfill(warehouse, options.data, None, options.max_items, not options.upsert))
 
 
 def run_merge(spark: SparkSession, options: Options) -> None:
-    """Merge new loads into the incremental daily and session marts."""
+    """Merge new loads into the marts."""
     warehouse = Warehouse(spark, options.warehouse)
-    tables = ("raw_plays", "raw_features")
-    raw = [refresh.scan_raw(warehouse, options.data, name) for name in tables]
-    incremental.stage_new_loads(warehouse, *raw, options.until or incremental.end_of_loads(*raw))
+    merging.stage_new_loads(warehouse, options.data, options.until)
     if options.rebuild:
         incremental.rebuild_marts(warehouse)
     else:
-        incremental.upsert_daily_listening(warehouse)
-        incremental.upsert_sessions(warehouse)
+        incremental.upsert_marts(warehouse)
+
+
+def run_catalogue(spark: SparkSession, options: Options) -> None:
+    """Land the tracks and artists that pages describe, and update their descriptions."""
+    tables = ("play_pages", "playlist_item_pages")
+    pages = [read_table(spark, options.data, name) for name in tables]
+    sync_catalogue(Warehouse(spark, options.warehouse), *pages)
 
 
 def run_sync(spark: SparkSession, options: Options) -> None:
@@ -85,15 +99,15 @@ def run_dashboard(spark: SparkSession, options: Options) -> None:
 
 
 def run_sql(spark: SparkSession, options: Options) -> None:
-    """Answer Spark SQL over the stored marts."""
-    _deliver(marts.query_marts(Warehouse(spark, options.warehouse), options.text), options.output)
+    """Answer Spark SQL over the stored marts and artist history."""
+    _deliver(serving.query_marts(Warehouse(spark, options.warehouse), options.text), options.output)
 
 
 def run_stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job on the files in an inbox."""
     table, job, needs_features = _STREAMS[options.name]
     warehouse = Warehouse(spark, options.warehouse)
-    known = [warehouse["staged_features"].read()] if needs_features else []
+    known = [serving.current_features(warehouse)] if needs_features else []
     stream = job(warehouse, read_stream(spark, options.inbox, table, options.format), *known)
     if options.every:
         stream.start(options.every).awaitTermination()
@@ -105,7 +119,8 @@ def run_close(spark: SparkSession, options: Options) -> None:
     """Close days and sessions behind a watermark, and audit the plays that came too late."""
     closing = live.PromptClosing(Warehouse(spark, options.warehouse))
     closing.gate(read_stream(spark, options.inbox, "raw_plays", options.format)).drain()
-    closing.windows().drain()
+    closing.close_due()
+    print(f"{closing.diverted_plays().count()} deliveries so far were left to merge or refresh")
     _deliver(closing.audit().where("needs_rebuild"), options.output)
 
 
@@ -158,13 +173,16 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", run_query, "--data", "--output")
     query.add_argument("name", choices=catalogue(), metavar="name", help="see the command 'list'")
     query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
-    job = command("refresh", run_refresh, "--data", "--warehouse")
+    job = command("refresh", run_refresh, "--data", "--warehouse", "--max-items", "--upsert")
+    job.set_defaults(max_items=DAILY_ITEM_CAP)
     job.add_argument("--as-of", required=True, help="the run's stamp; repeat it to resume", **time)
     job.add_argument("--stop-after", choices=refresh.STEPS)
+    command("backfill", run_backfill, "--data", "--warehouse", "--max-items", "--upsert")
     merge = command("merge", run_merge, "--data", "--warehouse")
     merge.add_argument("--until", help="take only the loads before this time", **time)
     merge.add_argument("--rebuild", action="store_true", help="replace the four marts instead")
     command("sync-playlists", run_sync, "--data", "--warehouse")
+    command("sync-catalogue", run_catalogue, "--data", "--warehouse")
     command("dashboard", run_dashboard, "--warehouse")
     command("sql", run_sql, "--warehouse", "--output").add_argument("text")
     stream = command("stream", run_stream, "--inbox", "--format", "--warehouse")
@@ -183,7 +201,12 @@ def _like(default: object, text: str) -> object:
         return tuple(_like(default[0], part) for part in text.split(","))
     if isinstance(default, date):
         return type(default).fromisoformat(text)
-    return json.loads(text) if isinstance(default, int | float) else text
+    numeric = isinstance(default, int | float) or (default is None and text.isdigit())
+    return json.loads(text) if numeric else text
+
+
+def _report(loaded: refresh.Loaded) -> None:
+    print(f"loaded {loaded.plays} plays and {loaded.features} audio features")
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

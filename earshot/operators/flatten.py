@@ -13,6 +13,7 @@ from earshot.functions.casts import convert, to_bigint, to_instant
 from earshot.functions.payloads import or_default
 from earshot.functions.sql import aliased
 from earshot.operators import pages as paging
+from earshot.operators.joins import stack
 from earshot.operators.pages import FEATURES, PLAYLIST_ITEMS, PLAYLISTS, PLAYS
 
 _TRACK = "id string, name string, duration_ms string, artists array<struct<id string, name string>>"
@@ -135,6 +136,21 @@ def flatten_playlist_tracks(pages: DataFrame) -> DataFrame:
     )
 
 
+def track_objects(play_pages: DataFrame, item_pages: DataFrame) -> DataFrame:
+    """The track of each pulled play and of each playlist entry, with all its ``artists``."""
+    item = f"track struct<{_TRACK}, album struct<name string>>"
+    walked = paging.accepted_pages(play_pages, paging.scan_play_pages(play_pages), PLAYS)
+    played = paging.page_items(walked, PLAYS, item)
+    listed = _accepted_items(item_pages, PLAYLIST_ITEMS, item).where("item.track.id != ''")
+    return stack([played, listed]).selectExpr(
+        "item.track.id",
+        "item.track.name",
+        *aliased(**{name: _ENTRY_RECORD[name] for name in ("album_name", "duration_ms")}),
+        "item.track.artists",
+        "extracted_at",
+    )
+
+
 def join_credits(records: DataFrame) -> DataFrame:
     """Play records with their credit lists as text, for consumers that take no arrays."""
     lists = ("artist_ids", "artist_names")

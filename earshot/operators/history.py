@@ -9,11 +9,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from earshot.functions.dates import instant
-from earshot.functions.sql import aliased, over
+from earshot.functions.sql import EARLIER_ROWS, aliased, named, over
+from earshot.functions.totals import TOTAL_MINUTES
 from earshot.operators import staging
-from earshot.operators.enrich import add_audio, add_calendar_parts
-from earshot.operators.joins import lookup
-from earshot.operators.marts import LISTENER, artist_totals
+from earshot.operators.enrich import add_calendar_parts
+from earshot.operators.joins import lookup, stack
+from earshot.operators.marts import LATEST_NAME_FIRST, drop_null_keys
 from earshot.operators.ranking import top_k
 
 
@@ -43,6 +44,10 @@ ARTIST_SNAPSHOT = Snapshot(
     key=("listener_id", "artist_id"), tracked=("total_plays", "unique_tracks", "total_minutes")
 )
 
+_RANGE = (*ARTIST_SNAPSHOT.key, "first", "after")
+_COUNTED = ("track_id", "play_date")
+_AVERAGED = ("danceability", "energy", "valence", "tempo")
+
 
 def snapshot_scd2(
     history: DataFrame | None, current: DataFrame, snapshot: Snapshot, as_of: datetime
@@ -80,36 +85,91 @@ def _require_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return ranked.where(f"assert_true({valid}, {message}) IS NULL").drop("rank")
 
 
-def artist_observations(
-    raw_plays: DataFrame, raw_features: DataFrame, stamps: Sequence[datetime]
-) -> DataFrame:
-    """The artist totals that a snapshot sees at each stamp (``as_of``), from earlier loads."""
-
-    def staged(deliveries: DataFrame, key: Sequence[str]) -> DataFrame:
-        return staging.staged_as_of(staging.delivery_versions(deliveries, key, stamps), stamps)
-
-    plays = staged(staging.type_plays(raw_plays), staging.PLAY_KEY)
-    features = staged(staging.type_features(raw_features), staging.FEATURE_KEY)
-    enriched = add_calendar_parts(add_audio(plays, features, on=["track_id", "as_of"]))
-    return artist_totals(enriched, [*LISTENER, "as_of"])
+def artist_tallies(raw_plays: DataFrame, stamps: Sequence[datetime]) -> DataFrame:
+    """Each listener's plays of each artist, tallied ``by_track`` and also by day.
 
+    A tally holds for the range of the sorted ``stamps`` at which its deliveries were current.
+    """
+    fields = ("artist_id", "artist_name", "duration_ms", "popularity")
+    deliveries = staging.identify_plays(raw_plays, *fields)
+    plays = add_calendar_parts(staging.delivery_versions(deliveries, staging.PLAY_KEY, stamps))
+    return (
+        drop_null_keys(plays, "artist_id")
+        .groupingSets([[*_RANGE, column] for column in _COUNTED], *_RANGE, *_COUNTED)
+        .agg(
+            *named(
+                by_track="grouping(track_id) = 0",
+                plays="count(*)",
+                duration_sum="sum(double(duration_ms))",
+                popularity_sum="sum(double(popularity))",
+                popularity_count="count(popularity)",
+                first_at="min(played_at)",
+                last_at="max(played_at)",
+                latest=f"min({LATEST_NAME_FIRST})",
+            )
+        )
+    )
 
-def artist_history(play_versions: DataFrame, stamps: Sequence[datetime]) -> DataFrame:
-    """The tracked totals of the history that snapshots at ``stamps`` give, without storing it."""
-    plays = staging.staged_as_of(play_versions, stamps)
-    observations = artist_totals(plays, [*LISTENER, "as_of"], ARTIST_SNAPSHOT.tracked)
-    return history_of(observations, ARTIST_SNAPSHOT)
 
+def artist_observations(
+    tallies: DataFrame, raw_features: DataFrame, stamps: Sequence[datetime]
+) -> DataFrame:
+    """The artist totals that a snapshot sees at each stamp (``as_of``). Reads ``tallies`` thrice.
 
-def history_of(observations: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The history that merging each ``as_of`` of ``observations`` in turn gives, in one pass."""
-    in_order = over(snapshot.key, "as_of")
-    tracked = f"struct({', '.join(snapshot.tracked)})"
+    Everything is first made to add up, and summed per artist and range of stamps. Only those sums
+    are repeated for each stamp, however many plays are behind them.
+    """
+    by_track = tallies.where("by_track")
+    sounds = staging.delivery_versions(
+        staging.identify_features(raw_features, *_AVERAGED), staging.FEATURE_KEY, stamps
+    ).withColumnsRenamed({"first": "sound_first", "after": "sound_after"})
+    heard = lookup(by_track, sounds, ["track_id"]).selectExpr(
+        *ARTIST_SNAPSHOT.key,
+        *aliased(
+            first="greatest(first, sound_first)",
+            after="least(after, sound_after)",
+            **{f"{name}_sum": f"plays * {name}" for name in _AVERAGED},
+            **{f"{name}_count": f"nvl2({name}, plays, 0)" for name in _AVERAGED},
+        ),
+    )
+    # A track or day counts once, so each of its ranges loses what earlier ones cover.
+    earlier = over([*ARTIST_SNAPSHOT.key, *_COUNTED], "first, after", EARLIER_ROWS)
+    distinct = tallies.selectExpr(
+        *ARTIST_SNAPSHOT.key,
+        *aliased(
+            first=f"greatest(first, max(after) {earlier})",
+            after="after",
+            tracks="int(track_id IS NOT NULL)",
+            days="int(play_date IS NOT NULL)",
+        ),
+    )
+    parts = (f"{name}_{part}" for name in (*_AVERAGED, "popularity") for part in ("sum", "count"))
+    sums = {name: f"sum({name})" for name in ("plays", "tracks", "days", "duration_sum", *parts)}
+    combined = named(**sums, first_at="min(first_at)", last_at="max(last_at)", latest="min(latest)")
+    moments = f"slice(array({', '.join(map(instant, stamps))}), first + 1, after - first)"
     return (
-        observations.selectExpr("*", f"NOT {tracked} <=> lag({tracked}) {in_order} AS opens")
-        .where("opens")
-        .selectExpr("*", *aliased(**snapshot.validity("as_of", f"lead(as_of) {in_order}")))
-        .drop("as_of", "opens")
+        stack([by_track, heard, distinct])
+        .where("first < after")
+        .groupBy(*_RANGE)
+        .agg(*combined)
+        .selectExpr("*", f"explode({moments}) AS as_of")
+        .groupBy(*ARTIST_SNAPSHOT.key, "as_of")
+        .agg(*combined)
+        .selectExpr(
+            *ARTIST_SNAPSHOT.key,
+            "as_of",
+            *aliased(
+                artist_name="latest.artist_name",
+                total_plays="plays",
+                unique_tracks="tracks",
+                days_listened="days",
+                total_minutes=TOTAL_MINUTES,
+                **{f"avg_{name}": f"try_divide({name}_sum, {name}_count)" for name in _AVERAGED},
+                avg_track_popularity="try_divide(popularity_sum, popularity_count)",
+                first_listened_at="first_at",
+                last_listened_at="last_at",
+            ),
+        )
     )
 
 

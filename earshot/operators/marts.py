@@ -56,9 +56,9 @@ TRACK_DESCRIPTION = (
 # The columns of enriched plays that the daily mart needs.
 DAILY_INPUT = (*DAY, "play_hour", "track_id", "artist_id", "artist_name", *TOTALS_INPUT)
 
-# The name on the latest play; plays without a time are oldest, and ties take the smallest name.
-_LATEST_NAME = """min_by(artist_name, struct(
-    played_at IS NULL, -unix_micros(played_at), artist_name IS NULL, artist_name))"""
+# Orders plays from the latest; those without a time are oldest, and ties take the smallest name.
+LATEST_NAME_FIRST = """struct(
+    played_at IS NULL, -unix_micros(played_at), artist_name IS NULL, artist_name)"""
 
 
 def drop_null_keys(plays: DataFrame, key: str) -> DataFrame:
@@ -75,18 +75,14 @@ def artist_stats(plays: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
     )
 
 
-def artist_totals(
-    plays: DataFrame,
-    keys: Sequence[str] = LISTENER,
-    measures: Sequence[str] = tuple(ARTIST_MEASURES),
-) -> DataFrame:
+def artist_totals(plays: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
     """As :func:`artist_stats`, but a renamed artist is one row, under the latest name."""
     key = [*keys, "artist_id"]
     return (
         drop_null_keys(plays, "artist_id")
         # Picking a text makes Spark sort the rows, and a leading hash settles most comparisons.
         .groupBy(*named(key_hash=f"xxhash64({', '.join(key)})"), *key)
-        .agg(*named(artist_name=_LATEST_NAME, **{name: ARTIST_MEASURES[name] for name in measures}))
+        .agg(*named(artist_name=f"min({LATEST_NAME_FIRST}).artist_name", **ARTIST_MEASURES))
         .drop("key_hash")
     )
 

@@ -56,6 +56,13 @@ def origins(landed: DataFrame) -> DataFrame:
     )
 
 
+def not_among(records: DataFrame, landed: DataFrame) -> DataFrame:
+    """The ``records`` from page items that none of the ``landed`` raw rows came from."""
+    place = "listener_id bigint, pull_id string, page_no int, item_index int"
+    places = landed.selectExpr(unpack("raw_data", place)).distinct()
+    return lookup(records, places, places.columns, "anti", null_safe=True)
+
+
 def features_of_pulled_tracks(features: DataFrame, plays: DataFrame) -> DataFrame:
     """The feature records whose track is among the ``plays`` of the same pull."""
     key = [*PULL, "track_id"]

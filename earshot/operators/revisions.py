@@ -1,51 +1,75 @@
-"""Which days and sessions new loads affect, so that only those need computing again."""
+"""Which rows of the marts new loads affect, so that only those need computing again."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.dates import instant, time_bucket
+from earshot.functions.dates import time_bucket
 from earshot.functions.sql import aliased, named, over
 from earshot.operators.enrich import AUDIO_COLUMNS
+from earshot.operators.history import ARTIST_SNAPSHOT
 from earshot.operators.joins import lookup, stack
 from earshot.operators.marts import DAY, LISTENER
 from earshot.operators.sessions import DEFAULT_RULE, SESSION, SessionRule, as_points, session_slots
+from earshot.operators.staging import LOAD_ORDER, PLAY_PAYLOAD
 
 _LISTENER_DAY = (*LISTENER, "day")
 
 
-def changed_features(loaded: DataFrame, stored: DataFrame) -> DataFrame:
-    """The newly ``loaded`` features that differ from the ``stored`` ones.
+def sharing(columns: Sequence[str], others: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows that agree with one of the ``others`` in ``columns``, nulls included."""
+    wanted = others.select(*columns).distinct()
+    return lambda rows: lookup(rows, wanted, columns, "semi", null_safe=True)
+
+
+def winning_deliveries(deliveries: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each delivery (``new``) that was loaded after the ``stored`` one (``old``), if there is one."""
+    new, old = (
+        rows.selectExpr(*key, f"struct(*) AS {name}")
+        for name, rows in {"new": deliveries, "old": stored}.items()
+    )
+    ours, theirs = (", ".join(f"{side}.{part}" for part in LOAD_ORDER) for side in ("new", "old"))
+    contests = lookup(new, old, key, "left", null_safe=True)
+    return contests.where(f"old IS NULL OR struct({ours}) > struct({theirs})").select("new", "old")
 
-    The most played tracks are also those most often delivered again, and almost always unchanged.
-    """
-    sound = ["track_id", *AUDIO_COLUMNS]
-    return lookup(loaded, stored.select(sound), sound, "anti", null_safe=True)
 
+def touched_plays(play_changes: DataFrame, sound_changes: DataFrame, plays: DataFrame) -> DataFrame:
+    """The places in the marts that the changes affect, directly or through the sound of ``plays``.
 
-def touched_plays(deliveries: DataFrame, features: DataFrame, since: datetime) -> DataFrame:
-    """The listener and time of plays that were loaded from ``since`` on, or whose features were."""
-    is_new = f"loaded_at >= {instant(since)}"
-    revised = features.where(is_new).select("track_id")
-    resounded = lookup(deliveries.where(f"NOT {is_new}"), revised, ["track_id"], "semi")
-    return deliveries.where(is_new).unionByName(resounded).selectExpr(*LISTENER, "played_at")
+    Changes have a ``sign``, 1 for a row that came and -1 for one that went. Most deliveries repeat
+    what was known, and then the two cancel out.
+    """
 
+    def net(changes: DataFrame, *columns: str) -> DataFrame:
+        return changes.groupBy(*columns).agg(*named(sign="sum(sign)")).where("sign != 0")
 
-def on_days_of(plays: DataFrame, touched: DataFrame) -> DataFrame:
-    """The ``plays`` that share their listener and UTC day with a ``touched`` play."""
-    days = _with_day(touched).select(*_LISTENER_DAY).distinct()
-    return lookup(_with_day(plays), days, _LISTENER_DAY, "semi", null_safe=True).drop("day")
+    place = [*DAY, "played_at", "track_id", "artist_id"]
+    changed = net(play_changes, *DAY, "played_at_text", *PLAY_PAYLOAD.columns)
+    revised = net(sound_changes, "track_id", *AUDIO_COLUMNS).select("track_id")
+    return changed.select(place).union(lookup(plays, revised, ["track_id"], "semi").select(place))
 
 
 def with_first_run(days: DataFrame, stored: DataFrame | None, run_number: int) -> DataFrame:
     """Add ``first_run``: that of the ``stored`` row for the same day, or else this run's number."""
+    return _with_run(days, stored, run_number, "first_run", DAY)
+
+
+def with_changed_run(artists: DataFrame, stored: DataFrame | None, run_number: int) -> DataFrame:
+    """Add ``changed_run``: this run's number, unless the ``stored`` row has the same totals."""
+    same = [*ARTIST_SNAPSHOT.key, "artist_name", *ARTIST_SNAPSHOT.tracked]
+    return _with_run(artists, stored, run_number, "changed_run", same)
+
+
+def _with_run(
+    rows: DataFrame, stored: DataFrame | None, run_number: int, column: str, same: Sequence[str]
+) -> DataFrame:
     if stored is None:
-        return days.withColumn("first_run", F.lit(run_number))
-    known = lookup(days, stored.selectExpr(*DAY, "first_run"), DAY, "left", null_safe=True)
-    return known.fillna({"first_run": run_number})
+        return rows.withColumn(column, F.lit(run_number))
+    known = lookup(rows, stored.selectExpr(*same, column), same, "left", null_safe=True)
+    return known.fillna({column: run_number})
 
 
 def changed_sessions(
@@ -56,26 +80,46 @@ def changed_sessions(
     Plays never vanish, so the sessions follow from the stored extents and the ``touched`` times
     alone. A session is ``touched`` if it holds such a time, and is otherwise only renumbered.
     ``last_id`` and ``last_stored_id`` are the listener's numbers of sessions, now and before.
+
+    Sessions that were over before a listener's first touched time stay as they are. They are folded
+    into one before anything is ordered, and the ids after them are shifted by those ``skipped``.
     """
-    extents = stored.selectExpr(
-        *LISTENER, *aliased(first_at="session_start", last_at="session_end", stored_id="session_id")
+    points = as_points(touched).select(*LISTENER, "first_at", "last_at")
+    first_touch = points.groupBy(*LISTENER).agg(*named(touched_at="min(first_at)"))
+    over_before = rule.starts_session("session_end", "touched_at")
+    extents = (
+        lookup(stored, first_touch, LISTENER)
+        .groupBy(*LISTENER, *named(part=f"if({over_before}, 0, session_id)"))
+        .agg(
+            *named(
+                first_at="min(session_start)",
+                last_at="max(session_end)",
+                stored_id="max(session_id)",
+                skipped="count(*) - 1",
+            )
+        )
     )
-    spans = stack([extents, as_points(touched)])
+    carried = {"stored_id": "max(stored_id)", "skipped": "nvl(sum(skipped), 0)"}
     return (
-        session_slots(spans, rule, stored_id="max(stored_id)", touched="any(stored_id IS NULL)")
+        session_slots(stack([extents, points]), rule, **carried, touched="any(stored_id IS NULL)")
         .groupBy(*SESSION)
         .agg(
             *named(
                 session_start="min(first_at)",
                 session_end="max(last_at)",
-                stored_id="max(stored_id)",
                 touched="any(touched)",
+                **carried,
             )
         )
+        .withColumn("session_id", F.expr(f"session_id + sum(skipped) {over(LISTENER)}"))
         .selectExpr(
             "*",
-            f"max(session_id) {over(LISTENER)} AS last_id",
-            f"max(stored_id) {over(LISTENER)} AS last_stored_id",
+            *aliased(
+                last_id=f"max(session_id) {over(LISTENER)}",
+                last_stored_id=f"max(stored_id) {over(LISTENER)}",
+                first_day=_day("session_start"),
+                last_day=_day("session_end"),
+            ),
         )
         .where("touched OR session_id != stored_id")
     )
@@ -83,7 +127,7 @@ def changed_sessions(
 
 def in_sessions_of(plays: DataFrame, changes: DataFrame) -> DataFrame:
     """The plays within the touched ones of the :func:`changed_sessions`, matched day by day."""
-    days = f"explode(sequence({_day('session_start')}, {_day('session_end')})) AS day"
+    days = "explode(sequence(first_day, last_day)) AS day"
     extents = changes.where("touched").selectExpr(*LISTENER, "session_start", "session_end", days)
     within = "session_start <= played_at AND played_at <= session_end"
     return lookup(_with_day(plays), extents, _LISTENER_DAY, "semi", condition=within).drop("day")

@@ -199,25 +199,17 @@ def current_raw_plays(raw_plays: DataFrame) -> DataFrame:
 def delivery_versions(
     deliveries: DataFrame, key: Sequence[str], stamps: Sequence[datetime]
 ) -> DataFrame:
-    """The deliveries that were current at one of the ``stamps``, or are current now.
+    """The deliveries that were current at one of the sorted ``stamps``, going by earlier loads.
 
-    ``replaced_at`` is the load time of the key's next such delivery, null for the current one.
+    Each was so from the stamp numbered ``first``, counting from 0, up to but not at ``after``.
     Deliveries are first reduced to one per key and span between stamps, which bounds the window.
     """
-    span = " + ".join(f"int(loaded_at >= {instant(stamp)})" for stamp in stamps)
-    in_spans = deliveries.selectExpr("*", f"{span} AS span")
+    first = f"size(filter(array({', '.join(map(instant, stamps))}), stamp -> stamp <= loaded_at))"
+    early = deliveries.where(f"loaded_at < {instant(stamps[-1])}")
     return (
-        first_per_key(in_spans, [*key, "span"], _LATEST_FIRST)
-        .drop("span", *LOAD_ORDER[1:])
-        .selectExpr("*", f"lead(loaded_at) {over(key, 'loaded_at')} AS replaced_at")
-    )
-
-
-def staged_as_of(versions: DataFrame, stamps: Sequence[datetime]) -> DataFrame:
-    """What staging gave at each stamp (``as_of``) from the loads strictly before it."""
-    moments = ", ".join(sorted({instant(stamp) for stamp in stamps}))
-    return versions.selectExpr("*", f"explode(array({moments})) AS as_of").where(
-        "loaded_at < as_of AND (replaced_at IS NULL OR replaced_at >= as_of)"
+        first_per_key(early.selectExpr("*", f"{first} AS first"), [*key, "first"], _LATEST_FIRST)
+        .drop(*LOAD_ORDER)
+        .selectExpr("*", f"lead(first, 1, {len(stamps)}) {over(key, 'first')} AS after")
     )
 
 

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 
 from earshot.operators import panels
 from earshot.parallel import for_each
-from earshot.plans.marts import latest_build, stored_marts
+from earshot.plans.marts import MARTS
+from earshot.plans.serving import current_marts
 from earshot.sources.warehouse import Warehouse
 
 
 def refresh_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace every ``panel_<name>`` table from one build of the marts, and return the panels."""
-    marts = stored_marts(warehouse, latest_build(warehouse))
+    """Replace every ``panel_<name>`` table from the current marts, and return the panels."""
+    marts = current_marts(warehouse)
+    if missing := [name for name in MARTS if name not in marts]:
+        raise FileNotFoundError(f"no marts {', '.join(missing)} in {warehouse.root}")
     timeline = panels.recent_days(marts["fct_daily_listening"])
     contents = {
         "recent_days": timeline,

@@ -1,165 +1,192 @@
-"""Keeping the daily and session marts current without rebuilding them.
+"""Keeping the marts current without rebuilding them.
 
-:func:`stage_new_loads` parses only the loads that it has not seen. Each mart then catches up by
-recomputing just what those loads touched, and equals a full rebuild afterwards.
+After :func:`earshot.plans.merging.stage_new_loads`, each mart catches up by recomputing just what
+the merged loads touched, and then equals a full rebuild.
 
-Every write is named after the load time that it reaches. That mark is thus stored in the same step
-as the rows, the next run resumes from it, and repeating a run changes nothing.
+Every write is named after the state of the staged tables that it reaches. That mark is thus stored
+in the same step as the rows, the next run resumes from it, and repeating a run changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from earshot.functions.dates import as_utc, instant
-from earshot.operators import revisions, staging
-from earshot.operators.enrich import add_audio, enrich_plays
-from earshot.operators.marts import DAY, daily_listening
+from earshot.operators import marts, revisions
+from earshot.operators.enrich import enrich_plays
+from earshot.operators.joins import lookup
+from earshot.operators.marts import DAY, LISTENER
 from earshot.operators.sessions import SESSION, SUMMARY_INPUT, listening_sessions
-from earshot.parallel import together
+from earshot.parallel import for_each
 from earshot.plans.marts import store_marts
-from earshot.sources.inputs import spread_slice
+from earshot.plans.merging import merged_features, merged_plays, staged
 from earshot.sources.scratch import Scratch
-from earshot.sources.upserts import KeyedTable
-from earshot.sources.warehouse import Warehouse, run_at, time_of_run
+from earshot.sources.upserts import KeyedTable, days_of
+from earshot.sources.warehouse import Warehouse
 
+_ARTIST = (*LISTENER, "artist_id")
 
-def stage_new_loads(
-    warehouse: Warehouse, raw_plays: DataFrame, raw_features: DataFrame, until: datetime
-) -> None:
-    """Merge the rows loaded since the last run, and before ``until``, into the staged tables.
 
-    All loads stamped before ``until`` must be complete: a later run does not look back.
-    """
-    plays, features = _staged_tables(warehouse)
+class _Mark(NamedTuple):
+    """How many writes the staged plays and features have had."""
 
-    def changed_features(loads: DataFrame) -> DataFrame:
-        staged = staging.stage_features(loads)
-        return revisions.changed_features(staged, features.read()) if _mark(features) else staged
+    plays: int
+    features: int
 
-    together(
-        warehouse.spark,
-        lambda: _advance(plays, raw_plays, staging.stage_plays, until),
-        lambda: _advance(features, raw_features, changed_features, until),
-    )
 
+class _Touched(NamedTuple):
+    """The plays that changed since a mark, before and after, and their days."""
 
-def end_of_loads(raw_plays: DataFrame, raw_features: DataFrame) -> datetime:
-    """The first whole second after the last load: the ``until`` that takes everything so far."""
-    loads = raw_plays.select("loaded_at").union(raw_features.select("loaded_at"))
-    (last,) = loads.selectExpr("nvl(unix_seconds(max(loaded_at)), 0)").first()
-    return datetime.fromtimestamp(last + 1, UTC)
+    plays: DataFrame
+    days: list[int]
 
 
-def upsert_daily_listening(warehouse: Warehouse) -> DataFrame:
-    """Bring ``merged_daily_listening`` up to the staged loads, and return it.
+@dataclass(frozen=True)
+class _Update:
+    """One run of one mart. Without ``touched``, everything has to be computed."""
 
-    ``first_run`` is the number of the run that first stored each row.
-    """
-    mart = KeyedTable(warehouse["merged_daily_listening"], DAY)
-    if backlog := _backlog(warehouse, mart):
-        _redo_days(mart, backlog)
-    return mart.read()
+    mart: KeyedTable
+    number: int
+    run: str
+    plays: KeyedTable
+    features: DataFrame
+    touched: _Touched | None
+    scratch: Scratch
 
+    def enriched(self, *narrowing) -> DataFrame:
+        return enrich_plays(self.plays.read(*narrowing), self.features)
 
-def upsert_sessions(warehouse: Warehouse) -> DataFrame:
-    """Bring ``merged_listening_sessions`` up to the staged loads, and return it.
 
-    Only sessions with a new, repeated or revised play are computed again. Where a late play adds a
-    session or joins two, the listener's later ones are renumbered and ids left over are deleted.
-    """
-    mart = KeyedTable(warehouse["merged_listening_sessions"], SESSION)
-    if backlog := _backlog(warehouse, mart):
-        with Scratch(warehouse.spark) as scratch:
-            _redo_sessions(mart, backlog, scratch)
-    return mart.read()
+@dataclass(frozen=True)
+class _Grouped:
+    """A mart whose rows each come from the plays of one ``group``, which is redone as a whole.
 
+    ``stamp`` adds what the mart records about its runs, from new rows, old rows and the run number.
+    """
 
-def rebuild_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace all four marts from the staged loads, without parsing the raw history again.
+    key: Sequence[str]
+    group: Sequence[str]
+    build: Callable[[DataFrame], DataFrame]
+    stamp: Callable[[DataFrame, DataFrame | None, int], DataFrame] = lambda rows, *_: rows
+    date: str | None = None
 
-    Features that came again with the same sound keep the time of the load that last changed them.
+    def update(self, update: _Update) -> None:
+        if update.touched is None:
+            rows = self.stamp(self.build(update.enriched()), None, update.number)
+            update.mart.replace(rows, update.run)
+            return
+        touched, days = update.touched
+        narrowing = revisions.sharing(self.group, touched), days if self.date else None
+        stored = update.mart.read(*narrowing)
+        rows = self.stamp(self.build(update.enriched(*narrowing)), stored, update.number)
+        emptied = None
+        # A play keeps its day for good, but may leave any other group when it is delivered again.
+        if not self.date:
+            rows = update.scratch.store(rows)
+            emptied = lookup(stored.select(*self.key), rows, self.key, "anti", null_safe=True)
+        update.mart.upsert(rows, update.run, deleted=emptied)
+
+
+class _Sessions:
+    """The session mart. Only sessions with a new, changed or revised play are computed again.
+
+    Where a late play adds a session or joins two, the listener's later ones are renumbered and ids
+    left over are deleted.
     """
-    plays, features = _staged_tables(warehouse)
-    return store_marts(warehouse, plays.read(), features.read())
 
+    key, date = SESSION, None
 
-@dataclass(frozen=True)
-class _Backlog:
-    """The staged tables, for a mart that lacks their loads from ``since`` on, or all of them."""
+    def update(self, update: _Update) -> None:
+        mart, scratch = update.mart, update.scratch
 
-    plays: KeyedTable
-    features: DataFrame
-    since: datetime | None
-    run: str
+        def sessions_of(*narrowing) -> DataFrame:
+            plays = update.enriched(*narrowing).select(*SUMMARY_INPUT)
+            return listening_sessions(scratch.store(plays))
 
-    def touched(self) -> DataFrame:
-        return revisions.touched_plays(self.plays.table.read(), self.features, self.since)
+        if update.touched is None:
+            mart.replace(sessions_of(), update.run)
+            return
+        stored = mart.read(revisions.sharing(LISTENER, update.touched.plays))
+        changes, spans = scratch.store_and_measure(
+            revisions.changed_sessions(stored, update.touched.plays),
+            "collect_set(if(touched, struct(first_day, last_day), NULL))",
+        )
+        days = {day for first, last in spans for day in range(first, last + 1)}
+        redone = sessions_of(lambda plays: revisions.in_sessions_of(plays, changes), days)
+        rows = revisions.renumbered(redone, stored, changes)
+        mart.upsert(rows, update.run, deleted=revisions.surplus_session_ids(changes))
+
+
+# The four marts, and the totals that the artist snapshot takes, with all of an artist's names pooled.
+MERGED_MARTS = {
+    "dim_artists": _Grouped(
+        (*_ARTIST, "artist_name"), _ARTIST, marts.artist_stats, revisions.with_changed_run
+    ),
+    "dim_tracks": _Grouped(
+        (*LISTENER, *marts.TRACK_DESCRIPTION), (*LISTENER, "track_id"), marts.track_stats
+    ),
+    "fct_daily_listening": _Grouped(
+        DAY, DAY, marts.daily_listening, revisions.with_first_run, date="play_date"
+    ),
+    "fct_listening_sessions": _Sessions(),
+    "artist_totals": _Grouped(_ARTIST, _ARTIST, marts.artist_totals),
+}
+
+
+def merged_mart(warehouse: Warehouse, name: str) -> KeyedTable:
+    """The table in which :func:`upsert_marts` keeps one of the ``MERGED_MARTS``."""
+    return KeyedTable(warehouse[f"merged_{name}"], MERGED_MARTS[name].key, MERGED_MARTS[name].date)
+
+
+def upsert_marts(warehouse: Warehouse, names: Iterable[str] = MERGED_MARTS) -> dict[str, DataFrame]:
+    """Bring the named marts up to the staged loads, and return them.
+
+    Each counts its runs from 1. The daily mart has ``first_run``, which first stored a row, and the
+    artist mart ``changed_run``, which last changed a row's plays, tracks or minutes.
+    """
+    plays, features = merged_plays(warehouse), merged_features(warehouse)
+    now = _Mark(plays.table.write_count(), features.table.write_count())
+    if not all(now):
+        raise FileNotFoundError(f"no loads have been staged in {warehouse.root}")
+    tables = {name: merged_mart(warehouse, name) for name in names}
+    states = {name: _last_run(table) for name, table in tables.items()}
+    behind = [name for name, (_, mark) in states.items() if mark != now]
+    with Scratch(warehouse.spark) as scratch:
+        marks = {states[name][1] for name in behind}
+        touched = {mark: _touched(plays, features, mark, scratch) for mark in marks}
+        sounds = features.read()
 
+        def catch_up(name: str) -> None:
+            number, mark = states[name]
+            run = "-".join(map(str, [number + 1, *now]))
+            update = _Update(tables[name], number + 1, run, plays, sounds, touched[mark], scratch)
+            MERGED_MARTS[name].update(update)
 
-def _backlog(warehouse: Warehouse, mart: KeyedTable) -> _Backlog | None:
-    plays, features = _staged_tables(warehouse)
-    marks = _mark(plays), _mark(features)
-    if not all(marks):
-        raise FileNotFoundError(f"no loads have been staged in {warehouse.root}")
-    since, until = _mark(mart), min(marks)
-    if since == until:
-        return None
-    return _Backlog(plays, features.read(), since, run_at(until))
-
-
-def _redo_days(mart: KeyedTable, backlog: _Backlog) -> None:
-    if backlog.since is None:
-        plays, stored = backlog.plays.read(), None
-    else:
-        plays = backlog.plays.read(lambda rows: revisions.on_days_of(rows, backlog.touched()))
-        stored = mart.read()
-    days = daily_listening(enrich_plays(plays, backlog.features))
-    run_number = mart.table.write_count() + 1
-    mart.upsert(revisions.with_first_run(days, stored, run_number), backlog.run)
-
-
-def _redo_sessions(mart: KeyedTable, backlog: _Backlog, scratch: Scratch) -> None:
-    def sessions_of(plays: DataFrame) -> DataFrame:
-        enriched = add_audio(plays, backlog.features).selectExpr(*SUMMARY_INPUT)
-        return listening_sessions(scratch.store(enriched))
-
-    if backlog.since is None:
-        mart.upsert(sessions_of(backlog.plays.read()), backlog.run)
-        return
-    stored = mart.read()
-    changes = scratch.store(revisions.changed_sessions(stored, backlog.touched()))
-    redone = sessions_of(backlog.plays.read(lambda rows: revisions.in_sessions_of(rows, changes)))
-    mart.upsert(
-        revisions.renumbered(redone, stored, changes),
-        backlog.run,
-        deleted=revisions.surplus_session_ids(changes),
-    )
+        for_each(warehouse.spark, behind, catch_up)
+    return {name: table.read() for name, table in tables.items()}
 
 
-def _staged_tables(warehouse: Warehouse) -> tuple[KeyedTable, KeyedTable]:
-    return (
-        KeyedTable(warehouse["merged_plays"], staging.PLAY_KEY),
-        KeyedTable(warehouse["merged_features"], staging.FEATURE_KEY),
-    )
+def rebuild_marts(warehouse: Warehouse, run: str | None = None) -> dict[str, DataFrame]:
+    """Replace all four marts from the staged loads, without parsing the raw history again."""
+    return store_marts(warehouse, *staged(warehouse).values(), run)
 
 
-def _mark(merged: KeyedTable) -> datetime | None:
-    """The load time that a table is merged up to, if it has been written."""
-    runs = merged.table.runs()
-    return time_of_run(runs[-1]) if runs else None
+def _last_run(mart: KeyedTable) -> tuple[int, _Mark]:
+    runs = [run for run in mart.table.runs() if run[0].isdigit()]
+    number, *mark = map(int, runs[-1].split("-")) if runs else (0, 0, 0)
+    return number, _Mark(*mark)
 
 
-def _advance(
-    merged: KeyedTable, raw: DataFrame, stage: Callable[[DataFrame], DataFrame], until: datetime
-) -> None:
-    loads = raw.where(f"loaded_at < {instant(until)}")
-    if since := _mark(merged):
-        if as_utc(until) <= since:
-            return
-        loads = spread_slice(loads.where(f"loaded_at >= {instant(since)}"))
-    merged.upsert(stage(loads), run_at(until))
+def _touched(
+    plays: KeyedTable, features: KeyedTable, mark: _Mark, scratch: Scratch
+) -> _Touched | None:
+    """What changed since ``mark``, unless that is everything or its traces have been removed."""
+    if not (plays.table.is_traceable(mark.plays) and features.table.is_traceable(mark.features)):
+        return None
+    touched = revisions.touched_plays(
+        plays.changes_since(mark.plays), features.changes_since(mark.features), plays.table.read()
+    )
+    return _Touched(*scratch.store_and_measure(touched, days_of("play_date")))

@@ -1,7 +1,9 @@
-"""The model run: from the raw tables to the four marts, and SQL over the result."""
+"""The model run: from the raw tables to the four marts."""
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 
 from earshot.operators import marts, sessions, staging
@@ -17,6 +19,9 @@ MARTS = {
     "fct_listening_sessions": sessions.listening_sessions,
 }
 
+# Views belong to the whole session, so threads that serve different warehouses must take turns.
+VIEWS_LOCK = threading.RLock()
+
 
 def build_marts(
     warehouse: Warehouse,
@@ -44,7 +49,7 @@ def store_marts(
     built = for_each(
         warehouse.spark, MARTS, lambda name: warehouse[name].replace(MARTS[name](plays), run)
     )
-    _publish({**_staging_views(plays, features), **built})
+    publish({**_staging_views(plays, features), **built})
     return built
 
 
@@ -54,32 +59,19 @@ def stored_staging(warehouse: Warehouse, run: str) -> dict[str, DataFrame]:
     return _staging_views(*stored)
 
 
-def latest_build(warehouse: Warehouse) -> str:
+def latest_build(warehouse: Warehouse) -> str | None:
     """The latest run that finished all four marts, which therefore agree with each other."""
     runs, *others = (warehouse[name].runs() for name in MARTS)
-    finished = [run for run in runs if all(run in other for other in others)]
-    if not finished:
-        raise FileNotFoundError(f"no marts have been built in {warehouse.root}")
-    return finished[-1]
-
+    return next((run for run in reversed(runs) if all(run in other for other in others)), None)
 
-def stored_marts(warehouse: Warehouse, run: str) -> dict[str, DataFrame]:
-    """The marts that one build stored."""
-    return for_each(warehouse.spark, MARTS, lambda name: warehouse[name].read_run(run))
 
-
-def query_marts(warehouse: Warehouse, sql: str, **parameters) -> DataFrame:
-    """Answer Spark SQL over the latest marts and staging views; ``parameters`` fill ``:name``."""
-    run = latest_build(warehouse)
-    _publish({**stored_staging(warehouse, run), **stored_marts(warehouse, run)})
-    return warehouse.spark.sql(sql, parameters or None)
+def publish(tables: dict[str, DataFrame]) -> None:
+    """Make ``tables`` views of their session."""
+    with VIEWS_LOCK:
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
 
 
 def _staging_views(enriched_plays: DataFrame, features: DataFrame) -> dict[str, DataFrame]:
     plays = enriched_plays.selectExpr(*staging.STAGED_PLAY_COLUMNS)
     return {"staged_plays": plays, "staged_features": features}
-
-
-def _publish(tables: dict[str, DataFrame]) -> None:
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)

@@ -1,4 +1,4 @@
-"""The daily job: land new pages, rebuild the marts, check the data and snapshot the artists.
+"""The daily job: land new pages, bring the marts up to date, check the data, snapshot the artists.
 
 Steps hand nothing to each other except through the warehouse, and each stores its output under the
 run's stamp. Starting a run again therefore resumes it, and a finished run is not repeated.
@@ -13,10 +13,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from earshot.operators.marts import artist_totals
+from earshot.operators.pages import DAILY_ITEM_CAP
 from earshot.parallel import together
-from earshot.plans import loading, marts, snapshots, upkeep
-from earshot.sources.inputs import SCHEMAS, has_table, read_table
-from earshot.sources.warehouse import Warehouse, run_at
+from earshot.plans import incremental, loading, marts, merging, serving, snapshots, upkeep
+from earshot.sources.inputs import SCHEMAS, read_table
+from earshot.sources.warehouse import Warehouse, new_run, run_at
 
 log = logging.getLogger(__name__)
 
@@ -29,83 +30,107 @@ class Loaded:
     features: int
 
 
-def scan_raw(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
-    """Every batch of a raw table: those landed here, and any earlier ones in the data folder.
-
-    The earlier batches are read where they lie, so adopting a large history copies nothing.
-    """
-    landed = warehouse[name].read(SCHEMAS[name])
-    if not has_table(warehouse.spark, data_dir, name):
-        return landed
-    return read_table(warehouse.spark, data_dir, name).unionByName(landed)
-
-
 @dataclass(frozen=True)
 class _Run:
     warehouse: Warehouse
     data_dir: str
-    as_of: datetime
-
-    @property
-    def name(self) -> str:
-        return run_at(self.as_of)
+    name: str
+    max_items: int | None
+    rebuild: bool
+    as_of: datetime | None = None
 
     def land_plays(self) -> None:
-        loading.land_plays(self.warehouse, self._pages("play_pages"), self.name)
+        loading.land_plays(self.warehouse, self.pages("play_pages"), self.name, self.max_items)
 
     def land_features(self) -> None:
-        pages = self._pages("feature_pages")
+        pages = self.pages("feature_pages")
         loading.land_features(self.warehouse, pages, self.landed("raw_plays"), self.name)
 
     def build_marts(self) -> None:
-        plays = scan_raw(self.warehouse, self.data_dir, "raw_plays")
-        features = scan_raw(self.warehouse, self.data_dir, "raw_features")
-        marts.build_marts(self.warehouse, plays, features, self.name)
+        merging.stage_new_loads(self.warehouse, self.data_dir)
+        if self.rebuild:
+            incremental.rebuild_marts(self.warehouse, self.name)
+        else:
+            incremental.upsert_marts(self.warehouse)
+            serving.publish(self.warehouse)
 
     def check_and_snapshot(self) -> None:
-        staged = marts.stored_staging(self.warehouse, self.name)
-        totals = artist_totals(self.warehouse["enriched_plays"].read_run(self.name))
+        if self.has_written("enriched_plays"):
+            staged = marts.stored_staging(self.warehouse, self.name)
+            totals = artist_totals(self.warehouse["enriched_plays"].read_run(self.name))
+        else:
+            staged = merging.staged(self.warehouse)
+            totals = incremental.merged_mart(self.warehouse, "artist_totals").read()
         together(
             self.warehouse.spark,
             lambda: upkeep.check_quality(self.warehouse, staged, self.name),
             lambda: snapshots.snapshot_artists(self.warehouse, totals, self.as_of, self.name),
         )
 
+    def report(self) -> Loaded:
+        loaded = Loaded(self.landed("raw_plays").count(), self.landed("raw_features").count())
+        log.info("run %s: %s", self.name, loaded)
+        return loaded
+
     def landed(self, table: str) -> DataFrame:
         return self.warehouse[table].read_run(self.name, SCHEMAS[table])
 
     def has_written(self, table: str) -> bool:
         return self.name in self.warehouse[table].runs()
 
-    def _pages(self, table: str) -> DataFrame:
+    def pages(self, table: str) -> DataFrame:
         return read_table(self.warehouse.spark, self.data_dir, table)
 
 
-# The steps in order, each with the tables that show it to be done.
+# The steps in order, each with the tables that show it to be done. Upserts know that themselves.
 STEPS = {
     "land_plays": (_Run.land_plays, ("raw_plays", "unreadable_plays")),
     "land_features": (_Run.land_features, ("raw_features", "unreadable_features")),
     "build_marts": (_Run.build_marts, tuple(marts.MARTS)),
-    "check_and_snapshot": (_Run.check_and_snapshot, ("quality_report", "artist_history")),
+    "check_and_snapshot": (_Run.check_and_snapshot, ("quality_report", snapshots.HISTORY)),
 }
 
 
 def refresh(
-    warehouse: Warehouse, data_dir: str, as_of: datetime, stop_after: str | None = None
+    warehouse: Warehouse,
+    data_dir: str,
+    as_of: datetime,
+    stop_after: str | None = None,
+    max_items: int | None = DAILY_ITEM_CAP,
+    rebuild: bool = True,
 ) -> Loaded:
     """Do or resume the run stamped ``as_of`` on the pages in ``data_dir``; report what it loaded.
 
-    Failed data checks are recorded and stop nothing. ``stop_after`` names the last step to do.
+    A pull is walked until it holds ``max_items``, or to its end if that is ``None``. Only raw rows
+    that no earlier run has staged are parsed. The marts are then replaced or, without ``rebuild``,
+    upserted. Failed data checks are recorded and stop nothing. ``stop_after`` names the last step.
     """
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"{stop_after!r} is not one of the steps {', '.join(STEPS)}")
-    run = _Run(warehouse, data_dir, as_of)
+    run = _Run(warehouse, data_dir, run_at(as_of), max_items, rebuild, as_of)
     for name, (step, outputs) in STEPS.items():
         if not all(map(run.has_written, outputs)):
             log.info("run %s: %s", run.name, name)
             step(run)
         if name == stop_after:
             break
-    loaded = Loaded(run.landed("raw_plays").count(), run.landed("raw_features").count())
-    log.info("run %s: %s", run.name, loaded)
-    return loaded
+    return run.report()
+
+
+def backfill(
+    warehouse: Warehouse,
+    data_dir: str,
+    name: str | None = None,
+    max_items: int | None = None,
+    rebuild: bool = True,
+) -> Loaded:
+    """Land what a lower item cap left of the pulls in ``data_dir``, and update the marts.
+
+    Only records that the warehouse lacks are landed, under the run ``name``, so backfilling again
+    lands nothing. The other parameters are those of :func:`refresh`.
+    """
+    run = _Run(warehouse, data_dir, name or new_run(), max_items, rebuild)
+    pages = run.pages("play_pages"), run.pages("feature_pages")
+    loading.land_remainder(warehouse, *pages, run.name, max_items)
+    run.build_marts()
+    return run.report()

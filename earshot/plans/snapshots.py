@@ -1,4 +1,8 @@
-"""The snapshot run: a stored type-2 history of each listener's artist totals."""
+"""The snapshot run: a stored type-2 history of each listener's artist totals.
+
+In one step, a run stores all open versions and those that it closes, each kind in a folder of its
+own. So a closed version is written once, and the next run reads only the open ones.
+"""
 
 from __future__ import annotations
 
@@ -7,33 +11,69 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from earshot.functions.dates import instant
-from earshot.operators.history import ARTIST_SNAPSHOT, artist_observations, snapshot_scd2
+from earshot.functions.dates import as_utc, instant
+from earshot.operators import history
 from earshot.sources.scratch import Scratch
-from earshot.sources.warehouse import Warehouse
+from earshot.sources.warehouse import Warehouse, run_at
+
+HISTORY = "artist_history"
+
+
+def has_history(warehouse: Warehouse) -> bool:
+    """Whether any snapshot has been stored."""
+    return bool(warehouse[HISTORY].runs())
+
+
+def stored_history(warehouse: Warehouse) -> DataFrame:
+    """All versions of the history."""
+    closed = warehouse[HISTORY].read().where("state = 'closed'")
+    return _open_versions(warehouse, closed.schema).union(closed.drop("state"))
+
+
+def superseded(warehouse: Warehouse) -> list[str]:
+    """The folders with the open versions of earlier runs, which retention rules may remove."""
+    return [f"{folder}/state=open" for folder in warehouse[HISTORY].folders()[:-1]]
 
 
 def snapshot_artists(
     warehouse: Warehouse, totals: DataFrame, as_of: datetime, run: str | None = None
-) -> DataFrame:
-    """Merge the artist ``totals`` seen at ``as_of`` into ``artist_history``, and return it.
+) -> None:
+    """Merge the artist ``totals`` seen at ``as_of`` into the history.
 
     Repeating a run adds no version. A run that is refused or stopped leaves the history as it was.
     """
-    table = warehouse["artist_history"]
-    history = table.read() if table.runs() else None
-    return table.replace(snapshot_scd2(history, totals, ARTIST_SNAPSHOT, as_of), run)
+
+    def merged_into(stored: DataFrame | None) -> DataFrame:
+        versions = history.snapshot_scd2(stored, totals, history.ARTIST_SNAPSHOT, as_of)
+        return versions.selectExpr("*", "if(valid_to IS NULL, 'open', 'closed') AS state")
+
+    versions = merged_into(None)
+    if has_history(warehouse):
+        versions = merged_into(_open_versions(warehouse, versions.schema))
+    warehouse[HISTORY].append(versions, run, partition_by=["state"])
 
 
 def backfill_artist_history(
     warehouse: Warehouse, raw_plays: DataFrame, raw_features: DataFrame, stamps: Sequence[datetime]
 ) -> DataFrame:
-    """Run one snapshot per stamp over the loads before it, parsing the raw tables only once."""
+    """Run one snapshot per stamp over the loads before it, and return the history.
+
+    Stamps that are stored already are skipped, so a stopped backfill resumes. The raw tables are
+    parsed once, or not at all if nothing is left to do.
+    """
     if not stamps:
         raise ValueError("a backfill needs at least one stamp")
-    with Scratch(warehouse.spark) as scratch:
-        observed = scratch.store(artist_observations(raw_plays, raw_features, stamps))
-        for stamp in sorted(stamps):
-            totals = observed.where(f"as_of = {instant(stamp)}").drop("as_of")
-            history = snapshot_artists(warehouse, totals, stamp)
-    return history
+    stored = warehouse[HISTORY].runs()
+    if due := sorted({as_utc(stamp) for stamp in stamps if run_at(stamp) not in stored}):
+        with Scratch(warehouse.spark) as scratch:
+            tallies = scratch.store(history.artist_tallies(raw_plays, due))
+            observed = scratch.store(history.artist_observations(tallies, raw_features, due))
+            for stamp in due:
+                totals = observed.where(f"as_of = {instant(stamp)}").drop("as_of")
+                snapshot_artists(warehouse, totals, stamp, run_at(stamp))
+    return stored_history(warehouse)
+
+
+def _open_versions(warehouse: Warehouse, schema) -> DataFrame:
+    table = warehouse[HISTORY]
+    return table.scan(table.folders()[-1:], schema).where("state = 'open'").drop("state")

@@ -1,4 +1,8 @@
-"""How each listener's artists and genres changed over time."""
+"""How each listener's artists and genres changed over time.
+
+The queries on the artist history read what the snapshot runs stored: in the data folder, if that is
+a warehouse with a history, or else under ``root``, where the missing ``stamps`` are run first.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +11,39 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import genres, history, staging
-from earshot.plans.snapshots import backfill_artist_history
+from earshot.functions.dates import as_utc
+from earshot.operators import genres, history
+from earshot.plans.serving import query_marts
+from earshot.plans.snapshots import backfill_artist_history, has_history, stored_history
 from earshot.queries.readers import read_genres, read_plays, read_raw
-from earshot.sources.inputs import read_table
-from earshot.sources.scratch import materialize
 from earshot.sources.warehouse import Warehouse
 
 MONTHLY_STAMPS = tuple(datetime(2024, month, 1, tzinfo=UTC) for month in (2, 3, 4, 5))
 
+# Artists are ranked within tiers and shifted by the tiers above, so no task sorts a whole listener.
+RANKS_NOW_AND_THEN = """
+    WITH held AS (
+        SELECT *, left(artist_id, 1) AS initial
+        FROM snap_listening_habits LATERAL VIEW explode(array('now', 'then')) AS moment
+        WHERE (moment = 'now' AND valid_to IS NULL)
+            OR (moment = 'then' AND valid_from <= :then AND nvl(valid_to > :then, true))
+    ), tiers AS (
+        SELECT listener_id, moment, total_plays, initial,
+            sum(count(*)) OVER (PARTITION BY listener_id, moment ORDER BY total_plays DESC, initial)
+                - count(*) AS above
+        FROM held
+        GROUP BY listener_id, moment, total_plays, initial
+    ), ranked AS (
+        SELECT *, int(above + row_number() OVER tier) AS rank
+        FROM held JOIN tiers USING (listener_id, moment, total_plays, initial)
+        WINDOW tier AS (PARTITION BY listener_id, moment, total_plays, initial ORDER BY artist_id)
+    )
+    SELECT listener_id, artist_id, now.artist_name, now.total_plays, now.rank,
+        past.artist_name AS past_name, past.total_plays AS past_plays, past.rank AS past_rank
+    FROM (SELECT * FROM ranked WHERE moment = 'now') AS now
+    LEFT JOIN (SELECT * FROM ranked WHERE moment = 'then') AS past USING (listener_id, artist_id)
+"""
+
 
 def artist_snapshot(
     spark: SparkSession,
@@ -27,20 +55,37 @@ def artist_snapshot(
     return backfill_artist_history(Warehouse.at(spark, root), *read_raw(spark, data_dir), stamps)
 
 
+def query_artist_history(
+    spark: SparkSession,
+    data_dir: str,
+    sql: str = RANKS_NOW_AND_THEN,
+    then: datetime = MONTHLY_STAMPS[1],
+    stamps: Sequence[datetime] = MONTHLY_STAMPS,
+    root: str | None = None,
+) -> DataFrame:
+    """Answer SQL over the stored history; by default, how artists rank now and ranked ``then``."""
+    return query_marts(_with_history(spark, data_dir, stamps, root), sql, then=as_utc(then))
+
+
 def taste_changes(
-    spark: SparkSession, data_dir: str, stamps: Sequence[datetime] = MONTHLY_STAMPS
+    spark: SparkSession,
+    data_dir: str,
+    stamps: Sequence[datetime] = MONTHLY_STAMPS,
+    root: str | None = None,
 ) -> DataFrame:
     """How an artist's plays, tracks and minutes changed from each snapshot version to the next."""
-    return history.taste_changes(history.artist_history(_versions(spark, data_dir, stamps), stamps))
+    return history.taste_changes(stored_history(_with_history(spark, data_dir, stamps, root)))
 
 
 def artist_history_lookup(
-    spark: SparkSession, data_dir: str, stamps: Sequence[datetime] = MONTHLY_STAMPS
+    spark: SparkSession,
+    data_dir: str,
+    stamps: Sequence[datetime] = MONTHLY_STAMPS,
+    root: str | None = None,
 ) -> DataFrame:
     """Every play with what the snapshot history knew about its artist at that moment."""
-    versions = materialize(_versions(spark, data_dir, stamps))
-    plays = versions.where("replaced_at IS NULL")
-    return history.artist_history_lookup(plays, history.artist_history(versions, stamps))
+    versions = stored_history(_with_history(spark, data_dir, stamps, root))
+    return history.artist_history_lookup(read_plays(spark, data_dir, "artist_id"), versions)
 
 
 def genre_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +100,12 @@ def top_genre_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.top_genre_history(plays, read_genres(spark, data_dir))
 
 
-def _versions(spark: SparkSession, data_dir: str, stamps: Sequence[datetime]) -> DataFrame:
-    raw_plays = read_table(spark, data_dir, "raw_plays")
-    deliveries = staging.identify_plays(raw_plays, "artist_id", "artist_name", "duration_ms")
-    return staging.delivery_versions(deliveries, staging.PLAY_KEY, stamps)
+def _with_history(
+    spark: SparkSession, data_dir: str, stamps: Sequence[datetime], root: str | None
+) -> Warehouse:
+    """The data folder if it is a warehouse with a history; else one that has all the ``stamps``."""
+    warehouse = Warehouse(spark, data_dir)
+    if not has_history(warehouse):
+        warehouse = Warehouse.at(spark, root)
+        backfill_artist_history(warehouse, *read_raw(spark, data_dir), stamps)
+    return warehouse

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import flatten, load_audit, raw, staging
 from earshot.operators.joins import stack_named
+from earshot.operators.pages import DAILY_ITEM_CAP
 from earshot.parallel import for_each
 from earshot.plans import loading, upkeep
+from earshot.plans.catalogue import sync_catalogue
 from earshot.queries.readers import read_plays, read_raw
 from earshot.sources.inputs import RAW_ROW, read_table
 from earshot.sources.scratch import Scratch, materialize
@@ -27,15 +29,26 @@ _EXTRACTS = {
 }
 
 
-def extract_and_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def extract_and_load(
+    spark: SparkSession,
+    data_dir: str,
+    max_items: int | None = DAILY_ITEM_CAP,
+    root: str | None = None,
+) -> DataFrame:
     """Land the pulled plays and their tracks' features, and report what each pull stored."""
     warehouse = Warehouse.at(spark, root)
     pages = read_table(spark, data_dir, "play_pages")
-    plays = loading.land_plays(warehouse, pages)
+    plays = loading.land_plays(warehouse, pages, max_items=max_items)
     features = loading.land_features(warehouse, read_table(spark, data_dir, "feature_pages"), plays)
     return raw.pull_counts(pages, plays, features)
 
 
+def catalogue_sync(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Land the tracks and artists that pages describe, and list the current description of each."""
+    pages = (read_table(spark, data_dir, name) for name in ("play_pages", "playlist_item_pages"))
+    return stack_named("kind", sync_catalogue(Warehouse.at(spark, root), *pages))
+
+
 def route_raw_records(
     spark: SparkSession,
     data_dir: str,

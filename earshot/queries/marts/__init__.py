@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.operators import marts, sessions, staging
 from earshot.operators.enrich import enrich_plays
 from earshot.operators.sessions import SessionRule
-from earshot.plans import incremental
+from earshot.plans import incremental, merging, serving
 from earshot.plans import marts as model_run
 from earshot.queries.readers import read_enriched, read_plays, read_raw
 from earshot.sources.inputs import read_table
@@ -133,7 +133,7 @@ def query_marts(
     """Store the marts and answer SQL over them; by default, the sessions begun on each day."""
     warehouse = Warehouse.at(spark, root)
     model_run.build_marts(warehouse, *read_raw(spark, data_dir))
-    return model_run.query_marts(warehouse, sql)
+    return serving.query_marts(warehouse, sql)
 
 
 def upsert_daily_listening(
@@ -143,8 +143,7 @@ def upsert_daily_listening(
     root: str | None = None,
 ) -> DataFrame:
     """Merge the loads into a stored daily mart, in one run up to each cut and one for the rest."""
-    warehouse = Warehouse.at(spark, root)
-    return _merge_in_runs(warehouse, data_dir, cuts, incremental.upsert_daily_listening)
+    return _merge_in_runs(Warehouse.at(spark, root), data_dir, cuts, "fct_daily_listening")
 
 
 def upsert_sessions(
@@ -154,17 +153,23 @@ def upsert_sessions(
     root: str | None = None,
 ) -> DataFrame:
     """Merge the loads into a stored session mart, as late plays extend, join and renumber it."""
-    return _merge_in_runs(Warehouse.at(spark, root), data_dir, cuts, incremental.upsert_sessions)
+    return _merge_in_runs(Warehouse.at(spark, root), data_dir, cuts, "fct_listening_sessions")
 
 
-def _merge_in_runs(
-    warehouse: Warehouse,
+def upsert_artist_stats(
+    spark: SparkSession,
     data_dir: str,
-    cuts: Sequence[datetime],
-    upsert: Callable[[Warehouse], DataFrame],
+    cuts: Sequence[datetime] = MERGE_CUTS,
+    root: str | None = None,
+) -> DataFrame:
+    """Merge the loads into a stored artist mart, as plays are added and move between its rows."""
+    return _merge_in_runs(Warehouse.at(spark, root), data_dir, cuts, "dim_artists")
+
+
+def _merge_in_runs(
+    warehouse: Warehouse, data_dir: str, cuts: Sequence[datetime], mart: str
 ) -> DataFrame:
-    raw_plays, raw_features = read_raw(warehouse.spark, data_dir)
-    for until in [*sorted(cuts), incremental.end_of_loads(raw_plays, raw_features)]:
-        incremental.stage_new_loads(warehouse, raw_plays, raw_features, until)
-        mart = upsert(warehouse)
-    return mart
+    for until in [*sorted(cuts), None]:
+        merging.stage_new_loads(warehouse, data_dir, until)
+        merged = incremental.upsert_marts(warehouse, [mart])
+    return merged[mart]

@@ -1,7 +1,7 @@
 """The staged inputs that most queries start from.
 
 They are staged from the data folder's raw tables, parsing only the fields that are asked for. A
-warehouse can take the place of the data folder: then its last build is read and nothing is parsed,
+warehouse can take the place of the data folder: then what it staged is read and nothing is parsed,
 which is the way to run many reports on a large history.
 """
 
@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import staging
-from earshot.operators.enrich import AUDIO_COLUMNS, add_calendar_parts, enrich_plays
+from earshot.operators.enrich import AUDIO_COLUMNS, enrich_plays
 from earshot.operators.genres import genres_by_artist
+from earshot.plans.serving import current_staging
 from earshot.sources.inputs import has_table, read_table
 from earshot.sources.warehouse import Warehouse
 
@@ -23,24 +24,22 @@ def read_raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def read_plays(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     """The staged plays, with their key and the given payload ``fields``."""
-    if _is_warehouse(spark, data_dir):
+    if stored := _stored(spark, data_dir):
         columns = (*staging.PLAY_KEY, *staging.PLAY_PAYLOAD.only(*fields).columns)
-        return Warehouse(spark, data_dir)["enriched_plays"].read().selectExpr(*columns)
+        return stored["staged_plays"].selectExpr(*columns)
     return staging.stage_play_fields(read_table(spark, data_dir, "raw_plays"), *fields)
 
 
 def read_features(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     """The staged audio features, with their track and at least the given ``fields``, or all."""
-    if _is_warehouse(spark, data_dir):
-        return Warehouse(spark, data_dir)["staged_features"].read()
+    if stored := _stored(spark, data_dir):
+        return stored["staged_features"]
     raw = read_table(spark, data_dir, "raw_features")
     return staging.stage_feature_fields(raw, *fields) if fields else staging.stage_features(raw)
 
 
 def read_enriched(spark: SparkSession, data_dir: str, *fields: str, zone: str = "UTC") -> DataFrame:
     """The plays with energy, valence, mood, calendar fields, and more play or audio ``fields``."""
-    if _is_warehouse(spark, data_dir):
-        return add_calendar_parts(Warehouse(spark, data_dir)["enriched_plays"].read(), zone)
     audio = [name for name in fields if name in AUDIO_COLUMNS]
     plays = read_plays(spark, data_dir, *(name for name in fields if name not in audio))
     return enrich_plays(plays, read_features(spark, data_dir, "energy", "valence", *audio), zone)
@@ -51,6 +50,6 @@ def read_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres_by_artist(read_table(spark, data_dir, "artist_genres"))
 
 
-def _is_warehouse(spark: SparkSession, data_dir: str) -> bool:
-    built = Warehouse(spark, data_dir)["enriched_plays"].runs()
-    return bool(built) and not has_table(spark, data_dir, "raw_plays")
+def _stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    is_input = has_table(spark, data_dir, "raw_plays")
+    return {} if is_input else current_staging(Warehouse(spark, data_dir))

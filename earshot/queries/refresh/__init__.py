@@ -7,12 +7,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.functions.totals import AVERAGED
-from earshot.operators.marts import artist_totals, rows_per_listener
-from earshot.plans.refresh import refresh
-from earshot.plans.snapshots import snapshot_artists
-from earshot.queries.readers import read_enriched
-from earshot.sources.warehouse import Warehouse, run_at
+from earshot.functions.sql import named
+from earshot.operators import raw
+from earshot.operators.enrich import enrich_plays
+from earshot.operators.joins import stack
+from earshot.operators.marts import LISTENER, artist_totals, rows_per_listener
+from earshot.operators.pages import DAILY_ITEM_CAP
+from earshot.plans import merging, serving
+from earshot.plans.refresh import backfill, refresh
+from earshot.plans.snapshots import has_history, snapshot_artists, stored_history
+from earshot.sources.inputs import RAW_ROW, read_table
+from earshot.sources.warehouse import Warehouse, new_run, run_at
 
 HISTORY_START = datetime(2024, 4, 29, tzinfo=UTC)
 RUN_TIME = datetime(2024, 5, 2, tzinfo=UTC)
@@ -23,16 +28,17 @@ def daily_refresh(
     data_dir: str,
     as_of: datetime = RUN_TIME,
     history_start: datetime = HISTORY_START,
+    max_items: int | None = DAILY_ITEM_CAP,
     root: str | None = None,
 ) -> DataFrame:
     """Run the daily job from end to end, and count each listener's rows in what it stored."""
     warehouse = _with_history(Warehouse.at(spark, root), data_dir, history_start)
-    refresh(warehouse, data_dir, as_of)
+    refresh(warehouse, data_dir, as_of, max_items=max_items)
 
     def stored(table: str, schema: str = "listener_id bigint") -> DataFrame:
         return warehouse[table].read_run(run_at(as_of), schema)
 
-    history = stored("artist_history", "listener_id bigint, valid_to timestamp")
+    history = stored_history(warehouse)
     return rows_per_listener(
         landed_plays=stored("raw_plays"),
         staged_rows=stored("enriched_plays"),
@@ -64,13 +70,44 @@ def daily_refresh_restart(
         refresh(warehouse, data_dir, as_of)
     version = ("listener_id", "artist_id", "valid_from", "valid_to", "artist_name")
     totals = ("total_plays", "unique_tracks", "total_minutes", "avg_energy")
-    return warehouse["artist_history"].read().selectExpr(*version, *totals)
+    return stored_history(warehouse).selectExpr(*version, *totals)
+
+
+def backfill_pulls(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = RUN_TIME,
+    max_items: int | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """After the daily job, land what its item cap left of each pull, and update the marts."""
+    warehouse, run = Warehouse.at(spark, root), new_run()
+    refresh(warehouse, data_dir, as_of, stop_after="build_marts")
+    staged = merging.merged_plays(warehouse)
+    before = staged.table.write_count()
+    backfill(warehouse, data_dir, run, max_items)
+
+    marts = serving.current_marts(warehouse)
+    amounts = {
+        "backfilled_plays": (warehouse["raw_plays"].read_run(run), "1"),
+        "backfilled_features": (raw.origins(warehouse["raw_features"].read_run(run, RAW_ROW)), "1"),
+        "recovered_plays": (staged.changes_since(before), "sign"),
+        "artist_rows": (marts["dim_artists"], "1"),
+        "track_rows": (marts["dim_tracks"], "1"),
+        "daily_rows": (marts["fct_daily_listening"], "1"),
+        "session_rows": (marts["fct_listening_sessions"], "1"),
+        "total_plays": (marts["fct_daily_listening"], "tracks_played"),
+    }
+    parts = (rows.selectExpr(*LISTENER, f"{n} AS {name}") for name, (rows, n) in amounts.items())
+    totals = stack(parts).groupBy(*LISTENER).agg(*named(**{n: f"sum({n})" for n in amounts}))
+    pulled = read_table(spark, data_dir, "play_pages").select(*LISTENER).distinct()
+    return pulled.join(totals, list(LISTENER), "left").fillna(0, list(amounts))
 
 
 def _with_history(warehouse: Warehouse, data_dir: str, start: datetime) -> Warehouse:
     """Open the artist history with a snapshot of the data folder's raw tables, if there is none."""
-    if not warehouse["artist_history"].runs():
-        fields = ("artist_id", "artist_name", "duration_ms", "popularity", *AVERAGED)
-        plays = read_enriched(warehouse.spark, data_dir, *fields)
+    if not has_history(warehouse):
+        merging.stage_new_loads(warehouse, data_dir)
+        plays = enrich_plays(*merging.staged(warehouse).values())
         snapshot_artists(warehouse, artist_totals(plays), start)
     return warehouse

@@ -19,25 +19,31 @@ from earshot.streaming import daily, features, live, plays, sessions
 from earshot.streaming.replay import replay
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, arrivals: int = 3) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession, data_dir: str, arrivals: int = 3, root: str | None = None
+) -> DataFrame:
     """Land play pages as they arrive, and list the stored records with their number of copies."""
-    warehouse = Warehouse.at(spark)
+    warehouse = Warehouse.at(spark, root)
     replay(spark, data_dir, "play_pages", arrivals, partial(plays.ingest_pages, warehouse))
     return raw.landed_play_items(warehouse["raw_plays"].read(SCHEMAS["raw_plays"]))
 
 
-def stream_dedup(spark: SparkSession, data_dir: str, arrivals: int = 3) -> DataFrame:
+def stream_dedup(
+    spark: SparkSession, data_dir: str, arrivals: int = 3, root: str | None = None
+) -> DataFrame:
     """Pass on each play once as its deliveries stream in, however late a repeat comes."""
-    warehouse = Warehouse.at(spark)
+    warehouse = Warehouse.at(spark, root)
     replay(spark, data_dir, "raw_plays", arrivals, partial(plays.deduplicate_plays, warehouse))
     play = ("listener_id", "played_at_text", "track_id", "played_at")
     delivered = ("track_name", "artist_id", "duration_ms", "popularity", "loaded_at")
     return plays.deduplicated_plays(warehouse).selectExpr(*play, *delivered)
 
 
-def stream_enrich(spark: SparkSession, data_dir: str, arrivals: int = 3) -> DataFrame:
+def stream_enrich(
+    spark: SparkSession, data_dir: str, arrivals: int = 3, root: str | None = None
+) -> DataFrame:
     """Add audio features, mood and calendar fields to every delivery as it arrives."""
-    warehouse, known = _with_features(spark, data_dir)
+    warehouse, known = _with_features(Warehouse.at(spark, root), data_dir)
     job = partial(plays.enrich_deliveries, warehouse, features=known)
     replay(spark, data_dir, "raw_plays", arrivals, job)
     delivery = ("listener_id", "loaded_at", "played_at", "track_id", "artist_name")
@@ -46,24 +52,30 @@ def stream_enrich(spark: SparkSession, data_dir: str, arrivals: int = 3) -> Data
     return plays.enriched_deliveries(warehouse).selectExpr(*delivery, *sound, *calendar)
 
 
-def stream_feature_upsert(spark: SparkSession, data_dir: str, arrivals: int = 3) -> DataFrame:
+def stream_feature_upsert(
+    spark: SparkSession, data_dir: str, arrivals: int = 3, root: str | None = None
+) -> DataFrame:
     """Keep a table of each track's current audio features as their loads arrive."""
-    warehouse = Warehouse.at(spark)
+    warehouse = Warehouse.at(spark, root)
     replay(spark, data_dir, "raw_features", arrivals, partial(features.upsert_features, warehouse))
     return features.current_features(warehouse).read()
 
 
-def stream_daily(spark: SparkSession, data_dir: str, arrivals: int = 3) -> DataFrame:
+def stream_daily(
+    spark: SparkSession, data_dir: str, arrivals: int = 3, root: str | None = None
+) -> DataFrame:
     """Keep each listener's daily totals from a stream of plays; a late play revises its day."""
-    warehouse, known = _with_features(spark, data_dir)
+    warehouse, known = _with_features(Warehouse.at(spark, root), data_dir)
     job = partial(daily.keep_daily_totals, warehouse, features=known)
     replay(spark, data_dir, "raw_plays", arrivals, job)
     return daily.streamed_days(warehouse).read()
 
 
-def stream_sessions(spark: SparkSession, data_dir: str, arrivals: int = 3) -> DataFrame:
+def stream_sessions(
+    spark: SparkSession, data_dir: str, arrivals: int = 3, root: str | None = None
+) -> DataFrame:
     """Build sessions from a stream of plays, and close the remaining ones when it ends."""
-    warehouse, known = _with_features(spark, data_dir)
+    warehouse, known = _with_features(Warehouse.at(spark, root), data_dir)
     job = partial(sessions.keep_sessions, warehouse, features=known)
     replay(spark, data_dir, "raw_plays", arrivals, job)
     sessions.close_sessions(warehouse)
@@ -73,14 +85,17 @@ def stream_sessions(spark: SparkSession, data_dir: str, arrivals: int = 3) -> Da
 
 
 def stream_late_play_audit(
-    spark: SparkSession, data_dir: str, arrivals: int = 3, patience_hours: float = 48
+    spark: SparkSession,
+    data_dir: str,
+    arrivals: int = 3,
+    patience_hours: float = 48,
+    root: str | None = None,
 ) -> DataFrame:
     """Close days and sessions behind a watermark, and show per day what came too late for them."""
-    closing = live.PromptClosing(Warehouse.at(spark), timedelta(hours=patience_hours))
-    replay(spark, data_dir, "raw_plays", arrivals, closing.gate, lambda _: closing.windows())
+    closing = live.PromptClosing(Warehouse.at(spark, root), timedelta(hours=patience_hours))
+    replay(spark, data_dir, "raw_plays", arrivals, closing.gate, closing.close_due)
     return closing.audit()
 
 
-def _with_features(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
-    warehouse = Warehouse.at(spark)
-    return warehouse, warehouse["staged_features"].replace(read_features(spark, data_dir))
+def _with_features(warehouse: Warehouse, data_dir: str) -> tuple[Warehouse, DataFrame]:
+    return warehouse, warehouse["staged_features"].replace(read_features(warehouse.spark, data_dir))

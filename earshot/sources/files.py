@@ -3,8 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from earshot.operators.joins import no_rows
+
+DESCRIPTION = "path string, length bigint, modified bigint"
+
+_CLEANUP: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def _resolve(spark: SparkSession, location: str):
@@ -19,10 +29,19 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def size(spark: SparkSession, location: str) -> int:
-    """The bytes in the file or folder at ``location``."""
+def modified_at(spark: SparkSession, location: str) -> int:
+    """When the file at ``location`` was last written, in milliseconds since the epoch."""
     file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
+    return file_system.getFileStatus(path).getModificationTime()
+
+
+def describe(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
+    """The ``DESCRIPTION`` of the files that ``DataFrame.inputFiles`` named; none is opened."""
+    if not urls:
+        return no_rows(spark, DESCRIPTION)
+    return spark.read.load(list(map(unquote, urls)), "binaryFile").selectExpr(
+        "path", "length", "unix_millis(modificationTime) AS modified"
+    )
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
@@ -32,14 +51,28 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the temporary folders made within a ``with`` block as it ends.
+
+    A result may read from such folders, so it must be used up inside the block. An application that
+    runs many queries should put each in one.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
+        yield
+
+
 class TemporaryFolder:
-    """A new, uniquely named folder in ``parent`` that goes away when the application ends."""
+    """A new folder in ``parent`` that goes with the application or the :func:`temporary_tables`."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.location = f"{parent.rstrip('/')}/earshot-{uuid.uuid4().hex}"
         self._file_system, self._path = _resolve(spark, self.location)
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
+        if cleanup := _CLEANUP.get():
+            cleanup.callback(self.remove)
 
     def remove(self) -> None:
         """Remove the folder now."""

@@ -6,10 +6,14 @@ may be one file or a folder of files.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from earshot.operators.joins import no_rows, stack
 from earshot.sources import files
 
 RAW_ROW = "raw_data string, loaded_at timestamp, batch_id string"
@@ -29,12 +33,9 @@ SCHEMAS = {
 # The endings of a table's path, in order of preference, with their formats.
 _FORMATS = {"parquet": "parquet", "jsonl": "json"}
 
-# This many stored bytes hold enough JSON to be worth a task. Spark's own splits are far larger.
-_BYTES_PER_TASK = 256 << 10
-_SMALLEST_SPLIT = 4 << 20
-
-# The raw rows that are worth a task, and about the most that one split holds.
-_ROWS_PER_TASK, _ROWS_PER_SPLIT = 10_000, 1_000_000
+# Set this for inputs that Spark cannot split finely enough, such as one row group or a gzip file.
+# Their rows are then dealt to this many tasks before their JSON is parsed.
+SPREAD_SETTING = "spark.earshot.input.partitions"
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -43,31 +44,18 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table, from Parquet if it is there and from JSON lines otherwise.
-
-    A Parquet table too small to give half the cores a split is spread over more of them, because
-    parsing its JSON costs more than moving it. Larger tables are never shuffled here.
-    """
+    """Read one input table, from Parquet if it is there and from JSON lines otherwise."""
     path, file_format = _locate(spark, data_dir, name)
-    table = _load(spark.read, path, name, file_format)
-    size, cores = files.size(spark, path), spark.sparkContext.defaultParallelism
-    if file_format == "parquet" and 2 * _BYTES_PER_TASK <= size < _SMALLEST_SPLIT * cores / 2:
-        return table.repartition(min(size // _BYTES_PER_TASK, cores), "_metadata.row_index")
-    return table
+    return _spread(_load(spark.read, path, name, file_format), file_format)
 
 
-def spread_slice(raw: DataFrame) -> DataFrame:
-    """Spread a modest slice of a raw table, such as the latest loads, which lies in few splits."""
-    rows, cores = raw.count(), raw.sparkSession.sparkContext.defaultParallelism
-    if _ROWS_PER_TASK * cores <= rows < _ROWS_PER_SPLIT * cores / 2:
-        return raw.repartition(cores)
-    return raw
-
-
-def task_count(spark: SparkSession, data_dir: str, name: str) -> int:
-    """The most tasks that a table is worth."""
-    path, _ = _locate(spark, data_dir, name)
-    return max(files.size(spark, path) // _BYTES_PER_TASK, 1)
+def read_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
+    """Read some of the files of an input table, or of a stored table with its columns."""
+    by_format = defaultdict(list)
+    for path in paths:
+        by_format["json" if f"/{name}.jsonl" in path else "parquet"].append(path)
+    parts = [_spread(_load(spark.read, some, name, kind), kind) for kind, some in by_format.items()]
+    return stack(parts) if parts else no_rows(spark, SCHEMAS[name])
 
 
 def read_stream(
@@ -77,6 +65,14 @@ def read_stream(
     return _load(spark.readStream, inbox, name, file_format)
 
 
+def _spread(table: DataFrame, file_format: str) -> DataFrame:
+    partitions = table.sparkSession.conf.get(SPREAD_SETTING, None)
+    if not partitions:
+        return table
+    by = ["_metadata.row_index"] if file_format == "parquet" else []
+    return table.repartition(int(partitions), *by)
+
+
 def _locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     for ending, file_format in _FORMATS.items():
         if files.exists(spark, path := f"{data_dir}/{name}.{ending}"):
@@ -85,7 +81,7 @@ def _locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
 
 
 def _load(
-    reader: DataFrameReader | DataStreamReader, path: str, name: str, file_format: str
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], name: str, file_format: str
 ) -> DataFrame:
     """Read with the declared schema. In JSON lines, a payload may be nested or be a string.
 

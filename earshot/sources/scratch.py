@@ -7,7 +7,6 @@ columns, and gives the optimizer a true size to choose joins by.
 from __future__ import annotations
 
 import itertools
-import tempfile
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,15 +19,12 @@ _QUICK_WRITE = {"parquet.enable.dictionary": "false", "parquet.column.statistics
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="earshot-"))
-    return context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir``, or else one in Spark's own warehouse."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+    )
 
 
 class Scratch(TemporaryFolder):

@@ -1,54 +1,106 @@
 """Upserts on Parquet, at a cost that follows the number of changed rows and not the table's size.
 
-Changed rows are appended with a version number, and reading keeps the newest row of each key.
-Filters on the key still reach the scan.
+A table is a base and the changes appended since, each with a version number. Reading compares
+versions among the changes only, and passes on the base without the keys that they name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from earshot.operators.joins import stack
+from earshot.operators.joins import lookup, stack
 from earshot.operators.ranking import first_per_key
 from earshot.sources.warehouse import Table
 
+_NO_DAY = -(2**31)
+
+
+def days_of(date: str) -> str:
+    """An aggregate that gathers a column's dates, null included, for :meth:`KeyedTable.read`."""
+    return f"collect_set(nvl(unix_date({date}), {_NO_DAY}))"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per ``key``; null keys equal each other.
 
-    Every ``rewrite_every`` upserts the table is written out whole, which bounds a reader's work.
+    Given a ``date`` column that is fixed for each key, rows lie in a folder per month and in order
+    of date, so that reading some days skips the others. Once there are ``rewrite_every`` folders,
+    the changes are folded into a new base, which bounds a reader's work.
     """
 
     table: Table
     key: Sequence[str]
-    rewrite_every: int = 16
+    date: str | None = None
+    rewrite_every: int = 64
+
+    def replace(self, rows: DataFrame, run: str) -> None:
+        """Make ``rows`` the table's base and all its contents."""
+        self._write(self.table.replace, _versioned(rows, 0), run)
 
     def upsert(self, rows: DataFrame, run: str, deleted: DataFrame | None = None) -> None:
         """In one step, remove the keys of ``deleted`` and then insert or replace ``rows``."""
-        version = len(self.table.folders())
+        if run in self.table.runs():
+            return
+        folders = len(self.table.folders())
+        if not folders:
+            self.replace(rows, run)
+            return
+        if folders >= self.rewrite_every:
+            self.replace(self.read(), f"before-{run}")
+        version = self.table.write_count()
         changes = [_versioned(rows, version)]
-        if version and deleted is not None:
-            changes.append(_versioned(deleted.selectExpr(*self.key), version, deleted=True))
-        if version < self.rewrite_every:
-            self.table.append(stack(changes), run)
-        else:
-            merged = self._newest(stack([self.table.read(), *changes]))
-            self.table.replace(_versioned(merged, 0), run)
-
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The table's rows. ``only`` may pick rows by their key, before versions are compared."""
-        changes = only(self.table.read()) if only else self.table.read()
-        if len(self.table.folders()) == 1:
-            return changes.drop("_version", "_deleted")
-        return self._newest(changes)
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        newest = first_per_key(changes, self.key, "_version DESC, _deleted")
-        return newest.where("NOT _deleted").drop("_version", "_deleted")
+        if deleted is not None:
+            changes.append(_versioned(deleted, version, deleted=True))
+        self._write(self.table.append, stack(changes), run)
+
+    def read(
+        self,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        days: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The table's rows, or those on the ``days`` that :func:`days_of` gave.
+
+        ``only`` may pick rows before versions are compared. It must go by their key, unless every
+        upsert has passed the whole rows that it replaced as ``deleted``.
+        """
+        first, *later = self.table.folders()
+        stored = self.table.scan([first])
+        base = only(self._on(days, stored))
+        if later:
+            changes = only(self._on(days, self.table.scan(later, stored.schema)))
+            unchanged = lookup(base, changes.select(*self.key), self.key, "anti", null_safe=True)
+            newest = first_per_key(changes, self.key, "_version DESC, _deleted")
+            base = unchanged.unionByName(newest.where("NOT _deleted"))
+        return base.drop("_version", "_deleted")
+
+    def changes_since(self, writes: int) -> DataFrame:
+        """The rows that came (``sign`` 1) and went (-1) after the table's first ``writes``."""
+        changes = self.table.appended_since(writes).selectExpr("*", "if(_deleted, -1, 1) AS sign")
+        return changes.drop("_version", "_deleted", "_month")
+
+    def _write(self, write: Callable[..., DataFrame], rows: DataFrame, run: str) -> None:
+        if self.date is None:
+            write(rows, run)
+            return
+        by_day = rows.hint("rebalance", self.date).selectExpr("*", f"{_month(self.date)} AS _month")
+        write(by_day.sortWithinPartitions("_month", self.date), run, partition_by=["_month"])
+
+    def _on(self, days: Collection[int] | None, rows: DataFrame) -> DataFrame:
+        if days is not None:
+            dates = ["date(NULL)", *(f"date_from_unix_date({n})" for n in days if n != _NO_DAY)]
+            undated = f"{self.date} IS NULL AND {_NO_DAY in days}"
+            rows = rows.where(f"_month IN ({', '.join(map(_month, dates))})").where(
+                f"{self.date} IN ({', '.join(dates[1:] or dates)}) OR {undated}"
+            )
+        return rows.drop("_month")
+
+
+def _month(date: str) -> str:
+    return f"nvl(year({date}) * 100 + month({date}), 0)"
 
 
 def _versioned(rows: DataFrame, version: int, deleted: bool = False) -> DataFrame:

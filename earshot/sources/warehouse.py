@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from earshot.functions.dates import as_utc
+from earshot.operators.joins import no_rows
 from earshot.sources import files
 from earshot.sources.scratch import Scratch
 
@@ -35,11 +36,6 @@ def run_at(moment: datetime) -> str:
     return as_utc(moment).strftime(_RUN_TIME)
 
 
-def time_of_run(run: str) -> datetime:
-    """The inverse of :func:`run_at`."""
-    return as_utc(datetime.strptime(run, _RUN_TIME))
-
-
 def new_run() -> str:
     """A run name that has not been used."""
     return uuid.uuid4().hex[:16]
@@ -59,9 +55,11 @@ class Table:
     spark: SparkSession
     path: str
 
-    def append(self, rows: DataFrame, run: str | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, run: str | None = None, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Add ``rows`` to the table, creating it if need be, and return them as stored."""
-        return self._write(rows, "append", run)
+        return self._write(rows, "append", run, partition_by)
 
     def replace(
         self, rows: DataFrame, run: str | None = None, partition_by: Sequence[str] = ()
@@ -71,11 +69,37 @@ class Table:
 
     def read(self, schema: Schema = None) -> DataFrame:
         """The table's contents."""
-        return self._scan(self.folders(), schema)
+        return self.scan(self.folders(), schema)
 
     def read_run(self, run: str, schema: Schema = None) -> DataFrame:
         """The rows that one run wrote."""
-        return self._scan([write.folder for write in self._writes() if write.run == run], schema)
+        return self.scan([write.folder for write in self._writes() if write.run == run], schema)
+
+    def appended_since(self, writes: int) -> DataFrame:
+        """The rows appended after the first ``writes``, even if they have been replaced since."""
+        later = [write for write in self._writes() if write.number > writes]
+        folders = [write.folder for write in later if write.mode == "append"]
+        return self.scan(folders) if folders else self.read().limit(0)
+
+    def is_traceable(self, writes: int) -> bool:
+        """Whether the table existed after so many ``writes``, and all later ones are still kept."""
+        later = [write for write in self._writes() if write.number > writes]
+        return writes > 0 and writes + len(later) == self.write_count()
+
+    def scan(self, folders: list[str], schema: Schema = None) -> DataFrame:
+        """The rows in some of the table's folders."""
+        if folders:
+            # Without this option, Spark refuses partitions that lie under several roots.
+            reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+            return reader.load(folders, "parquet", schema)
+        if schema is None:
+            raise FileNotFoundError(f"nothing to read in {self.path}")
+        return no_rows(self.spark, schema)
+
+    def written_at(self, run: str) -> int:
+        """When a run finished its write, in milliseconds since the epoch."""
+        (folder,) = (write.folder for write in self._writes() if write.run == run)
+        return files.modified_at(self.spark, f"{folder}/_SUCCESS")
 
     def runs(self) -> list[str]:
         """The runs that have written to the table, oldest first; none if it does not exist."""
@@ -118,15 +142,11 @@ class Table:
             folder = f"{self.path}/{number:09d}.{mode}.{run}.{uuid.uuid4().hex[:8]}"
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(folder, partitionBy=list(partition_by) or None)
-        return self._scan([folder], rows.schema)
-
-    def _scan(self, folders: Sequence[str], schema: Schema) -> DataFrame:
-        if folders:
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
-        if schema is None:
-            raise FileNotFoundError(f"nothing to read in {self.path}")
-        # The limit tells the optimizer that there are no rows, so it drops joins with them.
-        return self.spark.createDataFrame([], schema).limit(0)
+        stored = self.scan([folder], rows.schema)
+        if partition_by and not stored.inputFiles():
+            # No rows make no partition, but readers need some file to learn the columns from.
+            stored.limit(0).write.parquet(folder, "append")
+        return stored
 
 
 @dataclass(frozen=True)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from earshot.operators.enrich import enrich_plays
+from earshot.operators.enrich import add_calendar_parts, enrich_plays
 from earshot.operators.marts import DAILY_INPUT, DAY, daily_listening
-from earshot.operators.revisions import on_days_of
-from earshot.sources.upserts import KeyedTable
+from earshot.operators.revisions import sharing
+from earshot.operators.staging import PLAY_KEY
+from earshot.sources.upserts import KeyedTable, days_of
 from earshot.sources.warehouse import Warehouse
 from earshot.streaming import sinks
 from earshot.streaming.plays import new_plays
@@ -26,16 +27,15 @@ def keep_daily_totals(
     Those days are computed again from their stored plays. Exact distinct counts in streaming state
     would put all tracks of a hot account's day into one row; this way they stay spread out.
     """
-    stored_plays = warehouse["streamed_day_plays"]
+    stored_plays = KeyedTable(warehouse["streamed_day_plays"], PLAY_KEY, date="play_date")
 
     def update_days(batch: DataFrame, run: str) -> None:
-        enriched = enrich_plays(batch, features).selectExpr("played_at", *DAILY_INPUT)
-        new = stored_plays.append(enriched, run)
-        # File statistics let this bound skip everything that was stored before the earliest day.
-        (earliest,) = new.selectExpr("nvl(min(unix_date(play_date)), 0)").first()
-        since = f"date_from_unix_date({earliest})"
-        recent = stored_plays.read(new.schema).where(f"play_date >= {since}")
-        streamed_days(warehouse).upsert(daily_listening(on_days_of(recent, batch)), run)
+        columns = dict.fromkeys([*PLAY_KEY, *DAILY_INPUT])
+        stored_plays.upsert(enrich_plays(batch, features).select(*columns), run)
+        touched = add_calendar_parts(batch)
+        (days,) = touched.selectExpr(days_of("play_date")).first()
+        plays = stored_plays.read(sharing(DAY, touched), days)
+        streamed_days(warehouse).upsert(daily_listening(plays), run)
 
     plays = new_plays(raw_plays, "artist_id", "artist_name", "duration_ms")
     return sinks.to_stored_handler(warehouse, "keep_daily_totals", plays, update_days)

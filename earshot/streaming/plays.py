@@ -42,21 +42,13 @@ def new_plays(raw_plays: DataFrame, *fields: str) -> DataFrame:
     return thin_repeats(deliveries, PLAY_KEY).dropDuplicates(list(PLAY_KEY))
 
 
-def deduplicate_plays(
-    warehouse: Warehouse, raw_plays: DataFrame, forget_after: str | None = None
-) -> sinks.Stream:
+def deduplicate_plays(warehouse: Warehouse, raw_plays: DataFrame) -> sinks.Stream:
     """Store each timed play once, and set aside each distinct delivery without a usable time.
 
-    By default a repeat is recognized however late it comes. An interval such as ``'90 days'`` for
-    ``forget_after`` bounds the state instead: a later repeat passes again, and a load that is
-    stamped that far behind the newest one is ignored.
+    A repeat is recognized however late it comes, and no load is too late to count.
     """
     key = [*PLAY_KEY, "untimed_delivery"]
-    rows = thin_repeats(_marked(raw_plays), key)
-    if forget_after is None:
-        first = rows.dropDuplicates(key)
-    else:
-        first = rows.withWatermark("loaded_at", forget_after).dropDuplicatesWithinWatermark(key)
+    first = thin_repeats(_marked(raw_plays), key).dropDuplicates(key)
     return sinks.to_files(warehouse, _DEDUPLICATED, first, partition_by=["set_aside"])
 
 

@@ -6,11 +6,13 @@ earlier plays. A late play reopens the closed sessions beside it, and may join t
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.dates import period_of
 from earshot.functions.sql import named
 from earshot.operators import sessions
 from earshot.operators.enrich import add_audio
@@ -26,6 +28,8 @@ from earshot.streaming.plays import new_plays
 # Everything that sessions are looked up by is in the key, so those filters reach the files.
 _KEY = ("first_at", "last_at", "listener_id", "closed")
 
+_EXTENT = {"first_new": "min(unix_seconds(played_at))", "last_new": "max(unix_seconds(played_at))"}
+
 
 def keep_sessions(
     warehouse: Warehouse,
@@ -72,23 +76,43 @@ def _merge(
     run: str,
 ) -> None:
     """Replace the sessions that ``plays`` may reach, or that are due to close, with the merged."""
-    earliest, now = plays.selectExpr(
-        "nvl(unix_seconds(min(played_at)), 0)", "nvl(unix_seconds(max(loaded_at)), 0)"
-    ).first()
+    extents = (
+        plays.groupBy(*named(month=period_of("played_at", "month")))
+        .agg(*named(**_EXTENT, now="max(unix_seconds(loaded_at))"))
+        .drop("month")
+        .collect()
+    )
+    now = max((extent.now for extent in extents), default=0)
     due = rule.starts_session("last_at", f"timestamp_seconds({now - patience.total_seconds()})")
     new = sessions.play_spans(add_audio(plays, features))
     spans = [new.selectExpr("*", "boolean(NULL) AS closed")]
     if stored.table.runs():
-        long_past = rule.starts_session("last_at", f"timestamp_seconds({earliest})")
-        recent = stored.read().where(f"NOT (closed AND {long_past})")
-        first_new = plays.groupBy(*LISTENER).agg(*named(new_at="min(played_at)"))
-        spans.append(
-            lookup(recent, first_new, LISTENER, "left")
-            .where(f"NOT {rule.starts_session('last_at', 'new_at')} OR (NOT closed AND {due})")
-            .drop("new_at")
-        )
+        own = plays.groupBy(*LISTENER).agg(*named(**_EXTENT))
+        wanted = f"{_within_reach(*_EXTENT, rule)} OR (NOT closed AND {due})"
+
+        def affected(rows: DataFrame) -> DataFrame:
+            near = open_or_near(rows, [extent[:2] for extent in extents], rule)
+            return lookup(near, own, LISTENER, "left").where(wanted).drop(*_EXTENT)
+
+        spans.append(stored.read(affected))
     with Scratch(plays.sparkSession) as scratch:
-        affected = scratch.store(stack(spans))
-        merged = sessions.merge_spans(affected, rule).drop("session_id")
-        replaced = affected.where("closed IS NOT NULL")
+        spans = scratch.store(stack(spans))
+        merged = sessions.merge_spans(spans, rule).drop("session_id")
+        replaced = spans.where("closed IS NOT NULL").select(*_KEY)
         stored.upsert(merged.selectExpr("*", f"{due} AS closed"), run, deleted=replaced)
+
+
+def open_or_near(
+    spans: DataFrame, extents: Iterable[tuple[int, int]], rule: SessionRule = DEFAULT_RULE
+) -> DataFrame:
+    """The stored sessions that are open, or that a play in one of the ``extents`` might join.
+
+    Extents are in seconds since the epoch. Columns meet only constants, so files can be skipped.
+    """
+    return spans.where(" OR ".join(["closed = false", *(_within_reach(*e, rule) for e in extents)]))
+
+
+def _within_reach(first: int | str, last: int | str, rule: SessionRule) -> str:
+    slack = 60 * (rule.gap_minutes + 2)
+    since, until = f"timestamp_seconds({first} - {slack}L)", f"timestamp_seconds({last} + {slack}L)"
+    return f"(last_at >= {since} AND first_at <= {until})"

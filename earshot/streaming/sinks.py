@@ -25,6 +25,10 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+
+# Spark cannot merge small state partitions as it does others, so they have a setting of their own.
+STATE_SETTING = "spark.earshot.state.partitions"
+
 _STARTING = threading.Lock()
 
 
@@ -32,8 +36,8 @@ _STARTING = threading.Lock()
 class Stream:
     """A streaming job that is ready to run from its checkpoint.
 
-    ``state_partitions`` defaults to the session's shuffle partitions. The first run sets it for the
-    life of the checkpoint.
+    ``state_partitions`` defaults to ``STATE_SETTING``, and that to the session's shuffle
+    partitions. The first run sets it for the life of the checkpoint.
     """
 
     spark: SparkSession
@@ -52,8 +56,8 @@ class Stream:
         with _STARTING:
             chosen = self.spark.conf.getAll
             changes = {key: value for key, value in _STATE_SETTINGS.items() if key not in chosen}
-            if state_partitions:
-                changes["spark.sql.shuffle.partitions"] = str(state_partitions)
+            if partitions := state_partitions or chosen.get(STATE_SETTING):
+                changes["spark.sql.shuffle.partitions"] = str(partitions)
             with configured(self.spark, changes):
                 return writer.start()
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -73,6 +75,13 @@ def assert_same(
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan of ``rows``, as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)

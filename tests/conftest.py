@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from earshot.session import get_spark
 from earshot.sources.warehouse import Warehouse
+from earshot.streaming.sinks import STATE_SETTING
 from tests.odd_tables import odd_tables
 from tests.rows import write_tables
 
@@ -28,6 +29,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.log.level": "OFF",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
+            STATE_SETTING: "2",
             # Far from UTC and not on the hour, so that any reliance on the session zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
@@ -41,6 +43,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with about 40 listeners."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder that holds sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

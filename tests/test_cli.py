@@ -52,8 +52,10 @@ def test_the_jobs_share_one_warehouse(data, warehouse, tmp_path, capsys):
     inbox.mkdir()
     (inbox / "load.json").write_text(json.dumps(play("12:00:00"), default=lambda t: t.isoformat()))
     for command in (
-        ["refresh", "--data", folder, "--as-of", "2024-05-02"],
+        ["refresh", "--data", folder, "--as-of", "2024-05-02", "--max-items", "null"],
         ["merge", "--data", folder],
+        ["backfill", "--data", folder, "--max-items", "500", "--upsert"],
+        ["sync-catalogue", "--data", folder],
         ["sync-playlists", "--data", folder],
         ["dashboard"],
         ["sql", "SELECT artists FROM fct_listening_sessions"],
@@ -64,6 +66,7 @@ def test_the_jobs_share_one_warehouse(data, warehouse, tmp_path, capsys):
 
     printed = capsys.readouterr().out
     assert "loaded 1 plays and 0 audio features" in printed and "Ash" in printed
-    for table in ("panel_recent_sessions", "merged_listening_sessions", "merged_daily_listening"):
+    merged = ("merged_fct_listening_sessions", "merged_fct_daily_listening")
+    for table in ("panel_recent_sessions", *merged):
         assert values(warehouse[table].read(), "tracks_played") == [(2,)]
     assert values(daily.streamed_days(warehouse).read(), "tracks_played") == [(1,)]

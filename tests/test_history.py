@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 
-from earshot.plans.snapshots import snapshot_artists
-from tests.compare import values
-from tests.rows import utc
+from earshot.plans.snapshots import snapshot_artists, stored_history, superseded
+from earshot.queries import history
+from tests.compare import assert_same, defined, plan_of, values
+from tests.rows import play, utc
 
 
 @pytest.fixture
@@ -29,7 +32,7 @@ def versions(warehouse) -> list[tuple]:
     columns = ("artist_id", "total_plays", "avg_energy", "valid_from", "valid_to")
     return [
         (*row, opened.day, closed and closed.day)
-        for *row, opened, closed in values(warehouse["artist_history"].read(), *columns)
+        for *row, opened, closed in values(stored_history(warehouse), *columns)
     ]
 
 
@@ -41,7 +44,7 @@ def test_only_tracked_changes_open_a_version_and_vanished_keys_stay_open(snapsho
     snapshot(3, "('a', 2, 30)")
     snapshot(4, "('b', 1, 40)")
     assert versions(warehouse) == [("a", 1, 10, 1, 3), ("a", 2, 30, 3, None), ("b", 1, 40, 4, None)]
-    assert len(set(values(warehouse["artist_history"].read(), "scd_id"))) == 3
+    assert len(set(values(stored_history(warehouse), "scd_id"))) == 3
 
 
 @pytest.mark.parametrize(
@@ -58,3 +61,32 @@ def test_a_refused_run_leaves_the_history_as_it_was(snapshot, warehouse, day, ro
     with pytest.raises(PySparkException, match=complaint):
         snapshot(day, *rows)
     assert versions(warehouse) == [("a", 1, 10, 5, None)]
+
+
+def test_a_backfill_resumes_after_any_stamp_and_stores_closed_versions_once(
+    spark, odd_dir, warehouse
+):
+    for reached in (1, 2, 3, 4, 4):
+        stamps = history.MONTHLY_STAMPS[:reached]
+        history.artist_snapshot(spark, odd_dir, stamps, root=warehouse.root)
+    expected = defined("artist_snapshot", odd_dir)
+    written = warehouse["artist_history"].read().where("valid_to IS NOT NULL").count()
+    assert written == expected.num_rows - expected["valid_to"].null_count > 0
+
+    for folder in superseded(warehouse):
+        shutil.rmtree(folder)
+    assert_same(stored_history(warehouse), expected)
+
+
+def test_reports_and_sql_read_the_stored_history(spark, data, warehouse):
+    loads = {"10:00:00": ("a", "01"), "11:00:00": ("b", "03"), "2024-04-01T00:00:00Z": ("b", "04")}
+    plays = [play(at, artist=who, loaded=f"2024-{month}-09") for at, (who, month) in loads.items()]
+    folder = data(raw_plays=plays)
+    known = history.artist_history_lookup(spark, folder, root=warehouse.root)
+    assert values(known, "artist_id", "known_plays") == [("a", None), ("b", None), ("b", 1)]
+
+    changes = history.taste_changes(spark, warehouse.root)
+    assert "from_json" not in plan_of(changes)
+    assert values(changes, "artist_id", "plays_change") == [("a", None), ("b", None), ("b", 1)]
+    ranks = history.query_artist_history(spark, warehouse.root)
+    assert values(ranks, "artist_id", "rank", "past_rank") == [("a", 2, 1), ("b", 1, None)]

@@ -8,23 +8,16 @@ from pathlib import Path
 import pytest
 
 from earshot.operators import staging
-from earshot.plans import incremental, loading, upkeep
-from earshot.plans.marts import query_marts
-from earshot.plans.refresh import STEPS, Loaded, refresh
+from earshot.plans import loading, upkeep
+from earshot.plans.refresh import STEPS, Loaded, backfill, refresh
+from earshot.plans.serving import query_marts
+from earshot.plans.snapshots import stored_history
 from earshot.queries import catalogue, dashboard, marts, playlists
-from earshot.queries.readers import read_raw
 from earshot.sources.inputs import read_table
 from tests.compare import assert_same, defined, records, values
 from tests.odd_tables import odd_tables
-from tests.rows import page, play, sound, utc
-
-DEFINITIONS = {
-    "dim_artists": "artist_stats",
-    "dim_tracks": "track_stats",
-    "fct_daily_listening": "daily_listening",
-    "fct_listening_sessions": "listening_sessions",
-    "quality_report": "quality_report",
-}
+from tests.rows import page, play, utc
+from tests.test_incremental import DEFINITIONS
 
 
 def test_a_refresh_stopped_after_every_step_stores_what_the_raw_rows_define(
@@ -37,7 +30,7 @@ def test_a_refresh_stopped_after_every_step_stores_what_the_raw_rows_define(
     landed = {name: records(warehouse[name].read()) for name in ("raw_plays", "raw_features")}
     assert loaded == Loaded(*pulled) == Loaded(*map(len, landed.values()))
     combined = data(**{name: odd_tables()[name] + rows for name, rows in landed.items()})
-    for table, name in DEFINITIONS.items():
+    for table, name in {**DEFINITIONS, "quality_report": "quality_report"}.items():
         assert_same(warehouse[table].read(), defined(name, combined))
     for view in ("staged_plays", "staged_features"):
         assert_same(spark.table(view), defined(view, combined))
@@ -45,7 +38,16 @@ def test_a_refresh_stopped_after_every_step_stores_what_the_raw_rows_define(
     assert len(warehouse["artist_history"].runs()) == 1
 
 
-def test_daily_runs_build_a_warehouse_from_pages_alone(tmp_path_factory, warehouse):
+def test_the_daily_job_parses_the_old_raw_rows_once(spark, data, warehouse, monkeypatch):
+    parsed, type_plays = [], staging.type_plays
+    monkeypatch.setattr(staging, "type_plays", lambda raw: parsed.append(raw) or type_plays(raw))
+    folder = data(raw_plays=[play("10:00:00")] * 5, play_pages=[page({"items": [{}]})])
+    catalogue()["daily_refresh"](spark, folder, root=warehouse.root)
+    assert [raw.count() for raw in parsed] == [5, 1]
+
+
+@pytest.mark.parametrize("rebuild", [True, False])
+def test_daily_runs_build_a_warehouse_from_pages_alone(tmp_path_factory, warehouse, rebuild):
     for day, times in [("2024-05-01", ["10:00"]), ("2024-05-02", ["10:00", "10:20"])]:
         track = {"id": "t", "artists": [{"id": "a"}]}
         items = [{"played_at": f"2024-04-30T{time}:00Z", "track": track} for time in times]
@@ -53,8 +55,8 @@ def test_daily_runs_build_a_warehouse_from_pages_alone(tmp_path_factory, warehou
         saved = page({"items": items}, pull=day, extracted=day)
         (pages / "play_pages.jsonl").write_text(json.dumps(saved, default=lambda t: t.isoformat()))
         (pages / "feature_pages.jsonl").touch()
-        assert refresh(warehouse, str(pages), utc(day)) == Loaded(len(times), 0)
-    history = values(warehouse["artist_history"].read(), "total_plays", "valid_to")
+        assert refresh(warehouse, str(pages), utc(day), rebuild=rebuild) == Loaded(len(times), 0)
+    history = values(stored_history(warehouse), "total_plays", "valid_to")
     assert history == [(1, utc("2024-05-02")), (2, None)]
 
 
@@ -120,54 +122,36 @@ def test_the_newest_pull_is_the_library_in_whatever_order_pulls_are_synced(spark
     assert warehouse["unreadable_playlists"].read().count() == 5
 
 
-def test_merged_marts_equal_a_rebuild_after_every_run(spark, data, warehouse):
-    first = [play(time, loaded="2024-01-02") for time in ("06:00:00", "10:00:00", "11:00:00")]
-    loads = {
-        "2024-01-03": (
-            [*first, play("20:00:00", "other", listener=2, loaded="2024-01-02")],
-            [sound("t", "2024-01-02"), sound("other", "2024-01-02")],
-        ),
-        # One late play joins two sessions; features that come again unchanged touch nothing.
-        "2024-01-04": (
-            [play("10:30:00", "late", loaded="2024-01-03"), play(None, loaded="2024-01-03")],
-            [sound("other", "2024-01-03")],
-        ),
-        # A new first session shifts all ids, and a repeat brings another length.
-        "2024-01-05": (
-            [
-                play("01:00:00", loaded="2024-01-04"),
-                play("11:00:00", duration_ms=1, loaded="2024-01-04"),
-            ],
-            [],
-        ),
-        # New and revised features change plays that were stored long before.
-        "2024-01-06": (
-            [],
-            [sound("late", "2024-01-05", energy=1), sound("t", "2024-01-05", tempo=9)],
-        ),
-    }
-    raw = read_raw(
-        spark,
-        data(
-            raw_plays=[row for plays, _ in loads.values() for row in plays],
-            raw_features=[row for _, features in loads.values() for row in features],
-        ),
+def test_a_backfill_lands_what_the_cap_left_and_only_once(data, warehouse):
+    def item(minute: int) -> dict:
+        return {"played_at": f"2024-01-01T10:0{minute}:00Z", "track": {"id": f"t{minute // 2}"}}
+
+    answers = [{"id": track, "energy": 1} for track in ("t0", "t1", "unplayed")]
+    folder = data(
+        play_pages=[page({"items": [item(n)], "cursors": {"before": "1"}}, n) for n in range(3)],
+        feature_pages=[page({"audio_features": answers})],
     )
-    plays_so_far, features_so_far = [], []
-    for until, (plays, features) in loads.items():
-        plays_so_far += plays
-        features_so_far += features
-        so_far = data(raw_plays=plays_so_far, raw_features=features_so_far)
-        for _ in ("run", "repeat"):
-            incremental.stage_new_loads(warehouse, *raw, utc(until))
-            days = incremental.upsert_daily_listening(warehouse)
-            sessions = incremental.upsert_sessions(warehouse)
-        assert_same(days.drop("first_run"), defined("daily_listening", so_far))
-        assert_same(sessions, defined("listening_sessions", so_far))
-
-    assert values(days, "listener_id", "first_run") == [(1, 1), (1, 2), (2, 1)]
-    for name in ("merged_daily_listening", "merged_listening_sessions"):
-        assert len(warehouse[name].runs()) == len(loads)
-        assert warehouse[name].read().where("listener_id = 2").count() == 1
-    for table, mart in incremental.rebuild_marts(warehouse).items():
-        assert_same(mart, defined(DEFINITIONS[table], so_far))
+    assert refresh(warehouse, folder, utc("2024-05-02"), "land_features", 1) == Loaded(1, 1)
+    assert backfill(warehouse, folder, max_items=2) == Loaded(1, 0)
+    assert backfill(warehouse, folder, rebuild=False) == Loaded(1, 1)
+    assert backfill(warehouse, folder, rebuild=False) == Loaded(0, 0)
+    question = "SELECT track_id, play_count, energy FROM dim_tracks"
+    assert values(query_marts(warehouse, question)) == [("t0", 2, 1), ("t1", 1, 1)]
+
+
+def test_the_catalogue_keeps_each_fields_latest_known_value(spark, data, warehouse):
+    def sync(day: str, *tracks: dict) -> list[tuple]:
+        pages = [page({"items": [{"track": track} for track in tracks]}, extracted=day)]
+        folder = data(play_pages=[*pages, page(None, 1)])
+        return values(catalogue()["catalogue_sync"](spark, folder, root=warehouse.root))
+
+    guest = {"artists": [{"id": ""}, {"id": "g", "name": "Guest"}]}
+    sync("2024-02-01", {"id": "t", "name": "Newer"}, {"id": "t", "name": "New"}, guest)
+    old = {"id": "t", "name": "Old", "duration_ms": 5, "artists": [{"id": "g"}]}
+    seen = utc("2024-01-01"), utc("2024-02-01")
+    expected = [
+        ("artist", "g", "Guest", None, None, None, 1, *seen),
+        ("track", "t", "New", None, 5, "g", 3, *seen),
+    ]
+    assert sync("2024-01-01", old) == sync("2024-01-01", old) == expected
+    assert warehouse["unreadable_plays"].read().count() == 3

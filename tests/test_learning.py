@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from earshot.learning import neighbours
 from earshot.learning.neighbours import nearest_neighbours
 from earshot.learning.sound import sound_vectors
 from earshot.plans import training
 from earshot.queries import models
 from earshot.queries.readers import read_features
+from earshot.sources.inputs import SPREAD_SETTING
 from tests.compare import defined, records, run_sql, values
 from tests.rows import FRACTIONS, play, sound, utc
 
@@ -39,14 +43,15 @@ def as_points(spark, vectors: np.ndarray, is_candidate: np.ndarray):
     return spark.createDataFrame(pa.table(columns))
 
 
-def test_exact_neighbours_equal_brute_force_despite_copies_clumps_and_outliers(spark):
+@pytest.mark.parametrize("sizes", [{"cell_size": 8}, {"cell_size": 200, "group_size": 40}])
+def test_exact_neighbours_equal_brute_force_despite_copies_clumps_and_outliers(spark, sizes):
     random = np.random.default_rng(3)
     spread, grid = random.random((400, 8)), random.integers(2, size=(150, 8))
     clump, copies = 0.3 + 1e-9 * random.random((150, 8)), np.full((350, 8), 0.5)
     vectors = random.permutation(np.vstack([spread, grid, clump, copies, np.full((1, 8), 40)]))
     is_candidate = random.random(len(vectors)) < 0.8
 
-    found = values(nearest_neighbours(as_points(spark, vectors, is_candidate), k=5, cell_size=8))
+    found = values(nearest_neighbours(as_points(spark, vectors, is_candidate), k=5, **sizes))
     expected = []
     for number, vector in enumerate(vectors):
         distances = np.linalg.norm(vectors - vector, axis=1)
@@ -66,6 +71,25 @@ def test_the_default_reach_finds_nearly_all_true_neighbours(spark):
     assert np.mean(distances <= tenth[:, None]) > 0.99
 
 
+def test_few_labelled_points_among_many_leave_every_group_small(spark, monkeypatch):
+    largest = {}
+
+    def watch(name: str, measure) -> None:
+        def watched(*arguments, original=getattr(neighbours, name)):
+            groups = original(*arguments)
+            largest[name] = max(row[-1] for row in measure(groups).collect())
+            return groups
+
+        monkeypatch.setattr(neighbours, name, watched)
+
+    watch("home_groups", lambda points: points.groupBy("cell", "block").count())
+    watch("visiting_groups", lambda two: two[0].groupBy("cell", "block").agg(F.sum(F.size("ids"))))
+    vectors = np.random.default_rng(5).random((100_000, 8))
+    points = as_points(spark, vectors, np.arange(len(vectors)) < 1000)
+    assert nearest_neighbours(points, k=1, group_size=2000).count() == len(vectors)
+    assert largest["home_groups"] < 3000 and largest["visiting_groups"] < 8000
+
+
 def test_similar_tracks_cover_the_usable_tracks_with_true_distances(spark, odd_dir):
     sounds = usable_sounds(odd_dir)
     found = defaultdict(list)
@@ -188,18 +212,19 @@ def test_recommendations_are_the_best_of_all_artists_under_the_stored_model(
 
     audience = Counter(artist for artists in earlier.values() for artist in artists)
     weights = {(row[0], row[1]): row[2] for row in values(warehouse["recommender_tastes"].read())}
-    affinities = values(warehouse["recommender_affinities"].read())
+    scenes = dict(values(warehouse["recommender_artists"].read(), "artist_id", "scene"))
+    scene_audience = Counter(scenes[artist] for artist in audience.elements())
     baseline_hits = 0
     for listener, played in earlier.items():
         taste = sum(weights[listener, artist] for artist in played)
-        trust = 0.5 * taste / (taste + 2)
         unplayed = audience.keys() - played
-        scores = {artist: (1 - trust) * audience[artist] / audience.total() for artist in unplayed}
+        scores = {artist: audience[artist] / audience.total() / 2 for artist in unplayed}
         popular = sorted(scores, key=lambda artist: (-audience[artist], artist))[:10]
         baseline_hits += sum((listener, artist) in later for artist in popular)
-        for artist, other, affinity in affinities:
-            if artist in played and other in scores:
-                scores[other] += trust * weights[listener, artist] / taste * affinity
+        for artist, other in product(played, unplayed):
+            if scenes[artist] == scenes[other]:
+                share = audience[other] / scene_audience[scenes[other]]
+                scores[other] += weights[listener, artist] / taste * share / 2
         assert dict(picks[listener]) == pytest.approx({a: scores[a] for a, _ in picks[listener]})
         best = sorted(scores.values(), reverse=True)[:10]
         assert [score for _, score in picks[listener]] == pytest.approx(best)
@@ -232,11 +257,13 @@ def test_the_forecast_follows_the_weekday_and_ignores_later_plays(spark, data):
     first, second = np.array([row[2] for row in forecasts]).reshape(2, 7)
     assert first.argmax() == 5
     assert first == pytest.approx(second)
+    blind = values(models.listening_forecast(spark, data(raw_plays=plays[:-2])))
+    assert [row[2] for row in blind] == pytest.approx([*first, *second])
 
 
-def test_tracks_with_near_embeddings_also_sound_alike(spark, sample_dir):
+def test_tracks_with_near_embeddings_also_sound_alike(spark, sample_dir, warehouse):
     sounds = usable_sounds(sample_dir)
-    learned = records(models.session_track_embeddings(spark, sample_dir))
+    learned = records(models.session_track_embeddings(spark, sample_dir, root=warehouse.root))
     assert len(learned) == defined("distinct_track_ids", sample_dir).num_rows
     learned = [row for row in learned if row["embedding"] and row["track_id"] in sounds]
     embeddings = np.array([row["embedding"] for row in learned])
@@ -246,6 +273,20 @@ def test_tracks_with_near_embeddings_also_sound_alike(spark, sample_dir):
     nearest = (embeddings @ embeddings.T - 2 * np.eye(len(learned))).argmax(axis=1)
     at_random = np.linalg.norm(unseen[:, None] - unseen, axis=2).mean()
     assert np.linalg.norm(unseen - unseen[nearest], axis=1).mean() < 0.6 * at_random
+    report = evaluation(warehouse, "track_embeddings")
+    assert report["same_artist_cosine"] > report["baseline_cosine"] + 0.2
+
+
+def test_embeddings_do_not_depend_on_how_the_work_is_spread(spark, sample_dir):
+    def learned(partitions: int) -> np.ndarray:
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        for setting in ("spark.sql.shuffle.partitions", SPREAD_SETTING):
+            session.conf.set(setting, partitions)
+        rows = values(models.session_track_embeddings(session, sample_dir))
+        return np.array([embedding for *_, embedding in rows if embedding])
+
+    assert learned(1) == pytest.approx(learned(4), abs=1e-3)
 
 
 def test_a_track_never_played_beside_another_has_no_embedding(spark, data):

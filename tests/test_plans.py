@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
+from datetime import date
 
 import pytest
 
 from earshot.operators.enrich import add_audio
 from earshot.operators.ranking import first_per_key, number_ids
 from earshot.queries import catalogue
-from tests.compare import values
+from earshot.sources.upserts import KeyedTable, days_of
+from earshot.streaming.sessions import open_or_near
+from tests.compare import plan_of, values
 
 # Queries that are one lazy plan, with the number of tables whose JSON each has to parse.
 SINGLE_PASS = {
@@ -26,19 +27,12 @@ SINGLE_PASS = {
     "session_gap_comparison": 1,
     "listened_time": 1,
     "genre_evolution": 1,
-    "taste_changes": 1,
     "weekly_artist_chart": 1,
     "late_arrival_report": 1,
     "scan_play_pages": 1,
 }
 
 
-def plan_of(rows) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
-
-
 @pytest.mark.parametrize(("name", "tables"), SINGLE_PASS.items())
 def test_json_is_parsed_once_and_no_step_runs_in_one_task(spark, sample_dir, name, tables):
     plan = plan_of(catalogue()[name](spark, sample_dir))
@@ -84,3 +78,26 @@ def test_a_hot_track_is_split_over_several_tasks(spark):
 def test_ids_are_numbered_without_gaps_across_shards(spark):
     numbered = number_ids(spark.range(1000), "id", shards=7)
     assert values(numbered, "row_no") == [(number,) for number in range(1, 1001)]
+
+
+def test_reading_some_days_skips_the_others_and_sorts_only_changes(spark, warehouse):
+    rows = spark.range(100).selectExpr("id", "DATE '2024-01-01' + int(nullif(id, 0)) AS day")
+    table = KeyedTable(warehouse["days"], ["id"], date="day")
+    table.upsert(rows, "base")
+    table.upsert(rows.where("id % 10 = 0"), "changes")
+    (days,) = rows.where("id IN (0, 40, 41)").selectExpr(days_of("day")).first()
+    some = table.read(days=days)
+    assert values(some) == [(0, None), (40, date(2024, 2, 10)), (41, date(2024, 2, 11))]
+
+    plan = plan_of(table.read(days=days), "formatted")
+    assert len(re.findall(r"PartitionFilters: .*202402", plan)) == plan.count("Location:") == 3
+    assert len(re.findall(r"PushedFilters: .*2024-02-11", plan)) == 3
+    above_the_base = plan_of(table.read()).split("FileScan")[0]
+    assert "LeftAnti" in above_the_base and "Window" not in above_the_base
+
+
+def test_a_stream_looks_up_its_sessions_with_filters_that_reach_the_files(spark, warehouse):
+    spans = spark.sql("SELECT now() AS first_at, now() AS last_at, true AS closed")
+    near = open_or_near(warehouse["spans"].append(spans), [(0, 9)])
+    (pushed,) = re.findall("PushedFilters: .*", plan_of(near, "formatted"))
+    assert all(column in pushed for column in spans.columns)

@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from earshot.parallel import together
+from earshot.sources import files
 from earshot.sources.scratch import Scratch
 from earshot.sources.upserts import KeyedTable
 from tests.compare import values
@@ -83,3 +85,11 @@ def test_scratch_lives_in_the_configured_folder_and_removes_only_its_own(spark,
         assert ids(scratch.store(session.range(2))) == [0, 1]
         assert Path(scratch.location).parent == tmp_path
     assert [path.name for path in tmp_path.iterdir()] == ["theirs"]
+
+
+def test_a_block_frees_the_scratch_space_made_within_it_and_no_other(spark):
+    earlier = Scratch(spark)
+    with files.temporary_tables():
+        inside = together(spark, lambda: Scratch(spark), lambda: Scratch(spark))
+    left = [files.exists(spark, scratch.location) for scratch in (earlier, *inside, Scratch(spark))]
+    assert left == [True, False, False, True]

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
+from earshot.plans import incremental, merging
+from earshot.plans.loading import GATED_PLAYS
 from earshot.queries import streams
 from earshot.queries.readers import read_features
 from earshot.sources.inputs import read_stream
 from earshot.sources.scratch import materialize
+from earshot.sources.warehouse import Warehouse
 from earshot.streaming import daily, features, live, plays, sessions
+from earshot.streaming.replay import replay
 from tests.compare import assert_same, defined, records, values
 from tests.odd_tables import odd_tables
 from tests.rows import page, play, utc, write_table
@@ -83,18 +89,18 @@ def test_dedup_passes_each_play_once_as_one_whole_delivery(spark, odd_dir):
     assert set(values(passed)) <= set(deliveries)
 
 
-@pytest.mark.parametrize(("forget_after", "passed"), [(None, [1, 2]), ("10 days", [1, 2, 3])])
-def test_dedup_remembers_across_restarts(spark, warehouse, deliver, forget_after, passed):
+def test_dedup_remembers_across_restarts_and_takes_any_late_load(spark, warehouse, deliver):
     settings = spark.conf.getAll
     untimed = play("today", loaded="2024-01-02")
     for rows in (
         [play("10:00:00", popularity=1, loaded="2024-01-02"), untimed],
         [play("10:05:00", popularity=2, loaded="2024-06-01")],
         [play("10:00:00", popularity=3, loaded="2024-06-02")],
+        [play("09:00:00", popularity=4, loaded="2024-01-01")],
     ):
-        plays.deduplicate_plays(warehouse, deliver("raw_plays", rows), forget_after).drain(2)
+        plays.deduplicate_plays(warehouse, deliver("raw_plays", rows)).drain(2)
     stored = values(plays.deduplicated_plays(warehouse), "popularity")
-    assert [popularity for (popularity,) in stored] == passed
+    assert [popularity for (popularity,) in stored] == [1, 2, 4]
     assert values(plays.untimed_deliveries(warehouse), "raw_data") == [(untimed["raw_data"],)]
     assert spark.conf.getAll == settings
 
@@ -174,7 +180,7 @@ def test_prompt_closing_diverts_exactly_what_the_watermark_would_drop(warehouse,
         [play("2024-01-02T01:00:00Z"), play("10:00:00"), play("today")],
     ):
         closing.gate(deliver("raw_plays", rows)).drain()
-        closing.windows().drain(2)
+        closing.close_due()
 
     assert values(closing.closed_periods(), "period", "first_at", "plays") == [
         ("day", utc("2024-01-01T10:00"), 4),
@@ -188,8 +194,35 @@ def test_prompt_closing_diverts_exactly_what_the_watermark_would_drop(warehouse,
     assert values(closed_day, "closed_plays", "missed_plays", "diverted_rows") == [(4, 1, 2)]
 
 
-def test_the_audit_accounts_for_every_play(spark, sample_dir):
-    audit = streams.stream_late_play_audit(spark, sample_dir)
+@pytest.mark.parametrize("arrivals", [1, 3, 6])
+def test_the_same_plays_are_diverted_however_the_loads_are_batched(spark, data, arrivals):
+    # Six daily loads, each with plays from all the days before it.
+    rows = [
+        play(f"2024-01-0{day}T10:00:00Z", f"{day} in {load}", loaded=f"2024-01-0{load}")
+        for load in range(2, 8)
+        for day in range(1, load)
+    ]
+    closing = live.PromptClosing(Warehouse.at(spark))
+    replay(spark, data(raw_plays=rows), "raw_plays", arrivals, closing.gate)
+    diverted = {json.loads(row.raw_data)["track_id"] for row in closing.diverted_plays().collect()}
+    assert diverted == {f"{day} in {load}" for load in range(5, 8) for day in range(1, load - 3)}
+
+
+def test_periods_are_closed_only_from_what_the_gate_has_finished(warehouse, deliver):
+    closing = live.PromptClosing(warehouse)
+    closing.close_due()
+    closing.gate(deliver("raw_plays", [play("10:00:00"), play("2024-01-09T10:00:00Z")])).drain()
+    stray = warehouse[GATED_PLAYS].read().withColumn("listener_id", F.lit(2).cast("long"))
+    unmarked = stray.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(f"{warehouse[GATED_PLAYS].path}/000000002.append.stopped.0")
+    closing.close_due()
+    assert values(closing.closed_periods(), "period", "listener_id") == [("day", 1), ("session", 1)]
+
+
+def test_the_audit_accounts_for_every_play_and_the_next_merge_takes_all_in(
+    spark, sample_dir, warehouse, tmp_path
+):
+    audit = streams.stream_late_play_audit(spark, sample_dir, root=warehouse.root)
     whole = audit.selectExpr("*", "on_time_plays + missed_plays AS tracks_played").toArrow()
     columns = ["listener_id", "play_date", "tracks_played"]
     assert_same(whole, defined("daily_listening", sample_dir), columns)
@@ -197,3 +230,8 @@ def test_the_audit_accounts_for_every_play(spark, sample_dir):
     assert len(closed) > 0.9 * whole.num_rows
     assert all(day["closed_plays"] == day["on_time_plays"] for day in closed)
     assert any(day["missed_plays"] for day in records(with_time(whole, "play_date")))
+
+    (tmp_path / "raw_features.parquet").symlink_to(f"{sample_dir}/raw_features.parquet")
+    merging.stage_new_loads(warehouse, str(tmp_path))
+    rebuilt = incremental.rebuild_marts(warehouse)["fct_daily_listening"]
+    assert_same(rebuilt, defined("daily_listening", sample_dir))
