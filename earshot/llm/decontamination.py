@@ -38,7 +38,7 @@ class Search:
     """
 
     max_edit_rate: float = 0.2
-    recall: float = 0.95
+    recall: float = 0.99
     min_words: int = 5
     samples: int = 4
     block_bytes: int = 16 << 20
