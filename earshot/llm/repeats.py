@@ -77,10 +77,13 @@ def _cleaned(
         raise ValueError("min_bytes must be positive")
     rows = keyed(docs)
     texts = rows.select(*KEY, text_bytes("row.text").alias("bytes"))
-    with Scratch(docs.sparkSession) as scratch, configured(docs.sparkSession, FREE_SHUFFLES):
+    spark = docs.sparkSession
+    # Every large shuffle is a step of its own, so that no two of them are on disk together.
+    with Scratch(spark, compression="zstd") as scratch, configured(spark, FREE_SHUFFLES):
         suspects = scratch.store(_suspect_segments(texts, min_bytes))
+        segments = scratch.store(_cut_segments(texts, suspects, min_bytes))
         originals = (
-            _sharded(_cut_segments(texts, suspects, min_bytes), min_bytes, shard_bytes, scratch)
+            _sharded(_earliest(segments), min_bytes, shard_bytes, scratch)
             .groupBy("shard")
             .applyInArrow(lambda shard: _first_occurrences(shard, min_bytes), _WINDOWS)
         )
@@ -175,20 +178,19 @@ def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _cut_segments(texts: DataFrame, suspects: DataFrame, min_bytes: int) -> DataFrame:
-    """The ``bytes`` of each distinct suspect segment, with the place where they first stand."""
-    return (
-        lookup(texts, suspects, KEY)
-        .selectExpr(
-            *KEY,
-            f"""inline(transform(segments, s -> struct(s.anchor, s.start,
-                  substring(bytes, s.start + 1, s.windows + {min_bytes - 1}) AS bytes)))""",
-        )
-        .groupBy("anchor", "bytes")
-        .agg(F.min(F.struct(*KEY, "start")).alias("place"))
-        .select("anchor", "bytes", "place.*")
+    """Each suspect segment with its ``bytes``."""
+    cut = f"substring(bytes, s.start + 1, s.windows + {min_bytes - 1}) AS bytes"
+    return lookup(texts, suspects, KEY).selectExpr(
+        *KEY, f"inline(transform(segments, s -> struct(s.anchor, s.start, {cut})))"
     )
 
 
+def _earliest(segments: DataFrame) -> DataFrame:
+    """Each distinct segment, at the place where it first stands."""
+    place = F.min(F.struct(*KEY, "start")).alias("place")
+    return segments.groupBy("anchor", "bytes").agg(place).select("anchor", "bytes", "place.*")
+
+
 def _sharded(segments: DataFrame, min_bytes: int, shard_bytes: int, scratch: Scratch) -> DataFrame:
     """The segments with their ``shard``.
 
@@ -207,12 +209,11 @@ def _sharded(segments: DataFrame, min_bytes: int, shard_bytes: int, scratch: Scr
     )
     windows = (
         crowded.selectExpr("*", f"explode(sequence(0, length(bytes) - {min_bytes})) AS shift")
-        .groupBy(F.expr(f"substring(bytes, shift + 1, {min_bytes})").alias("bytes"))
-        .agg(F.expr("min(struct(doc, digest, start + shift AS start)) AS place"))
-        .select(F.xxhash64("bytes").alias("anchor"), "bytes", "place.*")
+        .withColumn("bytes", F.expr(f"substring(bytes, shift + 1, {min_bytes})"))
+        .selectExpr(*KEY, "start + shift AS start", "xxhash64(bytes) AS anchor", "bytes")
     )
     shards = (size + crowded_windows * min_bytes) // shard_bytes + 1
-    return calm.unionByName(windows).selectExpr(
+    return calm.unionByName(_earliest(windows)).selectExpr(
         f"pmod(xxhash64(anchor), {shards}) AS shard", *KEY, "start", "bytes"
     )
 
