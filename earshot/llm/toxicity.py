@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -41,10 +41,14 @@ class ToxicityModel:
 
     def marginals(self, words: Words) -> np.ndarray:
         """The probability that each word is part of a toxic span."""
-        features = _features(words.vocabulary)
-        places = np.searchsorted(self.features, features).clip(max=len(self.features) - 1)
-        emissions = np.where(self.features[places] == features, self.weights[places], 0).sum(axis=1)
-        return crf.marginals(emissions[words.kinds], self.transitions, words.bounds)
+        emissions = np.zeros(len(words.vocabulary))
+        for features in _features(words.vocabulary).T:
+            places = np.searchsorted(self.features, features).clip(max=len(self.features) - 1)
+            emissions += np.where(self.features[places] == features, self.weights[places], 0)
+        marginals = np.empty(len(words.kinds))
+        for span, bounds in _few_texts_at_a_time(words):
+            marginals[span] = crf.marginals(emissions[words.kinds[span]], self.transitions, bounds)
+        return marginals
 
     def judge(self, texts: pa.Array) -> pa.Array:
         """Each text's ``score`` and toxic ``spans``."""
@@ -105,12 +109,13 @@ def label_tokens(
     A beginning must be a cue even without its most used word, or one insult would taint its
     harmless relatives.
     """
-    features, ids = np.unique_inverse(_features(words.vocabulary))
-    tokens = ids[:, -1][words.kinds].astype(np.uint64)
+    features, ids = _numbered_features(words.vocabulary)
     in_toxic = np.repeat(labels, np.diff(words.bounds))
     inner = ~firsts(words.bounds)
-    before, after = np.roll(tokens, 1) * inner, np.roll(tokens * inner, -1)
-    contexts = (before * _MULTIPLIER + tokens) * _MULTIPLIER + after
+    contexts = np.zeros(len(inner), np.uint64)
+    for tokens in np.roll(words.kinds, 1) * inner, words.kinds, np.roll(words.kinds * inner, -1):
+        contexts *= _MULTIPLIER
+        contexts += tokens.view(np.uint32)
 
     def uses(among: np.ndarray) -> tuple[np.ndarray, int]:
         kinds = words.kinds[among][np.unique(contexts[among], return_index=True)[1]]
@@ -131,7 +136,7 @@ def fit_tagger(
     words: Words, tags: np.ndarray, penalty: float = 1.0, iterations: int = 40
 ) -> ToxicityModel:
     """The field that makes the ``tags`` likeliest, with an L2 ``penalty`` and no summary yet."""
-    features, ids = np.unique_inverse(_features([*words.vocabulary, ""]))
+    features, ids = _numbered_features([*words.vocabulary, ""])
     size = len(features)
 
     def per_feature(per_token: np.ndarray) -> np.ndarray:
@@ -144,11 +149,9 @@ def fit_tagger(
         emissions, transitions = point[:size][ids].sum(axis=1), point[size:].reshape(2, 2)
         value, gradient = penalty / 2 * np.square(point - usual).sum(), penalty * (point - usual)
         errors = np.empty(len(tags))
-        for part in slices(words.bounds, _TOKENS_AT_ONCE):
-            bounds = words.bounds[part.start : part.stop + 1]
-            span = slice(bounds[0], bounds[-1])
+        for span, bounds in _few_texts_at_a_time(words):
             loss, errors[span], by_transition = crf.log_loss(
-                emissions[words.kinds[span]], transitions, bounds - bounds[0], tags[span]
+                emissions[words.kinds[span]], transitions, bounds, tags[span]
             )
             value += loss
             gradient[size:] += by_transition.ravel()
@@ -189,16 +192,36 @@ def _aggregates(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(lengths)), *logs])
 
 
+def _few_texts_at_a_time(words: Words) -> Iterator[tuple[slice, np.ndarray]]:
+    """Stretches of tokens that hold whole texts, with the bounds of those."""
+    for part in slices(words.bounds, _TOKENS_AT_ONCE):
+        bounds = words.bounds[part.start : part.stop + 1]
+        yield slice(bounds[0], bounds[-1]), bounds - bounds[0]
+
+
 def _features(vocabulary: list[str]) -> np.ndarray:
     """One row of feature hashes per word."""
     width = _PREFIXES[-1]
     letters = np.array(vocabulary, f"U{width}").view(np.uint32).reshape(-1, width)
-    powers = np.cumprod(np.full(width, _MULTIPLIER, np.uint64))
-    return np.add.reduceat((letters + 1) * powers, [0, *_PREFIXES[:-1]], axis=1).cumsum(axis=1)
+    features = np.empty((len(letters), len(_PREFIXES)), np.uint64)
+    hashes = np.zeros(len(letters), np.uint64)
+    for length, letter in enumerate(letters.T, 1):
+        hashes = (hashes + letter + 1) * _MULTIPLIER
+        if length in _PREFIXES:
+            features[:, _PREFIXES.index(length)] = hashes
+    return features
+
+
+def _numbered_features(vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features in order, and for each word the places of its own among them."""
+    hashes = _features(vocabulary)
+    features = np.sort(hashes, axis=None)
+    features = np.delete(features, np.flatnonzero(features[1:] == features[:-1]))
+    return features, np.searchsorted(features, hashes).astype(np.int32)
 
 
 def _per_feature(ids: np.ndarray, per_word: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount(ids.ravel(), np.repeat(per_word, ids.shape[1]), size)
+    return sum(np.bincount(column, per_word, size) for column in ids.T)
 
 
 def _logistic(scores: np.ndarray) -> np.ndarray:
