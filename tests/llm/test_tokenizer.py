@@ -18,7 +18,8 @@ from tests.compare import records, values
 from tests.llm.corpus import assert_clashes_kept, documents, frame, prose, stored, with_clashes
 
 # Things that normalisation merges, expands, deletes or squeezes, among plain ones.
-FRAGMENTS = [*"ae  \t\n\r\0▁ﬁ①Ａ\u0301\u0323\u00a0\u200b㎏¨ｶﾞ가😀𒀀\ufffd", "the", "<s>", "\u1100\u1161"]
+FRAGMENTS = [*"ae  \t\n\r\0▁ﬁ①Ａ\u0301\u0323\u00a0\u200b㎏¨ｶﾞ가😀𒀀\ufffd"]
+FRAGMENTS += ["the", "<s>", "\u1100\u1161"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1)
 
 
