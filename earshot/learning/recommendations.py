@@ -57,7 +57,7 @@ def learn_scenes(plays: DataFrame, how: Factorization, scratch: Scratch) -> Data
 def learn_artists(tastes: DataFrame, scenes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each artist's ``scene``, and their shares of all listener-artist pairs and of the scene's.
 
-    They also get a ``place`` by ``popularity`` and a ``scene_place`` by ``scene_share``, ties by id.
+    ``place`` ranks them by ``popularity`` and ``scene_place`` by ``scene_share``, ties by id.
     """
     # The long tail shares one tier, which the initial of the id splits in sort order.
     artists, pairs = scratch.store_and_measure(

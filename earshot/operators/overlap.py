@@ -1,8 +1,8 @@
 """A similarity join on sets, without comparing all pairs.
 
 Equal sets are folded into one first, so a set with a million copies is compared once. The others
-meet only if they agree in a whole band of MinHash values. That takes a large overlap, however common
-the single members are. Every pair that meets is then measured exactly.
+meet only if they agree in a whole band of MinHash values. That takes a large overlap, however
+common the single members are. Every pair that meets is then measured exactly.
 """
 
 from __future__ import annotations

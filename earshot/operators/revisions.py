@@ -20,13 +20,13 @@ _LISTENER_DAY = (*LISTENER, "day")
 
 
 def sharing(columns: Sequence[str], others: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter for the rows that agree with one of the ``others`` in ``columns``, nulls included."""
+    """A filter for the rows that agree with one of the ``others`` in ``columns``, null or not."""
     wanted = others.select(*columns).distinct()
     return lambda rows: lookup(rows, wanted, columns, "semi", null_safe=True)
 
 
 def winning_deliveries(deliveries: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each delivery (``new``) that was loaded after the ``stored`` one (``old``), if there is one."""
+    """Each delivery (``new``) that was loaded after the ``stored`` one (``old``), if any."""
     new, old = (
         rows.selectExpr(*key, f"struct(*) AS {name}")
         for name, rows in {"new": deliveries, "old": stored}.items()

@@ -120,7 +120,7 @@ class _Sessions:
         mart.upsert(rows, update.run, deleted=revisions.surplus_session_ids(changes))
 
 
-# The four marts, and the totals that the artist snapshot takes, with all of an artist's names pooled.
+# The four marts, and the totals that the snapshot takes, with all of an artist's names pooled.
 MERGED_MARTS = {
     "dim_artists": _Grouped(
         (*_ARTIST, "artist_name"), _ARTIST, marts.artist_stats, revisions.with_changed_run

@@ -18,7 +18,7 @@ from earshot.functions.sql import named
 from earshot.operators import revisions, staging
 from earshot.operators.joins import stack
 from earshot.parallel import together
-from earshot.plans.loading import scan_raw
+from earshot.plans.loading import raw_locations
 from earshot.sources import files
 from earshot.sources.inputs import read_files
 from earshot.sources.scratch import Scratch
@@ -59,7 +59,8 @@ def stage_new_loads(warehouse: Warehouse, data_dir: str, until: datetime | None
     def merge(name: str, merged: KeyedTable, stage: Callable[[DataFrame], DataFrame]) -> None:
         record = warehouse[f"merged_{name}_files"]
         done = record.read(f"{files.DESCRIPTION}, until bigint")
-        pending = _pending(scan_raw(warehouse, data_dir, name), done, until)
+        listed = files.describe(warehouse.spark, raw_locations(warehouse, data_dir, name))
+        pending = _pending(listed, done, until)
         paths = defaultdict(list)
         for file in pending.collect():
             paths[file.since, file.until].append(file.path)
@@ -74,12 +75,11 @@ def stage_new_loads(warehouse: Warehouse, data_dir: str, until: datetime | None
     )
 
 
-def _pending(raw: DataFrame, done: DataFrame, until: datetime | None) -> DataFrame:
-    """The files of ``raw`` with load times left to merge, ``since`` and ``until`` in microseconds.
+def _pending(listed: DataFrame, done: DataFrame, until: datetime | None) -> DataFrame:
+    """The ``listed`` files with load times left to merge, ``since`` and ``until`` in microseconds.
 
     A file that has been written anew under its old name counts as another.
     """
-    listed = files.describe(raw.sparkSession, raw.inputFiles())
     reached = done.groupBy(*listed.columns).agg(*named(since="max(until)"))
     goal = f"unix_micros({instant(until)})" if until else _LATEST
     return (

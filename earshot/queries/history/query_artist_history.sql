@@ -1,7 +1,8 @@
 -- uses: artist_snapshot
 WITH now AS (
     SELECT listener_id, artist_id, artist_name, total_plays,
-        row_number() OVER (PARTITION BY listener_id ORDER BY total_plays DESC, artist_id)::INT AS rank
+        row_number() OVER (PARTITION BY listener_id ORDER BY total_plays DESC, artist_id)::INT
+            AS rank
     FROM artist_snapshot
     WHERE valid_to IS NULL
 ), past AS (

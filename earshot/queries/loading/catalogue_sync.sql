@@ -14,7 +14,7 @@ WITH items AS (
     FROM items
     UNION ALL BY NAME
     SELECT 'artist' AS kind, credit ->> 'id' AS id, credit ->> 'name' AS name, extracted_at
-    FROM (SELECT unnest(json_extract(item, '$.track.artists[*]')) AS credit, extracted_at FROM items)
+    FROM (SELECT unnest(json_extract(item, '$.track.artists[*]')) credit, extracted_at FROM items)
 )
 SELECT kind, id,
     any_value(name ORDER BY extracted_at DESC, name) AS name,

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,13 +34,12 @@ def modified_at(spark: SparkSession, location: str) -> int:
     return file_system.getFileStatus(path).getModificationTime()
 
 
-def describe(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
-    """The ``DESCRIPTION`` of the files that ``DataFrame.inputFiles`` named; none is opened."""
-    if not urls:
+def describe(spark: SparkSession, locations: list[str]) -> DataFrame:
+    """The ``DESCRIPTION`` of the data files at or under the ``locations``; none is opened."""
+    if not locations:
         return no_rows(spark, DESCRIPTION)
-    return spark.read.load(list(map(unquote, urls)), "binaryFile").selectExpr(
-        "path", "length", "unix_millis(modificationTime) AS modified"
-    )
+    listed = spark.read.load(locations, "binaryFile", recursiveFileLookup=True)
+    return listed.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:

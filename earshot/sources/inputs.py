@@ -6,6 +6,7 @@ may be one file or a folder of files.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -43,18 +44,32 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return any(files.exists(spark, f"{data_dir}/{name}.{ending}") for ending in _FORMATS)
 
 
+def locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """The path of a table in the data folder, and its format."""
+    for ending, file_format in _FORMATS.items():
+        if files.exists(spark, path := f"{data_dir}/{name}.{ending}"):
+            return path, file_format
+    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.jsonl")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table, from Parquet if it is there and from JSON lines otherwise."""
-    path, file_format = _locate(spark, data_dir, name)
+    path, file_format = locate(spark, data_dir, name)
     return _spread(_load(spark.read, path, name, file_format), file_format)
 
 
 def read_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
-    """Read some of the files of an input table, or of a stored table with its columns."""
-    by_format = defaultdict(list)
+    """Read some files or folders of an input table, or of stored tables with its columns."""
+    groups = defaultdict(list)
     for path in paths:
-        by_format["json" if f"/{name}.jsonl" in path else "parquet"].append(path)
-    parts = [_spread(_load(spark.read, some, name, kind), kind) for kind, some in by_format.items()]
+        table = re.match(rf"(.*/{name}\.({'|'.join(_FORMATS)}))(/|$)", path)
+        location, ending, is_folder = table.groups() if table else ("", "parquet", "")
+        groups[is_folder and location, _FORMATS[ending]].append(path)
+    parts = []
+    for (folder, file_format), some in groups.items():
+        # Columns that a table is partitioned by are only found from its own folder down.
+        reader = spark.read.option("basePath", folder) if folder else spark.read
+        parts.append(_spread(_load(reader, some, name, file_format), file_format))
     return stack(parts) if parts else no_rows(spark, SCHEMAS[name])
 
 
@@ -73,13 +88,6 @@ def _spread(table: DataFrame, file_format: str) -> DataFrame:
     return table.repartition(int(partitions), *by)
 
 
-def _locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    for ending, file_format in _FORMATS.items():
-        if files.exists(spark, path := f"{data_dir}/{name}.{ending}"):
-            return path, file_format
-    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.jsonl")
-
-
 def _load(
     reader: DataFrameReader | DataStreamReader, path: str | list[str], name: str, file_format: str
 ) -> DataFrame:

@@ -67,10 +67,10 @@ class KeyedTable:
         ``only`` may pick rows before versions are compared. It must go by their key, unless every
         upsert has passed the whole rows that it replaced as ``deleted``.
         """
-        first, *later = self.table.folders()
-        stored = self.table.scan([first])
+        folders = self.table.folders()
+        stored = self.table.scan(folders[:1])
         base = only(self._on(days, stored))
-        if later:
+        if later := folders[1:]:
             changes = only(self._on(days, self.table.scan(later, stored.schema)))
             unchanged = lookup(base, changes.select(*self.key), self.key, "anti", null_safe=True)
             newest = first_per_key(changes, self.key, "_version DESC, _deleted")

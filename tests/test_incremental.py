@@ -83,7 +83,7 @@ def test_merged_marts_equal_a_rebuild_after_every_run(data, warehouse):
 
 
 def test_pulls_that_land_out_of_order_lose_nothing(spark, data, warehouse):
-    # The pull of 07:00 lands second. It brings a play of its own, and an older form of a stored one.
+    # The pull of 07:00 lands second. It has a play of its own and an older form of a stored one.
     pulls = {"08:00": {"10:00": 2}, "07:00": {"10:00": 1, "09:00": 1}, "09:00": {"09:30": 3}}
     for extracted, lengths in pulls.items():
         items = [
@@ -116,6 +116,19 @@ def test_a_file_that_is_written_anew_is_merged_again(tmp_path, warehouse):
     assert merging.staged(warehouse)["staged_plays"].count() == 2
 
 
+def test_partitioned_and_json_histories_are_merged_with_all_their_columns(
+    spark, data, tmp_path, warehouse
+):
+    source = data(raw_plays=[play("10:00:00", listener=7)], raw_features=[sound("t")])
+    plays, features = (read_table(spark, source, f"raw_{name}") for name in ("plays", "features"))
+    plays.write.parquet(f"{tmp_path}/raw_plays.parquet", partitionBy="listener_id")
+    features.write.json(f"{tmp_path}/raw_features.jsonl")
+    merging.stage_new_loads(warehouse, str(tmp_path))
+    for name, rows in merging.staged(warehouse).items():
+        assert_same(rows, defined(name, source))
+    assert_same(loading.scan_raw(warehouse, str(tmp_path), "raw_plays"), plays, plays.columns)
+
+
 def test_a_mart_that_missed_removed_changes_is_built_anew(data, warehouse):
     merge(warehouse, data(raw_plays=[play("10:00:00")]), ["dim_artists"])
     merging.stage_new_loads(warehouse, data(raw_plays=[play("10:00:00", artist="b")]))

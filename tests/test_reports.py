@@ -6,13 +6,13 @@ from datetime import date
 
 from earshot.queries import charts, habits, history, loading, playlists, quality
 from tests.compare import values
-from tests.rows import page, play, sound, utc
+from tests.rows import page, play, sound
 
 JAN_1, JAN_8, JAN_22 = (date(2024, 1, day) for day in (1, 8, 22))
 
 
 def heard(day: str, artists: str, listener: int = 1) -> list[dict]:
-    """A session on a day of 2024, with a play per letter; each artist's one track has their name."""
+    """A session on a day of 2024, with a play per letter; each names a track and its artist."""
     return [
         play(f"2024-{day}T10:{minute:02d}:00Z", artist, artist, listener)
         for minute, artist in enumerate(artists)
