@@ -21,10 +21,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from earshot.llm.batches import bounds_of, owners, ranges
+from earshot.llm.batches import bounds_of, owners, ranges, slices
 
 _BAND_STEPS = 12
 _TRIALS = 1000
+_WORDS_AT_ONCE = 1 << 18
 _MULTIPLIER = 0x9E3779B1
 
 
@@ -76,15 +77,18 @@ class WindowIndex:
         seed: int = 0,
     ):
         self._repetitions: list[list[_Band]] = []
+        self._lengths = lengths = np.array([len(item) for item in items], np.int64)
+        self._edits = edits
         if not items:
             return
-        lengths = np.array([len(item) for item in items])
         if not (0 < recall < 1 and 2 <= samples <= min(lengths.min(), _BAND_STEPS // 2)):
             raise ValueError("recall must be below 1, and samples from 2 to 6 and within each item")
         if (edits * samples >= lengths).any():
             raise ValueError("so many edits can spoil every key: lower them or the samples")
         random = np.random.default_rng(seed)
         words, bounds = _padded(np.concatenate(items)), bounds_of(lengths)
+        numbers = np.repeat(np.arange(len(items)), lengths)
+        self._vocabularies = np.sort(numbers << 32 | words[: bounds[-1]])
         sizes = np.unique_inverse(np.floor(2 * np.log2(lengths))).inverse_indices
         trials = [
             (item, _edited(items[item], edits[item], random))
@@ -103,10 +107,29 @@ class WindowIndex:
             misses = np.bincount(sizes[[item for item, _ in trials]], minlength=sizes.max() + 1)
             wanting = keyless | (misses > (1 - recall) * _TRIALS * 0.75)[sizes]
 
-    def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Three rows: each colliding item, a place in ``words``, and that word's place in it."""
-        words = _padded(words)
-        return _gather(found for bands in self._repetitions for found in _search(words, bands))
+    def candidates(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
+        """The text, item, start and stop of each colliding window, widened by the item's edits.
+
+        A window with too few of its item's words cannot be a match, and is left out.
+        """
+        padded = _padded(words)
+        found = _gather(some for bands in self._repetitions for some in _search(padded, bands))
+        items, places, offsets = found
+        texts, lengths, edits = owners(bounds, places), self._lengths[items], self._edits[items]
+        starts = np.maximum(places - offsets - edits, bounds[texts])
+        stops = np.minimum(places - offsets + lengths + edits, bounds[texts + 1])
+        windows, needed = np.column_stack([texts, items, starts, stops]), lengths - edits
+        for some in slices(bounds_of(stops - starts), _WORDS_AT_ONCE):
+            shared = self._shared_words(items[some], words, starts[some], stops[some])
+            yield from windows[some][shared >= needed[some]].tolist()
+
+    def _shared_words(
+        self, items: np.ndarray, words: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> np.ndarray:
+        sizes = stops - starts
+        asked = np.repeat(items, sizes) << 32 | words[ranges(starts, sizes)]
+        nearest = self._vocabularies.take(np.searchsorted(self._vocabularies, asked), mode="clip")
+        return np.add.reduceat(nearest == asked, bounds_of(sizes)[:-1])
 
 
 def _search(words: np.ndarray, bands: list[_Band]) -> Iterator[np.ndarray]:

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.batches import map_texts, owners
+from earshot.llm.batches import map_texts
 from earshot.llm.cgk import WindowIndex
 from earshot.llm.documents import unpack, valid_text
-from earshot.llm.words import folded_spans, word_spans
+from earshot.llm.words import Spans, folded_spans, word_spans
 from earshot.sources.scratch import materialize
 
 _MATCHES = "array<struct<edits int, item_id long, start int, stop int>>"
@@ -22,6 +24,12 @@ _MATCH = pa.struct(
     {"edits": pa.int32(), "item_id": pa.int64(), "start": pa.int32(), "stop": pa.int32()}
 )
 
+# An item of more words is looked for by its parts, one of which has at most its share of edits.
+_LONGEST_WINDOW = 128
+
+# The numbers of a text and of what is sought in it, and a start and a stop among all the words.
+_Region = tuple[int, int, int, int]
+
 
 @dataclass(frozen=True)
 class Search:
@@ -41,64 +49,91 @@ class Search:
     recall: float = 0.99
     min_words: int = 5
     samples: int = 4
-    block_bytes: int = 16 << 20
+    block_bytes: int = 4 << 20
+
+    def edits(self, words: int) -> int:
+        """The most edits that an item of so many ``words`` allows."""
+        return int(words * self.max_edit_rate + 1e-9)
 
 
 class Matcher:
-    """The search for one block of items."""
+    """The search for one block of items. Items and their parts are ranges of the block's words."""
 
     def __init__(self, item_ids: Sequence[int | None], texts: pa.Array, search: Search):
-        self._words = folded_spans(texts)
-        telling = np.flatnonzero(np.diff(self._words.bounds) >= search.min_words)
-        self._ids = [item_ids[item] for item in telling]
-        self._firsts = self._words.bounds[telling]
-        self._lengths = np.diff(self._words.bounds)[telling]
-        self._edits = (self._lengths * search.max_edit_rate + 1e-9).astype(np.int64)
+        self._ids, self._words, self._search = item_ids, folded_spans(texts), search
+        self._items = [range(*ends) for ends in pairwise(self._words.bounds.tolist())]
+        self._parts = [
+            (number, part)
+            for number, item in enumerate(self._items)
+            if len(item) >= search.min_words
+            for part in _even_parts(item)
+        ]
         hashes = self._words.hashes()
-        items = [hashes[first:][:length] for first, length in zip(self._firsts, self._lengths)]
-        self._index = WindowIndex(items, self._edits, search.recall, search.samples)
+        self._index = WindowIndex(
+            [hashes[part.start : part.stop] for _, part in self._parts],
+            np.array([search.edits(len(part)) for _, part in self._parts], np.int64),
+            search.recall,
+            search.samples,
+        )
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, its closest passage to each item that it holds."""
         words = folded_spans(texts)
         closest = defaultdict(dict)
-        for text, item, start, stop in self._regions(words.hashes(), words.bounds):
-            first = self._firsts[item]
-            wanted = self._words.spelled(first, first + self._lengths[item])
-            region = words.spelled(start, stop)
-            edits, end = closest_ending(wanted, region)
-            if edits <= self._edits[item]:
-                _, length = closest_ending(wanted[::-1], region[end - 1 :: -1])
-                end += start - words.bounds[text]
-                passage = edits, end - length, end - 1
+        for text, item, region in _merged(self._around_items(words), words.bounds):
+            if passage := self._verify(self._items[item], words, region):
                 closest[text][item] = min(passage, closest[text].get(item, passage))
 
         found = [[] for _ in range(len(texts))]
-        originals = word_spans(texts.take(np.fromiter(closest, np.int64)))
-        origin = 0
-        for (text, passages), skipped in zip(closest.items(), originals.bounds):
+        for text, passages in closest.items():
+            # Folding the case may have moved the words, so their bytes are looked up anew.
+            original, skipped = word_spans(texts[text : text + 1]), words.bounds[text]
             for item, (edits, first, last) in passages.items():
-                start, stop = originals.starts[skipped + first], originals.stops[skipped + last]
-                found[text].append((edits, self._ids[item], start - origin, stop - origin))
-            origin += texts[text].as_buffer().size
+                span = original.starts[first - skipped], original.stops[last - skipped]
+                found[text].append((edits, self._ids[item], *span))
         return pa.array(found, pa.list_(_MATCH))
 
-    def _regions(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
-        """The text, item, start and stop of each stretch in which colliding windows overlap."""
-        items, places, offsets = self._index.candidates(hashes)
-        texts, slack = owners(bounds, places), self._edits[items]
-        starts = np.maximum(places - offsets - slack, bounds[texts])
-        stops = np.minimum(places - offsets + self._lengths[items] + slack, bounds[texts + 1])
-        current = None
-        for region in sorted(np.column_stack([texts, items, starts, stops]).tolist()):
-            if current and region[:2] == current[:2] and region[2] < current[3]:
-                current[3] = max(current[3], region[3])
-                continue
-            if current:
-                yield current
-            current = region
-        if current:
-            yield current
+    def _around_items(self, words: Spans) -> Iterator[_Region]:
+        """Where whole items may stand. A long one is only tried where a part of it has matched."""
+        windows = self._index.candidates(words.hashes(), words.bounds)
+        for text, number, region in _merged(windows, words.bounds):
+            item, part = self._parts[number]
+            whole = self._items[item]
+            if part == whole:
+                yield text, item, region.start, region.stop
+            elif self._verify(part, words, region):
+                slack = self._search.edits(len(whole))
+                before, after = part.start - whole.start + slack, whole.stop - part.stop + slack
+                yield text, item, region.start - before, region.stop + after
+
+    def _verify(self, item: range, words: Spans, region: range) -> tuple[int, int, int] | None:
+        """The edits and the first and last word of the item's match in a region, if it has one."""
+        allowed = self._search.edits(len(item))
+        if len(region) < len(item) - allowed:
+            return None
+        wanted, present = self._words.spelled(item), words.spelled(region)
+        edits, end = closest_ending(wanted, present)
+        if edits > allowed:
+            return None
+        _, length = closest_ending(wanted[::-1], present[end - 1 :: -1][: len(item) + allowed])
+        return edits, region[end - length], region[end - 1]
+
+
+def _even_parts(item: range) -> list[range]:
+    count = math.ceil(len(item) / _LONGEST_WINDOW)
+    return [item[len(item) * n // count : len(item) * (n + 1) // count] for n in range(count)]
+
+
+def _merged(regions: Iterable[_Region], bounds: np.ndarray) -> Iterator[tuple[int, int, range]]:
+    """The regions, joined where those for the same thing overlap, and kept within their texts."""
+    joined = []
+    for region in map(list, sorted(regions)):
+        if joined and region[:2] == joined[-1][:2] and region[2] < joined[-1][3]:
+            joined[-1][3] = max(joined[-1][3], region[3])
+        else:
+            joined.append(region)
+    for text, sought, start, stop in joined:
+        yield text, sought, range(max(start, bounds[text]), min(stop, bounds[text + 1]))
 
 
 def closest_ending(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]:

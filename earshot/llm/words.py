@@ -8,15 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from earshot.llm.batches import (
-    SLICE_BYTES,
-    bounds_of,
-    flat_bytes,
-    ranges,
-    runs,
-    slices,
-    string_array,
-)
+from earshot.llm.batches import flat_bytes, ranges, runs, string_array
 
 _ASCII_IN_WORDS = bytes(byte < 0x80 and chr(byte).isalnum() for byte in range(256))
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -30,10 +22,10 @@ class Spans(NamedTuple):
     stops: np.ndarray
     bounds: np.ndarray
 
-    def spelled(self, first: int, after: int) -> list[bytes]:
+    def spelled(self, words: range) -> list[bytes]:
         """A stretch of the words."""
-        spans = zip(self.starts[first:after].tolist(), self.stops[first:after].tolist())
-        return [self.data[start:stop].tobytes() for start, stop in spans]
+        starts, stops = (edges[words.start : words.stop] for edges in (self.starts, self.stops))
+        return [self.data[a:b].tobytes() for a, b in zip(starts.tolist(), stops.tolist())]
 
     def hashes(self) -> np.ndarray:
         """32 bits for each word, from its length and its first and last eight bytes."""
@@ -80,18 +72,12 @@ def folded_spans(texts: pa.Array) -> Spans:
 
 
 def split_words(texts: pa.Array) -> Words:
-    """The :func:`word_spans`, with a case-folded vocabulary. Many texts are split in slices."""
-    vocabulary: dict[str, int] = {}
-    words, counts = [np.empty((3, 0), np.int32)], [np.empty(0, np.int64)]
-    for part in slices(flat_bytes(texts)[1], SLICE_BYTES):
-        data, starts, stops, bounds = word_spans(texts[part])
-        spellings, kinds = _distinct(data, starts, stops)
-        numbers = [vocabulary.setdefault(word.casefold(), len(vocabulary)) for word in spellings]
-        counts.append(np.diff(bounds))
-        origins = np.repeat(flat_bytes(texts[part])[1][:-1], counts[-1])
-        kinds = np.array(numbers, np.int32)[kinds]
-        words.append(np.array([kinds, starts - origins, stops - origins], np.int32))
-    return Words(list(vocabulary), *np.hstack(words), bounds_of(np.concatenate(counts)))
+    """The :func:`word_spans`, with a case-folded vocabulary that has an entry per spelling."""
+    data, starts, stops, bounds = word_spans(texts)
+    spellings, kinds = _distinct(data, starts, stops)
+    origins = np.repeat(flat_bytes(texts)[1][:-1], np.diff(bounds))
+    vocabulary = list(map(str.casefold, spellings))
+    return Words(vocabulary, kinds, starts - origins, stops - origins, bounds)
 
 
 def _distinct(

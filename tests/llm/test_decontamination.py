@@ -80,13 +80,14 @@ def test_unedited_copies_are_always_found_and_distant_ones_never():
     assert not len(matcher.matches(pa.array(halves)).flatten())
 
 
-@pytest.mark.parametrize("block_bytes", [1500, 1 << 20])
+@pytest.mark.parametrize("block_bytes", [400_000, 1 << 20])
 def test_odd_rows(spark, block_bytes):
     head, tail = ITEMS[6][:130], ITEMS[6][130:]
     shouted = ITEMS[3].upper().replace(" ", "!!\n")
     rows = [(1, None), (2, ""), (3, head), (4, tail), (5, "so it is"), (6, shouted), (6, shouted)]
     rows.append((None, f"{prose(7, 300_000)} {ITEMS[8]} {ITEMS[0]}"))
     items = [*enumerate(ITEMS), (20, ITEMS[3]), (21, None), (22, ""), (None, "so it is")]
+    items.append((23, prose(8, 100_000)))
     docs, benchmark = with_clashes(documents(spark, rows), "matches"), benchmark_of(spark, items)
     result = records(find_leaks(docs, benchmark, Search(block_bytes=block_bytes)))
     assert_clashes_kept(result)
