@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.batches import map_texts
 from earshot.llm.documents import valid_text, with_fields
-from earshot.llm.samples import texts_per_label
+from earshot.llm.samples import bounded_per_label
 
 UNDETERMINED = "und"
 
@@ -86,7 +87,10 @@ def train(
         return LanguageModel({})
     texts = F.create_map(*map(F.lit, itertools.chain(*counts.items())))[F.col("label")]
     draw = F.pmod(F.xxhash64("text"), F.lit(_DRAWS)) / _DRAWS
-    sample = texts_per_label(labelled.where(draw * texts < sample_rows), 8 * dictionary_bytes)
+    chosen = bounded_per_label(labelled.where(draw * texts < sample_rows), 8 * dictionary_bytes)
+    sample = defaultdict(list)
+    for name, _, text in sorted(chosen.collect()):
+        sample[name].append(text)
     names = sorted(sample, key=lambda name: -counts[name])
     return LanguageModel({name: _dictionary(sample[name], dictionary_bytes) for name in names})
 

@@ -7,23 +7,20 @@ from pyspark.sql import DataFrame
 from earshot.functions.sql import EARLIER_ROWS, over
 
 
-def texts_per_label(rows: DataFrame, max_bytes: int) -> dict[object, list[str]]:
-    """For each ``label``, up to ``max_bytes`` of its distinct ``text`` values.
+def bounded_per_label(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """For each ``label``, up to ``max_bytes`` of its distinct ``text``, each with its ``place``.
 
     Texts are taken in the order of their hashes, so the choice depends on nothing but the rows.
     Those large enough to crowd out many others come last, and the one that reaches the bound is
     cut there. ``rows`` should be thinned already, as each label's are sorted in one task.
     """
     order = f"octet_length(text) > {max_bytes // 16}, xxhash64(text), text"
-    used = f"nvl(sum(octet_length(text)) {over(['label'], order, EARLIER_ROWS)}, 0)"
-    chosen = (
+    place = f"nvl(sum(octet_length(text) + 1) {over(['label'], order, EARLIER_ROWS)}, 0)"
+    cut = f"make_valid_utf8(string(substring(binary(text), 1, {max_bytes} - place)))"
+    return (
         rows.select("label", "text")
         .distinct()
-        .selectExpr("*", f"{used} AS used")
-        .where(f"used < {max_bytes}")
-        .selectExpr("label", "used", f"substring(binary(text), 1, {max_bytes} - used) AS text")
+        .selectExpr("*", f"{place} AS place")
+        .where(f"place < {max_bytes}")
+        .selectExpr("label", "place", f"{cut} AS text")
     )
-    texts = {}
-    for label, _, text in sorted(chosen.collect()):
-        texts.setdefault(label, []).append(text.decode(errors="ignore"))
-    return texts

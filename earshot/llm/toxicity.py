@@ -1,8 +1,13 @@
-"""Toxic spans, tagged by a conditional random field, and the documents that hold them."""
+"""Toxic spans, tagged by a conditional random field, and the documents that hold them.
+
+Labels say only which documents are toxic. So training first finds the *cues* that set those apart,
+labels the tokens that bear one, and fits the field to these tokens. A logistic regression then
+turns a document's marginals into its score.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -10,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earshot.functions.sql import named
 from earshot.llm import crf
 from earshot.llm.batches import firsts, list_array, map_texts, owners, runs, slices, struct_array
 from earshot.llm.documents import valid_text, with_fields
-from earshot.llm.samples import texts_per_label
+from earshot.llm.samples import bounded_per_label
 from earshot.llm.words import Words, split_words
+from earshot.sources.scratch import Scratch
 
 THRESHOLD = 0.5
 
@@ -22,6 +29,7 @@ THRESHOLD = 0.5
 _PREFIXES = (3, 4, 5, 6, 7, 8, 24)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _TOKENS_AT_ONCE = 1 << 15
+_FIELD = "block int, features array<long>, weights array<double>, transitions array<double>"
 _LEAST_WEIGHT = 0.005
 # Fainter suspicions would only add up with a text's length.
 _LEAST_MARGINAL = 0.03
@@ -37,14 +45,15 @@ class ToxicityModel:
     features: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
-    summary: np.ndarray
+    summary: np.ndarray | None = None
 
     def marginals(self, words: Words) -> np.ndarray:
         """The probability that each word is part of a toxic span."""
+        known, weights = np.pad(self.features, (0, 1)), np.pad(self.weights, (0, 1))
         emissions = np.zeros(len(words.vocabulary))
         for features in _features(words.vocabulary).T:
-            places = np.searchsorted(self.features, features).clip(max=len(self.features) - 1)
-            emissions += np.where(self.features[places] == features, self.weights[places], 0)
+            places = np.searchsorted(self.features, features)
+            emissions += np.where(known[places] == features, weights[places], 0)
         marginals = np.empty(len(words.kinds))
         for span, bounds in _few_texts_at_a_time(words):
             marginals[span] = crf.marginals(emissions[words.kinds[span]], self.transitions, bounds)
@@ -65,78 +74,113 @@ class ToxicityModel:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, sample_bytes: int = 8 << 20
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = 4000,
+    sample_bytes: int = 8 << 20,
+    block_bytes: int = 3 << 20,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (doc_id, toxic) mark with 0 or 1.
 
     Of each of the two classes, at most ``sample_rows`` ids and ``sample_bytes`` of distinct text
-    are used. Null labels, and those without a document, are ignored; an id with both labels is
-    toxic. With no toxic example, the model finds nothing toxic.
+    are used. Tasks fit a field to ``block_bytes`` of that each, and their weights are averaged.
+
+    Null labels, and those without a document, are ignored; an id with both labels is toxic. With no
+    toxic example, the model finds nothing toxic.
     """
     known = (
         labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
         .groupBy("doc_id")
-        .agg(F.expr("max(int(toxic)) AS label"))
+        .agg(*named(label="any(int(toxic) = 1)"))
     )
-    counts = dict(known.groupBy("label").count().collect())
+    (toxic_share,) = known.selectExpr("(count_if(label) + 0.5D) / (count(*) + 2)").first()
     clean, toxic = (
-        known.where(f"label = {label}").orderBy(F.xxhash64("doc_id")).limit(sample_rows)
-        for label in (0, 1)
+        known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(sample_rows)
+        for label in (False, True)
     )
     texts = docs.select("doc_id", valid_text().alias("text"))
-    sample = texts_per_label(texts.join(F.broadcast(clean.union(toxic)), "doc_id"), sample_bytes)
-    toxic_share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 2)
-    return fit(sample.get(0, []), sample.get(1, []), toxic_share)
-
-
-def fit(clean: Sequence[str], toxic: Sequence[str], toxic_share: float) -> ToxicityModel:
-    """Fit a model to example texts, for a corpus of which ``toxic_share`` is toxic."""
-    words = split_words(pa.array([*clean, *toxic], pa.large_string()))
-    labels = np.arange(len(clean) + len(toxic)) >= len(clean)
-    model = fit_tagger(words, label_tokens(words, labels))
-    aggregates = _aggregates(model.marginals(words), words.bounds)
-    return replace(model, summary=_fit_summary(aggregates, labels, toxic_share))
-
-
-def label_tokens(
-    words: Words, labels: np.ndarray, min_lift: float = 5.0, min_evidence: float = 8.0
-) -> np.ndarray:
-    """Tags for the tokens, from ``labels`` that say only which texts are toxic.
-
-    A feature is a *cue* if toxic texts use it ``min_lift`` times as often as clean ones, with a log
-    likelihood ratio of ``min_evidence``. A word of a toxic text is tagged if it has a cue. A use
-    counts once per pair of neighbours, so that copies of a text do not make cues of its rare words.
-    A beginning must be a cue even without its most used word, or one insult would taint its
-    harmless relatives.
+    sample = bounded_per_label(texts.join(F.broadcast(clean.union(toxic)), "doc_id"), sample_bytes)
+    with Scratch(docs.sparkSession) as scratch:
+        sample, blocks = scratch.store_and_measure(
+            sample, f"nvl(sum(octet_length(text)), 0) div {block_bytes} + 1"
+        )
+        block = f"int(pmod(xxhash64(text), {blocks})) AS block"
+        sample = sample.selectExpr("*", block).repartitionById(blocks, "block")
+        tagger = _mean_tagger(sample, find_cues(sample, scratch), penalty=1 / blocks)
+        return replace(tagger, summary=_fit_summary(sample, tagger, toxic_share))
+
+
+def find_cues(
+    sample: DataFrame, scratch: Scratch, min_lift: float = 5.0, min_evidence: float = 8.0
+) -> set[tuple[int, str]]:
+    """The beginnings of words, each with its length, that mark the texts whose ``label`` is true.
+
+    Those use a cue ``min_lift`` times as often as the others, with a log likelihood ratio of
+    ``min_evidence``. A use counts once per pair of neighbours, so that copies of a text do not make
+    cues of its rare words. A part of a word must be a cue even without its most used word, or one
+    insult would taint its harmless relatives.
     """
-    features, ids = _numbered_features(words.vocabulary)
-    in_toxic = np.repeat(labels, np.diff(words.bounds))
-    inner = ~firsts(words.bounds)
-    contexts = np.zeros(len(inner), np.uint64)
-    for tokens in np.roll(words.kinds, 1) * inner, words.kinds, np.roll(words.kinds * inner, -1):
-        contexts *= _MULTIPLIER
-        contexts += tokens.view(np.uint32)
-
-    def uses(among: np.ndarray) -> tuple[np.ndarray, int]:
-        kinds = words.kinds[among][np.unique(contexts[among], return_index=True)[1]]
-        return _per_feature(ids, np.bincount(kinds, minlength=len(ids)), len(features)), len(kinds)
-
-    (toxic, all_toxic), (clean, all_clean) = uses(in_toxic), uses(~in_toxic)
-    most_used = np.zeros(len(features))
-    np.maximum.at(most_used, ids[:, :-1], toxic[ids[:, -1:]])
-    toxic = toxic - most_used
-    share = (all_toxic + 1) / (all_toxic + all_clean + 2)
-    own = (toxic + 1e-9) / (toxic + clean + 2e-9)
-    evidence = toxic * np.log(own / share) + clean * np.log((1 - own + 1e-12) / (1 - share))
-    cues = (evidence >= min_evidence) & (toxic * (1 - share) >= min_lift * clean * share)
-    return cues[ids].any(axis=1)[words.kinds] & in_toxic
+    uses = sample.mapInArrow(lambda rows: map(_uses, rows), "label boolean, word string, amid long")
+    counts, share = scratch.store_and_measure(
+        uses.distinct().groupBy("word").agg(*named(toxic="count_if(label)", uses="count(*)")),
+        "nvl((sum(toxic) + 1) / (sum(uses) + 2), 0.5)",
+    )
+    spared = f"if(length < {_PREFIXES[-1]}, max(toxic), 0)"
+    evidence = f"""toxic * ln(toxic / (toxic + clean) / {share}D)
+        + nvl(clean * ln(clean / (toxic + clean) / {1 - share}D), 0)"""
+    cues = (
+        counts.selectExpr("*", f"explode(array{_PREFIXES}) AS length")
+        .groupBy("length", *named(beginning="left(word, length)"))
+        .agg(*named(toxic=f"sum(toxic) - {spared}", clean="sum(uses - toxic)"))
+        .where(f"toxic * {1 - share}D >= clean * {min_lift * share}D")
+        .where(f"if(toxic > 0, {evidence}, 0) >= {min_evidence}")
+    )
+    return {(cue.length, cue.beginning) for cue in cues.collect()}
+
+
+def _uses(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Each word of the texts, with a hash of its two neighbours."""
+    words = split_words(rows["text"])
+    tokens, inner = _features(words.vocabulary)[words.kinds, -1], ~firsts(words.bounds)
+    return pa.record_batch(
+        {
+            "label": np.repeat(rows["label"], np.diff(words.bounds)),
+            "word": pa.array(words.vocabulary, pa.string()).take(words.kinds),
+            "amid": 31 * np.roll(tokens, 1) * inner + np.roll(tokens * inner, -1),
+        }
+    )
+
+
+def label_tokens(words: Words, labels: np.ndarray, cues: Collection[tuple[int, str]]) -> np.ndarray:
+    """Whether each word bears a cue and stands in a text that is labelled toxic."""
+    cued = [any((n, word[:n]) in cues for n in _PREFIXES) for word in words.vocabulary]
+    return np.array(cued, bool)[words.kinds] & np.repeat(labels, np.diff(words.bounds))
+
+
+def _mean_tagger(sample: DataFrame, cues: set[tuple[int, str]], penalty: float) -> ToxicityModel:
+    """The mean of the fields that fit each ``block`` of the sample."""
+
+    def fit_block(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("label", "ascending"), ("place", "ascending")])
+        words = split_words(rows["text"].combine_chunks())
+        fit = fit_tagger(words, label_tokens(words, rows["label"].to_numpy(), cues), penalty)
+        columns = [rows["block"][:1], [fit.features], [fit.weights], [fit.transitions.ravel()]]
+        return pa.table(columns, ["block", "features", "weights", "transitions"])
+
+    fits = sample.groupBy("block").applyInArrow(fit_block, _FIELD).toArrow().sort_by("block")
+    if not fits:
+        return fit_tagger(split_words(pa.array([""])), np.zeros(0, bool))
+    features, weights, transitions = (np.concatenate(f.to_numpy()) for f in fits.columns[1:])
+    features, places = np.unique_inverse(features)
+    mean_transitions = transitions.reshape(-1, 2, 2).mean(axis=0)
+    return ToxicityModel(features, np.bincount(places, weights) / len(fits), mean_transitions)
 
 
 def fit_tagger(
     words: Words, tags: np.ndarray, penalty: float = 1.0, iterations: int = 40
 ) -> ToxicityModel:
     """The field that makes the ``tags`` likeliest, with an L2 ``penalty`` and no summary yet."""
-    features, ids = _numbered_features([*words.vocabulary, ""])
+    features, ids = np.unique_inverse(_features(words.vocabulary))
     size = len(features)
 
     def per_feature(per_token: np.ndarray) -> np.ndarray:
@@ -161,15 +205,23 @@ def fit_tagger(
     curvature = penalty + np.append(per_feature(tags + rate), np.full(4, tags.sum()))
     point = crf.minimize(objective, usual, curvature, iterations)
     weights, transitions = point[:size], point[size:].reshape(2, 2)
-    matter = np.abs(weights) >= min(_LEAST_WEIGHT, np.abs(weights).max())
-    return ToxicityModel(features[matter], weights[matter], transitions, np.zeros(0))
+    matter = np.abs(weights) >= _LEAST_WEIGHT
+    return ToxicityModel(features[matter], weights[matter], transitions)
 
 
-def _fit_summary(aggregates: np.ndarray, labels: np.ndarray, toxic_share: float) -> np.ndarray:
+def _fit_summary(sample: DataFrame, tagger: ToxicityModel, toxic_share: float) -> np.ndarray:
     """Logistic regression, with the classes weighted back to their shares of the corpus."""
+
+    def aggregate(texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        return pa.array(_aggregates(tagger.marginals(words), words.bounds).tolist())
+
+    rows = sample.select("label", map_texts(aggregate, "array<double>", F.col("text"))).collect()
+    table = np.array(sorted([label, *values] for label, values in rows)).reshape(-1, 4)
+    labels, aggregates = table[:, 0].astype(int), table[:, 1:]
     shares = np.array([1 - toxic_share, toxic_share])
     counts = np.bincount(labels, minlength=2)
-    weights = (shares * len(labels) / counts.clip(min=1))[labels.astype(int)]
+    weights = (shares * len(labels) / counts.clip(min=1))[labels]
     usual = np.zeros(aggregates.shape[1])
     usual[-1] = 1
 
@@ -209,15 +261,7 @@ def _features(vocabulary: list[str]) -> np.ndarray:
         hashes = (hashes + letter + 1) * _MULTIPLIER
         if length in _PREFIXES:
             features[:, _PREFIXES.index(length)] = hashes
-    return features
-
-
-def _numbered_features(vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features in order, and for each word the places of its own among them."""
-    hashes = _features(vocabulary)
-    features = np.sort(hashes, axis=None)
-    features = np.delete(features, np.flatnonzero(features[1:] == features[:-1]))
-    return features, np.searchsorted(features, hashes).astype(np.int32)
+    return features.view(np.int64)
 
 
 def _per_feature(ids: np.ndarray, per_word: np.ndarray, size: int) -> np.ndarray:

@@ -11,6 +11,7 @@ import pytest
 
 from earshot.llm import crf, queries, toxicity
 from earshot.llm.words import split_words
+from earshot.sources.scratch import Scratch
 from tests.compare import records, values
 from tests.llm.corpus import assert_clashes_kept, documents, frame, prose, stored, with_clashes
 
@@ -64,11 +65,14 @@ def test_the_gradient_equals_finite_differences():
     assert np.allclose(np.append(*at(point)[1:]), slopes, atol=1e-6)
 
 
-def test_copies_of_a_toxic_text_do_not_taint_its_other_words():
+def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     toxic = [*map(insulting, range(30)), *(f"{insulting(0)} harmless word {n}" for n in range(50))]
     texts = [*(prose(seed, 60) for seed in range(100, 200)), *toxic, f"{insulting(1)} village"]
     words = split_words(pa.array(texts))
-    tags = toxicity.label_tokens(words, np.arange(len(texts)) >= 100)
+    labels = np.arange(len(texts)) >= 100
+    sample = frame(spark, zip(labels, texts), label="bool", text="string")
+    with Scratch(spark) as scratch:
+        tags = toxicity.label_tokens(words, labels, toxicity.find_cues(sample, scratch))
     tagged = {words.vocabulary[kind] for kind in words.kinds[tags]}
     assert tagged - {"word"} == set(INSULT.split())
 
