@@ -7,6 +7,8 @@ import itertools
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -62,22 +64,25 @@ class Template:
 
     def escape(self, text: Column) -> Column:
         """``text`` without control strings."""
-        return F.regexp_replace(text, self._after_openers(r"(?=\\*{})"), r"\\")
+        suspect = reduce(or_, map(text.contains, sorted({c[0] for c in self._controls()})))
+        escaped = F.regexp_replace(text, self._after_openers(r"(?=\\*{})"), r"\\")
+        return F.when(suspect, escaped).otherwise(text)
 
     def unescape(self, text: Column) -> Column:
         """The inverse of :meth:`escape`."""
-        return F.regexp_replace(text, self._after_openers(r"\\(?=\\*{})"), "")
+        unescaped = F.regexp_replace(text, self._after_openers(r"\\(?=\\*{})"), "")
+        return F.when(text.contains("\\"), unescaped).otherwise(text)
 
     def parse(self, rendered: Column) -> Column:
         """The ``role`` and ``text`` of each turn of a rendered conversation."""
 
-        def fields(turn: Column) -> Column:
-            lines = F.split(turn, "\n", 2)
-            text = F.left(lines[1], F.length(lines[1]) - len(self.tail))
-            return F.struct(F.url_decode(lines[0]).alias("role"), self.unescape(text).alias("text"))
+        def fields(lines: Column) -> Column:
+            role, text = F.url_decode(lines[0]), self.unescape(lines[1])
+            return F.struct(role.alias("role"), text.alias("text"))
 
-        turns = F.split(rendered, re.escape(f"{self.begin} "))
-        return F.transform(F.array_remove(turns, ""), fields)
+        turns = F.split(F.replace(rendered, F.lit(f"{self.begin} ")), re.escape(self.tail))
+        lines = F.transform(F.array_remove(turns, ""), lambda turn: F.split(turn, "\n", 2))
+        return F.transform(lines, fields)
 
     def _controls(self) -> tuple[str, ...]:
         return (self.begin, self.end, *self.reserved)
