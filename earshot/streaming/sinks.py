@@ -28,6 +28,7 @@ _STATE_SETTINGS = {
 
 # Spark cannot merge small state partitions as it does others, so they have a setting of their own.
 STATE_SETTING = "spark.earshot.state.partitions"
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 _STARTING = threading.Lock()
 
@@ -36,8 +37,8 @@ _STARTING = threading.Lock()
 class Stream:
     """A streaming job that is ready to run from its checkpoint.
 
-    ``state_partitions`` defaults to ``STATE_SETTING``, and that to the session's shuffle
-    partitions. The first run sets it for the life of the checkpoint.
+    ``state_partitions`` defaults to ``STATE_SETTING``, then to the session's shuffle partitions
+    if they are set, then to the cores. The first run sets it for the life of the checkpoint.
     """
 
     spark: SparkSession
@@ -56,8 +57,8 @@ class Stream:
         with _STARTING:
             chosen = self.spark.conf.getAll
             changes = {key: value for key, value in _STATE_SETTINGS.items() if key not in chosen}
-            if partitions := state_partitions or chosen.get(STATE_SETTING):
-                changes["spark.sql.shuffle.partitions"] = str(partitions)
+            usual = chosen.get(_SHUFFLE_SETTING, self.spark.sparkContext.defaultParallelism)
+            changes[_SHUFFLE_SETTING] = str(state_partitions or chosen.get(STATE_SETTING, usual))
             with configured(self.spark, changes):
                 return writer.start()
 
