@@ -74,13 +74,15 @@ def drop_near_duplicates(
     """Exactly one row of each component of :func:`near_duplicates`, with all its columns.
 
     It is the first in the order of :func:`earshot.llm.documents.keyed`: that of the smallest id.
+    Between rows with the same id and text, the other columns decide.
     """
     rows = keyed(docs)
     text = text_bytes("row.text")
     marked = materialize(rows.select(*KEY, fingerprint(text, shingle_words).alias("fingerprint")))
     kinds = _least_per_fingerprint(marked, F.struct(*KEY), max_distance, search)
     keepers = kinds.groupBy("root").agg(F.min("least").alias("keeper")).select("keeper.*")
-    return first_per_key(rows, KEY, "doc").join(keepers, KEY, "semi").select("row.*")
+    rows = rows.withColumn("others", F.to_json(F.col("row").dropFields("text")))
+    return first_per_key(rows, KEY, "others").join(keepers, KEY, "semi").select("row.*")
 
 
 def _least_per_fingerprint(
