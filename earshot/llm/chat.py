@@ -19,8 +19,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from earshot.llm.batches import bounds_of, flat_bytes, list_array, map_texts, ranges, struct_array
 from earshot.llm.documents import valid_text, with_fields
 from earshot.llm.tokenizer import Tokenizer, Tokens
+from earshot.operators.joins import lookup
+from earshot.sources.scratch import materialize
 
-_DIGESTS = pa.schema(
+_DIGESTED = ("turns_sha256", "loss_sha256")
+_REPORT = pa.schema(
     {
         "conv_id": pa.int64(),
         "n_turns": pa.int64(),
@@ -110,7 +113,7 @@ def format_conversations(
     it, and the mask is found from the offsets. Only the template's own markers become control ids.
 
     A conversation is one row, unless its turn numbers pass a multiple of ``turns_per_part``: then
-    it goes on in further parts, so that no task has to hold a conversation of any length.
+    it goes on in further parts, which are encoded apart. Rows of one number always stay together.
 
     Turns without a number come last, in a part without a number. Equal numbers are ordered
     by role and text, and repeated rows all count. A null role or text is empty, and the rows
@@ -201,7 +204,8 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
     """Per conversation, counts and digests of what its formatted rows hold, to prove them whole.
 
     ``turns_sha256`` covers each turn's role and text, each with a line break after it, and
-    ``loss_sha256`` the :func:`learned_text`. Parts stream through the digests one at a time.
+    ``loss_sha256`` the :func:`learned_text`. ``formatted`` is read a second time for the
+    conversations of several parts, which stream through their digests one part after the other.
     """
     turns = F.col("turns")
     lines = F.transform(turns, lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
@@ -218,19 +222,32 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
         F.size("ids").alias("n_tokens"),
         F.size(F.array_remove("loss_mask", False)).alias("loss_tokens"),
     )
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    return ordered.drop("part").mapInArrow(_digest, from_arrow_schema(_DIGESTS))
+    digested = parts.drop("part").withColumns({name: F.sha2(name, 256) for name in _DIGESTED})
+    conversations = materialize(
+        digested.groupBy("conv_id").agg(
+            F.count("*").alias("parts"), F.any_value(F.struct(*_REPORT.names)).alias("only")
+        )
+    )
+    long = materialize(conversations.where("parts > 1").select("conv_id"))
+    streamed = (
+        lookup(parts, long, ["conv_id"], "semi", null_safe=True)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+        .drop("part")
+        .mapInArrow(_digest, from_arrow_schema(_REPORT))
+    )
+    return conversations.where("parts = 1").select("only.*").unionByName(streamed)
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = (part for batch in batches for part in batch.to_pylist())
     conversations = itertools.groupby(parts, lambda part: part.pop("conv_id"))
     for rows in itertools.batched(itertools.starmap(_fold, conversations), 4096):
-        yield pa.RecordBatch.from_pylist(list(rows), _DIGESTS)
+        yield pa.RecordBatch.from_pylist(list(rows), _REPORT)
 
 
 def _fold(conv_id: int | None, parts: Iterator[dict]) -> dict:
-    digests = {"turns_sha256": hashlib.sha256(), "loss_sha256": hashlib.sha256()}
+    digests = {name: hashlib.sha256() for name in _DIGESTED}
     totals = {}
     for part in parts:
         for name, digest in digests.items():
