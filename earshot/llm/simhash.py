@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -101,18 +102,21 @@ def link_fingerprints(
     distinct: DataFrame,
     max_distance: int,
     scratch: Scratch,
-    key_parts: int = 2,
+    key_parts: int | None = None,
     chunk_size: int = 2048,
 ) -> DataFrame:
     """Edges (``a``, ``b``) that connect just what links of up to ``max_distance`` bits connect.
 
     The bits are dealt into ``max_distance + key_parts`` parts. Linked fingerprints agree in at
     least ``key_parts`` of them, so they meet in a bucket of one of the choices of that many. More
-    key parts mean more buckets per fingerprint, but smaller ones: take 3 beyond some billions.
+    key parts mean more buckets per fingerprint, but smaller ones. The links are the same either
+    way, and the default is :func:`cheapest_key_parts`.
 
     A bucket of more than ``chunk_size`` is cut into chunks, and each two of them are a *tile* of
     work of their own. A tile reports one edge per member at most, however many pairs it finds.
     """
+    if key_parts is None:
+        key_parts = cheapest_key_parts(distinct.count(), max_distance, chunk_size)
     parts = max_distance + key_parts
     if not 0 < key_parts <= parts <= 64:
         raise ValueError("max_distance and key_parts must give from 1 to 64 parts")
@@ -150,6 +154,23 @@ def link_fingerprints(
     return tiles.mapInArrow(edges, "a long, b long")
 
 
+def cheapest_key_parts(fingerprints: int, max_distance: int, chunk_size: int) -> int:
+    """The number of key parts that sends each of so many random fingerprints to the fewest tiles.
+
+    It grows with the corpus, which keeps buckets near the size of a chunk. It is at least 2, since
+    texts that are merely alike agree in one part far more often than random ones.
+    """
+
+    def tiles(key_parts: int) -> float:
+        parts = max_distance + key_parts
+        bucket_size = fingerprints / 2 ** (64 * key_parts / parts)
+        return math.comb(parts, key_parts) * (1 + bucket_size / chunk_size)
+
+    if not 0 <= max_distance <= 62:
+        raise ValueError("max_distance must be from 0 to 62")
+    return min(range(2, 65 - max_distance), key=tiles)
+
+
 def _spanning_edges(tiles: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
     """Compare each tile's visitors with its hosts or, if it has none, its hosts with each other."""
     members = tiles["members"].flatten().to_numpy()

@@ -95,3 +95,8 @@ def test_the_query_equals_brute_force(spark, sample_dir):
     components = [ids[first] for first in first_reached(close(fingerprints, 4))]
     expected = list(zip(ids, map("{:016x}".format, fingerprints), components))
     assert values(queries.near_duplicate_components(spark, sample_dir)) == expected
+
+
+def test_bucket_keys_grow_with_the_corpus():
+    sizes = (0, 10**9, 10**11, 10**12)
+    assert [simhash.cheapest_key_parts(size, 4, 2048) for size in sizes] == [2, 2, 3, 4]
