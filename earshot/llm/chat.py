@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from earshot.functions.sql import EARLIER_ROWS, aliased, named, over
 from earshot.llm.batches import bounds_of, flat_bytes, list_array, map_texts, ranges, struct_array
 from earshot.llm.documents import valid_text, with_fields
 from earshot.llm.tokenizer import Tokenizer, Tokens
@@ -112,17 +113,25 @@ def format_conversations(
     texts of the roles in ``learn_from``. A conversation is encoded in one go, as a model will meet
     it, and the mask is found from the offsets. Only the template's own markers become control ids.
 
-    A conversation is one row, unless its turn numbers pass a multiple of ``turns_per_part``: then
-    it goes on in further parts, which are encoded apart. Rows of one number always stay together.
+    A conversation of up to ``turns_per_part`` turns is one row, however they are numbered. A longer
+    one has ``n_parts`` rows of so many turns, which count from 0 and are encoded apart.
 
-    Turns without a number come last, in a part without a number. Equal numbers are ordered
-    by role and text, and repeated rows all count. A null role or text is empty, and the rows
-    without a ``conv_id`` form one conversation. No rows give no rows.
+    Turns without a number come last. Equal numbers are ordered by role and text, and repeated rows
+    all count. A null role or text is empty, and the rows without a ``conv_id`` form one
+    conversation. No rows give no rows.
     """
-    role = F.coalesce("role", F.lit(""))
-    turn = F.struct("turn", role.alias("role"), template.escape(valid_text()).alias("body"))
-    parts = turns.groupBy("conv_id", F.expr(f"turn div {turns_per_part}").alias("part")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
+    if turns_per_part < 1:
+        raise ValueError("a part must hold at least one turn")
+    turn = F.struct(
+        F.isnull("turn").alias("unnumbered"),
+        F.col("turn").alias("number"),
+        F.coalesce("role", F.lit("")).alias("role"),
+        template.escape(valid_text()).alias("body"),
+    )
+    parts = (
+        _in_parts(turns.select("conv_id", turn.alias("turn")), turns_per_part)
+        .groupBy("conv_id", "part", "n_parts")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
 
     def rendered(turn: Column) -> Column:
@@ -138,6 +147,7 @@ def format_conversations(
     laid_out = parts.select(
         "conv_id",
         "part",
+        "n_parts",
         F.array_join(F.transform("turns", rendered), "").alias("text"),
         F.transform("turns", measured).alias("layout"),
     )
@@ -150,6 +160,37 @@ def format_conversations(
     return with_fields(laid_out, encoded).drop("layout")
 
 
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Add each ``turn``'s ``part`` of ``size`` turns, and its conversation's ``n_parts``.
+
+    Only long conversations are sorted, in *blocks* by range, so that many tasks share one even if
+    all its rows are equal. A turn's rank is its place in its block, shifted by the blocks before.
+    """
+    long = materialize(turns.groupBy("conv_id").count().where(f"count > {size}").drop("count"))
+    whole, cut = (lookup(turns, long, ["conv_id"], how, null_safe=True) for how in ("anti", "semi"))
+    placed = materialize(
+        cut.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange("conv_id", "turn", "origin")
+        .sortWithinPartitions("conv_id", "turn")
+        .selectExpr(
+            "conv_id",
+            "turn",
+            *aliased(block="spark_partition_id()", place="monotonically_increasing_id()"),
+        )
+    )
+    earlier = f"nvl(sum(turns) {over(['conv_id'], 'block', EARLIER_ROWS)}, 0)"
+    n_parts = f"(sum(turns) {over(['conv_id'])} - 1) div {size} + 1"
+    blocks = materialize(
+        placed.groupBy("conv_id", "block")
+        .agg(*named(turns="count(*)", start="min(place)"))
+        .selectExpr("conv_id", "block", *aliased(shift=f"{earlier} - start", n_parts=n_parts))
+    )
+    ranked = lookup(placed, blocks, ["conv_id", "block"], null_safe=True)
+    return whole.selectExpr("*", "0L AS part", "1L AS n_parts").unionByName(
+        ranked.selectExpr("conv_id", "turn", f"(place + shift) div {size} AS part", "n_parts")
+    )
+
+
 def _encode(
     texts: pa.Array, layouts: pa.Array, tokenizer: Tokenizer, template: Template
 ) -> pa.Array:
@@ -204,8 +245,8 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
     """Per conversation, counts and digests of what its formatted rows hold, to prove them whole.
 
     ``turns_sha256`` covers each turn's role and text, each with a line break after it, and
-    ``loss_sha256`` the :func:`learned_text`. ``formatted`` is read a second time for the
-    conversations of several parts, which stream through their digests one part after the other.
+    ``loss_sha256`` the :func:`learned_text`. Only conversations of several parts are shuffled, to
+    stream through their digests one part after the other.
     """
     turns = F.col("turns")
     lines = F.transform(turns, lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
@@ -214,6 +255,7 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
     ).select(
         F.col("conv_id").cast("long"),
         "part",
+        "n_parts",
         F.array_join(lines, "").cast("binary").alias("turns_sha256"),
         F.col("learned").cast("binary").alias("loss_sha256"),
         F.size(turns).alias("n_turns"),
@@ -222,21 +264,15 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
         F.size("ids").alias("n_tokens"),
         F.size(F.array_remove("loss_mask", False)).alias("loss_tokens"),
     )
-    digested = parts.drop("part").withColumns({name: F.sha2(name, 256) for name in _DIGESTED})
-    conversations = materialize(
-        digested.groupBy("conv_id").agg(
-            F.count("*").alias("parts"), F.any_value(F.struct(*_REPORT.names)).alias("only")
-        )
-    )
-    long = materialize(conversations.where("parts > 1").select("conv_id"))
+    whole = parts.where("n_parts = 1").withColumns({name: F.sha2(name, 256) for name in _DIGESTED})
     streamed = (
-        lookup(parts, long, ["conv_id"], "semi", null_safe=True)
+        parts.where("n_parts > 1")
         .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-        .drop("part")
+        .sortWithinPartitions("conv_id", "part")
+        .select(*_REPORT.names)
         .mapInArrow(_digest, from_arrow_schema(_REPORT))
     )
-    return conversations.where("parts = 1").select("only.*").unionByName(streamed)
+    return whole.select(*_REPORT.names).unionByName(streamed)
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

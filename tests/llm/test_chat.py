@@ -9,7 +9,8 @@ from collections import defaultdict
 import pytest
 
 from earshot.llm import chat
-from tests.compare import records
+from earshot.session import configured
+from tests.compare import plan_of, records
 from tests.llm.corpus import frame, prose, stored, with_clashes
 
 # Texts are put together from these, to try to forge or break a turn.
@@ -18,7 +19,7 @@ HOSTILE = ["<s>", "</s>", "<\\s>", "<\\\\/s>", "[INST]", "\\", "<", "s>", "\n",
 
 def turns_of(spark, rows):
     turns = frame(spark, rows, conv_id="int64", turn="int64", role="string", text="string")
-    return with_clashes(turns, "part", "turns", "ids")
+    return with_clashes(turns, "part", "n_parts", "turns", "ids", "block", "count")
 
 
 def expected_digests(rows) -> dict:
@@ -77,6 +78,30 @@ def test_a_long_conversation_is_split_into_bounded_parts(spark, model):
     assert sorted(row.ids.count(1) for row in formatted.collect()) == [452, 1024, 1024]
 
 
+@pytest.mark.parametrize(("conv_id", "turn"), [(1, 7), (None, None)])
+def test_rows_that_share_their_number_are_split_too(spark, model, conv_id, turn):
+    rows = [(conv_id, turn, "assistant", f"again {min(n % 9, 2)}") for n in range(950)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        turns = turns_of(spark, rows).repartition(5)
+        formatted = chat.format_conversations(turns, model, turns_per_part=100)
+    sizes = sorted((row.part, row.n_parts, row.ids.count(1)) for row in formatted.collect())
+    assert sizes == [(part, 10, 100 if part < 9 else 50) for part in range(10)]
+    assert digests(formatted) == expected_digests(rows)
+
+
+def test_a_short_conversation_is_whole_however_its_turns_are_numbered(spark, model):
+    rows = [(1, turn, "user", str(turn)) for turn in (None, 10**15, -5, 2000)]
+    (row,) = records(chat.format_conversations(turns_of(spark, rows), model, turns_per_part=4))
+    assert (row["part"], row["n_parts"]) == (0, 1)
+    assert row["text"].split("\n")[1::3] == ["-5", "2000", str(10**15), "None"]
+
+
+def test_reading_back_scans_the_turns_once(spark, model, sample_dir):
+    turns = spark.read.parquet(f"{sample_dir}/conversations.parquet")
+    plan = plan_of(chat.read_back(chat.format_conversations(turns, model)), "formatted")
+    assert plan.count("conversations.parquet") == 1
+
+
 def test_the_sample_reads_back(spark, model, sample_dir):
     rows = [tuple(row.values()) for row in stored(sample_dir, "conversations")]
     formatted = chat.format_conversations(turns_of(spark, rows), model)
