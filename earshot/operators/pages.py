@@ -134,6 +134,6 @@ def scan_library_pages(playlist_pages: DataFrame, item_pages: DataFrame) -> Data
 
 
 def accepted_pages(pages: DataFrame, walks: DataFrame, collection: Collection) -> DataFrame:
-    """One copy of each page that the replayed ``walks`` accept."""
+    """One copy of each page that the replayed ``walks`` accept; only those are deduplicated."""
     key = collection.page_key
-    return pages.dropDuplicates(key).join(walks.where("accepted").select(key), key)
+    return pages.join(walks.where("accepted").select(key), key, "semi").dropDuplicates(key)
