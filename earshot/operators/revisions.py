@@ -25,15 +25,28 @@ def sharing(columns: Sequence[str], others: DataFrame) -> Callable[[DataFrame],
     return lambda rows: lookup(rows, wanted, columns, "semi", null_safe=True)
 
 
-def winning_deliveries(deliveries: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each delivery (``new``) that was loaded after the ``stored`` one (``old``), if any."""
+def unbeaten_deliveries(deliveries: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each delivery (``new``) that was not loaded before the ``stored`` one (``old``), if any.
+
+    Two of the same batch are ``tied``. The stored payloads, most of the bytes, are not read.
+    """
     new, old = (
         rows.selectExpr(*key, f"struct(*) AS {name}")
-        for name, rows in {"new": deliveries, "old": stored}.items()
+        for name, rows in {"new": deliveries, "old": stored.drop("raw_data")}.items()
+    )
+    ours, theirs = (f"struct({side}.loaded_at, {side}.batch_id)" for side in ("new", "old"))
+    return (
+        lookup(new, old, key, "left", null_safe=True)
+        .where(f"old IS NULL OR {ours} >= {theirs}")
+        .selectExpr("*", f"old IS NOT NULL AND {ours} = {theirs} AS tied")
     )
-    ours, theirs = (", ".join(f"{side}.{part}" for part in LOAD_ORDER) for side in ("new", "old"))
-    contests = lookup(new, old, key, "left", null_safe=True)
-    return contests.where(f"old IS NULL OR struct({ours}) > struct({theirs})").select("new", "old")
+
+
+def winners_of_ties(tied: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Those ``tied`` :func:`unbeaten_deliveries` whose payload sorts after the ``stored`` one."""
+    later = "struct(new.raw_data) > struct(raw_data)"
+    payloads = stored.select(*key, "raw_data")
+    return lookup(tied, payloads, key, "semi", null_safe=True, condition=later)
 
 
 def touched_plays(play_changes: DataFrame, sound_changes: DataFrame, plays: DataFrame) -> DataFrame:

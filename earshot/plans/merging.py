@@ -46,8 +46,13 @@ def staged(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def stage_new_loads(warehouse: Warehouse, data_dir: str, until: datetime | None = None) -> None:
-    """Merge the raw rows that are not yet staged, or only those loaded before ``until``."""
+def stage_new_loads(
+    warehouse: Warehouse, data_dir: str, until: datetime | None = None, landed: bool = True
+) -> None:
+    """Merge the raw rows that are not yet staged, or only those loaded before ``until``.
+
+    They come from the data folder's raw tables and, with ``landed``, from the warehouse's too.
+    """
 
     def plays(raw: DataFrame) -> DataFrame:
         deliveries = staging.dedup_plays(staging.type_plays(raw))
@@ -59,7 +64,7 @@ def stage_new_loads(warehouse: Warehouse, data_dir: str, until: datetime | None
     def merge(name: str, merged: KeyedTable, stage: Callable[[DataFrame], DataFrame]) -> None:
         record = warehouse[f"merged_{name}_files"]
         done = record.read(f"{files.DESCRIPTION}, until bigint")
-        listed = files.describe(warehouse.spark, raw_locations(warehouse, data_dir, name))
+        listed = files.describe(warehouse.spark, raw_locations(warehouse, data_dir, name, landed))
         pending = _pending(listed, done, until)
         paths = defaultdict(list)
         for file in pending.collect():
@@ -112,6 +117,10 @@ def _merge(merged: KeyedTable, deliveries: DataFrame) -> None:
         else:
             deliveries, days = scratch.store(deliveries), None
         rivals = merged.read(revisions.sharing(merged.key, deliveries), days)
-        wins = scratch.store(revisions.winning_deliveries(deliveries, rivals, merged.key))
-        replaced = wins.where("old IS NOT NULL").select("old.*").drop("raw_data")
+        unbeaten = revisions.unbeaten_deliveries(deliveries, rivals, merged.key)
+        wins, ties = scratch.store_and_measure(unbeaten, "count_if(tied)")
+        if ties:
+            decided = revisions.winners_of_ties(wins.where("tied"), rivals, merged.key)
+            wins = wins.where("NOT tied").unionByName(decided)
+        replaced = wins.where("old IS NOT NULL").select("old.*")
         merged.upsert(wins.select("new.*"), new_run(), deleted=replaced)

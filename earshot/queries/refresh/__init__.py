@@ -13,6 +13,7 @@ from earshot.operators.enrich import enrich_plays
 from earshot.operators.joins import stack
 from earshot.operators.marts import LISTENER, artist_totals, rows_per_listener
 from earshot.operators.pages import DAILY_ITEM_CAP
+from earshot.parallel import together
 from earshot.plans import merging, serving
 from earshot.plans.refresh import backfill, refresh
 from earshot.plans.snapshots import has_history, snapshot_artists, stored_history
@@ -32,7 +33,12 @@ def daily_refresh(
     root: str | None = None,
 ) -> DataFrame:
     """Run the daily job from end to end, and count each listener's rows in what it stored."""
-    warehouse = _with_history(Warehouse.at(spark, root), data_dir, history_start)
+    warehouse = Warehouse.at(spark, root)
+    together(
+        spark,
+        lambda: _open_history(warehouse, data_dir, history_start),
+        lambda: refresh(warehouse, data_dir, as_of, "land_features", max_items),
+    )
     refresh(warehouse, data_dir, as_of, max_items=max_items)
 
     def stored(table: str, schema: str = "listener_id bigint") -> DataFrame:
@@ -63,7 +69,8 @@ def daily_refresh_restart(
 
     The result is that of one undisturbed run.
     """
-    warehouse = _with_history(Warehouse.at(spark, root), data_dir, history_start)
+    warehouse = Warehouse.at(spark, root)
+    _open_history(warehouse, data_dir, history_start)
     for step in stops:
         refresh(warehouse, data_dir, as_of, stop_after=step)
     for _ in ("finish", "repeat"):
@@ -104,10 +111,12 @@ def backfill_pulls(
     return pulled.join(totals, list(LISTENER), "left").fillna(0, list(amounts))
 
 
-def _with_history(warehouse: Warehouse, data_dir: str, start: datetime) -> Warehouse:
-    """Open the artist history with a snapshot of the data folder's raw tables, if there is none."""
+def _open_history(warehouse: Warehouse, data_dir: str, start: datetime) -> None:
+    """Open the artist history with a snapshot of the data folder's raw tables, if there is none.
+
+    Pages may be landed before or meanwhile; they wait for the daily job's own merge.
+    """
     if not has_history(warehouse):
-        merging.stage_new_loads(warehouse, data_dir)
+        merging.stage_new_loads(warehouse, data_dir, landed=False)
         plays = enrich_plays(*merging.staged(warehouse).values())
         snapshot_artists(warehouse, artist_totals(plays), start)
-    return warehouse

@@ -46,6 +46,15 @@ def test_the_daily_job_parses_the_old_raw_rows_once(spark, data, warehouse, monk
     assert [raw.count() for raw in parsed] == [5, 1]
 
 
+def test_the_history_opens_without_the_pages_that_are_landed_already(spark, data, warehouse):
+    item = {"played_at": "2024-04-30T10:00:00Z", "track": {"id": "t", "artists": [{"id": "a"}]}}
+    folder = data(raw_plays=[play("10:00:00")], play_pages=[page({"items": [item]})])
+    refresh(warehouse, folder, utc("2024-05-02"), stop_after="land_features")
+    catalogue()["daily_refresh"](spark, folder, root=warehouse.root)
+    history = values(stored_history(warehouse), "total_plays", "valid_to")
+    assert history == [(1, utc("2024-05-02")), (2, None)]
+
+
 @pytest.mark.parametrize("rebuild", [True, False])
 def test_daily_runs_build_a_warehouse_from_pages_alone(tmp_path_factory, warehouse, rebuild):
     for day, times in [("2024-05-01", ["10:00"]), ("2024-05-02", ["10:00", "10:20"])]:

@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from earshot.operators import revisions
 from earshot.operators.enrich import add_audio
 from earshot.operators.ranking import first_per_key, number_ids
 from earshot.queries import catalogue
@@ -55,6 +56,27 @@ def test_payloads_are_not_shuffled_where_the_key_is_enough(spark, sample_dir):
     assert "raw_data" not in plan.split("from_json(")[0]
 
 
+def test_page_bodies_are_sorted_only_once_the_walk_has_accepted_them(spark, sample_dir):
+    plan = plan_of(catalogue()["flatten_plays"](spark, sample_dir))
+    above, below = plan.split("LeftSemi")
+    assert "first(body" in above and "first(body" not in below
+
+
+def test_a_merge_reads_stored_payloads_only_to_break_ties(spark, warehouse):
+    def deliveries(*rows: str):
+        return spark.sql(f"VALUES {', '.join(rows)} AS t(id, loaded_at, batch_id, raw_data)")
+
+    stored = warehouse["stored"].append(deliveries(*(f"({n}, 5, 'b', 'm')" for n in range(5))))
+    earlier, later, unseen = "(0, 4, 'z', 'z')", "(1, 5, 'c', 'a')", "(9, NULL, NULL, NULL)"
+    tied = "(2, 5, 'b', 'a')", "(3, 5, 'b', 'm')", "(4, 5, 'b', 'z')"
+    new = deliveries(earlier, later, unseen, *tied)
+    unbeaten = revisions.unbeaten_deliveries(new, stored, ["id"])
+    (read,) = re.findall("ReadSchema: .*", plan_of(unbeaten, "formatted"))
+    assert "raw_data" not in read
+    assert values(unbeaten.where("NOT tied"), "id") == [(1,), (9,)]
+    assert values(revisions.winners_of_ties(unbeaten.where("tied"), stored, ["id"]), "id") == [(4,)]
+
+
 def test_a_hot_track_is_split_over_several_tasks(spark):
     session = spark.newSession()
     for key, value in {
