@@ -21,11 +21,14 @@ from earshot.operators.joins import lookup
 from earshot.operators.marts import DAY, LISTENER
 from earshot.operators.sessions import SESSION, SUMMARY_INPUT, listening_sessions
 from earshot.parallel import for_each
-from earshot.plans.marts import store_marts
+from earshot.plans.marts import MARTS, publish, store_marts
 from earshot.plans.merging import merged_features, merged_plays, staged
 from earshot.sources.scratch import Scratch
 from earshot.sources.upserts import KeyedTable, days_of
-from earshot.sources.warehouse import Warehouse
+from earshot.sources.warehouse import Warehouse, new_run
+
+# What the snapshot takes: each artist's totals, with all of an artist's names pooled.
+TOTALS = "artist_totals"
 
 _ARTIST = (*LISTENER, "artist_id")
 
@@ -120,7 +123,7 @@ class _Sessions:
         mart.upsert(rows, update.run, deleted=revisions.surplus_session_ids(changes))
 
 
-# The four marts, and the totals that the snapshot takes, with all of an artist's names pooled.
+# The four marts and the totals, and how each catches up.
 MERGED_MARTS = {
     "dim_artists": _Grouped(
         (*_ARTIST, "artist_name"), _ARTIST, marts.artist_stats, revisions.with_changed_run
@@ -132,7 +135,7 @@ MERGED_MARTS = {
         DAY, DAY, marts.daily_listening, revisions.with_first_run, date="play_date"
     ),
     "fct_listening_sessions": _Sessions(),
-    "artist_totals": _Grouped(_ARTIST, _ARTIST, marts.artist_totals),
+    TOTALS: _Grouped(_ARTIST, _ARTIST, marts.artist_totals),
 }
 
 
@@ -170,8 +173,18 @@ def upsert_marts(warehouse: Warehouse, names: Iterable[str] = MERGED_MARTS) -> d
 
 
 def rebuild_marts(warehouse: Warehouse, run: str | None = None) -> dict[str, DataFrame]:
-    """Replace all four marts from the staged loads, without parsing the raw history again."""
-    return store_marts(warehouse, *staged(warehouse).values(), run)
+    """Replace all four marts and the ``TOTALS`` from the staged loads, and return the marts.
+
+    The raw history is not parsed again. The plays are enriched once and kept only while the marts
+    are built, so a daily run adds no copy of them to the warehouse.
+    """
+    tables, builders = staged(warehouse), {**MARTS, TOTALS: marts.artist_totals}
+    with Scratch(warehouse.spark) as scratch:
+        plays = scratch.store(enrich_plays(*tables.values()))
+        built = store_marts(warehouse, plays, run or new_run(), builders)
+    del built[TOTALS]
+    publish(tables | built)
+    return built
 
 
 def _last_run(mart: KeyedTable) -> tuple[int, _Mark]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -30,29 +31,33 @@ def build_marts(
     run: str | None = None,
     strict: bool = False,
 ) -> dict[str, DataFrame]:
-    """Stage every raw row and :func:`store_marts`. ``strict`` fails on a value that is bad."""
-    plays = staging.stage_plays(raw_plays, strict)
-    return store_marts(warehouse, plays, staging.stage_features(raw_features, strict), run)
-
-
-def store_marts(
-    warehouse: Warehouse, plays: DataFrame, features: DataFrame, run: str | None = None
-) -> dict[str, DataFrame]:
-    """Replace the marts with those of the staged ``plays`` and ``features``, and return them.
+    """Stage every raw row, replace the marts and return them. ``strict`` fails on a bad value.
 
     The inputs are computed and joined once; all marts read the stored result. The marts,
     ``staged_plays`` and ``staged_features`` are published as views of the session.
     """
     run = run or new_run()
+    plays = staging.stage_plays(raw_plays, strict)
+    features = staging.stage_features(raw_features, strict)
     features = warehouse["staged_features"].replace(features, run)
     plays = warehouse["enriched_plays"].replace(enrich_plays(plays, features), run)
-    built = for_each(
-        warehouse.spark, MARTS, lambda name: warehouse[name].replace(MARTS[name](plays), run)
-    )
+    built = store_marts(warehouse, plays, run)
     publish({**_staging_views(plays, features), **built})
     return built
 
 
+def store_marts(
+    warehouse: Warehouse,
+    plays: DataFrame,
+    run: str,
+    builders: Mapping[str, Callable[[DataFrame], DataFrame]] = MARTS,
+) -> dict[str, DataFrame]:
+    """Replace each table with what its builder makes of the stored, enriched ``plays``."""
+    return for_each(
+        warehouse.spark, builders, lambda name: warehouse[name].replace(builders[name](plays), run)
+    )
+
+
 def stored_staging(warehouse: Warehouse, run: str) -> dict[str, DataFrame]:
     """The staged plays and features that one build stored."""
     stored = (warehouse[name].read_run(run) for name in ("enriched_plays", "staged_features"))

@@ -12,7 +12,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from earshot.operators.marts import artist_totals
 from earshot.operators.pages import DAILY_ITEM_CAP
 from earshot.parallel import together
 from earshot.plans import incremental, loading, marts, merging, serving, snapshots, upkeep
@@ -55,17 +54,17 @@ class _Run:
             serving.publish(self.warehouse)
 
     def check_and_snapshot(self) -> None:
-        if self.has_written("enriched_plays"):
-            staged = marts.stored_staging(self.warehouse, self.name)
-            totals = artist_totals(self.warehouse["enriched_plays"].read_run(self.name))
+        together(self.warehouse.spark, self.check, self.snapshot)
+
+    def check(self) -> None:
+        upkeep.check_quality(self.warehouse, merging.staged(self.warehouse), self.name)
+
+    def snapshot(self) -> None:
+        if self.has_written(incremental.TOTALS):
+            totals = self.warehouse[incremental.TOTALS].read_run(self.name)
         else:
-            staged = merging.staged(self.warehouse)
-            totals = incremental.merged_mart(self.warehouse, "artist_totals").read()
-        together(
-            self.warehouse.spark,
-            lambda: upkeep.check_quality(self.warehouse, staged, self.name),
-            lambda: snapshots.snapshot_artists(self.warehouse, totals, self.as_of, self.name),
-        )
+            totals = incremental.merged_mart(self.warehouse, incremental.TOTALS).read()
+        snapshots.snapshot_artists(self.warehouse, totals, self.as_of, self.name)
 
     def report(self) -> Loaded:
         loaded = Loaded(self.landed("raw_plays").count(), self.landed("raw_features").count())
@@ -86,7 +85,7 @@ class _Run:
 STEPS = {
     "land_plays": (_Run.land_plays, ("raw_plays", "unreadable_plays")),
     "land_features": (_Run.land_features, ("raw_features", "unreadable_features")),
-    "build_marts": (_Run.build_marts, tuple(marts.MARTS)),
+    "build_marts": (_Run.build_marts, (*marts.MARTS, incremental.TOTALS)),
     "check_and_snapshot": (_Run.check_and_snapshot, ("quality_report", snapshots.HISTORY)),
 }
 

@@ -29,6 +29,9 @@ def current_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
 def current_staging(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The staged plays and features, from the last build or the last merge, whichever is later."""
     build = marts.latest_build(warehouse)
+    # A build from the merged tables stores no staging of its own.
+    if build not in warehouse["enriched_plays"].runs():
+        build = None
     merged = merging.merged_plays(warehouse).table, merging.merged_features(warehouse).table
     later = (_is_later(table, warehouse["enriched_plays"], build) for table in merged)
     if all(table.runs() for table in merged) and any(later):

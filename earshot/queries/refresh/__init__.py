@@ -47,7 +47,7 @@ def daily_refresh(
     history = stored_history(warehouse)
     return rows_per_listener(
         landed_plays=stored("raw_plays"),
-        staged_rows=stored("enriched_plays"),
+        staged_rows=merging.merged_plays(warehouse).read(),
         artist_rows=stored("dim_artists"),
         track_rows=stored("dim_tracks"),
         daily_rows=stored("fct_daily_listening"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from earshot.operators import staging
@@ -46,6 +47,15 @@ def test_the_daily_job_parses_the_old_raw_rows_once(spark, data, warehouse, monk
     assert [raw.count() for raw in parsed] == [5, 1]
 
 
+def test_daily_runs_store_each_play_once_and_still_serve_it(data, warehouse):
+    folder = data(raw_plays=[play("10:00:00"), play("11:00:00")])
+    for day in ("2024-05-01", "2024-05-02"):
+        refresh(warehouse, folder, utc(day))
+    stored = map(pq.read_metadata, Path(warehouse.root).rglob("*.parquet"))
+    assert sum(file.num_rows for file in stored if "played_at" in file.schema.names) == 2
+    assert values(query_marts(warehouse, "SELECT count(*) AS plays FROM staged_plays")) == [(2,)]
+
+
 def test_the_history_opens_without_the_pages_that_are_landed_already(spark, data, warehouse):
     item = {"played_at": "2024-04-30T10:00:00Z", "track": {"id": "t", "artists": [{"id": "a"}]}}
     folder = data(raw_plays=[play("10:00:00")], play_pages=[page({"items": [item]})])
