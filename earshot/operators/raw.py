@@ -8,7 +8,7 @@ from earshot.functions.dates import wall_clock
 from earshot.functions.payloads import parse, unpack
 from earshot.functions.sql import aliased, named, quoted
 from earshot.operators.joins import lookup
-from earshot.operators.pages import PULL
+from earshot.operators.pages import PLAYS, PULL
 from earshot.operators.staging import payload_text
 
 # The raw tables, with the columns that each keeps beside the payload. Catalogue tables have none.
@@ -56,11 +56,22 @@ def origins(landed: DataFrame) -> DataFrame:
     )
 
 
-def not_among(records: DataFrame, landed: DataFrame) -> DataFrame:
-    """The ``records`` from page items that none of the ``landed`` raw rows came from."""
+def not_among(records: DataFrame, landed: DataFrame, walked: bool = False) -> DataFrame:
+    """The ``records`` from page items that none of the ``landed`` raw rows came from.
+
+    Records of ``walked`` pages have no null in their page's key and are partitioned by it. They are
+    matched page by page, which spares shuffling them.
+    """
     place = "listener_id bigint, pull_id string, page_no int, item_index int"
-    places = landed.selectExpr(unpack("raw_data", place)).distinct()
-    return lookup(records, places, places.columns, "anti", null_safe=True)
+    places = landed.selectExpr(unpack("raw_data", place))
+    if not walked:
+        return lookup(records, places.distinct(), places.columns, "anti", null_safe=True)
+    items = places.groupBy(*PLAYS.page_key).agg(*named(landed_items="collect_set(item_index)"))
+    return (
+        records.join(items, PLAYS.page_key, "left")
+        .where("landed_items IS NULL OR NOT array_contains(landed_items, item_index)")
+        .select(*records.columns)
+    )
 
 
 def features_of_pulled_tracks(features: DataFrame, plays: DataFrame) -> DataFrame:

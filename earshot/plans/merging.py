@@ -3,20 +3,25 @@
 What has been merged is recorded per raw file, so a load counts whenever it lands and whatever time
 it bears. Between two deliveries the order of loading decides, not the order of merging. Merging a
 file again therefore changes nothing, and a stopped run is simply repeated.
+
+Payloads are most of the bytes, and stay in the raw files. They are looked up there, and parsed once
+more, only where one load gives the same key different values.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from earshot.functions.dates import date_of, instant
 from earshot.functions.sql import named
 from earshot.operators import revisions, staging
-from earshot.operators.joins import stack
+from earshot.operators.joins import lookup, sieve, stack
 from earshot.parallel import together
 from earshot.plans.loading import raw_locations
 from earshot.sources import files
@@ -27,10 +32,13 @@ from earshot.sources.warehouse import Warehouse, new_run
 
 _EARLIEST, _LATEST = -(2**63), 2**63 - 1
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 def merged_plays(warehouse: Warehouse) -> KeyedTable:
     """The current delivery of each play, typed and with its ``play_date``."""
-    return KeyedTable(warehouse["merged_plays"], staging.PLAY_KEY, date="play_date")
+    order = ("track_id", "listener_id", "played_at")
+    return KeyedTable(warehouse["merged_plays"], staging.PLAY_KEY, "play_date", order=order)
 
 
 def merged_features(warehouse: Warehouse) -> KeyedTable:
@@ -55,13 +63,12 @@ def stage_new_loads(
     """
 
     def plays(raw: DataFrame) -> DataFrame:
-        deliveries = staging.dedup_plays(staging.type_plays(raw))
-        return deliveries.selectExpr("*", f"{date_of('played_at')} AS play_date")
+        return staging.type_plays(raw).selectExpr("*", f"{date_of('played_at')} AS play_date")
 
     def features(raw: DataFrame) -> DataFrame:
-        return staging.dedup_features(staging.type_features(raw))
+        return staging.type_features(raw)
 
-    def merge(name: str, merged: KeyedTable, stage: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(name: str, merged: KeyedTable, parse: _Step, dedup: _Step) -> None:
         record = warehouse[f"merged_{name}_files"]
         done = record.read(f"{files.DESCRIPTION}, until bigint")
         listed = files.describe(warehouse.spark, raw_locations(warehouse, data_dir, name, landed))
@@ -70,13 +77,14 @@ def stage_new_loads(
         for file in pending.collect():
             paths[file.since, file.until].append(file.path)
         if paths or not merged.table.runs():
-            _merge(merged, stage(_loads(warehouse, name, paths)))
+            earlier = partial(_earlier_loads, warehouse, name, done)
+            _Merge(merged, parse, dedup, _loads(warehouse, name, paths), earlier).run()
             record.append(pending.drop("since"))
 
     together(
         warehouse.spark,
-        lambda: merge("raw_plays", merged_plays(warehouse), plays),
-        lambda: merge("raw_features", merged_features(warehouse), features),
+        lambda: merge("raw_plays", merged_plays(warehouse), plays, staging.dedup_plays),
+        lambda: merge("raw_features", merged_features(warehouse), features, staging.dedup_features),
     )
 
 
@@ -106,21 +114,74 @@ def _loads(warehouse: Warehouse, name: str, paths: dict[tuple[int, int], list[st
     return stack(loads)
 
 
-def _merge(merged: KeyedTable, deliveries: DataFrame) -> None:
-    """Store the ``deliveries`` that beat the stored ones, and those that they replace."""
-    if not merged.table.runs():
-        merged.replace(deliveries, new_run())
-        return
-    with Scratch(deliveries.sparkSession) as scratch:
-        if merged.date:
-            deliveries, days = scratch.store_and_measure(deliveries, days_of(merged.date))
-        else:
-            deliveries, days = scratch.store(deliveries), None
-        rivals = merged.read(revisions.sharing(merged.key, deliveries), days)
-        unbeaten = revisions.unbeaten_deliveries(deliveries, rivals, merged.key)
-        wins, ties = scratch.store_and_measure(unbeaten, "count_if(tied)")
-        if ties:
-            decided = revisions.winners_of_ties(wins.where("tied"), rivals, merged.key)
-            wins = wins.where("NOT tied").unionByName(decided)
+def _earlier_loads(warehouse: Warehouse, name: str, done: DataFrame, since: int) -> DataFrame:
+    """The merged raw rows loaded from ``since`` on, in the files that are still as they were."""
+    spark = warehouse.spark
+    reached = done.where(f"until > {since}").groupBy("path", "length", "modified")
+    merged = {file[:3]: file.until for file in reached.agg(*named(until="max(until)")).collect()}
+    kept = sorted({path for path, *_ in merged if files.exists(spark, path)})
+    paths = defaultdict(list)
+    for file in files.describe(spark, kept).collect():
+        if tuple(file) in merged:
+            paths[since, merged[tuple(file)]].append(file.path)
+    return _loads(warehouse, name, paths)
+
+
+@dataclass(frozen=True)
+class _Merge:
+    """One merge of ``raw`` rows. ``earlier`` gives those merged before, from a load time on."""
+
+    merged: KeyedTable
+    parse: _Step
+    dedup: _Step
+    raw: DataFrame
+    earlier: Callable[[int], DataFrame]
+
+    def run(self) -> None:
+        """Store the deliveries that beat the stored ones, and those that they replace."""
+        with Scratch(self.raw.sparkSession) as scratch:
+            deliveries, days = self._current_deliveries(scratch)
+            if self.merged.table.runs():
+                self._upsert(deliveries, days, scratch)
+            else:
+                self.merged.replace(deliveries, new_run())
+
+    def _current_deliveries(self, scratch: Scratch) -> tuple[DataFrame, list[int] | None]:
+        dates = days_of(self.merged.date) if self.merged.date else "NULL"
+        latest, (days, disputes) = scratch.store_and_measure(
+            staging.latest_loads(self.parse(self.raw), self.merged.key),
+            f"struct({dates}, count_if(disputed))",
+        )
+        deliveries = latest.where("NOT disputed").drop("disputed")
+        if disputes:
+            settled = self._with_payloads(latest.where("disputed"), self.raw).drop("raw_data")
+            deliveries = deliveries.unionByName(scratch.store(settled))
+        return deliveries, days
+
+    def _upsert(self, deliveries: DataFrame, days: list[int] | None, scratch: Scratch) -> None:
+        key = self.merged.key
+        rivals = self.merged.read(lambda stored: sieve(stored, deliveries, key), days)
+        same = " AND ".join(f"new.{column} <=> old.{column}" for column in deliveries.columns)
+        wins, first_tie = scratch.store_and_measure(
+            revisions.unbeaten_deliveries(deliveries, rivals, key).where(f"NOT (tied AND {same})"),
+            f"min(if(tied, nvl(unix_micros(new.loaded_at), {_EARLIEST}), NULL))",
+        )
+        if first_tie is not None:
+            stored = wins.where("tied").select("old.*")
+            ours = self._with_payloads(stored, self.raw).select(*deliveries.columns, "raw_data")
+            found = self._with_payloads(stored, self.earlier(first_tie))
+            # A stored delivery whose raw row is gone has no payload and loses, as in a rebuild.
+            theirs = lookup(stored.select(*key), found, key, "left", null_safe=True)
+            tied = revisions.unbeaten_deliveries(ours, stored, key)
+            decided = revisions.winners_of_ties(tied, theirs, key)
+            decided = decided.withColumn("new", decided["new"].dropFields("raw_data"))
+            wins = wins.where("NOT tied").unionByName(scratch.store(decided))
         replaced = wins.where("old IS NOT NULL").select("old.*")
-        merged.upsert(wins.select("new.*"), new_run(), deleted=replaced)
+        self.merged.upsert(wins.select("new.*"), new_run(), deleted=replaced)
+
+    def _with_payloads(self, wanted: DataFrame, raw: DataFrame) -> DataFrame:
+        """The current one of the ``raw`` rows with the key and load of each ``wanted`` delivery."""
+        delivery = [*self.merged.key, "loaded_at", "batch_id"]
+        loads = sieve(raw, wanted, raw.drop("raw_data").columns)
+        likely = sieve(self.parse(loads), wanted, delivery)
+        return self.dedup(lookup(likely, wanted.select(delivery), delivery, "semi", null_safe=True))

@@ -27,15 +27,17 @@ def days_of(date: str) -> str:
 class KeyedTable:
     """A stored table with one row per ``key``; null keys equal each other.
 
-    Given a ``date`` column that is fixed for each key, rows lie in a folder per month and in order
-    of date, so that reading some days skips the others. Once there are ``rewrite_every`` folders,
-    the changes are folded into a new base, which bounds a reader's work.
+    Given a ``date`` column that is fixed for each key, rows lie in a folder per month, so that
+    reading some days skips other months. Files are sorted by ``order``, or else by date. Once there
+    are ``rewrite_every`` folders, the changes are folded into a new base, which bounds a reader's
+    work.
     """
 
     table: Table
     key: Sequence[str]
     date: str | None = None
     rewrite_every: int = 64
+    order: Sequence[str] = ()
 
     def replace(self, rows: DataFrame, run: str) -> None:
         """Make ``rows`` the table's base and all its contents."""
@@ -86,8 +88,9 @@ class KeyedTable:
         if self.date is None:
             write(rows, run)
             return
-        by_day = rows.hint("rebalance", self.date).selectExpr("*", f"{_month(self.date)} AS _month")
-        write(by_day.sortWithinPartitions("_month", self.date), run, partition_by=["_month"])
+        by_month = rows.selectExpr("*", f"{_month(self.date)} AS _month")
+        in_order = by_month.sortWithinPartitions("_month", *(self.order or [self.date]))
+        write(in_order, run, partition_by=["_month"])
 
     def _on(self, days: Collection[int] | None, rows: DataFrame) -> DataFrame:
         if days is not None:
