@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from earshot.operators.joins import lookup, stack
+from earshot.operators.joins import lookup, sieve, stack
 from earshot.operators.ranking import first_per_key
 from earshot.sources.warehouse import Table
 
@@ -61,7 +61,7 @@ class KeyedTable:
 
     def read(
         self,
-        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        only: Callable[[DataFrame], DataFrame] | None = None,
         days: Collection[int] | None = None,
     ) -> DataFrame:
         """The table's rows, or those on the ``days`` that :func:`days_of` gave.
@@ -69,14 +69,19 @@ class KeyedTable:
         ``only`` may pick rows before versions are compared. It must go by their key, unless every
         upsert has passed the whole rows that it replaced as ``deleted``.
         """
+        narrow = only or (lambda rows: rows)
         folders = self.table.folders()
         stored = self.table.scan(folders[:1])
-        base = only(self._on(days, stored))
+        base = narrow(self._on(days, stored))
         if later := folders[1:]:
-            changes = only(self._on(days, self.table.scan(later, stored.schema)))
-            unchanged = lookup(base, changes.select(*self.key), self.key, "anti", null_safe=True)
+            changes = narrow(self._on(days, self.table.scan(later, stored.schema)))
+            keys, untouched = changes.select(*self.key), []
+            if only is None and days is None:
+                # Of the whole base, only the rows that a change may name are shuffled for the join.
+                untouched, base = [sieve(base, keys, self.key, "anti")], sieve(base, keys, self.key)
+            unchanged = lookup(base, keys, self.key, "anti", null_safe=True)
             newest = first_per_key(changes, self.key, "_version DESC, _deleted")
-            base = unchanged.unionByName(newest.where("NOT _deleted"))
+            base = stack([*untouched, unchanged, newest.where("NOT _deleted")])
         return base.drop("_version", "_deleted")
 
     def changes_since(self, writes: int) -> DataFrame:

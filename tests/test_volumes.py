@@ -8,9 +8,13 @@ import pyarrow.parquet as pq
 
 from earshot.operators.joins import sieve
 from earshot.plans import merging
-from tests.compare import values
+from earshot.session import configured
+from earshot.sources.upserts import KeyedTable
+from tests.compare import plan_of, values
 from tests.rows import play
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def test_ties_go_to_the_greatest_payload_although_none_is_stored(data, warehouse):
     def delivery(mark: str, popularity: int) -> dict:
@@ -30,3 +34,12 @@ def test_a_sieve_keeps_every_match_and_splits_the_rows_in_two(spark):
     likely, rest = (values(sieve(rows, wanted, ["key"], how), "id") for how in ("semi", "anti"))
     assert set(values(wanted, "id")) <= set(likely) and len(likely) < 110
     assert sorted(likely + rest) == values(rows, "id")
+
+
+def test_reading_a_changed_table_passes_most_of_its_base_on_without_a_shuffle(spark, warehouse):
+    table = KeyedTable(warehouse["numbers"], ["id"])
+    table.upsert(spark.range(100).selectExpr("id", "0 AS value"), "base")
+    table.upsert(spark.range(1).selectExpr("id", "1 AS value"), "next", deleted=spark.range(2))
+    with configured(spark, NO_BROADCASTS):
+        assert "Exchange" not in plan_of(table.read()).split("FileScan")[0]
+        assert values(table.read()) == [(0, 1), *((number, 0) for number in range(2, 100))]
