@@ -21,7 +21,7 @@ from earshot.operators.joins import lookup
 from earshot.operators.marts import DAY, LISTENER
 from earshot.operators.sessions import SESSION, SUMMARY_INPUT, listening_sessions
 from earshot.parallel import for_each
-from earshot.plans.marts import MARTS, publish, store_marts
+from earshot.plans.marts import MART_INPUT, publish, store_marts
 from earshot.plans.merging import merged_features, merged_plays, staged
 from earshot.sources.scratch import Scratch
 from earshot.sources.upserts import KeyedTable, days_of
@@ -178,11 +178,11 @@ def rebuild_marts(warehouse: Warehouse, run: str | None = None) -> dict[str, Dat
     The raw history is not parsed again. The plays are enriched once and kept only while the marts
     are built, so a daily run adds no copy of them to the warehouse.
     """
-    tables, builders = staged(warehouse), {**MARTS, TOTALS: marts.artist_totals}
+    tables, run = staged(warehouse), run or new_run()
     with Scratch(warehouse.spark) as scratch:
-        plays = scratch.store(enrich_plays(*tables.values()))
-        built = store_marts(warehouse, plays, run or new_run(), builders)
-    del built[TOTALS]
+        plays = scratch.store(enrich_plays(*tables.values()).select(*MART_INPUT))
+        built = store_marts(warehouse, plays, run)
+        warehouse[TOTALS].replace(marts.pool_names(built["dim_artists"], plays), run)
     publish(tables | built)
     return built
 

@@ -20,6 +20,11 @@ MARTS = {
     "fct_listening_sessions": sessions.listening_sessions,
 }
 
+# The columns of enriched plays that any of them needs.
+MART_INPUT = sorted(
+    {*marts.DAILY_INPUT, *marts.TRACK_DESCRIPTION, *sessions.SUMMARY_INPUT, "popularity"}
+)
+
 # Views belong to the whole session, so threads that serve different warehouses must take turns.
 VIEWS_LOCK = threading.RLock()
 

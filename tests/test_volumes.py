@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from earshot.operators.joins import sieve
-from earshot.plans import merging
+from earshot.plans import incremental, merging
 from earshot.session import configured
 from earshot.sources.upserts import KeyedTable
 from tests.compare import plan_of, values
@@ -43,3 +43,14 @@ def test_reading_a_changed_table_passes_most_of_its_base_on_without_a_shuffle(sp
     with configured(spark, NO_BROADCASTS):
         assert "Exchange" not in plan_of(table.read()).split("FileScan")[0]
         assert values(table.read()) == [(0, 1), *((number, 0) for number in range(2, 100))]
+
+
+def test_a_rebuild_pools_renamed_artists_and_stores_its_tables_compactly(data, warehouse):
+    plays = [play("10:00:00"), play("11:00:00", artist_name="new"), play("12:00:00", artist="b")]
+    merging.stage_new_loads(warehouse, data(raw_plays=plays))
+    incremental.rebuild_marts(warehouse)
+    totals = warehouse[incremental.TOTALS].read()
+    columns = ("artist_id", "artist_name", "total_plays", "unique_tracks", "days_listened")
+    assert values(totals, *columns) == [("a", "new", 2, 1, 1), ("b", "b", 1, 1, 1)]
+    stored = map(pq.read_metadata, Path(warehouse.root).rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in stored if file.num_rows} == {"ZSTD"}
