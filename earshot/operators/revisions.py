@@ -11,7 +11,7 @@ from earshot.functions.dates import time_bucket
 from earshot.functions.sql import aliased, named, over
 from earshot.operators.enrich import AUDIO_COLUMNS
 from earshot.operators.history import ARTIST_SNAPSHOT
-from earshot.operators.joins import lookup, stack
+from earshot.operators.joins import lookup, sieve, stack
 from earshot.operators.marts import DAY, LISTENER
 from earshot.operators.sessions import DEFAULT_RULE, SESSION, SessionRule, as_points, session_slots
 from earshot.operators.staging import LOAD_ORDER, PLAY_PAYLOAD
@@ -22,7 +22,11 @@ _LISTENER_DAY = (*LISTENER, "day")
 def sharing(columns: Sequence[str], others: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A filter for the rows that agree with one of the ``others`` in ``columns``, null or not."""
     wanted = others.select(*columns).distinct()
-    return lambda rows: lookup(rows, wanted, columns, "semi", null_safe=True)
+
+    def only(rows: DataFrame) -> DataFrame:
+        return lookup(sieve(rows, others, columns), wanted, columns, "semi", null_safe=True)
+
+    return only
 
 
 def unbeaten_deliveries(deliveries: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

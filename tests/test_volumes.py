@@ -5,9 +5,12 @@ from __future__ import annotations
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
+from earshot.operators import marts
 from earshot.operators.joins import sieve
 from earshot.plans import incremental, merging
+from earshot.queries.marts import enriched_plays
 from earshot.session import configured
 from earshot.sources.upserts import KeyedTable
 from tests.compare import plan_of, values
@@ -54,3 +57,23 @@ def test_a_rebuild_pools_renamed_artists_and_stores_its_tables_compactly(data, w
     assert values(totals, *columns) == [("a", "new", 2, 1, 1), ("b", "b", 1, 1, 1)]
     stored = map(pq.read_metadata, Path(warehouse.root).rglob("*.parquet"))
     assert {file.row_group(0).column(0).compression for file in stored if file.num_rows} == {"ZSTD"}
+
+
+@pytest.fixture
+def enriched(spark, data, warehouse):
+    """Stored plays of one listener: a session that crosses midnight, a later one, and no time."""
+    heard = {"23:50:00": "b", "2024-01-02T00:05:00Z": "a", "2024-01-02T00:10:00Z": "b", None: "b"}
+    plays = [play(at, artist=artist) for at, artist in heard.items()]
+    folder = data(raw_plays=[*plays, play("2024-01-02T09:00:00Z", None, None)])
+    return warehouse["enriched"].append(enriched_plays(spark, folder))
+
+
+def shuffles(rows) -> int:
+    return plan_of(rows).count("Exchange hashpartitioning")
+
+
+@pytest.mark.parametrize("build", [marts.artist_stats, marts.artist_totals])
+def test_artists_take_one_shuffle(enriched, build):
+    assert shuffles(build(enriched)) == 1
+    columns = ("artist_id", "total_plays", "unique_tracks", "days_listened")
+    assert values(build(enriched), *columns) == [("a", 1, 1, 1), ("b", 3, 1, 2)]
