@@ -77,3 +77,10 @@ def test_artists_take_one_shuffle(enriched, build):
     assert shuffles(build(enriched)) == 1
     columns = ("artist_id", "total_plays", "unique_tracks", "days_listened")
     assert values(build(enriched), *columns) == [("a", 1, 1, 1), ("b", 3, 1, 2)]
+
+
+def test_listeners_days_take_one_shuffle(enriched):
+    days = marts.daily_listening(enriched)
+    assert shuffles(days) == 1
+    columns = ("tracks_played", "unique_tracks", "unique_artists", "top_artist")
+    assert values(days, *columns) == [(1, 1, 1, "b"), (1, 1, 1, "b"), (3, 1, 2, "a")]
