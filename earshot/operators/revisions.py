@@ -147,7 +147,8 @@ def in_sessions_of(plays: DataFrame, changes: DataFrame) -> DataFrame:
     days = "explode(sequence(first_day, last_day)) AS day"
     extents = changes.where("touched").selectExpr(*LISTENER, "session_start", "session_end", days)
     within = "session_start <= played_at AND played_at <= session_end"
-    return lookup(_with_day(plays), extents, _LISTENER_DAY, "semi", condition=within).drop("day")
+    likely = sieve(_with_day(plays), extents, _LISTENER_DAY)
+    return lookup(likely, extents, _LISTENER_DAY, "semi", condition=within).drop("day")
 
 
 def renumbered(redone: DataFrame, stored: DataFrame, changes: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from earshot.operators import marts, revisions
 from earshot.operators.enrich import enrich_plays
 from earshot.operators.joins import lookup
 from earshot.operators.marts import DAY, LISTENER
-from earshot.operators.sessions import SESSION, SUMMARY_INPUT, listening_sessions
+from earshot.operators.sessions import SESSION, listening_sessions
 from earshot.parallel import for_each
 from earshot.plans.marts import MART_INPUT, publish, store_marts
 from earshot.plans.merging import merged_features, merged_plays, staged
@@ -106,8 +106,7 @@ class _Sessions:
         mart, scratch = update.mart, update.scratch
 
         def sessions_of(*narrowing) -> DataFrame:
-            plays = update.enriched(*narrowing).select(*SUMMARY_INPUT)
-            return listening_sessions(scratch.store(plays))
+            return listening_sessions(update.enriched(*narrowing))
 
         if update.touched is None:
             mart.replace(sessions_of(), update.run)

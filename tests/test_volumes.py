@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from earshot.operators import marts
+from earshot.operators import marts, sessions
 from earshot.operators.joins import sieve
 from earshot.plans import incremental, merging
 from earshot.queries.marts import enriched_plays
@@ -84,3 +84,9 @@ def test_listeners_days_take_one_shuffle(enriched):
     assert shuffles(days) == 1
     columns = ("tracks_played", "unique_tracks", "unique_artists", "top_artist")
     assert values(days, *columns) == [(1, 1, 1, "b"), (1, 1, 1, "b"), (3, 1, 2, "a")]
+
+
+def test_sessions_shuffle_the_plays_once_and_their_spans_once(enriched):
+    found = sessions.listening_sessions(enriched)
+    assert shuffles(found) == 2
+    assert values(found, "session_id", "tracks_played", "artists") == [(1, 3, "b, a"), (2, 1, "")]
