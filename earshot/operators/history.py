@@ -14,7 +14,7 @@ from earshot.functions.totals import TOTAL_MINUTES
 from earshot.operators import staging
 from earshot.operators.enrich import add_calendar_parts
 from earshot.operators.joins import lookup, stack
-from earshot.operators.marts import LATEST_NAME_FIRST, drop_null_keys
+from earshot.operators.marts import LATEST_NAME_FIRST, by_artist
 from earshot.operators.ranking import top_k
 
 
@@ -93,12 +93,17 @@ def artist_tallies(raw_plays: DataFrame, stamps: Sequence[datetime]) -> DataFram
     fields = ("artist_id", "artist_name", "duration_ms", "popularity")
     deliveries = staging.identify_plays(raw_plays, *fields)
     plays = add_calendar_parts(staging.delivery_versions(deliveries, staging.PLAY_KEY, stamps))
+    counted = {
+        "track_id": "if(by_track, track_id, NULL)",
+        "play_date": "if(by_track, NULL, play_date)",
+    }
     return (
-        drop_null_keys(plays, "artist_id")
-        .groupingSets([[*_RANGE, column] for column in _COUNTED], *_RANGE, *_COUNTED)
+        by_artist(plays)
+        # Unlike grouping sets, these copies keep their partitioning and need no further shuffle.
+        .selectExpr("*", "explode(array(true, false)) AS by_track")
+        .groupBy(*_RANGE, *named(**counted), "by_track")
         .agg(
             *named(
-                by_track="grouping(track_id) = 0",
                 plays="count(*)",
                 duration_sum="sum(double(duration_ms))",
                 popularity_sum="sum(double(popularity))",
@@ -134,7 +139,7 @@ def artist_observations(
     )
     # A track or day counts once, so each of its ranges loses what earlier ones cover.
     earlier = over([*ARTIST_SNAPSHOT.key, *_COUNTED], "first, after", EARLIER_ROWS)
-    distinct = tallies.selectExpr(
+    distinct = by_artist(tallies).selectExpr(
         *ARTIST_SNAPSHOT.key,
         *aliased(
             first=f"greatest(first, max(after) {earlier})",
@@ -150,6 +155,7 @@ def artist_observations(
     return (
         stack([by_track, heard, distinct])
         .where("first < after")
+        .transform(by_artist)
         .groupBy(*_RANGE)
         .agg(*combined)
         .selectExpr("*", f"explode({moments}) AS as_of")

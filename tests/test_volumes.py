@@ -7,14 +7,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from earshot.operators import marts, sessions
+from earshot.operators import history, marts, sessions
 from earshot.operators.joins import sieve
 from earshot.plans import incremental, merging
 from earshot.queries.marts import enriched_plays
 from earshot.session import configured
+from earshot.sources.inputs import read_table
 from earshot.sources.upserts import KeyedTable
 from tests.compare import plan_of, values
-from tests.rows import play
+from tests.rows import play, utc
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -90,3 +91,12 @@ def test_sessions_shuffle_the_plays_once_and_their_spans_once(enriched):
     found = sessions.listening_sessions(enriched)
     assert shuffles(found) == 2
     assert values(found, "session_id", "tracks_played", "artists") == [(1, 3, "b, a"), (2, 1, "")]
+
+
+def test_tallies_shuffle_once_by_track_and_once_by_artist(spark, data):
+    plays = [play("10:00:00", artist=who, loaded=f"2024-0{n}-15") for n, who in enumerate("ab", 1)]
+    raw = read_table(spark, data(raw_plays=plays), "raw_plays")
+    tallies = history.artist_tallies(raw, [utc("2024-02-01"), utc("2024-03-01")])
+    assert shuffles(tallies) == 2
+    columns = ("artist_id", "first", "after", "plays")
+    assert values(tallies.where("by_track"), *columns) == [("a", 0, 1, 1), ("b", 1, 2, 1)]
